@@ -1,0 +1,58 @@
+"""Parquet folders that count only once they are complete.
+
+Every attempt writes to a new folder and marks it last. Nothing is renamed, overwritten or deleted,
+so a stop at any moment leaves earlier data readable, also on object stores.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from twinsift.sources import filesystem
+from twinsift.sources.scratch import scratch_scope, write_and_read
+
+_MARKER = "_COMMITTED"
+_PIN_MARKER = "_PINNED"
+
+
+class ForeignState(RuntimeError):
+    """A work folder holds results that were made from other inputs or settings."""
+
+
+def pin(spark: SparkSession, folder: str, description: str) -> None:
+    """Tie a work folder to its inputs and settings on first use, and refuse any others later."""
+    name = f"pin-{hashlib.sha256(description.encode()).hexdigest()}"
+    pinned = filesystem.subfolders_with(spark, folder, _PIN_MARKER)
+    if not pinned:
+        filesystem.touch(spark, f"{folder}/{name}/{_PIN_MARKER}")
+    elif pinned != [name]:
+        raise ForeignState(f"{folder} was made from other inputs or settings; use a new folder")
+
+
+def commit(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store ``rows`` under ``name`` and return them as stored."""
+    path = f"{folder}/{name}.{uuid.uuid4().hex}"
+    stored = write_and_read(rows, path)
+    filesystem.touch(rows.sparkSession, f"{path}/{_MARKER}")
+    return stored
+
+
+def committed(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each name that was committed in a folder."""
+    attempts = filesystem.subfolders_with(spark, folder, _MARKER)
+    return {attempt.rpartition(".")[0]: f"{folder}/{attempt}" for attempt in attempts}
+
+
+def commit_once(
+    spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """The rows committed under ``name``; if there are none, they are built and committed first."""
+    path = committed(spark, folder).get(name)
+    if path:
+        return spark.read.parquet(filesystem.escape_glob(path))
+    with scratch_scope(spark):
+        return commit(build(), folder, name)

@@ -1,0 +1,68 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, location = _resolve(spark, path)
+    return fs.exists(location)
+
+
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Refuse an existing output path before a job spends time on its content."""
+    if exists(spark, path):
+        raise FileExistsError(f"output path already exists: {path}")
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and return its full URI."""
+    fs, location = _resolve(spark, path)
+    fs.mkdirs(location)
+    return fs.makeQualified(location).toString()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file that does not exist yet."""
+    fs, location = _resolve(spark, path)
+    fs.create(location, False).close()
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    fs, location = _resolve(spark, path)
+    fs.delete(location, True)
+
+
+def escape_glob(path: str) -> str:
+    """A glob that matches exactly this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[str]:
+    """Sorted names of the direct subfolders that hold a file of this name."""
+    fs, pattern = _resolve(spark, f"{escape_glob(folder)}/*/{file_name}")
+    return sorted(found.getPath().getParent().getName() for found in fs.globStatus(pattern) or ())
+
+
+def reads_less_than(rows: DataFrame, n_bytes: int, n_files: int) -> bool:
+    """Whether ``rows`` comes from files and these stay below both limits."""
+    spark = rows.sparkSession
+    files = rows.inputFiles()
+    if not 0 < len(files) < n_files:
+        return False
+    to_uri = getattr(spark._jvm, "java.net.URI")
+    total = 0
+    for file in files:
+        fs, location = _resolve(spark, to_uri(file))
+        total += fs.getFileStatus(location).getLen()
+        if total >= n_bytes:
+            return False
+    return True

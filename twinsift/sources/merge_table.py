@@ -1,0 +1,141 @@
+"""A Parquet table that is updated by numbered batches and merged when it is read.
+
+An update writes only the rows that changed. A batch number counts once, and a batch can read the
+table as it was before that number, so a batch that is run again after a stop has the same effect.
+One process at a time may write.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from twinsift.sources.commits import commit, committed
+from twinsift.sources.filesystem import escape_glob
+
+Merge = Callable[[DataFrame], DataFrame]
+
+BATCH = "batch_no"
+
+
+def appended(rows: DataFrame) -> DataFrame:
+    """Keep every row."""
+    return rows
+
+
+def greatest(keys: Sequence[str], order: Sequence[str] = (BATCH,)) -> Merge:
+    """Keep the row that comes last in ``order`` for each key; null comes before any value.
+
+    Spark applies the rank limit before the shuffle as well, so a hot key does no harm.
+    """
+
+    def merge(rows: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
+        ranked = rows.withColumn("place", F.row_number().over(window))
+        return ranked.where(F.col("place") == 1).drop("place")
+
+    return merge
+
+
+def smallest(keys: Sequence[str], value: str) -> Merge:
+    """Keep the smallest ``value`` of each key."""
+    return lambda rows: rows.groupBy(*keys).agg(F.min(value).alias(value))
+
+
+def summed(keys: Sequence[str], counts: Sequence[str]) -> Merge:
+    """Add up the counts of each key, and drop the keys whose first count comes to zero."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+        return totals.where(F.col(counts[0]) != 0)
+
+    return merge
+
+
+class MergeTable:
+    """A folder of committed batches, folded into a snapshot after every ``compact_every``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        merge: Merge = appended,
+        compact_every: int = 32,
+    ) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._schema = StructType.fromDDL(schema)
+        self._merge = merge
+        self._compact_every = compact_every
+
+    def has(self, batch_no: int) -> bool:
+        """Whether this batch is already part of the table. Batch numbers only ever rise."""
+        return batch_no < self.next_batch()
+
+    def next_batch(self) -> int:
+        return 1 + max((number for _, number in self._parts()), default=-1)
+
+    def commit(self, batch_no: int, rows: DataFrame) -> None:
+        """Add a batch, which has at most one row per key, unless the table already has it."""
+        if self.has(batch_no):
+            return
+        if len(self._live_paths(batch_no)) >= self._compact_every:
+            self.compact()
+        self._write("batch", batch_no, rows)
+
+    def compact(self) -> None:
+        """Store the merged table, so that readers need no earlier batch."""
+        if len(self._live_paths(None)) > 1:
+            self._write("snapshot", self.next_batch() - 1, self.read())
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a batch."""
+        paths = self._live_paths(before)
+        rows = self._load(paths)
+        return (self._merge(rows) if len(paths) > 1 else rows).select(*self._schema.names)
+
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The rows behind :meth:`read`, superseded ones included, as a scan without a shuffle."""
+        return self._load(self._live_paths(before))
+
+    def batch(self, batch_no: int) -> DataFrame:
+        """The rows that one batch committed."""
+        return self._load([self._parts()["batch", batch_no]]).drop(BATCH)
+
+    def superseded_paths(self) -> list[str]:
+        """Folders that neither a reader nor a repeat of the last batch needs any more."""
+        last = self.next_batch() - 1
+        parts = self._parts()
+        needed = {*self._live_paths(last), *self._live_paths(None), parts.get(("batch", last))}
+        return sorted(set(parts.values()) - needed)
+
+    def _parts(self) -> dict[tuple[str, int], str]:
+        parts = {}
+        for name, path in committed(self._spark, self._folder).items():
+            kind, number = name.split("-")
+            parts[kind, int(number)] = path
+        return parts
+
+    def _live_paths(self, before: int | None) -> list[str]:
+        paths: list[str] = []
+        by_age = sorted((number, kind, path) for (kind, number), path in self._parts().items())
+        for number, kind, path in by_age:
+            if before is None or number < before:
+                paths = [path] if kind == "snapshot" else [*paths, path]
+        return paths
+
+    def _write(self, kind: str, batch_no: int, rows: DataFrame) -> None:
+        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
+        numbered = rows.select(*columns, F.lit(batch_no).cast("bigint").alias(BATCH))
+        commit(numbered, self._folder, f"{kind}-{batch_no:010d}")
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        schema = StructType([*self._schema, StructField(BATCH, LongType())])
+        if not paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self._spark.range(0).select(*nulls).limit(0)
+        return self._spark.read.schema(schema).parquet(*map(escape_glob, paths))

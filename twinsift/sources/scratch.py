@@ -1,0 +1,73 @@
+"""Intermediate tables in the cluster's checkpoint folder.
+
+A written table cuts lineage and outlives any executor. Unlike a cache it also tells the optimizer
+its true size and lets later steps read only the columns they need.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from twinsift.sources import filesystem
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="twinsift-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path under the checkpoint folder that nothing has used yet."""
+    return f"{_scope_folder.get() or checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch folder of its own and remove that folder afterwards.
+
+    DataFrames built inside the block must be written out or used up before it ends.
+    """
+    own_folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        filesystem.remove_tree(spark, own_folder)
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a new path and return what is stored there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once, for steps that read them more than once."""
+    return write_and_read(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_counting(
+    rows: DataFrame, label: str, condition: Column | None = None
+) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and, in the same pass, count them or those that meet a condition."""
+    count = F.count("*") if condition is None else F.count_if(condition)
+    observation = Observation()
+    stored = materialize(rows.observe(observation, count.alias("n")), label)
+    return stored, observation.get["n"]
