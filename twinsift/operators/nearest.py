@@ -69,6 +69,7 @@ def _search(members: DataFrame, signatures: DataFrame, profile: Profile, block:
             F.collect_list(F.when(F.col("is_seeker"), entry)).alias("seekers"),
             F.sort_array(F.collect_list(F.when(~F.col("is_seeker"), entry))).alias("offers"),
         )
+        .where("size(seekers) > 0 AND size(offers) > 0")
     )
     ranges = profile.banding.ranges
 
