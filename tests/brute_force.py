@@ -91,13 +91,17 @@ def components(edges: Iterable[tuple]) -> dict:
     return {node: root for node, (root, _, _) in paths(edges).items()}
 
 
+def candidate_pairs(texts: dict, coefficients=SIGNED) -> set[tuple]:
+    first_in, pairs = {}, set()
+    for doc_id in sorted(texts):
+        keys = bucket_keys(signed_signature(texts[doc_id], coefficients))
+        pairs |= {(first_in.setdefault(key, doc_id), doc_id) for key in keys} - {(doc_id, doc_id)}
+    return pairs
+
+
 def labels(texts: dict) -> dict:
     """The component of every text under the default signed profile."""
-    first_in, edges = {}, []
-    for doc_id, text in texts.items():
-        keys = bucket_keys(signed_signature(text))
-        edges += [(first_in.setdefault(key, doc_id), doc_id) for key in keys]
-    roots = components(edges)
+    roots = components(candidate_pairs(texts))
     return {doc_id: roots.get(doc_id, doc_id) for doc_id in texts}
 
 

@@ -1,4 +1,4 @@
-"""A small data folder of awkward rows. All texts and all damaged bytes are made up for the tests."""
+"""A small data folder of awkward rows. All texts and damaged bytes are made up for the tests."""
 
 from __future__ import annotations
 

@@ -22,6 +22,7 @@ LARGE_SCALE = {
     limits.HOT_KEY_ROWS.key: 10,
     limits.BROADCAST_ROWS.key: 0,
     limits.TASK_EDGES.key: 60,
+    limits.LINE_IDS.key: 10,
     limits.BLOCK_SIGNATURES.key: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,

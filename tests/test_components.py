@@ -14,7 +14,7 @@ from twinsift.functions.batches import chunks, number_ends, smallest_reachable
 from twinsift.limits import TASK_EDGES
 from twinsift.operators import edges as edge_ops
 from twinsift.operators import stars
-from twinsift.operators.components import UnfinishedComponents, component_labels
+from twinsift.operators.components import UnfinishedComponents, component_labels, local_roots
 from twinsift.operators.paths import paths_to_roots
 from twinsift.queries import graph as queries
 
@@ -64,6 +64,13 @@ def test_a_scattered_ascending_path_takes_few_rounds(spark, caplog):
     assert 3 < len([r for r in caplog.records if r.name.startswith("twinsift")]) < 16
 
 
+def test_a_repeated_task_reports_the_same_roots_whatever_the_row_order(spark):
+    def reported(edges):
+        return local_roots(frame(spark, edges, EDGES).coalesce(1), chunk_edges=25)
+
+    assert_rows(reported(odd_tables.graph()), reported(odd_tables.graph()[::-1]))
+
+
 @pytest.mark.parametrize("max_rounds", [1, 3])
 def test_the_round_limit_fails_rather_than_split_components(spark, large_scale, max_rounds):
     with pytest.raises(UnfinishedComponents):

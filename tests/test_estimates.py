@@ -43,9 +43,10 @@ def test_hot_buckets(spark, data_dir):
 @pytest.mark.parametrize("n_repeats", [50_000, 5_000_000])
 def test_repeated_rows_do_not_make_a_bucket_hot(spark, n_repeats):
     band = "CASE WHEN id < 400 THEN 'hot' WHEN id < 599 THEN 'warm' ELSE string(id) END"
-    rows = spark.range(40_000).selectExpr("0 AS band_idx", f"binary({band}) AS band", "id AS doc_id")
+    rows = spark.range(40_000).selectExpr("0", f"binary({band})", "id")
     repeats = spark.range(n_repeats).selectExpr("0", "binary('777')", "777L")
-    [found] = estimates.hot_buckets(rows.union(repeats)).collect()
+    bands = rows.union(repeats).toDF("band_idx", "band", "doc_id")
+    [found] = estimates.hot_buckets(bands).collect()
     assert (found.band, found.n_docs) == (b"hot", pytest.approx(400, rel=0.1))
 
 

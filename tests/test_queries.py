@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests import brute_force
+from tests.support import assert_matches_sql, assert_rows, table_rows
+from twinsift.functions.coefficients import signed_coefficients
 from twinsift.queries import (
     candidates,
     candidates_sql,
@@ -30,6 +34,7 @@ STATEMENTS = {
     candidates.candidate_edges_custom_ranges: candidates_sql.UNEVEN_BAND_PAIRS,
     candidates.closest_bucket_mate: candidates_sql.CLOSEST_MATES,
     candidates.duplicate_pairs: candidates_sql.RECORD_PAIR_TEXTS,
+    candidates.export_band_rows: candidates_sql.ARCHIVED_BANDS,
     candidates.lsh_buckets: candidates_sql.BUCKET_SIZES,
     candidates.pair_texts: candidates_sql.CORPUS_PAIR_TEXTS,
     clusters.cluster_link_paths: clusters_sql.PATHS_TO_ROOTS,
@@ -89,3 +94,14 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+def test_seed_sweep(spark, data_dir):
+    texts = dict(table_rows(data_dir, "corpus_docs"))
+    expected = []
+    for seed in tuning.SEEDS:
+        pairs = brute_force.candidate_pairs(texts, signed_coefficients(32, seed))
+        sizes = Counter(brute_force.components(pairs).values()).values()
+        n_duplicates = sum(sizes) - len(sizes)
+        expected.append((seed, len(pairs), len(sizes), n_duplicates, max(sizes, default=0)))
+    assert_rows(tuning.seed_sweep(spark, data_dir), expected)

@@ -22,7 +22,8 @@ def rows(spark, large_scale):
 
 
 def largest_share(result):
-    counts = result.groupBy(F.spark_partition_id()).agg(F.count(F.xxhash64("*")), F.max(F.hash("*")))
+    """The fullest partition's share. Hashing all columns keeps any step from being pruned."""
+    counts = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
     return max(row[1] for row in counts.collect()) / N_ROWS
 
 

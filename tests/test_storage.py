@@ -21,7 +21,7 @@ def session_without_checkpoints(master: str) -> Mock:
     return session
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "spark://cluster"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.checkpoint_folder(session_without_checkpoints(master))
@@ -65,7 +65,9 @@ def test_a_failed_update_leaves_the_previous_table(spark, tmp_path):
     assert_rows(table.read(), [("a", 0)])
 
 
-@pytest.mark.parametrize(("merge", "fold"), [(summed(["key"], ["n"]), sum), (greatest(["key"]), max)])
+@pytest.mark.parametrize(
+    ("merge", "fold"), [(summed(["key"], ["n"]), sum), (greatest(["key"]), max)]
+)
 def test_snapshots_bound_what_a_reader_opens(spark, tmp_path, merge, fold):
     table = MergeTable(spark, str(tmp_path), COUNTS, merge, compact_every=3)
     for batch_no in range(1, 8):

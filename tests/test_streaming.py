@@ -63,7 +63,7 @@ def run(request, spark, tmp_path, monkeypatch):
         stream = parquet_stream(spark, f"{tmp_path}/inbox", SCHEMAS[table], files_per_batch=1)
 
         job = build(f"{tmp_path}/work")
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
             if at_first_commit:
                 commit = crashing_after(merge_table.commit, lambda *args: args[-1].endswith("1"))
                 patch.setattr(merge_table, "commit", commit)

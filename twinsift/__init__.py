@@ -1,4 +1,4 @@
-"""Near-duplicate detection for large text corpora on Spark: MinHash, LSH and connected components."""
+"""Near-duplicate detection for large text corpora on Spark, by MinHash and LSH."""
 
 import sys
 
@@ -28,5 +28,5 @@ __all__ = [
     "unsigned_profile",
 ]
 
-# The few functions that run inside tasks travel with them, so executors need only NumPy and PyArrow.
+# The few functions that run inside tasks travel with them, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,12 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from twinsift.functions.minhash import positions
-
-
-def require_positive(**settings: int) -> None:
-    for name, value in settings.items():
-        if value < 1:
-            raise ValueError(f"{name} must be at least 1, got {value}")
+from twinsift.limits import require_positive
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 
+def require_positive(**settings: int) -> None:
+    """Refuse any of the named arguments that is below 1."""
+    for name, value in settings.items():
+        if value < 1:
+            raise ValueError(f"{name} must be at least 1, got {value}")
+
+
 @dataclass(frozen=True)
 class Limit:
     """An integer session setting with its default and its lowest usable value."""
@@ -26,7 +33,7 @@ class Limit:
 
 
 # Input files smaller than this in total are not searched for hot keys.
-SMALL_INPUT_BYTES = Limit("spark.twinsift.smallInputBytes", 8 * 1024 * 1024)
+SMALL_INPUT_BYTES = Limit("spark.twinsift.smallInputBytes", 32 * 1024 * 1024)
 
 # A key with about this many rows is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.twinsift.hotKeyRows", 50_000, minimum=2)
@@ -37,5 +44,8 @@ BROADCAST_ROWS = Limit("spark.twinsift.broadcastRows", 500_000)
 # The number of edges that a task holds in memory at a time.
 TASK_EDGES = Limit("spark.twinsift.taskEdges", 1_000_000, minimum=2)
 
+# A cluster with about this many members is streamed into its line instead of being built as a row.
+LINE_IDS = Limit("spark.twinsift.lineIds", 1_000_000, minimum=2)
+
 # The number of signatures on each side of one block comparison.
 BLOCK_SIGNATURES = Limit("spark.twinsift.blockSignatures", 512, minimum=2)

@@ -25,22 +25,30 @@ def size_summary() -> list[Column]:
     ]
 
 
-def member_lists(labels: DataFrame) -> DataFrame:
-    """One row per cluster of integer ids, with ``n_docs`` and the ascending other ``members``.
+def member_pieces(labels: DataFrame) -> DataFrame:
+    """The non-roots of clusters of integer ids as text, in pieces of at most 65,536 ``ids``.
 
-    Members are sorted and spelled out in pieces of at most 65,536 ids, in parallel, and only the
-    finished pieces meet in one task. A list is one string, which Spark limits to 2 GB: clusters of
-    more than about a hundred million documents can be held only as labels.
+    A cluster's pieces in the order of ``piece`` give its members in ascending order.
     """
     ids = F.sort_array(F.collect_list("doc_id")).cast("array<string>")
-    pieces = (
+    return (
         non_roots(labels)
         .groupBy("component", F.shiftright("doc_id", _PIECE_BITS).alias("piece"))
         .agg(F.count("*").alias("n_ids"), F.array_join(ids, " ").alias("ids"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "ids")))
-    return pieces.groupBy("component").agg(
-        (F.sum("n_ids") + 1).alias("n_docs"), F.array_join(in_order["ids"], " ").alias("members")
+
+
+def member_lists(labels: DataFrame) -> DataFrame:
+    """One row per cluster of integer ids, with ``n_docs`` and the ascending other ``members``.
+
+    Members are sorted and spelled out in parallel, and only the finished pieces meet in one task.
+    A list is one string, which Spark limits to 2 GB. Label tables and cluster files have no limit.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "ids")))["ids"]
+    return (
+        member_pieces(labels)
+        .groupBy("component")
+        .agg((F.sum("n_ids") + 1).alias("n_docs"), F.array_join(in_order, " ").alias("members"))
     )
 
 

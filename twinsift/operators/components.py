@@ -18,14 +18,15 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from twinsift.functions.batches import chunks, number_ends, smallest_reachable
-from twinsift.limits import TASK_EDGES
+from twinsift.limits import TASK_EDGES, require_positive
 from twinsift.operators.edges import drop_loops
 from twinsift.operators.skew import lookup, with_group_minimum
 from twinsift.sources.scratch import materialize, materialize_counting
@@ -39,8 +40,20 @@ class UnfinishedComponents(RuntimeError):
     """The round limit was reached while some components were still split."""
 
 
-def _local_roots(edges: DataFrame, chunk_edges: int) -> DataFrame:
-    """Each ``node`` of each chunk of edges with its ``root``, the smallest it reaches there."""
+class _Level(NamedTuple):
+    """What a round leaves: each ``node`` with its ``parent``, and at most ``n_left`` edges."""
+
+    parents: DataFrame
+    left: DataFrame
+    n_left: int
+
+
+def local_roots(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    """Each ``node`` of each chunk of edges with its ``root``, the smallest it reaches there.
+
+    A partition is sorted before it is cut into chunks. A task that runs again after its executor
+    was lost then reports the same roots, in whatever order it fetches its edges.
+    """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, chunk_edges):
@@ -48,72 +61,71 @@ def _local_roots(edges: DataFrame, chunk_edges: int) -> DataFrame:
             roots = nodes.take(smallest_reachable(len(nodes), src, dst))
             yield pa.record_batch([nodes, roots], names=["node", "root"])
 
-    return edges.mapInArrow(contract, edges.toDF("node", "root").schema)
+    # Strings and structs sort much faster behind a number.
+    prefix = [] if isinstance(edges.schema["dst"].dataType, IntegralType) else [F.xxhash64("dst")]
+    ordered = edges.sortWithinPartitions(*prefix, "dst", "src")
+    return ordered.mapInArrow(contract, edges.toDF("node", "root").schema)
 
 
-def _contract(edges: DataFrame, chunk_edges: int) -> tuple[DataFrame, DataFrame, int]:
-    """One round: each node's ``parent``, the edges left between roots, and a bound on those."""
-    # Sorted, so that a task that is run again cuts the same chunks and reports the same roots.
-    ordered = edges.sortWithinPartitions("dst", "src")
-    by_node = Window.partitionBy("node").orderBy("root")
-    reports = _local_roots(ordered, chunk_edges).select(
-        "*",
-        F.first("root").over(by_node).alias("parent"),
-        F.lag("root").over(by_node).eqNullSafe(F.col("root")).alias("repeated"),
-    )
-    disputed = F.col("root") != F.col("parent")
-    level, n_left = materialize_counting(
-        reports.where(~F.col("repeated")).drop("repeated"), "contraction", disputed
+def _reconcile(reports: DataFrame, *root_order: Column | str) -> _Level:
+    """Make each node's first root its parent, and link its other roots to that one."""
+    by_node = Window.partitionBy("node").orderBy(*root_order)
+    compared = reports.withColumns(
+        {"parent": F.first("root").over(by_node), "root_before": F.lag("root").over(by_node)}
     )
-    left = level.where(disputed).select(F.col("root").alias("src"), F.col("parent").alias("dst"))
-    return level.where(~disputed).select("node", "parent"), left.distinct(), n_left
+    distinct = compared.where("root IS DISTINCT FROM root_before").drop("root_before")
+    stored, n_left = materialize_counting(distinct, "contraction", F.expr("root != parent"))
+    left = stored.where("root != parent").selectExpr("root AS src", "parent AS dst").distinct()
+    return _Level(stored.where("root = parent").drop("root"), left, n_left)
 
 
-def _descend(parents: DataFrame, above: DataFrame, n_above: int) -> DataFrame:
-    """Replace each ``parent`` by its own parent in ``above``, which has ``n_above`` rows at most."""
-    above = above.select(F.col("node").alias("parent"), F.col("parent").alias("ancestor"))
-    joined = lookup(parents, above, ["parent"], "left", table_rows=n_above)
-    return joined.select("node", F.coalesce("ancestor", "parent").alias("parent"))
+def _contract_by_id(edges: DataFrame, chunk_edges: int) -> _Level:
+    return _reconcile(local_roots(edges, chunk_edges), "root")
 
 
-def _finish(edges: DataFrame, chunk_edges: int) -> DataFrame:
+def _contract_by_hash(level: _Level, chunk_edges: int) -> _Level:
+    ranked = (F.struct(F.xxhash64(end), F.col(end).alias("id")) for end in ("src", "dst"))
+    edges = level.left.coalesce(math.ceil(level.n_left / chunk_edges)).select(*ranked)
+    reports = local_roots(edges.toDF("src", "dst"), chunk_edges).select("node.id", "root.id")
+    return _reconcile(reports.toDF("node", "root"), F.xxhash64("root"), "root")
+
+
+def _finish(level: _Level, chunk_edges: int) -> DataFrame:
     """The last round, on a remainder that was counted and fits one chunk."""
-    return _local_roots(edges.coalesce(1), chunk_edges).withColumnRenamed("root", "parent")
+    return local_roots(level.left.coalesce(1), chunk_edges).toDF("node", "parent")
 
 
-def _contract_remainder(
-    edges: DataFrame, n_edges: int, chunk_edges: int, max_rounds: int
-) -> DataFrame:
-    """Run the rounds after the first; each ``parent`` is the smallest id of its component."""
+def _descend(level: _Level, above: DataFrame) -> DataFrame:
+    """Replace each of a level's parents by the final parent that the rounds above gave it."""
+    ancestors = above.toDF("parent", "ancestor")
+    joined = lookup(level.parents, ancestors, ["parent"], "left", table_rows=2 * level.n_left)
+    return joined.selectExpr("node", "coalesce(ancestor, parent) AS parent")
 
-    def start_round(round_no: int) -> None:
-        if round_no > max_rounds:
-            raise UnfinishedComponents(f"{n_edges} edges are left after {max_rounds} rounds")
-        log.info("contraction round %d: %d edges", round_no, n_edges)
 
-    start_round(2)
-    if n_edges <= chunk_edges:
-        return _finish(edges, chunk_edges)
+def _start_round(number: int, previous: _Level, max_rounds: int) -> None:
+    if number > max_rounds:
+        raise UnfinishedComponents(f"{previous.n_left} edges are left after {max_rounds} rounds")
+    log.info("contraction round %d starts with %d edges", number, previous.n_left)
 
-    edges = edges.select(
-        *(
-            F.struct(F.xxhash64(end).alias("rank"), F.col(end).alias("id")).alias(end)
-            for end in ("src", "dst")
-        )
-    )
-    levels = []
-    while n_edges > chunk_edges:
-        n_tasks = math.ceil(n_edges / chunk_edges)
-        parents, edges, n_edges = _contract(edges.coalesce(n_tasks), chunk_edges)
-        levels.append((parents, n_edges))
-        if n_edges:
-            start_round(len(levels) + 2)
 
-    labels = _finish(edges, chunk_edges)
-    for parents, n_left in reversed(levels):
-        labels = materialize(_descend(parents, labels, 2 * n_left), "ancestors")
-    plain = labels.select(F.col("node.id").alias("node"), F.col("parent.id").alias("ancestor"))
-    return with_group_minimum(plain, ["ancestor"], "node", "parent").drop("ancestor")
+def _later_rounds(first: _Level, chunk_edges: int, max_rounds: int) -> DataFrame:
+    """Each ``node`` of the edges that the first round left, with its smallest id as ``parent``."""
+    _start_round(2, first, max_rounds)
+    if first.n_left <= chunk_edges:
+        return _finish(first, chunk_edges)
+
+    level, levels = first, []
+    while level.n_left > chunk_edges:
+        level = _contract_by_hash(level, chunk_edges)
+        levels.append(level)
+        if level.n_left:
+            _start_round(len(levels) + 2, level, max_rounds)
+
+    labels = _finish(level, chunk_edges)
+    for level in reversed(levels):
+        labels = materialize(_descend(level, labels), "ancestors")
+    renamed = with_group_minimum(labels.toDF("node", "ancestor"), ["ancestor"], "node", "parent")
+    return renamed.drop("ancestor")
 
 
 def component_labels(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
@@ -122,19 +134,18 @@ def component_labels(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) ->
     Direction, repeated edges and self-loops do not matter. Raises :class:`UnfinishedComponents`
     rather than return split components when ``max_rounds`` is not enough.
     """
-    if max_rounds < 1:
-        raise ValueError(f"max_rounds must be at least 1, got {max_rounds}")
+    require_positive(max_rounds=max_rounds)
     chunk_edges = TASK_EDGES.of(edges.sparkSession)
-    labels, left, n_left = _contract(drop_loops(edges), chunk_edges)
-    if n_left:
-        above = _contract_remainder(left, n_left, chunk_edges, max_rounds)
-        labels = _descend(labels, above, 2 * n_left)
-    return labels.select(F.col("node").alias("doc_id"), F.col("parent").alias("component"))
+    first = _contract_by_id(drop_loops(edges), chunk_edges)
+    labels = first.parents
+    if first.n_left:
+        labels = _descend(first, _later_rounds(first, chunk_edges, max_rounds))
+    return labels.toDF("doc_id", "component")
 
 
 def non_roots(labels: DataFrame) -> DataFrame:
     """The labels of the documents that are not the smallest of their cluster."""
-    return labels.where(F.col("doc_id") != F.col("component"))
+    return labels.where("doc_id != component")
 
 
 def label_all(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def symmetrize(edges: DataFrame) -> DataFrame:
     """Every edge and its reverse, from one scan. Nothing is merged."""
-    forward = F.struct("src", "dst")
-    backward = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.select(F.inline(F.array(forward, backward)))
+    return edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
 
 
 def orient(edges: DataFrame, larger_first: bool = False) -> DataFrame:
     """Put each edge's smaller end in ``src``, or its larger end if asked."""
-    ends: list[Column] = [F.least("src", "dst"), F.greatest("src", "dst")]
-    if larger_first:
-        ends.reverse()
-    return edges.withColumns(dict(zip(("src", "dst"), ends)))
+    smaller, larger = F.least("src", "dst"), F.greatest("src", "dst")
+    src, dst = (larger, smaller) if larger_first else (smaller, larger)
+    return edges.withColumns({"src": src, "dst": dst})
 
 
 def drop_loops(edges: DataFrame) -> DataFrame:
     """The ends of the edges that join two different nodes."""
-    return edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    return edges.select("src", "dst").where("src != dst")
 
 
 def end_ids(edges: DataFrame) -> DataFrame:
@@ -32,9 +29,12 @@ def end_ids(edges: DataFrame) -> DataFrame:
 
 
 def added_edges(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The distinct directed edges of ``after`` that ``before`` lacks."""
-    both = before.select("src", "dst", F.lit(True).alias("known")).unionByName(
-        after.select("src", "dst", F.lit(False).alias("known"))
+    """The distinct directed edges of ``after`` that ``before`` lacks.
+
+    Unlike an anti-join, the aggregate merges a much repeated edge before the shuffle.
+    """
+    both = before.selectExpr("src", "dst", "true AS known").union(
+        after.selectExpr("src", "dst", "false AS known")
     )
     pairs = both.groupBy("src", "dst").agg(F.bool_or("known").alias("known"))
-    return pairs.where(~F.col("known")).drop("known")
+    return pairs.where("NOT known").drop("known")

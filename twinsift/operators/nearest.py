@@ -3,10 +3,11 @@
 1. Documents with equal signatures are each other's best mates. Only one of them goes on.
 2. Every distinct signature is compared with the first block of each of its buckets, in id order.
    That settles every bucket that fits a block, and gives the others a score to beat.
-3. A mate that reaches ``s`` of ``k`` positions must share one of any ``k - s + 1`` values. Members
-   of larger buckets therefore search only among the holders of that many of their rarest values.
+3. Signatures that agree at ``s`` of ``k`` positions share a value that is among the ``k - s + 1``
+   rarest of both (prefix filtering; Chaudhuri et al., ICDE 2006). Members of larger buckets search
+   only there, so the values that a whole family of form letters shares are hardly ever searched.
 
-Comparisons run block against block inside tasks, and only each document's best mate leaves a block.
+Comparisons run block against block inside tasks, and only a document's best mate leaves a block.
 """
 
 from __future__ import annotations
@@ -62,8 +63,9 @@ def _search(members: DataFrame, signatures: DataFrame, profile: Profile, block:
     """Compare the members that ``seek`` with those that ``offer`` in the same ``group``."""
     entry = F.struct("doc_id", "signature")
     tiles = (
-        tile_members(members, block)
-        .join(signatures, "doc_id")
+        tile_members(members, block, signatures)
+        # A tile's rows are scattered, so collecting them before the shuffle would gain nothing.
+        .repartition(*TILE)
         .groupBy(*TILE)
         .agg(
             F.collect_list(F.when(F.col("is_seeker"), entry)).alias("seekers"),
@@ -83,15 +85,19 @@ def _search(members: DataFrame, signatures: DataFrame, profile: Profile, block:
 def _rare_value_groups(goals: DataFrame, num_perm: int) -> DataFrame:
     """Groups by signature value in which each document finds all mates that reach its ``goal``."""
     each_position = F.array(*(positions(F.col("signature"), i) for i in range(num_perm)))
-    values = goals.select("doc_id", "goal", F.posexplode(each_position)).select(
-        "doc_id", "goal", F.struct("col", "pos").alias("group")
+    reach = (num_perm - F.col("goal") + 1).alias("reach")
+    values = goals.select("doc_id", reach, F.posexplode(each_position)).select(
+        "doc_id", "reach", F.struct("col", "pos").alias("group")
     )
     holders = values.groupBy("group").agg(F.count("*").alias("n_holders"))
     rarity = F.row_number().over(Window.partitionBy("doc_id").orderBy("n_holders", "group"))
     ranked = lookup(values, holders, ["group"]).withColumn("rarity", rarity)
-    seek = (F.col("goal") < num_perm) & (F.col("rarity") <= num_perm - F.col("goal") + 1)
-    shared = ranked.where(F.col("n_holders") > 1)
-    return shared.select("group", "doc_id", seek.alias("seek"), F.lit(True).alias("offer"))
+    shared = materialize(ranked.where("n_holders > 1"), "shared-values")
+    # A reach of 1 would ask for an equal signature, and there is none.
+    seek = F.expr("reach > 1 AND rarity <= reach")
+    sought = shared.where(seek).groupBy("group").agg(F.max("reach").alias("widest_reach"))
+    members = lookup(shared, sought, ["group"]).where("rarity <= widest_reach")
+    return members.select("group", "doc_id", seek.alias("seek"), F.lit(True).alias("offer"))
 
 
 def _mates_among_distinct(distinct: DataFrame, profile: Profile) -> DataFrame:

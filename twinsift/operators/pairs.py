@@ -50,8 +50,8 @@ def shared_bands(profile: Profile) -> Column:
 def with_overlap(pairs: DataFrame, profile: Profile) -> DataFrame:
     """Replace ``src_text`` and ``dst_text`` by exact counts of their distinct shingles.
 
-    ``n_both`` and ``n_either`` count the shingles in both texts and in either, ``n_fewest`` those of
-    the text with fewer. ``jaccard`` is null when neither text has any.
+    ``n_both`` and ``n_either`` count the shingles in both texts and in either, ``n_fewest`` those
+    of the text with fewer. ``jaccard`` is null when neither text has any.
     """
 
     def shingle_set(text: str) -> Column:
@@ -68,9 +68,10 @@ def with_overlap(pairs: DataFrame, profile: Profile) -> DataFrame:
     sets = F.when(
         F.col("src_text").eqNullSafe(F.col("dst_text")), F.array(shingle_set("src_text"))
     ).otherwise(F.array(shingle_set("src_text"), shingle_set("dst_text")))
-    counted = pairs.select("*", fenced(counts=bind(sets, counts))).select(*pairs.columns, "counts.*")
+    counted = pairs.select("*", fenced(counts=bind(sets, counts)))
     return (
-        counted.withColumn("n_either", F.col("n_sum") - F.col("n_both"))
+        counted.select(*pairs.columns, "counts.*")
+        .withColumn("n_either", F.col("n_sum") - F.col("n_both"))
         .withColumn("jaccard", F.try_divide("n_both", "n_either"))
         .drop("src_text", "dst_text", "n_sum")
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.limits import BROADCAST_ROWS, HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from twinsift.limits import BROADCAST_ROWS, HOT_KEY_ROWS, SMALL_INPUT_BYTES, Limit
 from twinsift.sources.filesystem import reads_less_than
 from twinsift.sources.scratch import materialize, materialize_counting
 
@@ -43,11 +43,11 @@ def rescannable(rows: DataFrame, label: str) -> DataFrame:
     return rows if _is_small(rows) else materialize(rows, label)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task and the ``n_shards`` each needs, or None."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], limit: Limit = HOT_KEY_ROWS) -> DataFrame | None:
+    """The keys with about ``limit`` rows or more and the ``n_shards`` each needs, or None."""
     if _is_small(rows):
         return None
-    hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
+    hot_rows = limit.of(rows.sparkSession)
     hits = min(_SAMPLE_HITS, hot_rows)
     frequent = (
         rows.select(*keys)

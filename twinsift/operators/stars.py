@@ -15,7 +15,7 @@ from itertools import count, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.banding import require_positive
+from twinsift.limits import require_positive
 from twinsift.operators.edges import added_edges, drop_loops, orient, symmetrize
 from twinsift.operators.skew import rescannable, with_group_minimum
 from twinsift.sources.scratch import materialize_counting
@@ -23,11 +23,8 @@ from twinsift.sources.scratch import materialize_counting
 
 def _large_star_moves(edges: DataFrame) -> DataFrame:
     around = with_group_minimum(symmetrize(drop_loops(edges)), ["src"], "dst", "lowest")
-    return around.where(F.col("dst") > F.col("src")).select(
-        F.col("dst").alias("src"),
-        F.least("src", "lowest").alias("dst"),
-        (F.col("lowest") < F.col("src")).alias("moved"),
-    )
+    moves = around.where("dst > src").selectExpr("dst", "least(src, lowest)", "lowest < src")
+    return moves.toDF("src", "dst", "moved")
 
 
 def _with_lowest(downward_edges: DataFrame) -> DataFrame:
@@ -36,8 +33,7 @@ def _with_lowest(downward_edges: DataFrame) -> DataFrame:
 
 def _small_star_moves(with_lowest: DataFrame) -> DataFrame:
     # The edge to the lowest neighbour stays, and every other edge hands its lower end over to it.
-    src = F.when(F.col("dst") == F.col("lowest"), F.col("src")).otherwise(F.col("dst"))
-    return with_lowest.select(src.alias("src"), F.col("lowest").alias("dst"))
+    return with_lowest.selectExpr("if(dst = lowest, src, dst) AS src", "lowest AS dst")
 
 
 def large_star(edges: DataFrame) -> DataFrame:
@@ -73,7 +69,7 @@ def star_rounds(edges: DataFrame) -> Iterator[StarRound]:
     for number in count(1):
         moves = _with_lowest(rescannable(_large_star_moves(edges), "large-star"))
         merged = moves.groupBy("src", "dst", "lowest").agg(F.bool_or("moved").alias("moved"))
-        moved = F.col("moved") | (F.col("dst") != F.col("lowest"))
+        moved = F.expr("moved OR dst != lowest")
         stored, n_moved = materialize_counting(merged, "star-round", moved)
         # The first round also turns edges around, which does not count as a move.
         at_rest = number > 1 and n_moved == 0

@@ -19,11 +19,12 @@ def _tile(seeker_block: Column, offer_block: Column, is_seeker: bool) -> Column:
     )
 
 
-def tile_members(members: DataFrame, block: int) -> DataFrame:
+def tile_members(members: DataFrame, block: int, payload: DataFrame | None = None) -> DataFrame:
     """Bring each member that has ``seek`` together with each of its ``group`` that has ``offer``.
 
     Both sides of a group are hashed into blocks of about ``block`` members, and each pair of blocks
-    is a tile. The result has the tile's key, ``doc_id`` and ``is_seeker``.
+    is a tile. The result has the tile's key, ``doc_id``, ``is_seeker`` and the document's columns
+    from ``payload``.
     """
     members = materialize(members.select("group", "doc_id", "seek", "offer"), "groups")
     n_blocks = members.groupBy("group").agg(
@@ -42,4 +43,6 @@ def tile_members(members: DataFrame, block: int) -> DataFrame:
         F.transform(every("n_seek", "offer"), lambda other: _tile(other, own("n_offer"), False)),
     )
     placed = lookup(members, n_blocks.where("n_seek > 0 AND n_offer > 0"), ["group"])
-    return placed.select("group", "doc_id", F.inline(tiles))
+    if payload is not None:
+        placed = placed.join(payload, "doc_id")
+    return placed.select("*", F.inline(tiles)).drop("seek", "offer", "n_seek", "n_offer")

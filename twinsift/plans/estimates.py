@@ -33,7 +33,7 @@ def _distinct_estimate(value: Column) -> Column:
 
 
 def run_size(lines: DataFrame, profile: Profile) -> DataFrame:
-    """In one pass: the number of documents, and estimates of distinct texts, shingles and buckets."""
+    """The number of documents and estimates of distinct texts, shingles and buckets, in a pass."""
     text = F.col("text")
     bands = profile.banding.bands(F.col("signature"))
     buckets = F.transform(bands, lambda band, band_idx: F.xxhash64(band_idx, band))
@@ -125,15 +125,17 @@ def _bucket_mates(bands: DataFrame) -> DataFrame:
     tiles = tile_members(matching(members, different, ["group"]).withColumns(roles), block)
     firsts = tiles.where("is_seeker").select(*TILE, F.col("doc_id").alias("src"))
     seconds = tiles.where("NOT is_seeker").select(*TILE, F.col("doc_id").alias("dst"))
-    return firsts.join(seconds, TILE).where("src < dst").select("src", "dst").distinct()
+    # Spark's size estimates do not count the copies made for tiles, so it must not broadcast them.
+    pairs = firsts.join(seconds.hint("merge"), TILE).where("src < dst")
+    return pairs.select("src", "dst").distinct()
 
 
 def mirror_files(lines: DataFrame, min_similarity: float = 0.65) -> DataFrame:
     """Pairs of files, ``file_a`` before ``file_b``, whose shingle sets are nearly the same.
 
     Signatures of 384 positions estimate the similarity with a standard error of at most 0.026.
-    Their 64 bands miss a pair at 0.8 about once in 300 million, and bring up a pair that shares only
-    a twentieth of its shingles once in a million.
+    Their 64 bands miss a pair at 0.8 about once in 300 million, and bring up a pair that shares
+    only a twentieth of its shingles once in a million.
     """
     profile = fast_profile(n_bands=64, band_width=6)
     signatures = materialize(_file_signatures(lines, profile), "file-signatures")

@@ -18,7 +18,7 @@ from twinsift.profiles import Profile
 from twinsift.sources import cluster_lines, text_files
 from twinsift.sources.commits import commit_once, pin
 from twinsift.sources.filesystem import require_absent
-from twinsift.sources.scratch import scratch_scope
+from twinsift.sources.scratch import scratch_scope, write_and_read
 
 
 def cluster_files(
@@ -46,6 +46,13 @@ def cluster_edges(edges: DataFrame, output_path: str, max_rounds: int = DEFAULT_
         cluster_lines.write_clusters(component_labels(edges, max_rounds), output_path)
 
 
+def export_bands(documents: DataFrame, profile: Profile, output_path: str) -> DataFrame:
+    """Store the documents' band rows as Parquet, for :func:`cluster_bands`, and return them."""
+    signatures = sign(documents.select("doc_id", "text"), profile)
+    bands = band_rows(signatures, profile).select("band_idx", "band", "doc_id")
+    return write_and_read(bands, output_path)
+
+
 def cluster_bands(bands: DataFrame, output_path: str, max_rounds: int = DEFAULT_MAX_ROUNDS) -> None:
     """Write cluster lines from stored band rows, without the texts."""
     require_absent(bands.sparkSession, output_path)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsift.limits import require_positive
 from twinsift.operators.buckets import BUCKET, star_edges
 from twinsift.operators.components import component_labels, label_all, non_roots
 from twinsift.operators.edges import drop_loops, end_ids
@@ -37,10 +38,11 @@ def _last_change(labels: MergeTable) -> DataFrame:
 
 
 def arrival_batches(feed: DataFrame, n_batches: int) -> list[DataFrame]:
-    """A backlog of deliveries cut by ``received_at`` into at most ``n_batches`` of similar size."""
+    """A backlog of deliveries cut by ``received_at`` into ``n_batches`` of similar size."""
+    require_positive(n_batches=n_batches)
     arrival = F.unix_micros("received_at")
     shares = [number / n_batches for number in range(1, n_batches + 1)]
-    ends = sorted(set(feed.agg(F.percentile_approx(arrival, shares)).first()[0] or [0]))
+    ends = feed.agg(F.percentile_approx(arrival, shares)).first()[0] or [0] * n_batches
     batches, rest = [], feed
     for end in ends[:-1]:
         batches.append(rest.where(arrival <= end))

@@ -45,6 +45,7 @@ def run_summary(lines: DataFrame, profile: Profile) -> DataFrame:
     signatures = stored_signatures(line_documents(lines), profile)
     edges = _stored_star_edges(signatures, profile)
     shared = edges.groupBy("band_idx", "src").count()
+    pairs = materialize(edges.select("src", "dst").distinct(), "pairs")
     return side_by_side(
         [],
         lines.agg(F.count("*").alias("n_lines")),
@@ -54,8 +55,8 @@ def run_summary(lines: DataFrame, profile: Profile) -> DataFrame:
             (_n_banded(profile) * profile.banding.n_bands).alias("n_buckets"),
         ),
         shared.agg((-F.sum("count")).alias("n_buckets"), F.count("*").alias("n_shared_buckets")),
-        edges.agg(F.count_distinct("src", "dst").alias("n_edges")),
-        cluster_sizes(component_labels(edges)).agg(*size_summary()),
+        pairs.agg(F.count("*").alias("n_edges")),
+        cluster_sizes(component_labels(pairs)).agg(*size_summary()),
     )
 
 
@@ -159,7 +160,7 @@ def largest_clusters(
 
 
 def source_overlap(labels: DataFrame, documents: DataFrame) -> DataFrame:
-    """How many documents of each ``source`` repeat a root from each source, in how many clusters."""
+    """Per ``source`` of a root and of a member: the number of such members and their clusters."""
     sources = documents.select("doc_id", F.coalesce("source", F.lit("")).alias("source"))
     members = non_roots(labels).join(sources.toDF("doc_id", "member_source"), "doc_id")
     per_cluster = rescannable(members.groupBy("component", "member_source").count(), "members")

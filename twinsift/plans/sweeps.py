@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -24,10 +24,15 @@ Variant = tuple[DataFrame, Profile]
 
 
 def _sign_each_way(documents: DataFrame, profiles: Sequence[Profile]) -> list[Variant]:
-    """Each profile with its signatures, all from one scan of the texts."""
+    """Each profile with its signatures. Texts are scanned once, and equal hashes computed once."""
+
+    def hashing(profile: Profile) -> tuple:
+        return profile.tokenizer, profile.shingle_size, profile.min_tokens, profile.shingle_hash
+
     named = {f"variant_{index}": profile for index, profile in enumerate(profiles)}
-    hashes = {name: profile.hashes(F.col("text")) for name, profile in named.items()}
-    signed = (profile.minhash(F.col(name)).alias(name) for name, profile in named.items())
+    source = {hashing(profile): name for name, profile in named.items()}
+    hashes = {name: named[name].hashes(F.col("text")) for name in source.values()}
+    signed = (p.minhash(F.col(source[hashing(p)])).alias(name) for name, p in named.items())
     hashed = spread(documents, ["doc_id"]).select("doc_id", fenced(**hashes))
     stored = materialize(hashed.select("doc_id", *signed), "signatures")
     return [(stored.select("doc_id", f"{name}.*"), profile) for name, profile in named.items()]
@@ -86,6 +91,15 @@ def shingle_size_sweep(documents: DataFrame, profile: Profile, sizes: Sequence[i
     return counts.select(_setting("shingle_size", sizes), "*").drop("variant")
 
 
+def seed_sweep(documents: DataFrame, profiles: Mapping[int, Profile]) -> DataFrame:
+    """Pair and cluster counts for the profile of each seed.
+
+    Their spread is the part of any comparison of settings that is owed to chance alone.
+    """
+    counts = _compare(_sign_each_way(documents, list(profiles.values())))
+    return counts.select(_setting("seed", list(profiles)), "*").drop("variant", "n_short")
+
+
 def profile_agreement(documents: DataFrame, first: Profile, second: Profile) -> DataFrame:
     """Each document's cluster under two profiles, and whether both have the ``same_members``.
 

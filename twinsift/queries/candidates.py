@@ -11,8 +11,9 @@ from twinsift.functions.banding import Banding
 from twinsift.operators import buckets
 from twinsift.operators.nearest import closest_mates
 from twinsift.operators.signatures import band_rows, stored_signatures
-from twinsift.plans import clustering
+from twinsift.plans import clustering, files
 from twinsift.queries.inputs import corpus, records, signed, unsigned
+from twinsift.sources.scratch import scratch_path
 from twinsift.sources.tables import read_table
 
 UNEVEN_RANGES = ((0, 1), (2, 4), (3, 7), (8, 11), (12, 19), (16, 31))
@@ -24,6 +25,13 @@ def with_readable_bucket(rows: DataFrame, *others: str) -> DataFrame:
     return rows.select(band_idx, F.lower(F.hex("band")).alias("band_hex"), *others)
 
 
+def export_band_rows(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Archive the corpus's band rows with 12-byte keys, to cluster it later without texts."""
+    output = output or scratch_path(spark, "bands")
+    stored = files.export_bands(corpus(spark, sf_dir), signed(spark, sf_dir), output)
+    return with_readable_bucket(stored, "doc_id")
+
+
 def lsh_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size and the smallest id of every bucket of the stored band rows."""
     sizes = buckets.bucket_sizes(read_table(spark, sf_dir, "archive_bands"))

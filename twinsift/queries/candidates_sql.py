@@ -33,6 +33,12 @@ def _with_texts(documents: str, band_rows: str) -> str:
 
 RECORD_BANDS = bands(unsigned_signatures(RECORDS), even_ranges(16, 2))
 
+ARCHIVED_BANDS = rf"""
+    SELECT band_idx, array_to_string(
+               [regexp_replace(printf('%08x', value::BIGINT), '(..)(..)(..)(..)', '\4\3\2\1')
+                FOR value IN string_split(band, ' ')], '') AS band_hex, doc_id
+    FROM {bands(CORPUS_SIGNATURES)}"""
+
 BUCKET_SIZES = """
     SELECT band_idx::BIGINT AS band_idx, lower(hex(band)) AS band_hex,
            count(DISTINCT doc_id) AS n_docs, min(doc_id) AS min_id

@@ -11,7 +11,7 @@ from twinsift.sources.tables import read_table
 
 
 def estimate_run_size(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The line corpus's documents, and about how many distinct texts, shingles and buckets it has."""
+    """How many documents the lines hold, and about how many texts, shingles and buckets."""
     return estimates.run_size(read_table(spark, sf_dir, "corpus_lines"), signed(spark, sf_dir))
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.plans import fitting, quality, sweeps
+from twinsift.profiles import signed_profile
 from twinsift.queries.inputs import corpus, signed, unsigned
 from twinsift.sources.tables import read_table
 
 BAND_LAYOUTS = ((16, 2), (10, 3), (8, 4), (4, 8))
+SEEDS = (0, 1, 2)
 SHINGLE_SIZES = (2, 3, 5)
 SIGNATURE_LENGTHS = (16, 32, 64, 128)
 
@@ -27,6 +29,12 @@ def shingle_size_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sweeps.shingle_size_sweep(corpus(spark, sf_dir), signed(spark, sf_dir), SHINGLE_SIZES)
 
 
+def seed_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much the pairs and clusters of the corpus vary with nothing but the seed."""
+    profiles = {seed: signed_profile(seed=seed) for seed in SEEDS}
+    return sweeps.seed_sweep(corpus(spark, sf_dir), profiles)
+
+
 def profile_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the rules of the cluster job and of the pair job cluster the corpus differently."""
     profiles = signed(spark, sf_dir), unsigned(spark, sf_dir)

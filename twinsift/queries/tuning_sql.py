@@ -54,7 +54,8 @@ LABELS_BY_PROFILE = f"""
            count(*) OVER (PARTITION BY a.component, b.component) = greatest(
                count(*) OVER (PARTITION BY a.component), count(*) OVER (PARTITION BY b.component)
            ) AS same_members
-    FROM {LABELLED_CORPUS} a JOIN {labels_of_all("corpus_docs", _UNSIGNED_PAIRS)} b USING (doc_id)"""
+    FROM {LABELLED_CORPUS} a
+    JOIN {labels_of_all("corpus_docs", _UNSIGNED_PAIRS)} b USING (doc_id)"""
 
 AUDITED_PAIRS = f"""
     WITH signatures AS {_SIGNATURES_AND_SETS}
@@ -140,5 +141,6 @@ LAYOUT_ERRORS = f"""
         SELECT n_bands, band_width, count(*) FILTER (NOT is_duplicate) AS n_false_hits,
                count(*) FILTER (is_duplicate) AS n_misses
         FROM layouts LEFT JOIN wrong USING (n_bands, band_width) GROUP BY ALL)
-    SELECT *, row_number() OVER (ORDER BY n_false_hits + n_misses, n_bands, band_width) = 1 AS chosen
+    SELECT *,
+        row_number() OVER (ORDER BY n_false_hits + n_misses, n_bands, band_width) = 1 AS chosen
     FROM errors"""

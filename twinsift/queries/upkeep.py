@@ -12,7 +12,9 @@ from twinsift.sources.scratch import scratch_path
 from twinsift.sources.tables import read_table
 
 
-def components_merge_edges(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def components_merge_edges(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each node's component before and after late edges are merged into the saved labels."""
     labels = LabelTable(spark, folder or scratch_path(spark, "label-table"))
     labels.merge(0, read_table(spark, sf_dir, "match_edges"))

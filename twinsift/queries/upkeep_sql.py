@@ -6,7 +6,8 @@ from twinsift.queries.signatures_sql import bands, signed_signatures
 
 LATEST_DELIVERIES = """(
     SELECT doc_id, text, delivery_id FROM doc_feed
-    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY fetched_at DESC, delivery_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY fetched_at DESC, delivery_id DESC) = 1
+)"""
 
 _CURRENT_TEXTS = f"""(
     FROM {LATEST_DELIVERIES}

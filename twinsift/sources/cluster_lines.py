@@ -1,32 +1,70 @@
-"""The cluster file format: one line per cluster, the root's id and then the other members' ids."""
+"""The cluster file format: one line per cluster, the root's id and then the other members' ids.
+
+A cluster too large for one row gets a file of its own, named after its root. That line is written
+in pieces and read back in splits, so it is never held in memory.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.operators.clusters import member_lists
-from twinsift.sources.filesystem import escape_glob
+from twinsift.limits import LINE_IDS
+from twinsift.operators.clusters import member_lists, member_pieces
+from twinsift.operators.skew import hot_keys, rescannable
+from twinsift.sources.filesystem import escape_glob, require_absent
+from twinsift.sources.streamed_files import write_pieces
+
+_OWN_FILE = "part-cluster-"
+
+
+def _write_own_files(labels: DataFrame, roots: DataFrame, path: str) -> None:
+    def section(rows: DataFrame, number: int, piece: Column, content: Column) -> DataFrame:
+        file_name = F.concat(F.lit(_OWN_FILE), "component", F.lit(".txt"))
+        return rows.select(file_name, F.lit(number), piece, content.cast("binary"))
+
+    pieces = (
+        section(roots, 0, F.lit(0), F.col("component").cast("string"))
+        .union(section(member_pieces(labels), 1, F.col("piece"), F.concat(F.lit(" "), "ids")))
+        .union(section(roots, 2, F.lit(0), F.lit("\n")))
+        .toDF("file_name", "section", "piece", "content")
+    )
+    in_order = pieces.repartition("file_name").sortWithinPartitions("file_name", "section", "piece")
+    write_pieces(in_order, path)
 
 
 def write_clusters(labels: DataFrame, path: str) -> None:
     """Write each cluster of two or more as a line of a new folder of text files."""
+    spark = labels.sparkSession
+    require_absent(spark, path)
+    labels = rescannable(labels.select("doc_id", "component"), "labels")
+    huge = hot_keys(labels, ["component"], LINE_IDS)
+    if huge is not None:
+        _write_own_files(labels.join(F.broadcast(huge), "component", "left_semi"), huge, path)
+        labels = labels.join(F.broadcast(huge), "component", "left_anti")
+    # Spark's files come last, so that its _SUCCESS marker stands for the whole folder.
     lines = member_lists(labels).select(F.concat_ws(" ", "component", "members"))
-    lines.write.mode("errorifexists").text(path)
+    lines.write.mode("errorifexists" if huge is None else "append").text(path)
+
+
+def _root(line: str) -> Column:
+    return F.substring_index(line, " ", 1).cast("bigint").alias("component")
 
 
 def read_clusters(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``line``, with its root as ``component`` and its number of ids as ``n_docs``."""
-    line = F.col("value")
-    n_spaces = F.length(line) - F.length(F.replace(line, F.lit(" ")))
-    return spark.read.text(escape_glob(path)).select(
-        F.substring_index(line, " ", 1).cast("bigint").alias("component"),
-        (n_spaces + 1).cast("bigint").alias("n_docs"),
-        line.alias("line"),
-    )
+    lines = spark.read.text(escape_glob(path)).toDF("line")
+    n_spaces = F.length("line") - F.length(F.replace("line", F.lit(" ")))
+    return lines.select(_root("line"), (n_spaces + 1).cast("bigint").alias("n_docs"), "line")
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
     """One label row per id in a folder of cluster lines, roots included."""
-    ids = F.split("line", " ").cast("array<bigint>")
-    return read_clusters(spark, path).select(F.explode(ids).alias("doc_id"), "component")
+    folder, file_name = escape_glob(path), F.col("_metadata.file_name")
+    lines = spark.read.text(folder).where(~file_name.startswith(_OWN_FILE))
+    from_lines = lines.select("value", _root("value")).select(
+        F.explode(F.split("value", " ")).alias("doc_id"), "component"
+    )
+    ids = spark.read.text(folder, lineSep=" ").where(file_name.startswith(_OWN_FILE))
+    from_ids = ids.select("value", F.regexp_extract(file_name, r"-(-?\d+)", 1).cast("bigint"))
+    return from_lines.union(from_ids).withColumn("doc_id", F.col("doc_id").cast("bigint"))

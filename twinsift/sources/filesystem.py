@@ -27,7 +27,7 @@ def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and return its full URI."""
     fs, location = _resolve(spark, path)
     fs.mkdirs(location)
-    return fs.makeQualified(location).toString()
+    return fs.makeQualified(location).toUri().toASCIIString()
 
 
 def touch(spark: SparkSession, path: str) -> None:

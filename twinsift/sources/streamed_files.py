@@ -1,0 +1,49 @@
+"""Writing files piece by piece, for content that no single row could hold.
+
+Spark's text writer ends every row with a separator, so it cannot make one line of many rows. These
+files are written by tasks through PyArrow, which must be able to reach the file system.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+
+from twinsift.sources.filesystem import make_folder
+
+_BUFFER_BYTES = 1 << 20
+
+
+def _write_file(store: FileSystem, folder: str, name: str, pieces: Iterable[bytes]) -> None:
+    """Write under a hidden name first, so that a lost or repeated task leaves no partial file."""
+    partial = f"{folder}/.{uuid.uuid4().hex}"
+    compression = "gzip" if name.endswith(".gz") else None
+    with store.open_output_stream(partial, compression, _BUFFER_BYTES) as stream:
+        for piece in pieces:
+            stream.write(piece)
+    store.move(partial, f"{folder}/{name}")
+
+
+def write_pieces(pieces: DataFrame, folder: str) -> None:
+    """Write each ``file_name`` from its binary ``content`` pieces, compressed if it ends in .gz.
+
+    The pieces of a file must lie next to each other in one partition, in order.
+    """
+    uri = re.sub(r"^s3[an]:", "s3:", make_folder(pieces.sparkSession, folder))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = FileSystem.from_uri(uri)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, group in groupby(rows, itemgetter(0)):
+            _write_file(store, path, name, map(itemgetter(1), group))
+        return iter(())
+
+    nothing = pieces.select("file_name", "content").mapInArrow(write, "file_name string")
+    nothing.write.format("noop").mode("append").save()

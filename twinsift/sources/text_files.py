@@ -101,7 +101,7 @@ def read_documents(
     """The non-empty lines with a ``doc_id`` that runs densely from 0 by file path and line.
 
     The files are read once and the lines stored, so ids do not depend on how Spark splits the files
-    and no line is sorted. ``derive`` may replace ``text`` by something smaller, such as a signature,
-    before the lines are stored; it must keep every row and the other columns.
+    and no line is sorted. ``derive`` may replace ``text`` by something smaller, such as a
+    signature, before the lines are stored; it must keep every row and the other columns.
     """
     return _numbered(spark, path, derive).where(F.col("doc_id").isNotNull())

@@ -36,8 +36,8 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
 class StreamJob(ABC):
     """A job whose checkpoint and tables live together in one work folder.
 
-    After a stop Spark repeats the unfinished micro-batch under the same number. Tables skip a number
-    they already have and can be read as they were before it, so no row is lost or counted twice.
+    After a stop Spark repeats the unfinished micro-batch under the same number. Tables skip a
+    number they have and can be read as they were before it, so no row is lost or counted twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: str = "") -> None:
