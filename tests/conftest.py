@@ -18,6 +18,11 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.sql.shuffle.partitions", 4)
+        # These cut the fixed cost of the many tiny jobs.
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
+        .config("spark.sql.artifact.isolation.enabled", False)
+        .config("spark.sql.codegen.cache.maxEntries", 5000)
         # A zone with clock changes, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -55,9 +60,8 @@ def empty_dir(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "odd at large scale", "empty"])
-def data_dir(request) -> str:
-    """Each kind of data folder in turn."""
-    if request.param == "odd at large scale":
-        request.getfixturevalue("large_scale")
-    return request.getfixturevalue(f"{request.param.split()[0]}_dir")
+@pytest.fixture(scope="class", params=["sample", "odd", "empty"])
+def data_dir(request, spark) -> Iterator[str]:
+    """Each kind of data folder in turn; the odd rows take the paths for large data."""
+    with session_settings(spark, LARGE_SCALE if request.param == "odd" else {}):
+        yield request.getfixturevalue(f"{request.param}_dir")

@@ -12,7 +12,7 @@ from twinsift.operators.components import UnfinishedComponents
 from twinsift.plans import clustering, files
 from twinsift.profiles import signed_profile
 from twinsift.sources import cluster_lines, text_files
-from twinsift.sources.commits import ForeignState
+from twinsift.storage.commits import ForeignState
 
 
 def lay_out(folder: Path, contents) -> str:

@@ -5,8 +5,8 @@ import pytest
 from tests.support import frame
 from twinsift.plans import fitting
 from twinsift.queries.inputs import corpus, signed
-from twinsift.sources.scratch import materialize
 from twinsift.sources.tables import read_table
+from twinsift.storage.scratch import materialize
 
 SCORED = "similarity double, is_duplicate boolean"
 

@@ -6,8 +6,8 @@ from tests import brute_force, odd_tables
 from tests.support import assert_rows, frame
 from twinsift.plans.incremental import BandIndex, ClusterIndex, LabelTable, arrival_batches
 from twinsift.profiles import signed_profile
-from twinsift.sources.commits import ForeignState
 from twinsift.sources.tables import SCHEMAS
+from twinsift.storage.commits import ForeignState
 
 TEXTS = dict(enumerate(odd_tables.texts()))
 FEED = odd_tables.deliveries(list(TEXTS), list(TEXTS.values()), seed=5)
@@ -17,6 +17,11 @@ def as_table(spark, name, rows):
     return frame(spark, rows, SCHEMAS[name])
 
 
+def labels_after(deliveries):
+    oldest_first = sorted(deliveries, key=lambda row: (row[3], row[0]))
+    return brute_force.labels(TEXTS | {doc_id: text for _, doc_id, text, _, _ in oldest_first})
+
+
 def test_labels_follow_a_growing_graph(spark, tmp_path):
     edges = odd_tables.graph(seed=2)
     labels = LabelTable(spark, str(tmp_path))
@@ -54,12 +59,20 @@ def test_clusters_equal_a_fresh_run_after_every_batch(spark, tmp_path):
     old, seen = brute_force.labels(TEXTS), []
     for batch_no, batch in enumerate([FEED[:4], FEED[4:40], FEED[40:]], start=1):
         index.update(batch_no, as_table(spark, "doc_feed", batch))
-        seen = sorted(seen + batch, key=lambda row: (row[3], row[0]))
-        new = brute_force.labels(TEXTS | {doc_id: text for _, doc_id, text, _, _ in seen})
+        seen += batch
+        new = labels_after(seen)
         assert_rows(index.last_change(), [(i, old.get(i), root) for i, root in new.items()])
         old = new
 
 
+def test_labels_catch_up_with_an_update_that_stopped_halfway(spark, tmp_path):
+    index = ClusterIndex(spark, str(tmp_path), signed_profile())
+    index.load(as_table(spark, "corpus_docs", TEXTS.items()))
+    index.bands.upsert(1, as_table(spark, "doc_feed", FEED))
+    index.update(2, as_table(spark, "doc_feed", []))
+    assert_rows(index.labels.read(), labels_after(FEED).items())
+
+
 def test_a_backlog_is_cut_in_arrival_order_without_loss(spark):
     batches = [batch.collect() for batch in arrival_batches(as_table(spark, "doc_feed", FEED), 3)]
     times = [row.received_at for batch in batches for row in sorted(batch, key=lambda r: r[4])]

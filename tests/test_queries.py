@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -91,9 +92,23 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+class TestStatements:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, data_dir):
+        """The selected comparisons, run side by side because each mostly waits for small jobs."""
+
+        def compare(query):
+            assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+        tests = [item for item in request.session.items if item.cls is cls]
+        selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+        with ThreadPoolExecutor(4) as pool:
+            yield {query: pool.submit(compare, query) for query in selected}
+
+    @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+    def test_query_matches_its_statement(self, comparisons, query):
+        comparisons[query].result()
 
 
 def test_seed_sweep(spark, data_dir):

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
-from twinsift.sources import scratch
-from twinsift.sources.merge_table import MergeTable, greatest, summed
+from twinsift.storage import scratch
+from twinsift.storage.merge_table import MergeTable, greatest, summed
 
 COUNTS = "key string, n bigint"
 

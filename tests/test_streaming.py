@@ -13,9 +13,9 @@ from tests import brute_force, odd_tables
 from tests.support import assert_rows, frame
 from twinsift.functions.minhash import signature_text
 from twinsift.profiles import signed_profile
-from twinsift.sources import merge_table
-from twinsift.sources.commits import ForeignState
 from twinsift.sources.tables import SCHEMAS
+from twinsift.storage import merge_table
+from twinsift.storage.commits import ForeignState
 from twinsift.streaming.feed import CorpusMatches, DailyDuplicates, RecentRepeats, SignatureTable
 from twinsift.streaming.graph import CandidateEdges, LineClusters
 from twinsift.streaming.job import parquet_stream

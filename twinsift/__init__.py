@@ -9,7 +9,7 @@ from twinsift.operators.components import UnfinishedComponents, component_labels
 from twinsift.plans.clustering import duplicate_clusters, duplicate_labels, duplicate_pairs
 from twinsift.plans.files import ResumableRun, cluster_files, keep_roots
 from twinsift.profiles import Profile, fast_profile, signed_profile, unsigned_profile
-from twinsift.sources.scratch import scratch_scope
+from twinsift.storage.scratch import scratch_scope
 
 __all__ = [
     "Banding",

@@ -13,8 +13,8 @@ from twinsift.operators.components import DEFAULT_MAX_ROUNDS
 from twinsift.plans import clustering, files
 from twinsift.profiles import Profile, signed_profile, unsigned_profile
 from twinsift.sources.cluster_lines import write_clusters
-from twinsift.sources.filesystem import require_absent
-from twinsift.sources.scratch import scratch_scope
+from twinsift.storage.filesystem import require_absent
+from twinsift.storage.scratch import scratch_scope
 
 _SETTINGS = {
     "num_perm": "signature length",
@@ -38,7 +38,7 @@ def _profile(build: Callable[..., Profile], args: argparse.Namespace) -> Profile
 def _documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     table = spark.read.load(args.input, args.format)
     documents = table.select(F.col(args.id_column), F.col(args.text_column)).toDF("doc_id", "text")
-    return documents.distinct() if args.drop_repeats else documents
+    return documents.dropDuplicates(["doc_id"]) if args.drop_repeats else documents
 
 
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,7 +78,7 @@ def _add_table_options(parser: argparse.ArgumentParser, id_column: str) -> None:
     parser.add_argument("--format", default="parquet", help="Spark data source of the input")
     parser.add_argument("--id-column", default=id_column, help="a unique, non-null id")
     parser.add_argument("--text-column", default="text")
-    parser.add_argument("--drop-repeats", action="store_true", help="count identical rows once")
+    parser.add_argument("--drop-repeats", action="store_true", help="count copies of a row once")
 
 
 def build_parser() -> argparse.ArgumentParser:

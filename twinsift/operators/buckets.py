@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.operators.skew import with_group_minimum
-from twinsift.sources.scratch import materialize
+from twinsift.storage.scratch import materialize
 
 # The key comes first because sorts compare a prefix of their first column before anything else.
 BUCKET = ["band", "band_idx"]

@@ -29,7 +29,7 @@ from twinsift.functions.batches import chunks, number_ends, smallest_reachable
 from twinsift.limits import TASK_EDGES, require_positive
 from twinsift.operators.edges import drop_loops
 from twinsift.operators.skew import lookup, with_group_minimum
-from twinsift.sources.scratch import materialize, materialize_counting
+from twinsift.storage.scratch import materialize, materialize_counting
 
 log = logging.getLogger(__name__)
 

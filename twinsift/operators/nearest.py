@@ -26,7 +26,7 @@ from twinsift.operators.signatures import band_rows
 from twinsift.operators.skew import lookup, with_group_minimum
 from twinsift.operators.tiles import TILE, tile_members
 from twinsift.profiles import Profile
-from twinsift.sources.scratch import materialize, materialize_counting
+from twinsift.storage.scratch import materialize, materialize_counting
 
 # The number of single values that one NumPy step compares.
 _STEP_VALUES = 1 << 23

@@ -15,8 +15,8 @@ from twinsift.limits import TASK_EDGES
 from twinsift.operators.components import component_labels
 from twinsift.operators.edges import drop_loops, symmetrize
 from twinsift.operators.skew import lookup
-from twinsift.sources.filesystem import escape_glob
-from twinsift.sources.scratch import materialize, materialize_counting, scratch_path, write_and_read
+from twinsift.storage.filesystem import escape_glob
+from twinsift.storage.scratch import materialize, materialize_counting, scratch_path, write_and_read
 
 
 def _search_in_task(edges: pa.Table) -> pa.Table:

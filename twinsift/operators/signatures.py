@@ -9,7 +9,7 @@ from twinsift.functions.text import fenced
 from twinsift.operators.documents import other_columns
 from twinsift.operators.skew import spread
 from twinsift.profiles import Profile
-from twinsift.sources.scratch import materialize
+from twinsift.storage.scratch import materialize
 
 
 def sign(documents: DataFrame, profile: Profile, keep_text: bool = False) -> DataFrame:

@@ -7,14 +7,17 @@ results do not depend on it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
+from statistics import mean
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinsift.limits import BROADCAST_ROWS, HOT_KEY_ROWS, SMALL_INPUT_BYTES, Limit
-from twinsift.sources.filesystem import reads_less_than
-from twinsift.sources.scratch import materialize, materialize_counting
+from twinsift.storage.filesystem import count_row_groups, file_size
+from twinsift.storage.scratch import materialize, materialize_counting
 
 # The bound on every broadcast of hot keys. A key beyond it has under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
@@ -22,20 +25,38 @@ MAX_HOT_KEYS = 100_000
 # How often a key that is just hot is expected in the sample.
 _SAMPLE_HITS = 50
 
-_SMALL_INPUT_FILES = 256
+# Bounds on the files that are looked at one by one before a job starts.
+_SMALL_INPUT_FILES = 128
+_PROBED_FILES = 16
+
 _SPLIT_BYTES = 128 * 1024 * 1024
 
 
+def _splits_per_file(spark: SparkSession, files: list[str]) -> float:
+    return mean(
+        count_row_groups(spark, file)
+        if file.endswith(".parquet")
+        else math.ceil(file_size(spark, file) / _SPLIT_BYTES)
+        for file in files[:_PROBED_FILES]
+    )
+
+
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give every core a share of an input that has too few splits; leave any other input alone."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not reads_less_than(rows, n_cores * _SPLIT_BYTES, n_cores):
-        return rows
-    return rows.repartition(n_cores, *by)
+    spark = rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if 0 < len(files) < n_cores and len(files) * _splits_per_file(spark, files) < n_cores:
+        return rows.repartition(n_cores, *by)
+    return rows
 
 
 def _is_small(rows: DataFrame) -> bool:
-    return reads_less_than(rows, SMALL_INPUT_BYTES.of(rows.sparkSession), _SMALL_INPUT_FILES)
+    """Whether ``rows`` is known to come from a few small files."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    limit = SMALL_INPUT_BYTES.of(spark)
+    sizes_so_far = accumulate(file_size(spark, file) for file in files)
+    return 0 < len(files) <= _SMALL_INPUT_FILES and all(size < limit for size in sizes_so_far)
 
 
 def rescannable(rows: DataFrame, label: str) -> DataFrame:
@@ -78,9 +99,8 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, alias:
         rows.join(F.broadcast(hot), keys, "left_semi").groupBy(*keys).agg(F.min(value).alias(alias))
     )
     ordinary = rows.join(F.broadcast(hot), keys, "left_anti").withColumn(alias, in_window)
-    return ordinary.unionByName(rows.join(F.broadcast(hot_minima), keys)).select(
-        *rows.columns, alias
-    )
+    in_hot_groups = rows.join(F.broadcast(hot_minima), keys)
+    return ordinary.unionByName(in_hot_groups).select(*rows.columns, alias)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, alias: str) -> DataFrame:
@@ -148,6 +168,5 @@ def matching(
 ) -> DataFrame:
     """The ``rows`` whose keys occur in ``wanted``; keys may be hot on both sides."""
     distinct_keys = wanted.select(*keys).distinct()
-    return lookup(rows, distinct_keys, keys, "left_semi", table_rows=wanted_rows).select(
-        *rows.columns
-    )
+    found = lookup(rows, distinct_keys, keys, "left_semi", table_rows=wanted_rows)
+    return found.select(*rows.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from twinsift.limits import require_positive
 from twinsift.operators.edges import added_edges, drop_loops, orient, symmetrize
 from twinsift.operators.skew import rescannable, with_group_minimum
-from twinsift.sources.scratch import materialize_counting
+from twinsift.storage.scratch import materialize_counting
 
 
 def _large_star_moves(edges: DataFrame) -> DataFrame:

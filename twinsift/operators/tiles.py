@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.operators.skew import lookup
-from twinsift.sources.scratch import materialize
+from twinsift.storage.scratch import materialize
 
 TILE = ["group", "seeker_block", "offer_block"]
 

@@ -12,8 +12,8 @@ from twinsift.operators.pairs import estimated_similarity, with_both_ends
 from twinsift.operators.signatures import band_rows, stored_signatures
 from twinsift.operators.skew import lookup, rescannable
 from twinsift.profiles import Profile
-from twinsift.sources.filesystem import require_absent
-from twinsift.sources.scratch import scratch_scope, write_and_read
+from twinsift.storage.filesystem import require_absent
+from twinsift.storage.scratch import scratch_scope, write_and_read
 
 
 def label_signatures(

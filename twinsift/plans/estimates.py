@@ -19,7 +19,7 @@ from twinsift.operators.signatures import band_rows, sign
 from twinsift.operators.skew import matching, rescannable, spread
 from twinsift.operators.tiles import TILE, tile_members
 from twinsift.profiles import Profile, fast_profile
-from twinsift.sources.scratch import materialize
+from twinsift.storage.scratch import materialize
 
 # 2^14 HyperLogLog registers: 8 kB per sketch and a standard error of 0.8%.
 _HLL_BITS = 14

@@ -16,9 +16,9 @@ from twinsift.operators.signatures import band_rows, sign, stored_signatures
 from twinsift.plans.clustering import label_signatures
 from twinsift.profiles import Profile
 from twinsift.sources import cluster_lines, text_files
-from twinsift.sources.commits import commit_once, pin
-from twinsift.sources.filesystem import require_absent
-from twinsift.sources.scratch import scratch_scope, write_and_read
+from twinsift.storage.commits import commit_once, pin
+from twinsift.storage.filesystem import require_absent
+from twinsift.storage.scratch import scratch_scope, write_and_read
 
 
 def cluster_files(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.minhash import positions
 from twinsift.operators.pairs import estimated_similarity, with_signatures
 from twinsift.profiles import Profile
-from twinsift.sources.scratch import materialize
+from twinsift.storage.scratch import materialize
 
 _IS_JUDGED = "is_duplicate IS NOT NULL"
 

@@ -16,9 +16,9 @@ from twinsift.operators.pairs import with_both_ends
 from twinsift.operators.signatures import band_rows, sign
 from twinsift.operators.skew import lookup, matching, rescannable
 from twinsift.profiles import Profile
-from twinsift.sources.commits import pin
-from twinsift.sources.merge_table import MergeTable, greatest, smallest
-from twinsift.sources.scratch import materialize, materialize_counting, scratch_scope
+from twinsift.storage.commits import pin
+from twinsift.storage.merge_table import MergeTable, greatest, smallest
+from twinsift.storage.scratch import materialize, materialize_counting, scratch_scope
 
 # A document's current version is its greatest in this order, whenever it arrived.
 VERSION = ["fetched_at", "delivery_id"]
@@ -154,7 +154,7 @@ class ClusterIndex:
         self.bands.upsert(batch_no, deliveries)
         if not self.labels.has(batch_no):
             with scratch_scope(self._spark):
-                self._cluster(batch_no, materialize(self._touched_bands(batch_no), "touched"))
+                self._cluster(batch_no, materialize(self._touched_bands(), "touched"))
 
     def last_change(self) -> DataFrame:
         """Every label with ``old_component``, its value before the last batch or null."""
@@ -165,13 +165,13 @@ class ClusterIndex:
         labels = component_labels(star_edges(bands.select("doc_id", *BUCKET)))
         self.labels.commit(batch_no, label_all(ids, labels))
 
-    def _touched_bands(self, batch_no: int) -> DataFrame:
+    def _touched_bands(self) -> DataFrame:
         """Current bands of the changed documents and of every cluster they leave or reach.
 
         No link leads from these documents to any other, so the other labels stay as they are.
         """
-        changed = self.bands.table.batch(batch_no)
-        stored = self.bands.table.unmerged(before=batch_no + 1)
+        changed = self.bands.table.since(self.labels.next_batch())
+        stored = self.bands.table.unmerged()
         labels = rescannable(self.labels.read(), "labels")
         reached = matching(stored, changed, BUCKET, changed.count())
         roots = matching(labels, reached, ["doc_id"]).select("component").distinct()

@@ -22,7 +22,7 @@ from twinsift.operators.signatures import band_rows, stored_signatures
 from twinsift.operators.skew import rescannable
 from twinsift.plans.clustering import label_signatures
 from twinsift.profiles import Profile
-from twinsift.sources.scratch import materialize
+from twinsift.storage.scratch import materialize
 
 
 def _with_texts_and(facts: DataFrame, pairs: DataFrame, documents: DataFrame) -> DataFrame:

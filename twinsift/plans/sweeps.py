@@ -18,7 +18,7 @@ from twinsift.operators.signatures import band_rows, stored_signatures
 from twinsift.operators.skew import lookup, spread
 from twinsift.plans.reports import side_by_side
 from twinsift.profiles import Profile
-from twinsift.sources.scratch import materialize, materialize_counting
+from twinsift.storage.scratch import materialize, materialize_counting
 
 Variant = tuple[DataFrame, Profile]
 

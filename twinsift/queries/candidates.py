@@ -13,8 +13,8 @@ from twinsift.operators.nearest import closest_mates
 from twinsift.operators.signatures import band_rows, stored_signatures
 from twinsift.plans import clustering, files
 from twinsift.queries.inputs import corpus, records, signed, unsigned
-from twinsift.sources.scratch import scratch_path
 from twinsift.sources.tables import read_table
+from twinsift.storage.scratch import scratch_path
 
 UNEVEN_RANGES = ((0, 1), (2, 4), (3, 7), (8, 11), (12, 19), (16, 31))
 

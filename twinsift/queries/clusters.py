@@ -12,8 +12,8 @@ from twinsift.profiles import fast_profile
 from twinsift.queries.candidates import candidate_edges
 from twinsift.queries.inputs import corpus, records, signed, unsigned
 from twinsift.sources.cluster_lines import read_labels
-from twinsift.sources.scratch import scratch_path
 from twinsift.sources.tables import read_table
+from twinsift.storage.scratch import scratch_path
 
 
 def duplicate_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from twinsift.operators.clusters import member_lists
 from twinsift.operators.components import DEFAULT_MAX_ROUNDS, component_labels, non_roots
 from twinsift.plans.files import cluster_edges
 from twinsift.sources.cluster_lines import read_clusters
-from twinsift.sources.scratch import scratch_path
 from twinsift.sources.tables import read_table
+from twinsift.storage.scratch import scratch_path
 
 
 def _graph(spark: SparkSession, sf_dir: str) -> DataFrame:

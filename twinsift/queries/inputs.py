@@ -14,7 +14,8 @@ def corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Downloaded records as documents with string ids; a retried download counts once."""
-    return read_table(spark, sf_dir, "crawl_records").distinct().withColumnRenamed("id", "doc_id")
+    downloads = read_table(spark, sf_dir, "crawl_records").withColumnRenamed("id", "doc_id")
+    return downloads.dropDuplicates(["doc_id"])
 
 
 def by_record_id(rows: DataFrame) -> DataFrame:

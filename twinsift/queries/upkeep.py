@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from twinsift.functions.minhash import signature_text
 from twinsift.plans.incremental import BandIndex, ClusterIndex, LabelTable, arrival_batches
 from twinsift.queries.inputs import corpus, signed
-from twinsift.sources.scratch import scratch_path
 from twinsift.sources.tables import read_table
+from twinsift.storage.scratch import scratch_path
 
 
 def components_merge_edges(

@@ -1 +1 @@
-"""Reading and writing: corpora, cluster files, scratch space and tables that are kept current."""
+"""The formats that jobs read and write: text corpora, cluster files and declared tables."""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from twinsift.limits import LINE_IDS
 from twinsift.operators.clusters import member_lists, member_pieces
 from twinsift.operators.skew import hot_keys, rescannable
-from twinsift.sources.filesystem import escape_glob, require_absent
-from twinsift.sources.streamed_files import write_pieces
+from twinsift.storage.filesystem import escape_glob, require_absent
+from twinsift.storage.streamed_files import write_pieces
 
 _OWN_FILE = "part-cluster-"
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinsift.operators.skew import lookup
-from twinsift.sources.scratch import materialize, materialize_counting
+from twinsift.storage.scratch import materialize, materialize_counting
 
 _SPLIT = ["file_path", "split_start"]
 _PLACE = [*_SPLIT, "line_counter", "doc_counter"]

@@ -12,8 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.sources import filesystem
-from twinsift.sources.scratch import scratch_scope, write_and_read
+from twinsift.storage import filesystem
+from twinsift.storage.scratch import scratch_scope, write_and_read
 
 _MARKER = "_COMMITTED"
 _PIN_MARKER = "_PINNED"

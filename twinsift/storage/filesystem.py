@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -52,17 +53,19 @@ def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[st
     return sorted(found.getPath().getParent().getName() for found in fs.globStatus(pattern) or ())
 
 
-def reads_less_than(rows: DataFrame, n_bytes: int, n_files: int) -> bool:
-    """Whether ``rows`` comes from files and these stay below both limits."""
-    spark = rows.sparkSession
-    files = rows.inputFiles()
-    if not 0 < len(files) < n_files:
-        return False
-    to_uri = getattr(spark._jvm, "java.net.URI")
-    total = 0
-    for file in files:
-        fs, location = _resolve(spark, to_uri(file))
-        total += fs.getFileStatus(location).getLen()
-        if total >= n_bytes:
-            return False
-    return True
+def _resolve_uri(spark: SparkSession, uri: str):
+    return _resolve(spark, getattr(spark._jvm, "java.net.URI")(uri))
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    fs, location = _resolve_uri(spark, uri)
+    return fs.getFileStatus(location).getLen()
+
+
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """The row groups of a Parquet file, which is the most tasks that can share it."""
+    fs, location = _resolve_uri(spark, uri)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(location, fs.getConf())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()

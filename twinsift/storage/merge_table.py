@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from twinsift.sources.commits import commit, committed
-from twinsift.sources.filesystem import escape_glob
+from twinsift.storage.commits import commit, committed
+from twinsift.storage.filesystem import escape_glob
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -106,6 +106,12 @@ class MergeTable:
         """The rows that one batch committed."""
         return self._load([self._parts()["batch", batch_no]]).drop(BATCH)
 
+    def since(self, batch_no: int) -> DataFrame:
+        """The rows that this batch and all later ones committed."""
+        parts = self._parts().items()
+        later = [path for (kind, number), path in parts if kind == "batch" and number >= batch_no]
+        return self._load(later).drop(BATCH)
+
     def superseded_paths(self) -> list[str]:
         """Folders that neither a reader nor a repeat of the last batch needs any more."""
         last = self.next_batch() - 1

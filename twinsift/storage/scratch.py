@@ -15,7 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.sources import filesystem
+from twinsift.storage import filesystem
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 

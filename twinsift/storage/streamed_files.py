@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from twinsift.sources.filesystem import make_folder
+from twinsift.storage.filesystem import make_folder
 
 _BUFFER_BYTES = 1 << 20
 

@@ -16,8 +16,8 @@ from twinsift.operators.signatures import band_rows, sign
 from twinsift.operators.skew import lookup, matching, rescannable, with_previous
 from twinsift.plans.incremental import VERSION, current_versions
 from twinsift.profiles import Profile
-from twinsift.sources.commits import commit_once
-from twinsift.sources.merge_table import MergeTable, greatest, summed
+from twinsift.storage.commits import commit_once
+from twinsift.storage.merge_table import MergeTable, greatest, summed
 from twinsift.streaming.job import StreamJob, unseen
 
 _DELIVERY = ["delivery_id", "doc_id", "fetched_at", "received_at"]

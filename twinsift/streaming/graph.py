@@ -11,8 +11,8 @@ from twinsift.operators.signatures import band_rows, sign
 from twinsift.operators.skew import lookup, matching, rescannable
 from twinsift.plans.incremental import LabelTable
 from twinsift.profiles import Profile
-from twinsift.sources.merge_table import summed
-from twinsift.sources.scratch import materialize_counting
+from twinsift.storage.merge_table import summed
+from twinsift.storage.scratch import materialize_counting
 from twinsift.streaming.job import StreamJob, unseen
 
 _MEMBER = [*BUCKET, "doc_id"]

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from twinsift.operators.skew import matching
-from twinsift.sources.commits import pin
-from twinsift.sources.merge_table import Merge, MergeTable, appended
-from twinsift.sources.scratch import materialize_counting, scratch_scope
+from twinsift.storage.commits import pin
+from twinsift.storage.merge_table import Merge, MergeTable, appended
+from twinsift.storage.scratch import materialize_counting, scratch_scope
 
 
 def parquet_stream(
