@@ -101,6 +101,20 @@ def test_label_and_pairs_from_the_command_line(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/pairs"), [("10", "9", rows[0][1], rows[1][1])])
 
 
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["{corpus}", "{corpus}"], "already exists"),
+        (["{corpus}/missing", "{corpus}-out"], "does not exist"),
+        (["{corpus}", "{corpus}-out", "--n-bands=11"], "need 33 positions"),
+    ],
+)
+def test_the_command_line_explains_mistakes(spark, corpus, capsys, arguments, message):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["cluster", *(argument.format(corpus=corpus) for argument in arguments)])
+    assert message in capsys.readouterr().err
+
+
 def test_an_existing_output_path_is_refused_and_left_alone(spark, corpus, tmp_path):
     taken = lay_out(tmp_path / "taken", [("mine.txt", b"keep me")])
     anything = spark.range(1)

@@ -4,7 +4,7 @@ import pytest
 
 from tests import brute_force, odd_tables
 from tests.support import assert_rows, frame
-from twinsift.plans.incremental import BandIndex, ClusterIndex, LabelTable, arrival_batches
+from twinsift.plans.incremental import BandIndex, ClusterIndex, LabelTable, arrival_batch
 from twinsift.profiles import signed_profile
 from twinsift.sources.tables import SCHEMAS
 from twinsift.storage.commits import ForeignState
@@ -74,6 +74,9 @@ def test_labels_catch_up_with_an_update_that_stopped_halfway(spark, tmp_path):
 
 
 def test_a_backlog_is_cut_in_arrival_order_without_loss(spark):
-    batches = [batch.collect() for batch in arrival_batches(as_table(spark, "doc_feed", FEED), 3)]
+    feed = as_table(spark, "doc_feed", FEED)
+    batch_no = arrival_batch(feed, 3)
+    batches = [feed.where(batch_no == number).collect() for number in range(3)]
+    assert all(batches)
     times = [row.received_at for batch in batches for row in sorted(batch, key=lambda r: r[4])]
-    assert (len(batches), len(times), times) == (3, len(FEED), sorted(times))
+    assert (len(times), times) == (len(FEED), sorted(times))

@@ -6,16 +6,20 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.operators.components import DEFAULT_MAX_ROUNDS
+from twinsift.operators.components import DEFAULT_MAX_ROUNDS, UnfinishedComponents
 from twinsift.plans import clustering, files
 from twinsift.profiles import Profile, signed_profile, unsigned_profile
 from twinsift.sources.cluster_lines import write_clusters
+from twinsift.storage.commits import ForeignState
 from twinsift.storage.filesystem import require_absent
 from twinsift.storage.scratch import scratch_scope
 
+_USER_ERRORS = (AnalysisException, FileExistsError, ForeignState, UnfinishedComponents, ValueError)
+
 _SETTINGS = {
     "num_perm": "signature length",
     "shingle_size": "tokens per shingle",
@@ -110,10 +114,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("twinsift").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("twinsift").config("spark.ui.enabled", False).getOrCreate()
-    require_absent(spark, args.output)
-    with scratch_scope(spark):
-        args.run(spark, args)
+    try:
+        require_absent(spark, args.output)
+        with scratch_scope(spark):
+            args.run(spark, args)
+    except _USER_ERRORS as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")

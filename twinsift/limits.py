@@ -47,5 +47,6 @@ TASK_EDGES = Limit("spark.twinsift.taskEdges", 1_000_000, minimum=2)
 # A cluster with about this many members is streamed into its line instead of being built as a row.
 LINE_IDS = Limit("spark.twinsift.lineIds", 1_000_000, minimum=2)
 
-# The number of signatures on each side of one block comparison.
+# The number of signatures on each side of one block comparison. Keep it within
+# spark.sql.optimizer.windowGroupLimitThreshold, so that first blocks are cut before the shuffle.
 BLOCK_SIGNATURES = Limit("spark.twinsift.blockSignatures", 512, minimum=2)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.minhash import positions, unpack
 from twinsift.limits import BLOCK_SIGNATURES
 from twinsift.operators.buckets import shared_bucket_members, smallest_members
-from twinsift.operators.signatures import band_rows
+from twinsift.operators.signatures import band_rows, matchable
 from twinsift.operators.skew import lookup, with_group_minimum
 from twinsift.operators.tiles import TILE, tile_members
 from twinsift.profiles import Profile
@@ -144,8 +144,7 @@ def closest_mates(signatures: DataFrame, profile: Profile) -> DataFrame:
 
     Ties go to the smallest id.
     """
-    if profile.skip_short:
-        signatures = signatures.where(~F.col("is_short"))
+    signatures = matchable(signatures, profile)
     grouped = materialize(with_group_minimum(signatures, ["signature"], "doc_id", "first"), "twins")
     is_first = F.col("doc_id") == F.col("first")
     full_score = F.lit(profile.num_perm).cast("bigint")

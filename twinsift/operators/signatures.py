@@ -25,10 +25,14 @@ def stored_signatures(documents: DataFrame, profile: Profile, keep_text: bool =
     return materialize(sign(documents, profile, keep_text), "signatures")
 
 
+def matchable(signatures: DataFrame, profile: Profile) -> DataFrame:
+    """The signatures that take part in matching: all, or all but the short ones."""
+    return signatures.where("NOT is_short") if profile.skip_short else signatures
+
+
 def band_rows(signatures: DataFrame, profile: Profile) -> DataFrame:
     """One row per signature and band, with ``band_idx`` from 0 and the key ``band``."""
-    if profile.skip_short:
-        signatures = signatures.where(~F.col("is_short"))
+    signatures = matchable(signatures, profile)
     carried = [name for name in signatures.columns if name not in ("signature", "is_short")]
     bands = profile.banding.bands(F.col("signature"))
     return signatures.select(*carried, F.posexplode(bands).alias("band_idx", "band"))

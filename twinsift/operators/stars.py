@@ -20,6 +20,12 @@ from twinsift.operators.edges import added_edges, drop_loops, orient, symmetrize
 from twinsift.operators.skew import rescannable, with_group_minimum
 from twinsift.storage.scratch import materialize_counting
 
+# The edge to a node's lowest neighbour stays, and every other edge hands its lower end over to it.
+_SMALL_STAR_SRC = "if(dst = lowest, src, dst)"
+
+# Bits that say where in a round an edge was seen.
+_AT_START, _AFTER_LARGE, _AFTER_SMALL = 1, 2, 4
+
 
 def _large_star_moves(edges: DataFrame) -> DataFrame:
     around = with_group_minimum(symmetrize(drop_loops(edges)), ["src"], "dst", "lowest")
@@ -32,8 +38,7 @@ def _with_lowest(downward_edges: DataFrame) -> DataFrame:
 
 
 def _small_star_moves(with_lowest: DataFrame) -> DataFrame:
-    # The edge to the lowest neighbour stays, and every other edge hands its lower end over to it.
-    return with_lowest.selectExpr("if(dst = lowest, src, dst) AS src", "lowest AS dst")
+    return with_lowest.selectExpr(f"{_SMALL_STAR_SRC} AS src", "lowest AS dst")
 
 
 def large_star(edges: DataFrame) -> DataFrame:
@@ -48,14 +53,18 @@ def small_star(edges: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StarRound:
-    """The edges before a round and after each of its two steps. Edges may be repeated."""
+    """A round's input, and the edges after its large-star step with each ``src``'s ``lowest``."""
 
     number: int
     start: DataFrame
     after_large: DataFrame
-    after_small: DataFrame
     at_rest: bool
 
+    @property
+    def after_small(self) -> DataFrame:
+        """The round's output, in which edges may be repeated."""
+        return _small_star_moves(self.after_large)
+
     def converged(self) -> bool:
         """Whether neither step gave a directed edge that its input lacked."""
         return self.at_rest or (
@@ -65,18 +74,18 @@ class StarRound:
 
 
 def star_rounds(edges: DataFrame) -> Iterator[StarRound]:
-    """Run rounds, each of two shuffles and one stored table, until no edge moves."""
+    """Run rounds, and store the result of each, until no edge moves."""
     for number in count(1):
         moves = _with_lowest(rescannable(_large_star_moves(edges), "large-star"))
         merged = moves.groupBy("src", "dst", "lowest").agg(F.bool_or("moved").alias("moved"))
         moved = F.expr("moved OR dst != lowest")
         stored, n_moved = materialize_counting(merged, "star-round", moved)
         # The first round also turns edges around, which does not count as a move.
-        at_rest = number > 1 and n_moved == 0
-        start, edges = edges, _small_star_moves(stored)
-        yield StarRound(number, start, stored.select("src", "dst"), edges, at_rest)
-        if at_rest:
+        done = StarRound(number, edges, stored, at_rest=number > 1 and n_moved == 0)
+        yield done
+        if done.at_rest:
             return
+        edges = done.after_small
 
 
 def capped_search(edges: DataFrame, max_rounds: int = 10) -> DataFrame:
@@ -89,20 +98,26 @@ def capped_search(edges: DataFrame, max_rounds: int = 10) -> DataFrame:
     return last.after_small.distinct().withColumn("converged", F.lit(last.converged()))
 
 
+def _sightings(edges: DataFrame) -> DataFrame:
+    """Every edge of every round, with the bit of the step at which it was seen."""
+    rounds = (done.after_large.withColumn("n", F.lit(done.number)) for done in star_rounds(edges))
+    later = reduce(DataFrame.union, rounds).selectExpr(
+        f"""stack(3,
+            n, src, dst, {_AFTER_LARGE},
+            n, {_SMALL_STAR_SRC}, lowest, {_AFTER_SMALL},
+            n + 1, {_SMALL_STAR_SRC}, lowest, {_AT_START})"""
+    )
+    return edges.selectExpr("1L AS round_no", "src", "dst", f"{_AT_START} AS step").union(later)
+
+
 def search_log(edges: DataFrame) -> DataFrame:
     """One row per round up to the first that converges, with the edges each step left and added."""
-    sightings = reduce(
-        DataFrame.union,
-        (
-            step.selectExpr(f"{done.number}L AS round_no", "src", "dst", f"{1 << bit} AS steps")
-            for done in star_rounds(edges)
-            for bit, step in enumerate((done.start, done.after_large, done.after_small))
-        ),
-    )
-    pairs = sightings.groupBy("round_no", "src", "dst").agg(F.bit_or("steps").alias("steps"))
+    pairs = _sightings(edges).groupBy("round_no", "src", "dst").agg(F.bit_or("step").alias("steps"))
     # A graph without edges still has its first round.
     first_round = edges.sparkSession.range(1, 2, numPartitions=1).selectExpr("id", "0")
-    start, large, small = (F.col("steps").bitwiseAND(1 << bit) != 0 for bit in range(3))
+    start, large, small = (
+        F.col("steps").bitwiseAND(bit) != 0 for bit in (_AT_START, _AFTER_LARGE, _AFTER_SMALL)
+    )
     rounds = (
         pairs.select("round_no", "steps")
         .union(first_round)

@@ -9,18 +9,36 @@ from twinsift.operators.buckets import candidate_pairs, star_edges
 from twinsift.operators.clusters import cluster_sizes, member_lists
 from twinsift.operators.components import DEFAULT_MAX_ROUNDS, component_labels, label_all
 from twinsift.operators.pairs import estimated_similarity, with_both_ends
-from twinsift.operators.signatures import band_rows, stored_signatures
-from twinsift.operators.skew import lookup, rescannable
+from twinsift.operators.signatures import band_rows, matchable, stored_signatures
+from twinsift.operators.skew import hot_keys, lookup, rescannable
 from twinsift.profiles import Profile
 from twinsift.storage.filesystem import require_absent
-from twinsift.storage.scratch import scratch_scope, write_and_read
+from twinsift.storage.scratch import materialize, scratch_scope, write_and_read
+
+
+def _links(signatures: DataFrame, profile: Profile) -> DataFrame:
+    """Edges that connect the same documents as the candidate pairs do.
+
+    The copies of a hot signature are linked straight to the first of them, and only that one is cut
+    into bands.
+    """
+    signatures = matchable(signatures, profile).select("signature", "is_short", "doc_id")
+    hot = hot_keys(signatures, ["signature"])
+    if hot is None:
+        return star_edges(band_rows(signatures, profile))
+    copies = signatures.join(F.broadcast(hot), "signature", "left_semi")
+    firsts = materialize(copies.groupBy("signature", "is_short").agg(F.min("doc_id")), "firsts")
+    others = signatures.join(F.broadcast(hot), "signature", "left_anti").union(firsts)
+    centres = F.broadcast(firsts.toDF("signature", "is_short", "src"))
+    to_firsts = signatures.join(centres, ["signature", "is_short"]).select("src", "doc_id")
+    return star_edges(band_rows(others, profile)).select("src", "dst").union(to_firsts)
 
 
 def label_signatures(
     signatures: DataFrame, profile: Profile, max_rounds: int = DEFAULT_MAX_ROUNDS
 ) -> DataFrame:
     """The labels of the stored signatures that share a bucket with another one."""
-    return component_labels(star_edges(band_rows(signatures, profile)), max_rounds)
+    return component_labels(_links(signatures, profile), max_rounds)
 
 
 def matched_labels(

@@ -37,17 +37,13 @@ def _last_change(labels: MergeTable) -> DataFrame:
     return old.join(labels.read(), "doc_id", "right")
 
 
-def arrival_batches(feed: DataFrame, n_batches: int) -> list[DataFrame]:
-    """A backlog of deliveries cut by ``received_at`` into ``n_batches`` of similar size."""
+def arrival_batch(feed: DataFrame, n_batches: int) -> Column:
+    """A number from 0 that cuts a backlog by ``received_at`` into ``n_batches`` of similar size."""
     require_positive(n_batches=n_batches)
     arrival = F.unix_micros("received_at")
     shares = [number / n_batches for number in range(1, n_batches + 1)]
-    ends = feed.agg(F.percentile_approx(arrival, shares)).first()[0] or [0] * n_batches
-    batches, rest = [], feed
-    for end in ends[:-1]:
-        batches.append(rest.where(arrival <= end))
-        rest = feed.where(arrival > end)
-    return [*batches, rest]
+    ends = feed.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    return sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
 
 
 class LabelTable:

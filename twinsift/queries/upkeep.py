@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.minhash import signature_text
-from twinsift.plans.incremental import BandIndex, ClusterIndex, LabelTable, arrival_batches
+from twinsift.plans.incremental import BandIndex, ClusterIndex, LabelTable, arrival_batch
 from twinsift.queries.inputs import corpus, signed
 from twinsift.sources.tables import read_table
 from twinsift.storage.scratch import scratch_path
@@ -28,9 +28,10 @@ def band_index_upsert(
     """The corpus's saved band rows after the feed's new and revised documents were upserted."""
     index = BandIndex(spark, folder or scratch_path(spark, "band-index"), signed(spark, sf_dir))
     index.load(corpus(spark, sf_dir))
-    batches = arrival_batches(read_table(spark, sf_dir, "doc_feed"), n_batches)
-    for batch_no, deliveries in enumerate(batches, start=index.table.next_batch()):
-        index.upsert(batch_no, deliveries)
+    feed = read_table(spark, sf_dir, "doc_feed")
+    batch = arrival_batch(feed, n_batches)
+    for number in range(n_batches):
+        index.upsert(index.table.next_batch(), feed.where(batch == number))
     band = signature_text(F.col("band")).alias("band")
     return index.read().select("doc_id", F.col("band_idx").cast("bigint"), band, "delivery_id")
 

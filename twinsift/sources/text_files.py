@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,27 +49,38 @@ def _first_of_gapless(counter: str) -> Column:
     )
 
 
-def _split_shifts(lines: DataFrame) -> DataFrame:
-    """What to add to each split's counters to get line numbers and document ids.
-
-    The running sums see one row per split, a list that Spark already holds to plan the scan.
-    """
+def _splits_in_ranges(lines: DataFrame) -> DataFrame:
+    """The counts of each split, with the number of its range among consecutive ranges of paths."""
     splits = lines.groupBy(*_SPLIT).agg(
         F.count("line_counter").alias("n_lines"),
         F.count("doc_counter").alias("n_docs"),
         _first_of_gapless("line_counter").alias("first_line"),
         _first_of_gapless("doc_counter").alias("first_doc"),
     )
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    in_corpus = Window.orderBy(path, "split_start")
-    in_file = Window.partitionBy("file_path").orderBy("split_start")
-    docs_before = F.sum("n_docs").over(in_corpus) - F.col("n_docs")
-    lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
+    unescaped = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    ranges = splits.withColumn("path", unescaped).repartitionByRange("path")
+    return ranges.withColumn("range_no", F.spark_partition_id())
+
+
+def _shifts(splits: DataFrame) -> DataFrame:
+    """What to add to each split's counters to get line numbers and document ids.
+
+    Running sums are taken within each range, and only one total per range is collected.
+    """
+    totals = dict(splits.groupBy("range_no").sum("n_docs").collect())
+    in_order = (totals.get(range_no, 0) for range_no in range(max(totals, default=0)))
+    range_starts = F.lit(list(accumulate(in_order, initial=0)))
+
+    def before(count: str, *within: str) -> Column:
+        window = Window.partitionBy("range_no", *within).orderBy("path", "split_start")
+        return F.sum(count).over(window) - F.col(count)
+
+    docs_before = range_starts[F.col("range_no")] + before("n_docs")
     return splits.select(
         *_SPLIT,
-        F.substring_index(path, "/", -1).alias("file_name"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         (docs_before - F.col("first_doc")).alias("doc_shift"),
-        (lines_before - F.col("first_line") + 1).alias("line_shift"),
+        (before("n_lines", "path") - F.col("first_line") + 1).alias("line_shift"),
     )
 
 
@@ -77,8 +89,8 @@ def _numbered(
 ) -> DataFrame:
     lines = _scan(spark, path)
     lines = materialize(derive(lines) if derive else lines, "lines")
-    shifts, n_splits = materialize_counting(_split_shifts(lines), "splits")
-    return lookup(lines, shifts, _SPLIT, table_rows=n_splits).select(
+    splits, n_splits = materialize_counting(_splits_in_ranges(lines), "splits")
+    return lookup(lines, _shifts(splits), _SPLIT, table_rows=n_splits).select(
         (F.col("doc_counter") + F.col("doc_shift")).alias("doc_id"),
         "file_name",
         (F.col("line_counter") + F.col("line_shift")).alias("line_no"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.operators.buckets import BUCKET, smallest_members
@@ -17,16 +17,11 @@ from twinsift.operators.skew import lookup, matching, rescannable, with_previous
 from twinsift.plans.incremental import VERSION, current_versions
 from twinsift.profiles import Profile
 from twinsift.storage.commits import commit_once
-from twinsift.storage.merge_table import MergeTable, greatest, summed
-from twinsift.streaming.job import StreamJob, unseen
+from twinsift.storage.merge_table import greatest, summed
+from twinsift.streaming.job import StreamJob, append_unseen
 
-_DELIVERY = ["delivery_id", "doc_id", "fetched_at", "received_at"]
 _MICROSECOND = timedelta(microseconds=1)
-
-
-def _micros_between(earlier: str, later: str) -> Column:
-    """Elapsed time, which unlike timestamp subtraction ignores the session's clock changes."""
-    return F.unix_micros(later) - F.unix_micros(earlier)
+_DAY_MICROS = timedelta(days=1) // _MICROSECOND
 
 
 class SignatureTable(StreamJob):
@@ -47,26 +42,28 @@ class SignatureTable(StreamJob):
 
 
 class _DeliveryJob(StreamJob):
-    """A job that keeps every delivery once, with its signature in place of its text."""
+    """A job that keeps every delivery once, with its signature in place of its text.
+
+    Times are kept as microseconds since 1970. Their differences ignore the session's time zone, and
+    Parquet statistics let a filter on them skip old batches.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, profile: Profile, settings: str = ""
     ) -> None:
         super().__init__(spark, folder, profile.describe() + settings)
         self._profile = profile
-        self.deliveries: MergeTable = self._table(
+        self.deliveries = self._table(
             "deliveries",
-            "delivery_id bigint, doc_id bigint, fetched_at timestamp_ltz, "
-            "received_at timestamp_ltz, signature binary, is_short boolean",
+            "delivery_id bigint, doc_id bigint, fetched bigint, received bigint, "
+            "signature binary, is_short boolean",
         )
 
     def _admit(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Store and return the deliveries that this batch is the first to bring."""
-        if not self.deliveries.has(batch_no):
-            signed = sign(batch.select(*_DELIVERY, "text"), self._profile)
-            new = unseen(signed, self.deliveries.read(), ["delivery_id"])
-            self.deliveries.commit(batch_no, new)
-        return self.deliveries.batch(batch_no)
+        times = (F.unix_micros(f"{name}_at").alias(name) for name in ("fetched", "received"))
+        signed = sign(batch.select("delivery_id", "doc_id", *times, "text"), self._profile)
+        return append_unseen(self.deliveries, batch_no, signed, ["delivery_id"])
 
 
 class CorpusMatches(_DeliveryJob):
@@ -139,9 +136,9 @@ class DailyDuplicates(CorpusMatches):
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         super()._apply(batch, batch_no)
         new = self.deliveries.batch(batch_no).join(self.matches.batch(batch_no), "delivery_id")
-        micros, day = F.unix_micros("fetched_at"), timedelta(days=1) // _MICROSECOND
-        day_number = ((micros - F.pmod(micros, day)) / day).cast("int")
-        is_late = _micros_between("fetched_at", "received_at") > self._late_micros
+        fetched = F.col("fetched")
+        day_number = ((fetched - F.pmod(fetched, _DAY_MICROS)) / _DAY_MICROS).cast("int")
+        is_late = F.col("received") - fetched > self._late_micros
         counts = new.groupBy(F.date_from_unix_date(day_number).alias("fetch_day")).agg(
             F.count("*").alias("n_deliveries"),
             F.count_if(is_late).alias("n_late"),
@@ -169,7 +166,7 @@ class RecentRepeats(_DeliveryJob):
         self.repeats = self._table(
             "repeats",
             "delivery_id bigint, doc_id bigint, "
-            "previous struct<fetched_at: timestamp_ltz, delivery_id: bigint>",
+            "previous struct<fetched: bigint, delivery_id: bigint>",
             greatest(["delivery_id"], ["previous"]),
         )
 
@@ -180,20 +177,16 @@ class RecentRepeats(_DeliveryJob):
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         new = self._admit(batch, batch_no)
-        micros = F.unix_micros("fetched_at")
-        n_new, earliest, latest = new.agg(F.count("*"), F.min(micros), F.max(micros)).first()
+        n_new, first, last = new.agg(F.count("*"), F.min("fetched"), F.max("fetched")).first()
         if not n_new:
             return
-        in_reach = F.col("fetched_at").between(
-            F.timestamp_micros(F.lit(earliest - self._window_micros)),
-            F.timestamp_micros(F.lit(latest + self._window_micros)),
-        )
+        in_reach = F.col("fetched").between(first - self._window_micros, last + self._window_micros)
         new_bands = self._bands(new, is_new=True)
         old_bands = self._bands(self.deliveries.read(before=batch_no).where(in_reach), is_new=False)
         neighbours = matching(old_bands, new_bands, BUCKET, n_new * self._profile.banding.n_bands)
         timeline = rescannable(new_bands.union(neighbours), "timeline")
 
-        gap = _micros_between("previous.fetched_at", "place.fetched_at")
+        gap = F.col("place.fetched") - F.col("previous.fetched")
         precedent = F.when(gap <= self._window_micros, F.col("previous").dropFields("is_new"))
         changes = (
             with_previous(timeline, BUCKET, "place", "previous")
@@ -204,5 +197,5 @@ class RecentRepeats(_DeliveryJob):
         self.repeats.commit(batch_no, changes)
 
     def _bands(self, deliveries: DataFrame, is_new: bool) -> DataFrame:
-        place = F.struct(*VERSION, F.lit(is_new).alias("is_new")).alias("place")
+        place = F.struct("fetched", "delivery_id", F.lit(is_new).alias("is_new")).alias("place")
         return band_rows(deliveries.select(place, "doc_id", "signature", "is_short"), self._profile)

@@ -13,7 +13,7 @@ from twinsift.plans.incremental import LabelTable
 from twinsift.profiles import Profile
 from twinsift.storage.merge_table import summed
 from twinsift.storage.scratch import materialize_counting
-from twinsift.streaming.job import StreamJob, unseen
+from twinsift.streaming.job import StreamJob, append_unseen
 
 _MEMBER = [*BUCKET, "doc_id"]
 _LINE_ID = "struct<file_name: string, line_no: bigint>"
@@ -43,9 +43,7 @@ class CandidateEdges(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         old = self.members.read(before=batch_no)
-        if not self.members.has(batch_no):
-            self.members.commit(batch_no, unseen(batch.select(*_MEMBER), old, _MEMBER))
-        new = self.members.batch(batch_no)
+        new = append_unseen(self.members, batch_no, batch.select(*_MEMBER), _MEMBER)
         touched = matching(old, new, BUCKET, new.count()).withColumn("old_id", F.col("doc_id"))
         centres, n_centres = materialize_counting(
             touched.unionByName(new, allowMissingColumns=True)

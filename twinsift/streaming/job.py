@@ -23,14 +23,19 @@ def parquet_stream(
     return reader.parquet(path)
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """One of the ``rows`` for each key that ``stored`` lacks; rows with equal keys are copies.
+def append_unseen(table: MergeTable, batch_no: int, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Commit and return one row for each key that the table lacks; equal keys mean equal rows.
 
-    A batch of a checked size is broadcast, so that the stored table is scanned and not shuffled.
+    A batch of a checked size is broadcast, so that the table is scanned and not shuffled.
     """
-    arrived, n_arrived = materialize_counting(rows.dropDuplicates(keys), "arrived")
-    known = matching(stored.select(*keys), arrived, keys, n_arrived)
-    return arrived.join(known, keys, "left_anti")
+    if not table.has(batch_no):
+        new = rows.dropDuplicates(keys)
+        if table.next_batch():
+            arrived, n_arrived = materialize_counting(new, "arrived")
+            known = matching(table.read().select(*keys), arrived, keys, n_arrived)
+            new = arrived.join(known, keys, "left_anti")
+        table.commit(batch_no, new)
+    return table.batch(batch_no)
 
 
 class StreamJob(ABC):
