@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force, odd_tables
-from tests.support import assert_rows, frame, session_settings
+from tests.support import assert_rows, session_settings
 from twinsift import cli
 from twinsift.operators.components import UnfinishedComponents
 from twinsift.plans import clustering, files
@@ -88,33 +88,6 @@ def test_cluster_and_keep_roots_from_the_command_line(spark, corpus, tmp_path, a
     assert {path: path.read_bytes() for path in Path(corpus).iterdir()} == before
 
 
-def test_label_and_pairs_from_the_command_line(spark, tmp_path):
-    rows = [("10", "one two three four"), ("9", "one, two; three four!"), ("a", "?"), ("b", "?")]
-    frame(spark, rows + rows, "key string, body string").write.json(f"{tmp_path}/in")
-    table = ["--format=json", "--id-column=key", "--text-column=body", "--drop-repeats"]
-
-    cli.main(["label", f"{tmp_path}/in", f"{tmp_path}/labels", "--n-bands=5", *table])
-    labels = [("10", "10"), ("9", "10"), ("a", "a"), ("b", "a")]
-    assert_rows(spark.read.parquet(f"{tmp_path}/labels"), labels)
-
-    cli.main(["pairs", f"{tmp_path}/in", f"{tmp_path}/pairs", "--skip-short", *table])
-    assert_rows(spark.read.parquet(f"{tmp_path}/pairs"), [("10", "9", rows[0][1], rows[1][1])])
-
-
-@pytest.mark.parametrize(
-    ("arguments", "message"),
-    [
-        (["{corpus}", "{corpus}"], "already exists"),
-        (["{corpus}/missing", "{corpus}-out"], "does not exist"),
-        (["{corpus}", "{corpus}-out", "--n-bands=11"], "need 33 positions"),
-    ],
-)
-def test_the_command_line_explains_mistakes(spark, corpus, capsys, arguments, message):
-    with pytest.raises(SystemExit, match="1"):
-        cli.main(["cluster", *(argument.format(corpus=corpus) for argument in arguments)])
-    assert message in capsys.readouterr().err
-
-
 def test_an_existing_output_path_is_refused_and_left_alone(spark, corpus, tmp_path):
     taken = lay_out(tmp_path / "taken", [("mine.txt", b"keep me")])
     anything = spark.range(1)

@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from twinsift.operators.components import DEFAULT_MAX_ROUNDS, UnfinishedComponents
 from twinsift.plans import clustering, files
 from twinsift.profiles import Profile, signed_profile, unsigned_profile
+from twinsift.queries.catalog import QUERIES
 from twinsift.sources.cluster_lines import write_clusters
+from twinsift.sources.tables import SCHEMAS
 from twinsift.storage.commits import ForeignState
 from twinsift.storage.filesystem import require_absent
 from twinsift.storage.scratch import scratch_scope
+from twinsift.streaming.feed import CorpusMatches, DailyDuplicates, RecentRepeats, SignatureTable
+from twinsift.streaming.graph import CandidateEdges, LineClusters
+from twinsift.streaming.job import parquet_stream
 
 _USER_ERRORS = (AnalysisException, FileExistsError, ForeignState, UnfinishedComponents, ValueError)
 
@@ -33,6 +38,17 @@ _SIGNED_SETTINGS = {
 }
 
 
+# Each streaming job with the table whose schema its input has.
+_STREAM_JOBS = {
+    "signatures": (SignatureTable, "doc_feed"),
+    "corpus-matches": (CorpusMatches, "doc_feed"),
+    "daily-duplicates": (DailyDuplicates, "doc_feed"),
+    "recent-repeats": (RecentRepeats, "doc_feed"),
+    "candidate-edges": (CandidateEdges, "archive_bands"),
+    "line-clusters": (LineClusters, "corpus_lines"),
+}
+
+
 def _profile(build: Callable[..., Profile], args: argparse.Namespace) -> Profile:
     given = {name: getattr(args, name, None) for name in _SIGNED_SETTINGS}
     chosen = {name: value for name, value in given.items() if value is not None}
@@ -72,6 +88,31 @@ def _pairs(spark: SparkSession, args: argparse.Namespace) -> None:
     pairs.write.parquet(args.output)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a data folder and write its result as Parquet."""
+    QUERIES[args.name](spark, args.input).write.parquet(args.output)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Let a streaming job catch up on a folder of Parquet files, and write its current result."""
+    job_type, table = _STREAM_JOBS[args.job]
+    inputs = [] if job_type is CandidateEdges else [_profile(signed_profile, args)]
+    if issubclass(job_type, CorpusMatches):
+        if args.corpus is None:
+            raise ValueError(f"{args.job} needs --corpus")
+        inputs.append(spark.read.parquet(args.corpus))
+    job = job_type(spark, args.work_folder, *inputs)
+    job.catch_up(parquet_stream(spark, args.input, SCHEMAS[table], args.files_per_batch))
+    job.result().write.parquet(args.output)
+
+
+def _add_paths(parser: argparse.ArgumentParser, **between: str) -> None:
+    parser.add_argument("input", help="the path to read")
+    for name, meaning in between.items():
+        parser.add_argument(name, help=meaning)
+    parser.add_argument("output", help="a folder that does not exist yet")
+
+
 def _add_settings(parser: argparse.ArgumentParser, settings: dict[str, str]) -> None:
     for name, meaning in settings.items():
         parser.add_argument(f"--{name.replace('_', '-')}", type=int, help=meaning)
@@ -85,36 +126,47 @@ def _add_table_options(parser: argparse.ArgumentParser, id_column: str) -> None:
     parser.add_argument("--drop-repeats", action="store_true", help="count copies of a row once")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="twinsift", description="Find near-duplicate texts.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, **options) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **options)
         subparser.set_defaults(run=run)
-        subparser.add_argument("input", help="a file, a folder or a glob")
-        for path in paths:
-            subparser.add_argument(path)
-        subparser.add_argument("output", help="a folder that does not exist yet")
         return subparser
 
     cluster, label = command("cluster", _cluster), command("label", _label)
     for subparser in (cluster, label):
+        _add_paths(subparser)
         _add_settings(subparser, _SIGNED_SETTINGS)
         subparser.add_argument("--max-rounds", type=int, default=DEFAULT_MAX_ROUNDS)
     cluster.add_argument("--work-folder", help="save stages here, and resume from them")
     _add_table_options(label, "doc_id")
 
     pairs = command("pairs", _pairs)
+    _add_paths(pairs)
     _add_settings(pairs, _SETTINGS)
     _add_table_options(pairs, "id")
 
-    command("keep-roots", _keep_roots, "clusters")
+    _add_paths(command("keep-roots", _keep_roots), clusters="what cluster wrote for this input")
+
+    listing = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
+    query = command("query", _query, epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    _add_paths(query)
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    _add_paths(stream, work_folder="where the job keeps its checkpoint and its tables")
+    _add_settings(stream, _SIGNED_SETTINGS)
+    stream.add_argument("--corpus", help="the Parquet documents that deliveries are matched with")
+    stream.add_argument("--files-per-batch", type=int)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+    """Run one command. A mistake in its arguments or inputs ends with a message and status 1."""
+    parser = _build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("twinsift").setLevel(logging.INFO)

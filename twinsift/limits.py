@@ -26,6 +26,7 @@ class Limit:
     minimum: int = 0
 
     def of(self, spark: SparkSession) -> int:
+        """The limit in this session."""
         value = int(spark.conf.get(self.key, str(self.default)))
         if value < self.minimum:
             raise ValueError(f"{self.key} must be at least {self.minimum}, got {value}")

@@ -65,6 +65,7 @@ class LabelTable:
             self.table.commit(batch_no, _lowest_labels(changed))
 
     def read(self) -> DataFrame:
+        """The current label of every node, roots included."""
         return self.table.read()
 
     def last_change(self) -> DataFrame:
@@ -123,6 +124,7 @@ class BandIndex:
         self._commit(batch_no, newest.join(indexed, outdated, "left_anti"))
 
     def read(self) -> DataFrame:
+        """The current band rows; ``delivery_id`` is null for a text from the stored corpus."""
         return self.table.read()
 
     def _commit(self, batch_no: int, documents: DataFrame) -> None:

@@ -49,6 +49,7 @@ class Profile:
         return len(self.coefficients)
 
     def with_banding(self, banding: Banding) -> Profile:
+        """The same rules with other bands, which must fit the signature."""
         return replace(self, banding=banding)
 
     def shingles(self, text: Column, each: ColumnFunction = lambda shingle: shingle) -> Column:

@@ -5,26 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twinsift.functions.banding import Banding
 from twinsift.operators import buckets
 from twinsift.operators.nearest import closest_mates
 from twinsift.operators.signatures import band_rows, stored_signatures
 from twinsift.plans import clustering, files
-from twinsift.queries.inputs import corpus, records, signed, unsigned
+from twinsift.queries.inputs import corpus, records, signed, unsigned, with_readable_bucket
 from twinsift.sources.tables import read_table
 from twinsift.storage.scratch import scratch_path
 
 UNEVEN_RANGES = ((0, 1), (2, 4), (3, 7), (8, 11), (12, 19), (16, 31))
 
 
-def with_readable_bucket(rows: DataFrame, *others: str) -> DataFrame:
-    """``band_idx``, the band's bytes in hexadecimal as ``band_hex``, and the other columns."""
-    band_idx = F.col("band_idx").cast("bigint")
-    return rows.select(band_idx, F.lower(F.hex("band")).alias("band_hex"), *others)
-
-
 def export_band_rows(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Archive the corpus's band rows with 12-byte keys, to cluster it later without texts."""
     output = output or scratch_path(spark, "bands")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.plans import estimates
-from twinsift.queries.candidates import with_readable_bucket
-from twinsift.queries.inputs import signed
+from twinsift.queries.inputs import signed, with_readable_bucket
 from twinsift.sources.tables import read_table
 
 

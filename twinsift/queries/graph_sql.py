@@ -20,6 +20,7 @@ def components(edges: str) -> str:
 
 
 def member_lists(labels: str) -> str:
+    """A statement of ``component``, ``n_docs`` and the sorted other ``members``."""
     return f"""
         SELECT component, count(*) + 1 AS n_docs, string_agg(doc_id, ' ' ORDER BY doc_id) AS members
         FROM {labels} WHERE doc_id <> component GROUP BY component"""

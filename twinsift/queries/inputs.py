@@ -1,14 +1,16 @@
-"""The inputs and profiles that several queries share."""
+"""The inputs, profiles and column conventions that several queries share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinsift.profiles import Profile, signed_profile, unsigned_profile
 from twinsift.sources.tables import read_coefficients, read_table
 
 
 def corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored corpus, whose documents have integer ids."""
     return read_table(spark, sf_dir, "corpus_docs")
 
 
@@ -19,9 +21,16 @@ def records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def by_record_id(rows: DataFrame) -> DataFrame:
+    """Give the id of a record its own name back."""
     return rows.withColumnRenamed("doc_id", "id")
 
 
+def with_readable_bucket(rows: DataFrame, *others: str) -> DataFrame:
+    """``band_idx``, the band's bytes in hexadecimal as ``band_hex``, and the other columns."""
+    band_idx = F.col("band_idx").cast("bigint")
+    return rows.select(band_idx, F.lower(F.hex("band")).alias("band_hex"), *others)
+
+
 def signed(spark: SparkSession, sf_dir: str, num_perm: int = 32, **settings) -> Profile:
     """The cluster job's profile with the folder's stored coefficients."""
     coefficients = read_coefficients(spark, sf_dir, "signed", range(num_perm))

@@ -51,6 +51,7 @@ def unsigned_signatures(
 
 
 def even_ranges(n_bands: int, width: int) -> list[tuple[int, int]]:
+    """The inclusive position ranges of adjacent bands of equal width."""
     return [(index * width, (index + 1) * width - 1) for index in range(n_bands)]
 
 

@@ -30,6 +30,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the tables in ``SCHEMAS``; columns that are not declared are not read."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 

@@ -14,6 +14,7 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at this path."""
     fs, location = _resolve(spark, path)
     return fs.exists(location)
 
@@ -38,6 +39,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def remove_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its content. Only for folders that the caller itself created."""
     fs, location = _resolve(spark, path)
     fs.delete(location, True)
 
@@ -58,6 +60,7 @@ def _resolve_uri(spark: SparkSession, uri: str):
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file named as in ``DataFrame.inputFiles``."""
     fs, location = _resolve_uri(spark, uri)
     return fs.getFileStatus(location).getLen()
 

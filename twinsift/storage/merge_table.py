@@ -77,6 +77,7 @@ class MergeTable:
         return batch_no < self.next_batch()
 
     def next_batch(self) -> int:
+        """The lowest batch number that the table would still take; 0 for a new table."""
         return 1 + max((number for _, number in self._parts()), default=-1)
 
     def commit(self, batch_no: int, rows: DataFrame) -> None:

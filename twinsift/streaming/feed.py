@@ -34,6 +34,7 @@ class SignatureTable(StreamJob):
         self.signatures = self._table("signatures", schema, current_versions)
 
     def result(self) -> DataFrame:
+        """Per document: the ``signature`` of its current version, and which version that is."""
         return self.signatures.read()
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
@@ -131,6 +132,7 @@ class DailyDuplicates(CorpusMatches):
         self.days = self._table("days", schema, summed(["fetch_day"], self._COUNTS))
 
     def result(self) -> DataFrame:
+        """Per ``fetch_day``: the four counts, and the share of matched deliveries."""
         return self.days.read().withColumn("matched_share", F.expr("n_matched / n_deliveries"))
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:

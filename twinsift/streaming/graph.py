@@ -39,6 +39,7 @@ class CandidateEdges(StreamJob):
         self.pairs = self._table("pairs", "src bigint, dst bigint, n_buckets bigint", _net_counts)
 
     def result(self) -> DataFrame:
+        """The pairs that at least one bucket still gives."""
         return self.pairs.read()
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
