@@ -23,6 +23,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.sql.artifact.isolation.enabled", False)
         .config("spark.sql.codegen.cache.maxEntries", 5000)
+        # Injected losses can hit the same stage several times in a row.
+        .config("spark.stage.maxConsecutiveAttempts", 20)
         # A zone with clock changes, which no result may depend on.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

@@ -40,7 +40,7 @@ SMALL_INPUT_BYTES = Limit("spark.twinsift.smallInputBytes", 32 * 1024 * 1024)
 HOT_KEY_ROWS = Limit("spark.twinsift.hotKeyRows", 50_000, minimum=2)
 
 # A table that was counted and has at most this many rows may be broadcast.
-BROADCAST_ROWS = Limit("spark.twinsift.broadcastRows", 500_000)
+BROADCAST_ROWS = Limit("spark.twinsift.broadcastRows", 1_000_000)
 
 # The number of edges that a task holds in memory at a time.
 TASK_EDGES = Limit("spark.twinsift.taskEdges", 1_000_000, minimum=2)

@@ -1,4 +1,10 @@
-"""Shortest chains of links from every node to the root of its component."""
+"""Shortest chains of links from every node to the root of its component.
+
+The search is breadth-first over *steps*: directed edges into nodes that have not been reached yet.
+A step is ``ready`` when its ``src`` has just been reached. A large component advances one hop per
+round of joins and sheds the steps it has used. As soon as the rest of a component is counted to be
+small, it is finished inside a task, however deep it is.
+"""
 
 from __future__ import annotations
 
@@ -10,92 +16,87 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.batches import number_ends, smallest_reachable
+from twinsift.functions.batches import number_ends
 from twinsift.limits import TASK_EDGES
 from twinsift.operators.components import component_labels
 from twinsift.operators.edges import drop_loops, symmetrize
 from twinsift.operators.skew import lookup
 from twinsift.storage.filesystem import escape_glob
-from twinsift.storage.scratch import materialize, materialize_counting, scratch_path, write_and_read
-
-
-def _search_in_task(edges: pa.Table) -> pa.Table:
-    """Breadth-first search from all roots of some whole components at once."""
-    nodes, src, dst = number_ends(edges)
-    n_nodes = len(nodes)
-    root = smallest_reachable(n_nodes, src, dst)
-    tails, heads = np.concatenate([src, dst]), np.concatenate([dst, src])
-    neighbours = heads[np.argsort(tails)]
-    degree = np.bincount(tails, minlength=n_nodes)
-    list_end = np.cumsum(degree)
-
-    hops, via = np.full(n_nodes, -1), np.zeros(n_nodes, np.int64)
-    frontier, depth = np.unique(root), 0
-    while len(frontier):
-        hops[frontier] = depth
-        lengths = degree[frontier]
-        shift = np.repeat(list_end[frontier] - np.cumsum(lengths), lengths)
-        seen, origin = neighbours[np.arange(len(shift)) + shift], np.repeat(frontier, lengths)
-        is_new = hops[seen] < 0
-        # The frontier ascends, so a node's first sighting comes from its smallest neighbour there.
-        frontier, first = np.unique(seen[is_new], return_index=True)
-        via[frontier] = origin[is_new][first]
-        depth += 1
-    columns = [nodes, nodes.take(root), hops, nodes.take(pa.array(via, mask=hops == 0))]
+from twinsift.storage.scratch import materialize_counting, scratch_path, write_and_read
+
+
+def _breadth_first(steps: pa.Table, first_hop: int) -> pa.Table:
+    """The step by which each node is reached first, from the smallest ``src`` that does."""
+    nodes, src, dst = number_ends(steps)
+    by_src = np.argsort(src)
+    n_out = np.bincount(src, minlength=len(nodes))
+    out_end = np.cumsum(n_out)
+
+    step_into, hops = np.full((2, len(nodes)), -1)
+    ready, hop = by_src[steps["ready"].to_numpy()[by_src]], first_hop
+    while len(ready):
+        ready = ready[step_into[dst[ready]] < 0]
+        reached, first = np.unique(dst[ready], return_index=True)
+        step_into[reached], hops[reached] = ready[first], hop
+        shift = np.repeat(out_end[reached] - np.cumsum(n_out[reached]), n_out[reached])
+        ready, hop = by_src[np.arange(len(shift)) + shift], hop + 1
+    used = steps.take(step_into[hops >= 0])
+    columns = [used["dst"], used["component"], hops[hops >= 0], used["src"]]
     return pa.table(columns, names=["doc_id", "component", "hops", "via_id"])
 
 
-def _search_by_joins(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """Breadth-first search with one join per hop, for components too large for a task."""
-    spark = edges.sparkSession
-    folder = scratch_path(spark, "hops")
-    steps = materialize(symmetrize(edges).toDF("via_id", "doc_id"), "steps")
-    previous = frontier = write_and_read(roots, f"{folder}/0")
-    for hops in count(1):
-        n_frontier = frontier.count()
-        if not n_frontier:
-            break
-        origins = frontier.select(F.col("doc_id").alias("via_id"), "component")
-        # In an undirected graph only the last two levels can be reached again.
-        visited = frontier.union(previous).select("doc_id")
-        reached = (
-            lookup(steps, origins, ["via_id"], table_rows=n_frontier)
-            .groupBy("doc_id", "component")
-            .agg(F.lit(hops).cast("bigint").alias("hops"), F.min("via_id").alias("via_id"))
-            .join(visited, "doc_id", "left_anti")
-        )
-        previous, frontier = frontier, write_and_read(reached, f"{folder}/{hops}")
-    return spark.read.schema(roots.schema).parquet(f"{escape_glob(folder)}/*")
+def _next_hop(steps: DataFrame, hop: int) -> DataFrame:
+    by_node = steps.where("ready").groupBy(F.col("dst").alias("doc_id"), "component")
+    return by_node.agg(F.lit(hop).cast("bigint").alias("hops"), F.min("src").alias("via_id"))
+
+
+def _all_hops(steps: DataFrame, hop: int, n_groups: int) -> DataFrame:
+    """Finish small components, which are packed into groups by a hash of their root."""
+    groups = steps.groupBy(F.pmod(F.xxhash64("component"), F.lit(n_groups)))
+    return groups.applyInArrow(lambda rows: _breadth_first(rows, hop), _next_hop(steps, hop).schema)
+
+
+def _steps_after(steps: DataFrame, reached: DataFrame) -> DataFrame:
+    n_reached = reached.count()
+    ends = reached.selectExpr("doc_id AS dst")
+    starts = reached.selectExpr("doc_id AS src", "true AS ready")
+    unused = steps.where("NOT ready").drop("ready")
+    rest = lookup(unused, ends, ["dst"], "left_anti", table_rows=n_reached)
+    marked = lookup(rest, starts, ["src"], "left", table_rows=n_reached, key_source=unused)
+    return marked.fillna(False, "ready")
 
 
 def paths_to_roots(edges: DataFrame) -> DataFrame:
     """Each linked node's ``component``, its ``hops`` from the root and the next node towards it.
 
-    ``via_id`` is the smallest neighbour that is one hop nearer, and null for the root. Components
-    are counted first: small ones are packed into groups that are searched inside tasks, and the
-    others are searched by joins.
+    ``via_id`` is the smallest neighbour that is one hop nearer, and null for the root.
     """
     spark = edges.sparkSession
-    task_edges = TASK_EDGES.of(spark)
+    group_steps = TASK_EDGES.of(spark) // 2
     edges, n_edges = materialize_counting(drop_loops(edges), "edges")
-    labels = component_labels(edges).withColumnRenamed("doc_id", "dst")
-    edges = materialize(lookup(edges, labels, ["dst"], table_rows=2 * n_edges), "labelled-edges")
-    oversized = edges.groupBy("component").count().where(F.col("count") > task_edges // 2)
-    large, n_large = materialize_counting(oversized.drop("count"), "large-components")
-    roots = large.select(
-        F.col("component").alias("doc_id"),
-        "component",
-        F.lit(0).cast("bigint").alias("hops"),
-        F.lit(None).cast(large.schema["component"].dataType).alias("via_id"),
+    labels = component_labels(edges)
+    roots = labels.where("doc_id = component").selectExpr("*", "0L AS hops", "NULL AS via_id")
+    steps = (
+        lookup(symmetrize(edges), labels.toDF("dst", "component"), ["dst"], table_rows=2 * n_edges)
+        .where("dst != component")
+        .withColumn("ready", F.expr("src = component"))
     )
 
-    n_groups = max(spark.sparkContext.defaultParallelism, math.ceil(2 * n_edges / task_edges))
-    paths = (
-        lookup(edges, large, ["component"], "left_anti", table_rows=n_large)
-        .groupBy(F.pmod(F.xxhash64("component"), F.lit(n_groups)))
-        .applyInArrow(_search_in_task, roots.schema)
-    )
-    if n_large:
-        large_edges = lookup(edges, large, ["component"], "left_semi", table_rows=n_large)
-        paths = paths.unionByName(_search_by_joins(large_edges, roots))
-    return paths
+    folder = scratch_path(spark, "paths")
+    for hop in count(1):
+        steps, n_steps = materialize_counting(steps, "steps")
+        oversized = steps.groupBy("component").count().where(F.col("count") > group_steps)
+        large, n_large = materialize_counting(oversized, "large-components")
+        small = lookup(steps, large, ["component"], "left_anti", table_rows=n_large)
+        n_groups = max(spark.sparkContext.defaultParallelism, math.ceil(n_steps / group_steps))
+        finished = _all_hops(small, hop, n_groups)
+        if not n_large:
+            break
+        finished.write.parquet(f"{folder}/finished-{hop}")
+        steps = lookup(steps, large, ["component"], "left_semi", table_rows=n_large)
+        steps = _steps_after(steps, write_and_read(_next_hop(steps, hop), f"{folder}/hop-{hop}"))
+
+    if hop > 1:
+        earlier = spark.read.schema(finished.schema).parquet(f"{escape_glob(folder)}/*")
+        finished = finished.union(earlier)
+    return finished.union(roots)

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from twinsift.limits import BROADCAST_ROWS
 from twinsift.operators.skew import lookup
 from twinsift.storage.scratch import materialize, materialize_counting
 
@@ -43,10 +44,10 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _first_of_gapless(counter: str) -> Column:
-    gapless = F.max(counter) - F.min(counter) + 1 == F.count(counter)
-    return F.when(~gapless, F.raise_error("a split was not read in one piece")).otherwise(
-        F.min(counter)
-    )
+    """A split's lowest counter. Numbering adds a constant to it, so a gap must be an error."""
+    first = F.min(counter)
+    has_gap = F.max(counter) - first + 1 != F.count(counter)
+    return F.when(has_gap, F.raise_error("a split was not read in one piece")).otherwise(first)
 
 
 def _splits_in_ranges(lines: DataFrame) -> DataFrame:
@@ -90,12 +91,14 @@ def _numbered(
     lines = _scan(spark, path)
     lines = materialize(derive(lines) if derive else lines, "lines")
     splits, n_splits = materialize_counting(_splits_in_ranges(lines), "splits")
-    return lookup(lines, _shifts(splits), _SPLIT, table_rows=n_splits).select(
+    numbered = lookup(lines, _shifts(splits), _SPLIT, table_rows=n_splits).select(
         (F.col("doc_counter") + F.col("doc_shift")).alias("doc_id"),
         "file_name",
         (F.col("line_counter") + F.col("line_shift")).alias("line_no"),
         *(name for name in lines.columns if name not in _PLACE),
     )
+    # With too many splits to broadcast the join is a shuffle, which no later scan should repeat.
+    return numbered if n_splits <= BROADCAST_ROWS.of(spark) else materialize(numbered, "numbered")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
