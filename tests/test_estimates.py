@@ -11,7 +11,7 @@ import pytest
 
 from tests import brute_force, odd_tables
 from tests.support import assert_rows, frame, table_rows
-from twinsift.plans import estimates
+from twinsift.plans import estimates, mirrors
 from twinsift.queries import estimates as queries
 from twinsift.queries.clusters import approximate_duplicate_labels
 from twinsift.sources.tables import SCHEMAS
@@ -79,7 +79,7 @@ def test_mirror_files_at_every_overlap(spark, any_scale):
         for number, start in enumerate(starts)
         for line_no, text in enumerate(rng.sample(pool[start : start + 40], 40) * 2)
     ]
-    check_mirrors(estimates.mirror_files(frame(spark, lines, SCHEMAS["corpus_lines"])), lines)
+    check_mirrors(mirrors.mirror_files(frame(spark, lines, SCHEMAS["corpus_lines"])), lines)
 
 
 def test_approximate_labels(spark, data_dir):

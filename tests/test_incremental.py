@@ -73,6 +73,13 @@ def test_labels_catch_up_with_an_update_that_stopped_halfway(spark, tmp_path):
     assert_rows(index.labels.read(), labels_after(FEED).items())
 
 
+def test_a_text_that_becomes_short_leaves_its_cluster_and_joins_no_other(spark, tmp_path):
+    index = ClusterIndex(spark, str(tmp_path), signed_profile(skip_short=True))
+    index.load(as_table(spark, "corpus_docs", [(1, "a b c"), (2, "a b c"), (3, "a b c"), (4, "?")]))
+    index.update(1, as_table(spark, "doc_feed", [(9, 1, "?", *[odd_tables.FEED_START] * 2)]))
+    assert_rows(index.last_change(), [(1, 1, 1), (2, 1, 2), (3, 1, 2), (4, 4, 4)])
+
+
 def test_a_backlog_is_cut_in_arrival_order_without_loss(spark):
     feed = as_table(spark, "doc_feed", FEED)
     batch_no = arrival_batch(feed, 3)

@@ -140,6 +140,15 @@ def test_line_clusters(spark, run):
     assert_rows(result, [(*line, *root) for line, root in brute_force.labels(texts).items()])
 
 
+def test_skipped_short_texts_and_empty_batches_lose_no_delivery(spark, tmp_path):
+    job = RecentRepeats(spark, str(tmp_path), signed_profile(skip_short=True))
+    now = odd_tables.FEED_START
+    rows = [(n, 10 * n, text, now, now) for n, text in enumerate(["?", "a b c", "?", "a b c"])]
+    for batch_no, batch in enumerate([rows[2:], [], rows[2:], rows[:2]]):
+        job.process(frame(spark, batch, SCHEMAS["doc_feed"]), batch_no)
+    assert_rows(job.result(), [(0, 0, None), (1, 10, None), (2, 20, None), (3, 30, 1)])
+
+
 def test_a_work_folder_belongs_to_one_job_and_its_settings(spark, tmp_path):
     RecentRepeats(spark, str(tmp_path), PROFILE)
     with pytest.raises(ForeignState):

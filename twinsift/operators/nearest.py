@@ -48,6 +48,7 @@ def _best_offers(tiles: pa.RecordBatch, ranges: tuple[tuple[int, int], ...]) ->
         per_step = max(1, _STEP_VALUES // (len(wanted) * shape.prod()))
         for step in np.split(alike, range(per_step, len(alike), per_step)):
             rows, columns = (step[:, side, None] + np.arange(shape[side]) for side in (0, 1))
+            # The axes are signature position, tile, seeker and offer.
             equal = wanted.take(rows, 1)[..., :, None] == offered.take(columns, 1)[..., None, :]
             agreeing = equal.sum(axis=0, dtype=np.min_scalar_type(len(wanted)))
             is_mate = np.any([equal[lo : hi + 1].all(axis=0) for lo, hi in ranges], axis=0)

@@ -36,8 +36,10 @@ def _breadth_first(steps: pa.Table, first_hop: int) -> pa.Table:
     ready, hop = by_src[steps["ready"].to_numpy()[by_src]], first_hop
     while len(ready):
         ready = ready[step_into[dst[ready]] < 0]
+        # Ready steps ascend by src, so the first one into a node comes from the smallest.
         reached, first = np.unique(dst[ready], return_index=True)
         step_into[reached], hops[reached] = ready[first], hop
+        # The steps out of each reached node are one run of by_src.
         shift = np.repeat(out_end[reached] - np.cumsum(n_out[reached]), n_out[reached])
         ready, hop = by_src[np.arange(len(shift)) + shift], hop + 1
     used = steps.take(step_into[hops >= 0])

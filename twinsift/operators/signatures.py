@@ -26,7 +26,7 @@ def stored_signatures(documents: DataFrame, profile: Profile, keep_text: bool =
 
 
 def matchable(signatures: DataFrame, profile: Profile) -> DataFrame:
-    """The signatures that take part in matching: all, or all but the short ones."""
+    """The rows that take part in matching: all, or all but those of short texts."""
     return signatures.where("NOT is_short") if profile.skip_short else signatures
 
 

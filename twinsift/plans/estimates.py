@@ -2,24 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.minhash import MAX_VALUE, segment_minima
-from twinsift.limits import BLOCK_SIGNATURES
-from twinsift.operators.buckets import BUCKET, bucket_sizes, shared_bucket_members
-from twinsift.operators.documents import drop_empty, other_columns
-from twinsift.operators.pairs import estimated_similarity, with_both_ends
-from twinsift.operators.signatures import band_rows, sign
-from twinsift.operators.skew import matching, rescannable, spread
-from twinsift.operators.tiles import TILE, tile_members
-from twinsift.profiles import Profile, fast_profile
-from twinsift.storage.scratch import materialize
+from twinsift.operators.buckets import BUCKET, bucket_sizes
+from twinsift.operators.documents import drop_empty
+from twinsift.operators.signatures import sign
+from twinsift.profiles import Profile
 
 # 2^14 HyperLogLog registers: 8 kB per sketch and a standard error of 0.8%.
 _HLL_BITS = 14
@@ -60,7 +49,8 @@ def hot_buckets(bands: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The buckets with at least ``min_share`` of the documents, with an estimate of ``n_docs``.
 
     The cut is made at three quarters of that share to leave room for the sketches' error. A
-    frequent-item sketch names at most 10,000 candidates, and only those are counted.
+    frequent-item sketch names at most 10,000 candidates, and only those are counted. When rows are
+    repeated so often that no such sketch would do, all buckets are counted exactly.
     """
     n_rows, n_docs = bands.agg(F.count("*"), _distinct_estimate(F.col("doc_id"))).first()
     least = 0.75 * min_share * n_docs
@@ -80,69 +70,3 @@ def hot_buckets(bands: DataFrame, min_share: float = 0.01) -> DataFrame:
             .agg(_distinct_estimate(F.col("doc_id")).alias("n_docs"))
         )
     return sizes.where(F.col("n_docs") >= least)
-
-
-def _file_signatures(lines: DataFrame, profile: Profile) -> DataFrame:
-    """The signature of the shingles of all lines of each file that has any, as ``doc_id``."""
-    coefficients, reduction = profile.coefficients, profile.reduction
-
-    def partial_minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            by_file = batch.sort_by("file_name")
-            files = pc.run_end_encode(by_file["file_name"])
-            ends = np.cumsum(by_file["hashes"].value_lengths())[files.run_ends.to_numpy() - 1]
-            lengths = np.diff(ends, prepend=0)
-            hashes = by_file["hashes"].flatten().to_numpy()
-            minima = pa.array(list(segment_minima(hashes, lengths, coefficients, reduction)))
-            yield pa.record_batch([files.values, minima], ["doc_id", "minima"]).filter(lengths > 0)
-
-    hashed = spread(lines, other_columns(lines)).select(
-        "file_name", profile.hashes(F.col("text")).alias("hashes")
-    )
-    value = F.lpad(F.hex(F.min("col").bitwiseAND(MAX_VALUE)), 8, "0")
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "value")))["value"]
-    return (
-        hashed.mapInArrow(partial_minima, "doc_id string, minima array<bigint>")
-        .select("doc_id", F.posexplode("minima"))
-        .groupBy("doc_id", "pos")
-        .agg(value.alias("value"))
-        .groupBy("doc_id")
-        .agg(F.unhex(F.array_join(in_order, "")).alias("signature"), F.lit(False).alias("is_short"))
-    )
-
-
-def _bucket_mates(bands: DataFrame) -> DataFrame:
-    """The distinct pairs of files that share a bucket, listed tile by tile.
-
-    Buckets with the same members are listed once, so exact mirrors cost no more than their rows in
-    the report.
-    """
-    members = materialize(shared_bucket_members(bands), "members")
-    contents = members.groupBy("group").agg(F.bit_xor(F.xxhash64("doc_id")).alias("content"))
-    different = contents.groupBy("content").agg(F.min("group").alias("group"))
-    roles = {"seek": F.lit(True), "offer": F.lit(True)}
-    block = BLOCK_SIGNATURES.of(bands.sparkSession)
-    tiles = tile_members(matching(members, different, ["group"]).withColumns(roles), block)
-    firsts = tiles.where("is_seeker").select(*TILE, F.col("doc_id").alias("src"))
-    seconds = tiles.where("NOT is_seeker").select(*TILE, F.col("doc_id").alias("dst"))
-    # Spark's size estimates do not count the copies made for tiles, so it must not broadcast them.
-    pairs = firsts.join(seconds.hint("merge"), TILE).where("src < dst")
-    return pairs.select("src", "dst").distinct()
-
-
-def mirror_files(lines: DataFrame, min_similarity: float = 0.65) -> DataFrame:
-    """Pairs of files, ``file_a`` before ``file_b``, whose shingle sets are nearly the same.
-
-    Signatures of 384 positions estimate the similarity with a standard error of at most 0.026.
-    Their 64 bands miss a pair at 0.8 about once in 300 million, and bring up a pair that shares
-    only a twentieth of its shingles once in a million.
-    """
-    profile = fast_profile(n_bands=64, band_width=6)
-    signatures = materialize(_file_signatures(lines, profile), "file-signatures")
-    pairs = rescannable(_bucket_mates(band_rows(signatures, profile)), "file-pairs")
-    scored = with_both_ends(pairs, signatures.drop("is_short")).select(
-        F.col("src").alias("file_a"),
-        F.col("dst").alias("file_b"),
-        estimated_similarity(profile.num_perm).alias("similarity"),
-    )
-    return scored.where(F.col("similarity") >= min_similarity)

@@ -13,7 +13,7 @@ from twinsift.operators.buckets import BUCKET, star_edges
 from twinsift.operators.components import component_labels, label_all, non_roots
 from twinsift.operators.edges import drop_loops, end_ids
 from twinsift.operators.pairs import with_both_ends
-from twinsift.operators.signatures import band_rows, sign
+from twinsift.operators.signatures import matchable, sign
 from twinsift.operators.skew import lookup, matching, rescannable
 from twinsift.profiles import Profile
 from twinsift.storage.commits import pin
@@ -93,16 +93,18 @@ class LabelTable:
 
 
 class BandIndex:
-    """The band rows of each document's current text, with the version they come from."""
+    """The band rows of each document's current text, with the version they come from.
+
+    Short texts always have rows, marked ``is_short``, because they too replace an earlier version.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, profile: Profile) -> None:
-        if profile.skip_short:
-            raise ValueError("a band index needs rows for every version, short ones included")
         pin(spark, folder, profile.describe())
         self._spark = spark
         self._profile = profile
         schema = (
-            "doc_id bigint, band_idx int, band binary, fetched_at timestamp_ltz, delivery_id bigint"
+            "doc_id bigint, band_idx int, band binary, is_short boolean, "
+            "fetched_at timestamp_ltz, delivery_id bigint"
         )
         self.table = MergeTable(spark, folder, schema, _current_bands)
 
@@ -128,7 +130,9 @@ class BandIndex:
         return self.table.read()
 
     def _commit(self, batch_no: int, documents: DataFrame) -> None:
-        self.table.commit(batch_no, band_rows(sign(documents, self._profile), self._profile))
+        bands = F.posexplode(self._profile.banding.bands(F.col("signature")))
+        signed = sign(documents, self._profile)
+        self.table.commit(batch_no, signed.select("*", bands.alias("band_idx", "band")))
 
 
 class ClusterIndex:
@@ -136,6 +140,7 @@ class ClusterIndex:
 
     def __init__(self, spark: SparkSession, folder: str, profile: Profile) -> None:
         self._spark = spark
+        self._profile = profile
         self.bands = BandIndex(spark, f"{folder}/bands", profile)
         schema = "doc_id bigint, component bigint"
         self.labels = MergeTable(spark, f"{folder}/labels", schema, greatest(["doc_id"]))
@@ -160,8 +165,8 @@ class ClusterIndex:
 
     def _cluster(self, batch_no: int, bands: DataFrame) -> None:
         ids = bands.where(F.col("band_idx") == 0).select("doc_id")
-        labels = component_labels(star_edges(bands.select("doc_id", *BUCKET)))
-        self.labels.commit(batch_no, label_all(ids, labels))
+        edges = star_edges(matchable(bands, self._profile).select("doc_id", *BUCKET))
+        self.labels.commit(batch_no, label_all(ids, component_labels(edges)))
 
     def _touched_bands(self) -> DataFrame:
         """Current bands of the changed documents and of every cluster they leave or reach.

@@ -107,22 +107,24 @@ def profile_agreement(documents: DataFrame, first: Profile, second: Profile) ->
     only one of the profiles.
     """
     variants = _sign_each_way(documents, [first, second])
-    labels = non_roots(component_labels(_joint_graph(variants))).select(
-        F.col("doc_id.id").alias("doc_id"), "component.*"
+    signatures, _ = variants[0]
+    labels = non_roots(component_labels(_joint_graph(variants)))
+    roots = labels.selectExpr(
+        "doc_id.id AS doc_id",
+        "if(doc_id.variant = 0, component.id, doc_id.id) AS first",
+        "if(doc_id.variant = 1, component.id, doc_id.id) AS second",
     )
-    everyone = variants[0][0].select("doc_id").unionByName(labels, allowMissingColumns=True)
-    names = ["first_component", "second_component"]
-    roots = (
-        F.coalesce(F.min(F.when(F.col("variant") == index, F.col("id"))), "doc_id").alias(name)
-        for index, name in enumerate(names)
+    both = (
+        roots.union(signatures.select("doc_id", "doc_id", "doc_id"))
+        .groupBy("doc_id")
+        .agg(F.min("first").alias("first_component"), F.min("second").alias("second_component"))
     )
-    both, n_differing = materialize_counting(
-        everyone.groupBy("doc_id").agg(*roots), "labels", F.col(names[0]) != F.col(names[1])
+    differs = F.col("first_component") != F.col("second_component")
+    both, n_differing = materialize_counting(both, "labels", differs)
+    disputed = both.where(differs).selectExpr(
+        "explode(array(first_component, second_component)) AS first_component", "true AS disputed"
     )
-    disputed = (
-        both.where(F.col(names[0]) != F.col(names[1]))
-        .select(F.explode(F.array(*names)).alias(names[0]), F.lit(True).alias("disputed"))
-        .distinct()
+    checked = lookup(
+        both, disputed.distinct(), ["first_component"], "left", table_rows=2 * n_differing
     )
-    checked = lookup(both, disputed, names[:1], "left", table_rows=2 * n_differing)
-    return checked.select("doc_id", *names, F.col("disputed").isNull().alias("same_members"))
+    return checked.select(*both.columns, F.col("disputed").isNull().alias("same_members"))

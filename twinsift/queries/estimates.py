@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.plans import estimates
+from twinsift.plans import estimates, mirrors
 from twinsift.queries.inputs import signed, with_readable_bucket
 from twinsift.sources.tables import read_table
 
@@ -22,4 +22,4 @@ def estimate_hot_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def estimate_mirror_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of input files that are near-copies of each other as a whole."""
-    return estimates.mirror_files(read_table(spark, sf_dir, "corpus_lines"))
+    return mirrors.mirror_files(read_table(spark, sf_dir, "corpus_lines"))

@@ -193,8 +193,10 @@ class RecentRepeats(_DeliveryJob):
         changes = (
             with_previous(timeline, BUCKET, "place", "previous")
             .where("place.is_new OR previous.is_new")
-            .groupBy("place.delivery_id", "doc_id")
-            .agg(F.max(precedent).alias("previous"))
+            .select("place.delivery_id", "doc_id", precedent.alias("previous"))
+            .unionByName(new.select("delivery_id", "doc_id"), allowMissingColumns=True)
+            .groupBy("delivery_id", "doc_id")
+            .agg(F.max("previous").alias("previous"))
         )
         self.repeats.commit(batch_no, changes)
 
