@@ -40,3 +40,15 @@ def test_models_hold_on_pairs_they_were_not_fitted_on(spark, sample_dir):
     squared_error = sum((chances[round(32 * s)] - verdict) ** 2 for s, verdict in rows) / len(rows)
     assert accuracy > 0.85
     assert squared_error < 0.12
+
+
+def test_the_threshold_of_each_fold_is_the_best_there_is(spark, sample_dir):
+    pairs = read_table(spark, sample_dir, "review_pairs").dropna(subset="is_duplicate")
+    scored = fitting.score_pairs(pairs, corpus(spark, sample_dir), signed(spark, sample_dir))
+    rows = scored.orderBy("pair_id").select("similarity", "is_duplicate").collect()
+    for fold in (rows[0::3], rows[1::3], rows[2::3]):
+        _, best = max(
+            (sum((similarity >= k / 32) == verdict for similarity, verdict in fold), k / 32)
+            for k in range(34)
+        )
+        assert fitting.fit_threshold(frame(spark, fold, SCORED), 32) == best

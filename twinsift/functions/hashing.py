@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from twinsift.functions.text import bind
+from twinsift.functions.evaluation import bind
 
 
 def _sha1_first_word(shingle: Column) -> Column:

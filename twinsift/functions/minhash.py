@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from twinsift.functions.evaluation import bind
+
 Coefficients = tuple[tuple[int, int], ...]
 Reduction = Callable[[np.ndarray], np.ndarray]
 
@@ -122,8 +124,12 @@ def similarity(left: Column, right: Column, num_perm: int) -> Column:
 
     This estimates the Jaccard similarity of the two shingle sets.
     """
-    agreeing = F.filter(
-        F.sequence(F.lit(0), F.lit(num_perm - 1)),
-        lambda position: positions(left, position) == positions(right, position),
-    )
-    return F.when(left == right, 1.0).otherwise(F.size(agreeing) / num_perm)
+
+    def share(both: Column) -> Column:
+        agreeing = F.filter(
+            F.sequence(F.lit(0), F.lit(num_perm - 1)),
+            lambda position: positions(both[0], position) == positions(both[1], position),
+        )
+        return F.size(agreeing) / num_perm
+
+    return F.when(left == right, 1.0).otherwise(bind(F.array(left, right), share))

@@ -2,36 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnFunction = Callable[[Column], Column]
+from twinsift.functions.evaluation import ColumnFunction, bind
 
 # The characters that make up a token, for each of the two tokenizers.
 ALNUM_CHARACTERS = r"\p{IsAlphabetic}0-9"
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 
 
-def bind(value: Column, body: ColumnFunction) -> Column:
-    """``body(value)`` with ``value`` evaluated once.
-
-    Spark shares no subexpressions inside array lambdas, so a lambda that mentions the tokens of a
-    text would otherwise tokenize it again for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def fenced(**columns: Column) -> Column:
-    """The named columns, for a ``select``, behind a generator that yields exactly one row.
-
-    The optimizer does not copy such expressions into later steps. A pushed-down filter would
-    compute them a second time, and Spark cannot plan nested lambdas as arguments of a Python UDF.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
-
-
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0))
 

@@ -5,24 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.evaluation import bind, fenced
 from twinsift.functions.minhash import similarity
-from twinsift.functions.text import bind, fenced
 from twinsift.operators.documents import with_ids
 from twinsift.operators.edges import end_ids
 from twinsift.operators.signatures import stored_signatures
-from twinsift.operators.skew import lookup
+from twinsift.operators.skew import balance, lookup
 from twinsift.profiles import Profile
 
 
-def with_both_ends(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def with_both_ends(
+    pairs: DataFrame, documents: DataFrame, join_order: tuple[str, str] = ("dst", "src")
+) -> DataFrame:
     """Add each column ``x`` of the documents as ``src_x`` and ``dst_x``.
 
-    Pairs with a null or unknown end are left out. ``src``, the centre of a bucket's star, is joined
-    last, so that its values are not shuffled once for every member.
+    Pairs with a null or unknown end are left out. The result lies by the end that is joined last.
+    By default that is ``src``, so that a star's centre is not shuffled once for every member.
     """
     values = [name for name in documents.columns if name != "doc_id"]
     joined = pairs
-    for end in ("dst", "src"):
+    for end in join_order:
         names = {"doc_id": end} | {name: f"{end}_{name}" for name in values}
         joined = lookup(joined, documents.withColumnsRenamed(names), [end], key_source=pairs)
     added = [f"{end}_{name}" for name in values for end in ("src", "dst")]
@@ -68,10 +70,11 @@ def with_overlap(pairs: DataFrame, profile: Profile) -> DataFrame:
     sets = F.when(
         F.col("src_text").eqNullSafe(F.col("dst_text")), F.array(shingle_set("src_text"))
     ).otherwise(F.array(shingle_set("src_text"), shingle_set("dst_text")))
-    counted = pairs.select("*", fenced(counts=bind(sets, counts)))
+    others = [name for name in pairs.columns if name not in ("src_text", "dst_text")]
+    counted = balance(pairs, others).select(*others, fenced(counts=bind(sets, counts)))
     return (
-        counted.select(*pairs.columns, "counts.*")
+        counted.select(*others, "counts.*")
         .withColumn("n_either", F.col("n_sum") - F.col("n_both"))
         .withColumn("jaccard", F.try_divide("n_both", "n_either"))
-        .drop("src_text", "dst_text", "n_sum")
+        .drop("n_sum")
     )

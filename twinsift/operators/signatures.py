@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.text import fenced
+from twinsift.functions.evaluation import fenced
 from twinsift.operators.documents import other_columns
 from twinsift.operators.skew import spread
 from twinsift.profiles import Profile

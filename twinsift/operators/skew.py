@@ -59,6 +59,16 @@ def _is_small(rows: DataFrame) -> bool:
     return 0 < len(files) <= _SMALL_INPUT_FILES and all(size < limit for size in sizes_so_far)
 
 
+def balance(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal a small input out over all cores before a step that costs much more than its bytes.
+
+    Spark sizes tasks by bytes and would give such rows to one or two. Larger inputs have enough
+    tasks anyway, and their hot keys are split.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores, *by) if _is_small(rows) else rows
+
+
 def rescannable(rows: DataFrame, label: str) -> DataFrame:
     """Materialize costly ``rows`` if they are large enough to be scanned for hot keys."""
     return rows if _is_small(rows) else materialize(rows, label)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.operators.skew import lookup
+from twinsift.operators.skew import balance, lookup
 from twinsift.storage.scratch import materialize
 
 TILE = ["group", "seeker_block", "offer_block"]
@@ -45,4 +45,5 @@ def tile_members(members: DataFrame, block: int, payload: DataFrame | None = Non
     placed = lookup(members, n_blocks.where("n_seek > 0 AND n_offer > 0"), ["group"])
     if payload is not None:
         placed = placed.join(payload, "doc_id")
-    return placed.select("*", F.inline(tiles)).drop("seek", "offer", "n_seek", "n_offer")
+    copies = balance(placed, ["doc_id"]).select("*", F.inline(tiles))
+    return copies.drop("seek", "offer", "n_seek", "n_offer")

@@ -16,7 +16,7 @@ from twinsift.operators.buckets import shared_bucket_members
 from twinsift.operators.documents import other_columns
 from twinsift.operators.pairs import estimated_similarity, with_both_ends
 from twinsift.operators.signatures import band_rows
-from twinsift.operators.skew import matching, rescannable, spread
+from twinsift.operators.skew import balance, matching, rescannable, spread
 from twinsift.operators.tiles import TILE, tile_members
 from twinsift.profiles import Profile, fast_profile
 from twinsift.storage.scratch import materialize
@@ -66,6 +66,7 @@ def _bucket_mates(bands: DataFrame) -> DataFrame:
     roles = {"seek": F.lit(True), "offer": F.lit(True)}
     block = BLOCK_SIGNATURES.of(bands.sparkSession)
     tiles = tile_members(matching(members, different, ["group"]).withColumns(roles), block)
+    tiles = balance(tiles, TILE)
     firsts = tiles.where("is_seeker").select(*TILE, F.col("doc_id").alias("src"))
     seconds = tiles.where("NOT is_seeker").select(*TILE, F.col("doc_id").alias("dst"))
     # Spark's size estimates do not count the copies made for tiles, so it must not broadcast them.
@@ -83,7 +84,7 @@ def mirror_files(lines: DataFrame, min_similarity: float = 0.65) -> DataFrame:
     profile = fast_profile(n_bands=64, band_width=6)
     signatures = materialize(_file_signatures(lines, profile), "file-signatures")
     pairs = rescannable(_bucket_mates(band_rows(signatures, profile)), "file-pairs")
-    scored = with_both_ends(pairs, signatures.drop("is_short")).select(
+    scored = with_both_ends(balance(pairs, ["src", "dst"]), signatures.drop("is_short")).select(
         F.col("src").alias("file_a"),
         F.col("dst").alias("file_b"),
         estimated_similarity(profile.num_perm).alias("similarity"),

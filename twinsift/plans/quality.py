@@ -28,7 +28,8 @@ from twinsift.storage.scratch import materialize
 def _with_texts_and(facts: DataFrame, pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Add both ends' texts and ``facts``. The corpus is cut down to the listed documents first."""
     listed = with_ids(documents.select("doc_id", "text"), end_ids(pairs)).join(facts, "doc_id")
-    return with_both_ends(pairs, materialize(listed, "listed"))
+    # Ending on dst spreads the costly comparison of texts over all members of a star.
+    return with_both_ends(pairs, materialize(listed, "listed"), join_order=("src", "dst"))
 
 
 def candidate_pair_audit(documents: DataFrame, profile: Profile) -> DataFrame:

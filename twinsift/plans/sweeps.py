@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.banding import Banding
-from twinsift.functions.text import fenced
+from twinsift.functions.evaluation import fenced
 from twinsift.operators.buckets import star_edges
 from twinsift.operators.clusters import cluster_sizes, size_summary
 from twinsift.operators.components import component_labels, non_roots

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from twinsift.functions import coefficients as seeded
 from twinsift.functions import hashing, minhash
 from twinsift.functions.banding import Banding
+from twinsift.functions.evaluation import ColumnFunction
 from twinsift.functions.minhash import Coefficients, Reduction
-from twinsift.functions.text import ColumnFunction, alnum_tokens, shingles, word_tokens
+from twinsift.functions.text import alnum_tokens, shingles, word_tokens
 from twinsift.limits import require_positive
 
 
