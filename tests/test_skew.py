@@ -69,3 +69,11 @@ def test_only_an_input_with_too_few_splits_is_spread(spark, sample_dir, tmp_path
     one_file.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/many")
     many_files = spark.read.parquet(f"{tmp_path}/many")
     assert skew.spread(many_files, ["doc_id"]) is many_files
+
+
+def test_a_small_input_is_dealt_out_before_costly_work(spark, sample_dir):
+    in_one_task = corpus(spark, sample_dir).coalesce(1)
+    balanced = skew.balance(in_one_task, ["doc_id"])
+    assert_rows(balanced, in_one_task)
+    n_tasks = balanced.select(F.spark_partition_id()).distinct().count()
+    assert n_tasks == spark.sparkContext.defaultParallelism
