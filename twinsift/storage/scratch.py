@@ -56,15 +56,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.remove_tree(spark, own_folder)
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``rows`` as Parquet to a new path and return what is stored there."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, for steps that read them more than once."""
-    return write_and_read(rows, scratch_path(rows.sparkSession, label))
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Compute ``rows`` once, for steps that read them more than once; ``options`` go to Parquet."""
+    return write_and_read(rows, scratch_path(rows.sparkSession, label), **options)
 
 
 def materialize_counting(
