@@ -141,6 +141,30 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: str, alias: str)
     )
 
 
+def salt(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    by: Sequence[str],
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``shard`` to both sides of a join, so that the ``hot`` keys' rows meet in several tasks.
+
+    The rows of each hot key are dealt ``by`` some columns over as many shards as it needs, and only
+    that key's rows of ``table`` are copied to them.
+    """
+    if hot is None:
+        return rows.withColumn("shard", F.lit(0)), table.withColumn("shard", F.lit(0))
+    n_shards = F.coalesce("n_shards", F.lit(1))
+    salted = rows.join(F.broadcast(hot), list(keys), "left").select(
+        *rows.columns, F.pmod(F.xxhash64(*by), n_shards).alias("shard")
+    )
+    copied = table.join(F.broadcast(hot), list(keys), "left").select(
+        *table.columns, F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
+    )
+    return salted, copied
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -149,13 +173,13 @@ def lookup(
     *,
     table_rows: int | None = None,
     key_source: DataFrame | None = None,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key.
 
     A narrow table is broadcast if ``table_rows``, a counted bound on its length, is within the
-    limit. Otherwise the rows of each hot key are salted over as many shards as it needs, and only
-    that key's rows of ``table`` are copied to them. Hot keys are looked for in ``rows``, or in
-    ``key_source`` when that has the same keys and is cheaper to scan.
+    limit. Otherwise hot keys are salted, by the ``salt_by`` columns or else by all. They are looked
+    for in ``rows``, or in ``key_source`` when that has the same keys and is cheaper to scan.
     """
     keys = list(keys)
     if table_rows is not None and table_rows <= BROADCAST_ROWS.of(rows.sparkSession):
@@ -163,13 +187,7 @@ def lookup(
     hot = hot_keys(rows if key_source is None else key_source, keys)
     if hot is None:
         return rows.join(table, keys, how)
-    n_shards = F.coalesce("n_shards", F.lit(1))
-    salted = rows.join(F.broadcast(hot), keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), n_shards).alias("shard")
-    )
-    copied = table.join(F.broadcast(hot), keys, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
-    )
+    salted, copied = salt(rows, table, keys, hot, salt_by or rows.columns)
     return salted.join(copied, [*keys, "shard"], how).drop("shard")
 
 
