@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 PUNCTUATION = string.punctuation + "¡¿«»‹›“”„‘’‚…–—、。，！？"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_SPARK_HASH_SEED = 42
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -61,6 +63,11 @@ class Words:
         dropped_before = np.searchsorted(np.flatnonzero(~keep), self.offsets)
         return Words(self.distinct, self.codes[keep], self.offsets - dropped_before)
 
+    def of_texts(self, wanted: np.ndarray) -> Words:
+        """The texts for which the mask is true."""
+        keep = np.repeat(wanted, self.lengths)
+        return Words(self.distinct, self.codes[keep], offsets_of(self.lengths[wanted]))
+
     def terms(self) -> Words:
         """Each word in lower case and without surrounding punctuation, which may leave it empty."""
         encoded = pc.utf8_lower(pc.utf8_trim(self.distinct, PUNCTUATION)).dictionary_encode()
@@ -77,19 +84,23 @@ class Words:
         cells = self.owners * n_bins + bins[self.codes]
         return np.bincount(cells, minlength=n_texts * n_bins).reshape(n_texts, n_bins)
 
+    def keys(self) -> np.ndarray:
+        """The hash of each of the ``distinct`` words that Spark's ``xxhash64`` gives."""
+        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = map(xxhash.xxh64_intdigest, spellings, repeat(_SPARK_HASH_SEED))
+        return np.fromiter(hashes, np.uint64, len(spellings)).view(np.int64)
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word's position and a 64-bit hash of each run of ``width`` words in a text.
 
         A text with fewer words, but at least one, has a single window of all of them.
         """
-        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        by_code = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         owners = self.owners
         places = np.arange(len(owners))
         # Zeros between the texts keep a window from seeing the next text.
         spaced_places = places + owners * width
         spaced = np.zeros(len(owners) + len(self.offsets) * width, np.uint64)
-        spaced[spaced_places] = by_code[self.codes]
+        spaced[spaced_places] = self.keys().view(np.uint64)[self.codes]
         hashes = np.zeros(len(spaced) - width, np.uint64)
         for shift in range(width):
             hashes = mixed(hashes + spaced[shift : shift - width])
