@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.llm import bpe, language, token_files
+from twinsift.llm import bpe, jaccard, language, mixing, quality, sanitising, token_files
+from twinsift.llm.domains import DomainClassifier, fit_domains
+from twinsift.llm.identifiers import KINDS
 from twinsift.llm.lattice import Pieces
+from twinsift.llm.main_text import extract_main_text, fit_block_classifier
+from twinsift.llm.neighbours import TreeIndex
 from twinsift.llm.tokenizing import BlockTokenizer
 from twinsift.llm.tokens import tokenizer_file
 from twinsift.storage.scratch import scratch_path
 
+# Clean prose by language, with the smaller languages raised. Toxic and poor text gets no weight.
+DOMAIN_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of a data folder."""
@@ -51,3 +58,60 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.fit_languages(documents.where(~held_out), pieces)
     predictions = language.identify_languages(documents, model)
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's measures, its distances to the nearest language, and whether it is kept."""
+    documents = read(spark, sf_dir, "documents")
+    return quality.quality_report(documents, quality.fit_quality(documents))
+
+
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: 5-word shingles, similarity of 0.75 or more."""
+    return jaccard.jaccard_join(read(spark, sf_dir, "documents"), count_links=False)
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, and their spans along with those of revealing terms."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return sanitising.find_personal_data(read(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(sanitising.spelled(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        sanitising.spelled(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(of_kinds(*KINDS))).cast("bigint").alias("n_terms"),
+    )
+
+
+def labelled_domains(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DomainClassifier:
+    """A classifier from the folder's ``labels``: toxic, low quality, or else clean by language."""
+    labels = read(spark, sf_dir, "labels").select("doc_id", "quality", "toxic")
+    domain = (
+        F.when(F.col("toxic") == 1, "toxic")
+        .when(F.col("quality") == 0, "low_quality")
+        .when((F.col("toxic") == 0) & (F.col("quality") == 1), F.col("lang"))
+    )
+    labelled = labels.join(documents.select("doc_id", "lang"), "doc_id")
+    return fit_domains(documents, labelled.select("doc_id", domain.alias("domain")))
+
+
+def domain_mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's rate in a mix of ``DOMAIN_WEIGHTS`` that is as large as the corpus."""
+    documents = read(spark, sf_dir, "documents")
+    classifier = labelled_domains(spark, documents, sf_dir)
+    return mixing.mixing_rates(documents, classifier, mixing.Recipe(DOMAIN_WEIGHTS))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 largest inner products found among all embeddings for every twentieth id."""
+    embeddings = read(spark, sf_dir, "embeddings")
+    return TreeIndex(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's article, without menus, notices, adverts, comments and markup."""
+    pages = read(spark, sf_dir, "pages")
+    return extract_main_text(pages, fit_block_classifier(pages))
