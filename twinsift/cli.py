@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.operators.components import DEFAULT_MAX_ROUNDS, UnfinishedComponents
+from twinsift.operators.components import UnfinishedComponents
 from twinsift.plans import clustering, files
 from twinsift.profiles import Profile, signed_profile, unsigned_profile
 from twinsift.queries.catalog import QUERIES
@@ -139,7 +139,7 @@ def _build_parser() -> argparse.ArgumentParser:
     for subparser in (cluster, label):
         _add_paths(subparser)
         _add_settings(subparser, _SIGNED_SETTINGS)
-        subparser.add_argument("--max-rounds", type=int, default=DEFAULT_MAX_ROUNDS)
+        subparser.add_argument("--max-rounds", type=int, help="fail if the search needs more")
     cluster.add_argument("--work-folder", help="save stages here, and resume from them")
     _add_table_options(label, "doc_id")
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,14 +28,13 @@ from pyspark.sql.types import IntegralType
 
 from twinsift.functions.batches import chunks, number_ends, smallest_reachable
 from twinsift.limits import TASK_EDGES, require_positive
-from twinsift.operators.edges import drop_loops
+from twinsift.operators.edges import drop_loops, orient
 from twinsift.operators.skew import lookup, with_group_minimum
+from twinsift.operators.stars import star_rounds
 from twinsift.storage.scratch import materialize, materialize_counting
 
 log = logging.getLogger(__name__)
 
-DEFAULT_MAX_ROUNDS = 100
-
 
 class UnfinishedComponents(RuntimeError):
     """The round limit was reached while some components were still split."""
@@ -102,25 +102,18 @@ def _descend(level: _Level, above: DataFrame) -> DataFrame:
     return joined.selectExpr("node", "coalesce(ancestor, parent) AS parent")
 
 
-def _start_round(number: int, previous: _Level, max_rounds: int) -> None:
-    if number > max_rounds:
-        raise UnfinishedComponents(f"{previous.n_left} edges are left after {max_rounds} rounds")
-    log.info("contraction round %d starts with %d edges", number, previous.n_left)
-
-
-def _later_rounds(first: _Level, chunk_edges: int, max_rounds: int) -> DataFrame:
+def _later_rounds(first: _Level, chunk_edges: int) -> DataFrame:
     """Each ``node`` of the edges that the first round left, with its smallest id as ``parent``."""
-    _start_round(2, first, max_rounds)
     if first.n_left <= chunk_edges:
         return _finish(first, chunk_edges)
 
     level, levels = first, []
     while level.n_left > chunk_edges:
+        log.info("contraction round %d starts with %d edges", len(levels) + 2, level.n_left)
         level = _contract_by_hash(level, chunk_edges)
         levels.append(level)
-        if level.n_left:
-            _start_round(len(levels) + 2, level, max_rounds)
 
+    log.info("the last contraction round starts with %d edges", level.n_left)
     labels = _finish(level, chunk_edges)
     for level in reversed(levels):
         labels = materialize(_descend(level, labels), "ancestors")
@@ -128,18 +121,31 @@ def _later_rounds(first: _Level, chunk_edges: int, max_rounds: int) -> DataFrame
     return renamed.drop("ancestor")
 
 
-def component_labels(edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def _by_contraction(edges: DataFrame) -> DataFrame:
+    chunk_edges = TASK_EDGES.of(edges.sparkSession)
+    first = _contract_by_id(edges, chunk_edges)
+    return _descend(first, _later_rounds(first, chunk_edges)) if first.n_left else first.parents
+
+
+def _by_star_rounds(edges: DataFrame, max_rounds: int) -> DataFrame:
+    require_positive(max_rounds=max_rounds)
+    downward = materialize(orient(edges, larger_first=True).distinct(), "edges")
+    *_, last = islice(star_rounds(downward), max_rounds)
+    if not last.converged():
+        raise UnfinishedComponents(f"edges were still moving in round {max_rounds}")
+    return last.after_small.selectExpr("stack(2, src, dst, dst, dst)").distinct()
+
+
+def component_labels(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Label every node that has a neighbour with the smallest id it can reach, roots included.
 
-    Direction, repeated edges and self-loops do not matter. Raises :class:`UnfinishedComponents`
-    rather than return split components when ``max_rounds`` is not enough.
+    Direction, repeated edges and self-loops do not matter. Without ``max_rounds`` the graph is
+    contracted until it is done. With it, the search runs in the slower rounds of
+    :mod:`twinsift.operators.stars`, whose number depends on the graph alone, and raises
+    :class:`UnfinishedComponents` unless one of that many finds nothing left to move.
     """
-    require_positive(max_rounds=max_rounds)
-    chunk_edges = TASK_EDGES.of(edges.sparkSession)
-    first = _contract_by_id(drop_loops(edges), chunk_edges)
-    labels = first.parents
-    if first.n_left:
-        labels = _descend(first, _later_rounds(first, chunk_edges, max_rounds))
+    edges = drop_loops(edges)
+    labels = _by_contraction(edges) if max_rounds is None else _by_star_rounds(edges, max_rounds)
     return labels.toDF("doc_id", "component")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twinsift.operators.buckets import candidate_pairs, star_edges
 from twinsift.operators.clusters import cluster_sizes, member_lists
-from twinsift.operators.components import DEFAULT_MAX_ROUNDS, component_labels, label_all
+from twinsift.operators.components import component_labels, label_all
 from twinsift.operators.pairs import estimated_similarity, with_both_ends
 from twinsift.operators.signatures import band_rows, matchable, stored_signatures
 from twinsift.operators.skew import hot_keys, lookup, rescannable
@@ -35,14 +35,19 @@ def _links(signatures: DataFrame, profile: Profile) -> DataFrame:
 
 
 def label_signatures(
-    signatures: DataFrame, profile: Profile, max_rounds: int = DEFAULT_MAX_ROUNDS
+    signatures: DataFrame, profile: Profile, max_rounds: int | None = None
 ) -> DataFrame:
-    """The labels of the stored signatures that share a bucket with another one."""
-    return component_labels(_links(signatures, profile), max_rounds)
+    """The labels of the stored signatures that share a bucket with another one.
+
+    ``max_rounds`` is counted on the candidate pairs themselves, which no sample has a say in.
+    """
+    if max_rounds is None:
+        return component_labels(_links(signatures, profile))
+    return component_labels(star_edges(band_rows(signatures, profile)), max_rounds)
 
 
 def matched_labels(
-    documents: DataFrame, profile: Profile, max_rounds: int = DEFAULT_MAX_ROUNDS
+    documents: DataFrame, profile: Profile, max_rounds: int | None = None
 ) -> DataFrame:
     """The labels of the documents in clusters of two or more.
 
@@ -53,7 +58,7 @@ def matched_labels(
 
 
 def duplicate_labels(
-    documents: DataFrame, profile: Profile, max_rounds: int = DEFAULT_MAX_ROUNDS
+    documents: DataFrame, profile: Profile, max_rounds: int | None = None
 ) -> DataFrame:
     """``doc_id``, ``is_short`` and ``component`` of every document, matched or not."""
     signatures = stored_signatures(documents.select("doc_id", "text"), profile)
@@ -62,7 +67,7 @@ def duplicate_labels(
 
 
 def save_labels(
-    documents: DataFrame, profile: Profile, path: str, max_rounds: int = DEFAULT_MAX_ROUNDS
+    documents: DataFrame, profile: Profile, path: str, max_rounds: int | None = None
 ) -> DataFrame:
     """Write every document's label to a new Parquet folder and return what is stored there."""
     require_absent(documents.sparkSession, path)
@@ -72,7 +77,7 @@ def save_labels(
 
 
 def duplicate_clusters(
-    documents: DataFrame, profile: Profile, max_rounds: int = DEFAULT_MAX_ROUNDS
+    documents: DataFrame, profile: Profile, max_rounds: int | None = None
 ) -> DataFrame:
     """One row per cluster of two or more: its root, its size and its other members."""
     return member_lists(matched_labels(documents, profile, max_rounds))

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.operators.buckets import candidate_pairs, star_edges
-from twinsift.operators.components import (
-    DEFAULT_MAX_ROUNDS,
-    component_labels,
-    label_all,
-    non_roots,
-)
+from twinsift.operators.components import component_labels, label_all, non_roots
 from twinsift.operators.signatures import band_rows, sign, stored_signatures
 from twinsift.plans.clustering import label_signatures
 from twinsift.profiles import Profile
@@ -26,7 +21,7 @@ def cluster_files(
     input_path: str,
     output_path: str,
     profile: Profile,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    max_rounds: int | None = None,
 ) -> None:
     """Cluster the non-empty lines of text files and write one line of ids per cluster.
 
@@ -39,7 +34,7 @@ def cluster_files(
         cluster_lines.write_clusters(label_signatures(signatures, profile, max_rounds), output_path)
 
 
-def cluster_edges(edges: DataFrame, output_path: str, max_rounds: int = DEFAULT_MAX_ROUNDS) -> None:
+def cluster_edges(edges: DataFrame, output_path: str, max_rounds: int | None = None) -> None:
     """Write the components of an edge list as cluster lines."""
     require_absent(edges.sparkSession, output_path)
     with scratch_scope(edges.sparkSession):
@@ -53,7 +48,7 @@ def export_bands(documents: DataFrame, profile: Profile, output_path: str) -> Da
     return write_and_read(bands, output_path)
 
 
-def cluster_bands(bands: DataFrame, output_path: str, max_rounds: int = DEFAULT_MAX_ROUNDS) -> None:
+def cluster_bands(bands: DataFrame, output_path: str, max_rounds: int | None = None) -> None:
     """Write cluster lines from stored band rows, without the texts."""
     require_absent(bands.sparkSession, output_path)
     with scratch_scope(bands.sparkSession):
@@ -109,7 +104,7 @@ class ResumableRun:
 
         return commit_once(self._spark, self._folder, "links", build)
 
-    def labels(self, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+    def labels(self, max_rounds: int | None = None) -> DataFrame:
         """``doc_id``, ``file_name``, ``line_no`` and ``component`` of every document."""
 
         def build() -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.operators import edges, stars
 from twinsift.operators.clusters import member_lists
-from twinsift.operators.components import DEFAULT_MAX_ROUNDS, component_labels, non_roots
+from twinsift.operators.components import component_labels, non_roots
 from twinsift.plans.files import cluster_edges
 from twinsift.sources.cluster_lines import read_clusters
 from twinsift.sources.tables import read_table
@@ -44,7 +44,7 @@ def edge_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def connected_components(
-    spark: SparkSession, sf_dir: str, max_rounds: int = DEFAULT_MAX_ROUNDS
+    spark: SparkSession, sf_dir: str, max_rounds: int | None = None
 ) -> DataFrame:
     """Each node that is not the smallest of its component, with that smallest id."""
     return non_roots(component_labels(_graph(spark, sf_dir), max_rounds))
