@@ -50,7 +50,8 @@ class Block:
     """A run of text. ``distance`` is the number of steps through the tree from the block before."""
 
     text: str
-    link_share: float
+    link_chars: int
+    n_links: int
     element: Element
     distance: int
 
@@ -63,7 +64,7 @@ class _Splitter(HTMLParser):
         self.elements, self.blocks = [root], []
         self._stands_apart = stands_apart
         self._current, self._n_open = root, Counter()
-        self._pieces, self._link_chars, self._least_depth = [], 0, 0
+        self._pieces, self._link_texts, self._least_depth = [], [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -107,16 +108,18 @@ class _Splitter(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.is_unread:
             self._pieces.append(data)
-            self._link_chars += len(" ".join(data.split())) if self._current.is_link else 0
+            if self._current.is_link and not data.isspace():
+                self._link_texts.append(" ".join(data.split()))
 
     def end_block(self) -> None:
         text, element = " ".join("".join(self._pieces).split()), self._current.box
         if text:
             depth_before = self.blocks[-1].element.depth if self.blocks else 0
             distance = depth_before + element.depth - 2 * min(self._least_depth, element.depth)
-            self.blocks.append(Block(text, self._link_chars / len(text), element, distance))
+            links = sum(map(len, self._link_texts)), len(self._link_texts)
+            self.blocks.append(Block(text, *links, element, distance))
             self._least_depth = element.depth
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_texts = [], []
 
 
 def split_page(html: str, stands_apart: re.Pattern) -> tuple[list[Element], list[Block]]:

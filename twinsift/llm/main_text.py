@@ -31,7 +31,8 @@ from twinsift.operators.skew import spread
 PRIOR = {
     "constant": -4.5,
     "log_words": 0.9,
-    "link_share": -9.0,
+    "link_share": -3.0,
+    "link_share_of_group": -7.0,
     "ends_sentence": 0.7,
     "is_heading": 0.5,
     "is_title": 2.5,
@@ -54,7 +55,7 @@ _HEADER_NAME = re.compile(r"(?<!\S)(?:(?:global|main|page|site|top)[-_]+)?header
 _STOCK_PHRASES = ("©", "advertis", "cookie", "newsletter", "privacy", "rights reserved", "sponsored")
 
 # What markup adds to the log odds: inside the article, outside it, and in named boilerplate.
-_INSIDE, _OUTSIDE, _NAMED = 4.0, -4.0, -30.0
+_INSIDE, _OUTSIDE, _NAMED = 4.0, -8.0, -30.0
 
 # The log odds that it costs to part two neighbouring blocks, and the capacity of one unit of them.
 _SMOOTHNESS = 1.5
@@ -70,12 +71,14 @@ def _is_article(element: Element) -> bool:
     return element.tag in ("article", "main")
 
 
-def _describe(block: Block, in_densest_container: bool) -> tuple:
+def _describe(block: Block, parents_link_share: float, in_densest_container: bool) -> tuple:
+    """The features. A block with several links is its own group, and any other is in its parent's."""
     text, lowered = block.text, block.text.lower()
     return (
         1,
         math.log1p(max(text.count(" ") + 1, len(text) / 12)),
-        block.link_share,
+        block.link_chars / len(text),
+        block.link_chars / len(text) if block.n_links > 1 else parents_link_share,
         text.rstrip("\"'”’»)").endswith((".", "!", "?", "…", "。")),
         block.element.tag in HEADINGS,
         block.element.tag == "h1",
@@ -95,9 +98,13 @@ class Page:
             self._container[element] = element if is_own else self._container[element.parent]
         self._named = self._named_boilerplate()
         densest, article = self._subtree(self._densest()), self._subtree(self._article())
-        rows = [_describe(block, block.element in densest) for block in self.blocks]
+        link_shares = self._link_shares()
+        rows = [
+            _describe(block, link_shares.get(block.element.parent, 0), block.element in densest)
+            for block in self.blocks
+        ]
         self.features = np.array(rows, float).reshape(-1, len(PRIOR))
-        self.evidence = np.array([self._weigh(block.element, article) for block in self.blocks])
+        self.evidence = self._evidence(article)
         self.has_article = bool(article)
 
     def _totals(self, own: Counter) -> Counter:
@@ -112,9 +119,18 @@ class Page:
         chars = Counter()
         for block in self.blocks:
             if block.element not in ignored:
-                chars[block.element] += len(block.text) * (1 - block.link_share)
+                chars[block.element] += len(block.text) - block.link_chars
         return chars
 
+    def _link_shares(self) -> dict[Element | None, float]:
+        """Per element, the share of links in the text below it that is not named boilerplate."""
+        linked = Counter()
+        for block in self.blocks:
+            if block.link_chars and block.element not in self._named:
+                linked[block.element] += block.link_chars
+        prose = self._totals(self._prose(self._named))
+        return {element: n / (n + prose[element]) for element, n in self._totals(linked).items()}
+
     def _subtree(self, top: Element | None) -> set[Element]:
         inside = {top} - {None}
         for element in self._elements:
@@ -145,14 +161,16 @@ class Page:
         return named
 
     def _article(self) -> Element | None:
-        """The article or main element that has the title, or else most text; the innermost such."""
+        """The article element with the title or with most of the text, or else the main element."""
         prose, with_title = self._totals(self._prose(self._named)), self._holders("h1", self._named)
-        found = [
-            element
-            for element in filter(_is_article, self._elements)
-            if element in with_title or prose[element] > prose[None] / 3
-        ]
-        return max(found, key=lambda it: (it in with_title, it.tag != "main", prose[it]), default=None)
+
+        def merit(element: Element) -> tuple:
+            stands_out = element in with_title or prose[element] > prose[None] / 2
+            return stands_out and element.tag == "article", element in with_title, prose[element]
+
+        landmarks = filter(_is_article, self._elements)
+        found = (it for it in landmarks if it in with_title or prose[it] > prose[None] / 3)
+        return max(found, key=merit, default=None)
 
     def _densest(self) -> Element | None:
         """The container with most text of its own; that of its direct subcontainers counts less."""
@@ -166,12 +184,15 @@ class Page:
                 scores[self._container[container.parent]] += share * weight
         return max(scores, key=scores.get, default=None)
 
-    def _weigh(self, element: Element, article: set[Element]) -> float:
-        if element in self._named:
-            return _NAMED
-        if not article or (element.tag == "h1" and element not in article):
-            return 0.0
-        return _INSIDE if element in article else _OUTSIDE
+    def _evidence(self, article: set[Element]) -> np.ndarray:
+        elements = [block.element for block in self.blocks]
+        inside = np.array([element in article for element in elements], bool)
+        titles = np.array([element.tag == "h1" for element in elements], bool)
+        if not (inside & titles).any():
+            # An article without a title takes the one that stands right before it.
+            inside[:-1] |= titles[:-1] & inside[1:]
+        evidence = np.where(inside, _INSIDE, _OUTSIDE if article else 0.0)
+        return np.where([element in self._named for element in elements], _NAMED, evidence)
 
     def ties(self) -> Iterator[tuple[int, int, int]]:
         """The edges to the block before, and to the last one of the same container."""
