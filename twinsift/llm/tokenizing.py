@@ -16,6 +16,8 @@ from twinsift.llm.words import WordCache, Words
 # The library needs some hundred bytes of memory per byte of a batch.
 _LIBRARY_BATCH_BYTES = 8 << 10
 
+_SENTENCE_WORDS = 50
+
 # A word of letters that ends a clause; its mark can be encoded apart from it.
 _CLAUSE_END = r"^(\pL+)([.,!?:;]+)$"
 
@@ -39,7 +41,11 @@ class BlockTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._by_library) if by_words else None
+        self._cache = WordCache(self._new_words) if by_words else None
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
         probe = pa.array([_PROBE])
         if not self.encode(probe).equals(self._by_library(probe)):
             raise ValueError(f"{path} cannot be applied word by word")
@@ -52,6 +58,22 @@ class BlockTokenizer:
         parts = Words.of(pc.replace_substring_regex(words.distinct, _CLAUSE_END, r"\1 \2"))
         return _per_text(words, _per_text(parts, self._cache.get(parts.distinct)))
 
+    def _new_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word.
+
+        The library takes half as long for a word in a sentence as for one alone. So words of letters
+        go in sentences, which are cut at the tokens that end a word if there is one for each.
+        """
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        plain = words.filter(is_plain)
+        sentences = list_array([*range(0, len(plain), _SENTENCE_WORDS), len(plain)], plain)
+        ids = self._by_library(pc.binary_join(sentences, " ")).flatten()
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        if len(ends) != len(plain):
+            return self._by_library(words)
+        both = [list_array(np.append(0, ends), ids), self._by_library(words.filter(~is_plain))]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
     def _by_library(self, texts: pa.Array) -> pa.ListArray:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
