@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import io
+import json
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -22,7 +25,8 @@ LARGE_SCALE = {
     limits.HOT_KEY_ROWS.key: 10,
     limits.BROADCAST_ROWS.key: 0,
     limits.TASK_EDGES.key: 60,
-    limits.LINE_IDS.key: 10,
+    limits.PUSHED_KEYS.key: 50,
+    limits.TILE_SIGNATURES.key: 4,
     limits.BLOCK_SIGNATURES.key: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
@@ -86,3 +90,29 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue()
+
+
+@contextmanager
+def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Filled afterwards with what the block's tasks read and wrote, from an event log in a folder."""
+    context, jvm, name = spark._jsc.sc(), spark._jvm, uuid.uuid4().hex
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    totals = Counter()
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / name).read_bytes().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            totals["rows_read"] += metrics["Input Metrics"]["Records Read"]
+            totals["rows_written"] += metrics["Output Metrics"]["Records Written"]
+            totals["bytes_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
+import bz2
 import gzip
+import shutil
+import zlib
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests import brute_force, odd_tables
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows, frame, session_settings
 from twinsift import cli
 from twinsift.operators.components import UnfinishedComponents
 from twinsift.plans import clustering, files
@@ -110,6 +114,107 @@ def test_unfinished_components_are_not_written(spark, tmp_path, large_scale):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_file_is_unpacked_only_if_its_content_is_packed(spark, tmp_path):
+    endings = ["bz2", "snappy", "txt._COPYING_", "txt", "zst", "deflate", "GZ", "lz4", "gzip"]
+    contents = [content for _, content in odd_tables.DIRTY_FILES] + [b"one\ntwo\n"]
+    plain = [(f"é {n}%.{end}", content) for end in endings for n, content in enumerate(contents)]
+    plain += [("_hidden._COPYING_", b"no"), ("_key=value", b"no"), ("_key=value.zst", b"no")]
+    packed = [("p.bz2", bz2.compress(b"a\nb")), ("p.deflate", zlib.compress(b"a\nb"))]
+    folder = lay_out(tmp_path / "corpus", plain + packed)
+    expected = brute_force.file_lines(plain + [(name, b"a\nb") for name, _ in packed])
+    assert_rows(text_files.read_lines(spark, folder), expected)
+    documents = [(n, *line) for n, line in enumerate(line for line in expected if line[2])]
+    assert_rows(text_files.read_documents(spark, f"{folder}/*"), documents)
+
+
+def test_a_subfolder_is_refused_unless_it_is_hidden_or_listed(spark, corpus):
+    lay_out(Path(corpus, "_temporary"), [("a.txt", b"x")])
+    assert_rows(text_files.read_documents(spark, corpus), DOCUMENTS)
+    nested = lay_out(Path(corpus, "more"), [("a.txt", b"x")])
+    with pytest.raises(ValueError, match="more/a.txt"):
+        text_files.read_lines(spark, corpus)
+    assert_rows(text_files.read_lines(spark, nested), [("a.txt", 1, "x")])
+
+
+def test_listed_paths_are_numbered_in_their_order(spark, corpus, tmp_path):
+    last = lay_out(tmp_path / "a", [("b.txt", b"\nx")])
+    one = [entry for entry in CORPUS if entry[0] == "b.txt"]
+    parts = enumerate([numbered(one), DOCUMENTS, [(0, "b.txt", 2, "x")]])
+    lines = [(path_idx, *line[1:]) for path_idx, part in parts for line in part]
+    documents = text_files.read_documents(spark, [f"{corpus}/b.tx[t]", corpus, f"{last}/b.txt"])
+    assert_rows(documents, [(doc_id, *line) for doc_id, line in enumerate(lines)])
+    with pytest.raises(AnalysisException, match="nothing"):
+        text_files.read_documents(spark, [corpus, f"{corpus}/nothing*"])
+
+
+def test_own_coefficients_and_bands_from_the_command_line(spark, tmp_path):
+    first = lay_out(tmp_path / "first", [("a.txt", b"one two three")])
+    second = lay_out(tmp_path / "second", [("a.txt", b"four five six")])
+    # A factor of 0 makes the middle position the same for all texts.
+    (tmp_path / "settings").write_text("--coefficients=1:0,0:7,3:1\n")
+    for bands, lines in [("0-0,1-1", ["0 1"]), ("0-1,1-2", [])]:
+        output = tmp_path / bands
+        cli.main(["cluster", first, second, str(output), f"@{tmp_path}/settings", "--bands", bands])
+        assert written_lines(output) == lines
+
+
+class TestClusterFolders:
+    LABELS = [(n << 12, -4096 if n < 300 else 300 << 12) for n in range(-1, 320)]
+
+    @pytest.fixture
+    def folder(self, spark, tmp_path) -> Path:
+        labels = frame(spark, self.LABELS, "doc_id bigint, component bigint")
+        cluster_lines.write_clusters(labels, f"{tmp_path}/out")
+        return tmp_path / "out"
+
+    @pytest.mark.parametrize("split_bytes", [47, 1 << 27])
+    def test_the_root_is_the_first_id_whatever_the_name_and_splits(self, spark, folder, split_bytes):
+        content = b"".join(part.read_bytes() for part in folder.glob("part-*"))
+        copy = lay_out(folder.parent / "copy", [("part-cluster-7.txt", content), ("_SUCCESS", b"")])
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            assert_rows(cluster_lines.read_labels(spark, copy), self.LABELS)
+
+    @pytest.mark.parametrize("read", [cluster_lines.read_labels, cluster_lines.read_clusters])
+    def test_a_half_written_folder_is_refused(self, spark, tmp_path, read):
+        with pytest.raises(ValueError, match="_SUCCESS"):
+            read(spark, lay_out(tmp_path / "half", [("part-00000.txt", b"1 2\n")]))
+
+    def test_an_unreachable_output_is_refused_before_signing(self, spark, corpus, monkeypatch):
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made-up.link./in", f"file:{corpus}")
+        monkeypatch.setattr(files, "sign", pytest.fail)
+        with pytest.raises(ValueError, match="cannot reach"):
+            files.cluster_files(spark, corpus, "viewfs://made-up/in/out", signed_profile())
+
+
+class TestFinishedRuns:
+    @pytest.fixture
+    def clusters(self, spark, corpus, tmp_path) -> str:
+        files.cluster_files(spark, corpus, f"{tmp_path}/clusters", signed_profile())
+        return f"{tmp_path}/clusters"
+
+    def test_review_of_a_copied_corpus(self, spark, corpus, clusters, tmp_path, any_scale):
+        copy = shutil.copytree(corpus, f"{tmp_path}/copy", copy_function=shutil.copy)
+        cli.main(["review", copy, clusters, f"{tmp_path}/review"])
+        candidates = brute_force.candidate_pairs({row[0]: row[3] for row in DOCUMENTS})
+        pairs = candidates | {(root, doc_id) for doc_id, root in LABELS.items() if root != doc_id}
+        expected = [
+            (LABELS[a], a, b, (a, b) in candidates, *DOCUMENTS[a][1:], *DOCUMENTS[b][1:])
+            for a, b in pairs
+        ]
+        assert_rows(spark.read.parquet(f"{tmp_path}/review"), expected)
+
+    def test_other_settings_and_changed_inputs_are_refused(self, spark, corpus, clusters, tmp_path):
+        paths = [corpus, clusters, f"{tmp_path}/out"]
+        with pytest.raises(ForeignState, match="settings"):
+            cli.run_command(spark, ["review", *paths, "--seed=1"])
+        Path(corpus, "0 added.txt").write_bytes(b"a line that shifts every id")
+        for command in ("keep-roots", "review"):
+            with pytest.raises(ForeignState, match="input"):
+                cli.run_command(spark, [command, *paths])
+        assert not (tmp_path / "out").exists()
+        cli.run_command(spark, ["keep-roots", *paths, "--trust-input"])
+
+
 class TestResuming:
     EXPECTED = [(doc_id, name, line_no, LABELS[doc_id]) for doc_id, name, line_no, _ in DOCUMENTS]
 
@@ -125,6 +230,8 @@ class TestResuming:
         assert_rows(resumed.labels(), self.EXPECTED)
         cli.main(["cluster", corpus, f"{tmp_path}/out", "--work-folder", str(work)])
         assert sorted(written_lines(tmp_path / "out")) == sorted(CLUSTER_LINES)
+        monkeypatch.undo()
+        files.clustered_input(spark, corpus, f"{tmp_path}/out")
 
     def test_a_half_written_stage_is_not_trusted(self, spark, corpus, work):
         # A made-up leftover of an attempt that stopped after writing some rows.

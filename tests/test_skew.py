@@ -10,6 +10,7 @@ from tests.support import assert_rows, plan_of, session_settings
 from twinsift.limits import BROADCAST_ROWS, HOT_KEY_ROWS
 from twinsift.operators import skew
 from twinsift.queries.inputs import corpus
+from twinsift.storage.scratch import materialize
 
 N_ROWS = 30_000
 
@@ -77,3 +78,9 @@ def test_a_small_input_is_dealt_out_before_costly_work(spark, sample_dir):
     assert_rows(balanced, in_one_task)
     n_tasks = balanced.select(F.spark_partition_id()).distinct().count()
     assert n_tasks == spark.sparkContext.defaultParallelism
+
+
+def test_a_bucket_that_compresses_well_is_split_at_default_settings(spark):
+    bucket = materialize(spark.range(3_000_000).selectExpr("7 AS key"), "bucket")
+    [hot] = skew.hot_keys(bucket, ["key"]).collect()
+    assert 3_000_000 / hot.n_shards < HOT_KEY_ROWS.default

@@ -33,7 +33,7 @@ class Limit:
         return value
 
 
-# Input files smaller than this in total are not searched for hot keys.
+# Input files smaller than this in total are dealt over all cores before costly steps.
 SMALL_INPUT_BYTES = Limit("spark.twinsift.smallInputBytes", 32 * 1024 * 1024)
 
 # A key with about this many rows is split over several tasks.
@@ -42,11 +42,14 @@ HOT_KEY_ROWS = Limit("spark.twinsift.hotKeyRows", 50_000, minimum=2)
 # A table that was counted and has at most this many rows may be broadcast.
 BROADCAST_ROWS = Limit("spark.twinsift.broadcastRows", 1_000_000)
 
+# Up to this many keys are looked up in a saved table by its page index instead of by a scan.
+PUSHED_KEYS = Limit("spark.twinsift.pushedKeys", 2_000)
+
 # The number of edges that a task holds in memory at a time.
 TASK_EDGES = Limit("spark.twinsift.taskEdges", 1_000_000, minimum=2)
 
-# A cluster with about this many members is streamed into its line instead of being built as a row.
-LINE_IDS = Limit("spark.twinsift.lineIds", 1_000_000, minimum=2)
+# The most signatures on each side of a comparison that one task makes.
+TILE_SIGNATURES = Limit("spark.twinsift.tileSignatures", 16_384, minimum=2)
 
 # The number of signatures on each side of one block comparison. Keep it within
 # spark.sql.optimizer.windowGroupLimitThreshold, so that first blocks are cut before the shuffle.

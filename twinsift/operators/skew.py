@@ -8,15 +8,15 @@ results do not depend on it.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 from statistics import mean
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinsift.limits import BROADCAST_ROWS, HOT_KEY_ROWS, SMALL_INPUT_BYTES, Limit
-from twinsift.storage.filesystem import count_row_groups, file_size
+from twinsift.limits import BROADCAST_ROWS, HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from twinsift.storage.filesystem import count_row_groups, count_rows, few_input_files, file_size
 from twinsift.storage.scratch import materialize, materialize_counting
 
 # The bound on every broadcast of hot keys. A key beyond it has under 1/100,000 of the rows.
@@ -45,40 +45,49 @@ def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give every core a share of an input that has too few splits; leave any other input alone."""
     spark = rows.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if 0 < len(files) < n_cores and len(files) * _splits_per_file(spark, files) < n_cores:
+    files = few_input_files(rows, n_cores - 1)
+    if files and len(files) * _splits_per_file(spark, files) < n_cores:
         return rows.repartition(n_cores, *by)
     return rows
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is known to come from a few small files."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    limit = SMALL_INPUT_BYTES.of(spark)
-    sizes_so_far = accumulate(file_size(spark, file) for file in files)
-    return 0 < len(files) <= _SMALL_INPUT_FILES and all(size < limit for size in sizes_so_far)
+def _sums_below(amounts: Iterable[float], limit: int) -> bool:
+    return all(total < limit for total in accumulate(amounts))
+
+
+def _may_have_hot_keys(rows: DataFrame) -> bool:
+    """False only if ``rows`` come from Parquet files with fewer rows in all than make a key hot.
+
+    Exploding a stored row into bands, ends or shingles gives it one row per key, so that adds none.
+    """
+    spark, files = rows.sparkSession, few_input_files(rows, _SMALL_INPUT_FILES)
+    counts = (count_rows(spark, file) if file.endswith(".parquet") else math.inf for file in files)
+    return not (files and _sums_below(counts, HOT_KEY_ROWS.of(spark)))
 
 
 def balance(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Deal a small input out over all cores before a step that costs much more than its bytes.
 
     Spark sizes tasks by bytes and would give such rows to one or two. Larger inputs have enough
-    tasks anyway, and their hot keys are split.
+    tasks anyway.
     """
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores, *by) if _is_small(rows) else rows
+    spark, files = rows.sparkSession, few_input_files(rows, _SMALL_INPUT_FILES)
+    sizes = (file_size(spark, file) for file in files)
+    if files and _sums_below(sizes, SMALL_INPUT_BYTES.of(spark)):
+        return rows.repartition(spark.sparkContext.defaultParallelism, *by)
+    return rows
 
 
 def rescannable(rows: DataFrame, label: str) -> DataFrame:
-    """Materialize costly ``rows`` if they are large enough to be scanned for hot keys."""
-    return rows if _is_small(rows) else materialize(rows, label)
+    """Materialize costly ``rows`` if they will also be scanned for hot keys."""
+    return materialize(rows, label) if _may_have_hot_keys(rows) else rows
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], limit: Limit = HOT_KEY_ROWS) -> DataFrame | None:
-    """The keys with about ``limit`` rows or more and the ``n_shards`` each needs, or None."""
-    if _is_small(rows):
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with about ``hotKeyRows`` rows or more and the ``n_shards`` each needs, or None."""
+    if not _may_have_hot_keys(rows):
         return None
-    hot_rows = limit.of(rows.sparkSession)
+    hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
     hits = min(_SAMPLE_HITS, hot_rows)
     frequent = (
         rows.select(*keys)

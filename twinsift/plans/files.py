@@ -11,14 +11,24 @@ from twinsift.operators.signatures import band_rows, sign, stored_signatures
 from twinsift.plans.clustering import label_signatures
 from twinsift.profiles import Profile
 from twinsift.sources import cluster_lines, text_files
-from twinsift.storage.commits import commit_once, pin
+from twinsift.sources.text_files import Paths
+from twinsift.storage.commits import commit_once, fingerprint, pin
 from twinsift.storage.filesystem import require_absent
 from twinsift.storage.scratch import scratch_scope, write_and_read
 
 
+def _with_text_hash(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("text_hash", F.xxhash64("text"))
+
+
+def _identity(documents: DataFrame) -> str:
+    """Ids are positions, so clusters hold only while the same lines stand in the same places."""
+    return fingerprint(documents.select("doc_id", "file_name", "line_no", "text_hash"))
+
+
 def cluster_files(
     spark: SparkSession,
-    input_path: str,
+    input_path: Paths,
     output_path: str,
     profile: Profile,
     max_rounds: int | None = None,
@@ -27,16 +37,20 @@ def cluster_files(
 
     The texts are read once and never shuffled or copied: they are signed as they are read.
     """
-    require_absent(spark, output_path)
+    cluster_lines.require_writable(spark, output_path)
     with scratch_scope(spark):
-        signed = text_files.read_documents(spark, input_path, lambda lines: sign(lines, profile))
+        signed = text_files.read_documents(
+            spark, input_path, lambda lines: sign(_with_text_hash(lines), profile)
+        )
         signatures = signed.select("doc_id", "signature", "is_short")
-        cluster_lines.write_clusters(label_signatures(signatures, profile, max_rounds), output_path)
+        labels = label_signatures(signatures, profile, max_rounds)
+        origin = {"input": _identity(signed), "settings": profile.describe()}
+        cluster_lines.write_clusters(labels, output_path, **origin)
 
 
 def cluster_edges(edges: DataFrame, output_path: str, max_rounds: int | None = None) -> None:
     """Write the components of an edge list as cluster lines."""
-    require_absent(edges.sparkSession, output_path)
+    cluster_lines.require_writable(edges.sparkSession, output_path)
     with scratch_scope(edges.sparkSession):
         cluster_lines.write_clusters(component_labels(edges, max_rounds), output_path)
 
@@ -50,21 +64,38 @@ def export_bands(documents: DataFrame, profile: Profile, output_path: str) -> Da
 
 def cluster_bands(bands: DataFrame, output_path: str, max_rounds: int | None = None) -> None:
     """Write cluster lines from stored band rows, without the texts."""
-    require_absent(bands.sparkSession, output_path)
+    cluster_lines.require_writable(bands.sparkSession, output_path)
     with scratch_scope(bands.sparkSession):
         cluster_lines.write_clusters(component_labels(star_edges(bands), max_rounds), output_path)
 
 
-def keep_roots(
-    spark: SparkSession, input_path: str, clusters_path: str, output_path: str
-) -> DataFrame:
-    """Write the documents of text files that are not a cluster's non-root, and return them.
+def clustered_input(
+    spark: SparkSession, input_path: Paths, clusters_path: str, trust_input: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The documents of text files, and the labels that :func:`cluster_files` wrote for them.
 
-    ``clusters_path`` is what :func:`cluster_files` wrote for the same, unchanged input.
+    Clusters that were made from any other lines are refused; a moved or copied corpus is the same
+    one. ``trust_input`` is for cluster lines from other tools, which do not name their input.
     """
+    labels = cluster_lines.read_labels(spark, clusters_path)
+    documents = text_files.read_documents(spark, input_path)
+    if not trust_input:
+        identity = _identity(_with_text_hash(documents))
+        cluster_lines.require_origin(spark, clusters_path, input=identity)
+    return documents, labels
+
+
+def keep_roots(
+    spark: SparkSession,
+    input_path: Paths,
+    clusters_path: str,
+    output_path: str,
+    trust_input: bool = False,
+) -> DataFrame:
+    """Write and return the documents of :func:`clustered_input` that are no cluster's non-root."""
     require_absent(spark, output_path)
-    dropped = non_roots(cluster_lines.read_labels(spark, clusters_path))
-    kept = text_files.read_documents(spark, input_path).join(dropped, "doc_id", "left_anti")
+    documents, labels = clustered_input(spark, input_path, clusters_path, trust_input)
+    kept = documents.join(non_roots(labels), "doc_id", "left_anti")
     kept.select("text").write.text(output_path)
     return kept
 
@@ -76,15 +107,14 @@ class ResumableRun:
     """
 
     def __init__(
-        self, spark: SparkSession, input_path: str, work_folder: str, profile: Profile
+        self, spark: SparkSession, input_path: Paths, work_folder: str, profile: Profile
     ) -> None:
         self._spark = spark
         self._input_path = input_path
         self._folder = work_folder
         self._profile = profile
-        files = text_files.list_files(spark, input_path)
-        listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
-        pin(spark, work_folder, repr((tuple(listing), profile.describe())))
+        listing = fingerprint(text_files.list_files(spark, input_path))
+        pin(spark, work_folder, repr((listing, profile.describe())))
 
     def documents(self) -> DataFrame:
         """The numbered documents with their file and line."""
@@ -112,3 +142,10 @@ class ResumableRun:
             return label_all(places, component_labels(self.links(), max_rounds))
 
         return commit_once(self._spark, self._folder, "labels", build)
+
+    def write_clusters(self, output_path: str, max_rounds: int | None = None) -> None:
+        """Finish the run and write what :func:`cluster_files` would."""
+        cluster_lines.require_writable(self._spark, output_path)
+        labels, identity = self.labels(max_rounds), _identity(_with_text_hash(self.documents()))
+        origin = {"input": identity, "settings": self._profile.describe()}
+        cluster_lines.write_clusters(labels, output_path, **origin)

@@ -1,70 +1,95 @@
 """The cluster file format: one line per cluster, the root's id and then the other members' ids.
 
-A cluster too large for one row gets a file of its own, named after its root. That line is written
-in pieces and read back in splits, so it is never held in memory.
+Lines are written in pieces and read back id by id, so a line may have any length. A folder counts
+only once it has its ``_SUCCESS`` marker. Other markers say what it was made from.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinsift.limits import LINE_IDS
-from twinsift.operators.clusters import member_lists, member_pieces
-from twinsift.operators.skew import hot_keys, rescannable
-from twinsift.storage.filesystem import escape_glob, require_absent
-from twinsift.storage.streamed_files import write_pieces
+from twinsift.operators.clusters import member_pieces
+from twinsift.storage import filesystem
+from twinsift.storage.commits import ForeignState, digest
+from twinsift.storage.streamed_files import require_reachable, write_pieces
 
-_OWN_FILE = "part-cluster-"
+_FINISHED = "_SUCCESS"
 
 
-def _write_own_files(labels: DataFrame, roots: DataFrame, path: str) -> None:
-    def section(rows: DataFrame, number: int, piece: Column, content: Column) -> DataFrame:
-        file_name = F.concat(F.lit(_OWN_FILE), "component", F.lit(".txt"))
-        return rows.select(file_name, F.lit(number), piece, content.cast("binary"))
+def require_writable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that exists or that the writer cannot reach."""
+    filesystem.require_absent(spark, path)
+    require_reachable(spark, path)
 
-    pieces = (
-        section(roots, 0, F.lit(0), F.col("component").cast("string"))
-        .union(section(member_pieces(labels), 1, F.col("piece"), F.concat(F.lit(" "), "ids")))
-        .union(section(roots, 2, F.lit(0), F.lit("\n")))
-        .toDF("file_name", "section", "piece", "content")
-    )
-    in_order = pieces.repartition("file_name").sortWithinPartitions("file_name", "section", "piece")
-    write_pieces(in_order, path)
 
+def write_clusters(labels: DataFrame, path: str, **origin: str) -> None:
+    """Write each cluster of two or more as a line of a new folder of text files.
 
-def write_clusters(labels: DataFrame, path: str) -> None:
-    """Write each cluster of two or more as a line of a new folder of text files."""
+    ``origin`` describes what the labels were made from, for :func:`require_origin`. A task that
+    runs again writes the same file under the same name.
+    """
     spark = labels.sparkSession
-    require_absent(spark, path)
-    labels = rescannable(labels.select("doc_id", "component"), "labels")
-    huge = hot_keys(labels, ["component"], LINE_IDS)
-    if huge is not None:
-        _write_own_files(labels.join(F.broadcast(huge), "component", "left_semi"), huge, path)
-        labels = labels.join(F.broadcast(huge), "component", "left_anti")
-    # Spark's files come last, so that its _SUCCESS marker stands for the whole folder.
-    lines = member_lists(labels).select(F.concat_ws(" ", "component", "members"))
-    lines.write.mode("errorifexists" if huge is None else "append").text(path)
+    filesystem.require_absent(spark, path)
+    line = Window.partitionBy("component").orderBy("piece")
+    root = F.when(F.lag("piece").over(line).isNull(), F.col("component"))
+    line_end = F.when(F.lead("piece").over(line).isNull(), "\n")
+    pieces = member_pieces(labels).select(
+        "component", "piece", F.concat_ws("", root, F.lit(" "), "ids", line_end).alias("content")
+    )
+    file_name = F.format_string("part-%05d.txt", F.spark_partition_id()).alias("file_name")
+    in_order = pieces.sortWithinPartitions("component", "piece")
+    write_pieces(in_order.select(file_name, F.col("content").cast("binary")), path)
+    for name, description in origin.items():
+        filesystem.touch(spark, f"{path}/_{name}-{digest(description)}")
+    filesystem.touch(spark, f"{path}/{_FINISHED}")
+
 
+def require_origin(spark: SparkSession, path: str, **origin: str) -> None:
+    """Refuse a folder that was not written with these descriptions of its origin."""
+    for name, description in origin.items():
+        if not filesystem.exists(spark, f"{path}/_{name}-{digest(description)}"):
+            raise ForeignState(f"{path} was not made from the {name} given now")
 
-def _root(line: str) -> Column:
-    return F.substring_index(line, " ", 1).cast("bigint").alias("component")
+
+def _finished(spark: SparkSession, path: str) -> str:
+    if not filesystem.exists(spark, f"{path}/{_FINISHED}"):
+        raise ValueError(f"{path} is not a finished folder of cluster lines: it has no {_FINISHED}")
+    return filesystem.escape_glob(path)
 
 
 def read_clusters(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``line``, with its root as ``component`` and its number of ids as ``n_docs``."""
-    lines = spark.read.text(escape_glob(path)).toDF("line")
+    lines = spark.read.text(_finished(spark, path)).toDF("line")
+    root = F.substring_index("line", " ", 1).cast("bigint").alias("component")
     n_spaces = F.length("line") - F.length(F.replace("line", F.lit(" ")))
-    return lines.select(_root("line"), (n_spaces + 1).cast("bigint").alias("n_docs"), "line")
+    return lines.select(root, (n_spaces + 1).cast("bigint").alias("n_docs"), "line")
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    """One label row per id in a folder of cluster lines, roots included."""
-    folder, file_name = escape_glob(path), F.col("_metadata.file_name")
-    lines = spark.read.text(folder).where(~file_name.startswith(_OWN_FILE))
-    from_lines = lines.select("value", _root("value")).select(
-        F.explode(F.split("value", " ")).alias("doc_id"), "component"
+    """One label row per id in a folder of cluster lines, with the first id of its line.
+
+    A line that began in an earlier split gets the last root of the splits before.
+    """
+    ids = spark.read.text(_finished(spark, path), lineSep=" ").select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.posexplode(F.split("value", "\r?\n")).alias("n_breaks", "digits"),
+    )
+    ids = ids.where("digits != ''").withColumns(
+        {"doc_id": F.col("digits").cast("bigint"), "place": F.monotonically_increasing_id()}
+    )
+    split = ["file_path", "split_start"]
+    in_split = Window.partitionBy(*split).orderBy("place")
+    starts_file = (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)
+    starts_line = starts_file | (F.col("n_breaks") > 0)
+    rooted = ids.withColumn("root", F.when(starts_line, F.col("doc_id")))
+    earlier = Window.partitionBy("file_path").orderBy("split_start")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rooted.groupBy(*split)
+        .agg(F.expr("max_by(root, nvl2(root, place, NULL)) AS root"))
+        .select(*split, F.last("root", ignorenulls=True).over(earlier).alias("carried"))
     )
-    ids = spark.read.text(folder, lineSep=" ").where(file_name.startswith(_OWN_FILE))
-    from_ids = ids.select("value", F.regexp_extract(file_name, r"-(-?\d+)", 1).cast("bigint"))
-    return from_lines.union(from_ids).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    filled = rooted.withColumn("root", F.last("root", ignorenulls=True).over(in_split))
+    return filled.join(carried, split).selectExpr("doc_id", "coalesce(root, carried) AS component")

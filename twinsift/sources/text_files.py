@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,9 +11,14 @@ from pyspark.sql import functions as F
 
 from twinsift.limits import BROADCAST_ROWS
 from twinsift.operators.skew import lookup
+from twinsift.sources import misnamed_files
+from twinsift.storage import filesystem
 from twinsift.storage.scratch import materialize, materialize_counting
 
-_SPLIT = ["file_path", "split_start"]
+# A file, a folder or a glob, or a list of those.
+Paths = str | Sequence[str]
+
+_SPLIT = ["path_idx", "file_path", "split_start"]
 _PLACE = [*_SPLIT, "line_counter", "doc_counter"]
 
 # Files with these endings cannot be split, so one task has to read each of them whole.
@@ -20,27 +26,53 @@ _UNSPLITTABLE = (".gz", ".gzip", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 _LARGE_UNSPLITTABLE_BYTES = 256 * 1024 * 1024
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``path``, ``length`` and ``modificationTime`` of the input files, without reading them."""
-    return spark.read.format("binaryFile").load(path).drop("content")
+def _listed(paths: Paths) -> list[str]:
+    listed = [paths] if isinstance(paths, str) else list(paths)
+    if not listed:
+        raise ValueError("at least one input path is needed")
+    return listed
+
+
+def _files(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    files = spark.read.load(path, "binaryFile", **options)
+    return files.selectExpr("_metadata.file_path AS path", "length", "modificationTime")
+
+
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``path``, ``length``, ``modificationTime`` and ``path_idx`` of the files, without reading any."""
+    listings = (
+        _files(spark, path).withColumn("path_idx", F.lit(path_idx))
+        for path_idx, path in enumerate(_listed(paths))
+    )
+    return reduce(DataFrame.union, listings)
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
+def _scan(spark: SparkSession, path_idx: int, path: str) -> DataFrame:
     """Lines with their split and with counters of all lines and of non-empty ones in the task."""
-    files = spark.read.text(path)
+    if nested := next(filesystem.files_like(spark, f"{path}/[^_.]*/*", folders_too=True), None):
+        raise ValueError(f"{nested} is in a subfolder of {path}; list that folder or use a glob")
+    packed = _files(spark, path, pathGlobFilter=misnamed_files.CODEC_ENDINGS)
+    is_any_packed = filesystem.has_input_files(packed)
+    misnamed = misnamed_files.plain_despite_ending(packed) if is_any_packed else []
+    is_hidden = F.col("_metadata.file_name").startswith("_")
+    files = spark.read.text(path).where(~is_hidden & ~F.col("_metadata.file_path").isin(misnamed))
     lines = files.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        "_metadata.file_path",
         F.monotonically_increasing_id().alias("line_counter"),
         F.when(F.col("value") != "", F.monotonically_increasing_id()).alias("doc_counter"),
-        F.make_valid_utf8("value").alias("text"),
+        "value",
+        F.col("_metadata.file_block_start").alias("split_start"),
     )
-    if any(name.endswith(_UNSPLITTABLE) for name in files.inputFiles()):
-        ending = F.concat(F.lit("."), F.substring_index("path", ".", -1))
-        is_large = ending.isin(*_UNSPLITTABLE) & (F.col("length") > _LARGE_UNSPLITTABLE_BYTES)
-        if not list_files(spark, path).where(is_large).isEmpty():
-            return lines.repartition("line_counter")
-    return lines
+    if misnamed := misnamed + misnamed_files.skipped_by_spark(spark, path):
+        others = misnamed_files.read_plain(spark, misnamed)
+        columns = {"value": F.col("value").cast("string"), "split_start": F.lit(0)}
+        lines = lines.unionByName(others.withColumns(columns))
+    ending = F.concat(F.lit("."), F.substring_index("path", ".", -1))
+    is_large = ending.isin(*_UNSPLITTABLE) & (F.col("length") > _LARGE_UNSPLITTABLE_BYTES)
+    if is_any_packed and not packed.where(is_large).isEmpty():
+        lines = lines.repartition("line_counter")
+    lines = lines.withColumn("path_idx", F.lit(path_idx).cast("bigint"))
+    return lines.select(*_PLACE, F.make_valid_utf8("value").alias("text"))
 
 
 def _first_of_gapless(counter: str) -> Column:
@@ -59,7 +91,7 @@ def _splits_in_ranges(lines: DataFrame) -> DataFrame:
         _first_of_gapless("doc_counter").alias("first_doc"),
     )
     unescaped = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    ranges = splits.withColumn("path", unescaped).repartitionByRange("path")
+    ranges = splits.withColumn("path", unescaped).repartitionByRange("path_idx", "path")
     return ranges.withColumn("range_no", F.spark_partition_id())
 
 
@@ -73,7 +105,7 @@ def _shifts(splits: DataFrame) -> DataFrame:
     range_starts = F.lit(list(accumulate(in_order, initial=0)))
 
     def before(count: str, *within: str) -> Column:
-        window = Window.partitionBy("range_no", *within).orderBy("path", "split_start")
+        window = Window.partitionBy("range_no", *within).orderBy("path_idx", "path", "split_start")
         return F.sum(count).over(window) - F.col(count)
 
     docs_before = range_starts[F.col("range_no")] + before("n_docs")
@@ -81,18 +113,19 @@ def _shifts(splits: DataFrame) -> DataFrame:
         *_SPLIT,
         F.substring_index("path", "/", -1).alias("file_name"),
         (docs_before - F.col("first_doc")).alias("doc_shift"),
-        (before("n_lines", "path") - F.col("first_line") + 1).alias("line_shift"),
+        (before("n_lines", "path_idx", "path") - F.col("first_line") + 1).alias("line_shift"),
     )
 
 
 def _numbered(
-    spark: SparkSession, path: str, derive: Callable[[DataFrame], DataFrame] | None
+    spark: SparkSession, paths: Paths, derive: Callable[[DataFrame], DataFrame] | None
 ) -> DataFrame:
-    lines = _scan(spark, path)
+    lines = reduce(DataFrame.union, (_scan(spark, *entry) for entry in enumerate(_listed(paths))))
     lines = materialize(derive(lines) if derive else lines, "lines")
     splits, n_splits = materialize_counting(_splits_in_ranges(lines), "splits")
     numbered = lookup(lines, _shifts(splits), _SPLIT, table_rows=n_splits).select(
         (F.col("doc_counter") + F.col("doc_shift")).alias("doc_id"),
+        *([] if isinstance(paths, str) else ["path_idx"]),
         "file_name",
         (F.col("line_counter") + F.col("line_shift")).alias("line_no"),
         *(name for name in lines.columns if name not in _PLACE),
@@ -101,19 +134,21 @@ def _numbered(
     return numbered if n_splits <= BROADCAST_ROWS.of(spark) else materialize(numbered, "numbered")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: Paths) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``text`` of every line of a file, folder or glob.
 
-    Compressed files are unpacked, and names that start with ``_`` or ``.`` are skipped. Lines end
-    at LF, CR LF or CR. A leading byte order mark is dropped and malformed UTF-8 becomes U+FFFD.
+    A list of such paths adds ``path_idx``, the place in the list. A file is unpacked if its ending
+    and its first bytes name the same codec. Names that start with ``_`` or ``.`` are skipped, and
+    subfolders and paths that match nothing are refused. Lines end at LF, CR LF or CR. A leading
+    byte order mark is dropped and malformed UTF-8 becomes U+FFFD.
     """
     return _numbered(spark, path, None).drop("doc_id")
 
 
 def read_documents(
-    spark: SparkSession, path: str, derive: Callable[[DataFrame], DataFrame] | None = None
+    spark: SparkSession, path: Paths, derive: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """The non-empty lines with a ``doc_id`` that runs densely from 0 by file path and line.
+    """The non-empty lines with a ``doc_id`` that runs densely from 0 by path, file and line.
 
     The files are read once and the lines stored, so ids do not depend on how Spark splits the files
     and no line is sorted. ``derive`` may replace ``text`` by something smaller, such as a

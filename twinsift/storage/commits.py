@@ -11,9 +11,10 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinsift.storage import filesystem
-from twinsift.storage.scratch import scratch_scope, write_and_read
+from twinsift.storage.scratch import scratch_scope
 
 _MARKER = "_COMMITTED"
 _PIN_MARKER = "_PINNED"
@@ -23,9 +24,20 @@ class ForeignState(RuntimeError):
     """A work folder holds results that were made from other inputs or settings."""
 
 
+def digest(description: str) -> str:
+    """A description in a form that can be part of a file name."""
+    return hashlib.sha256(description.encode()).hexdigest()
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A description of a table's content that does not depend on the order of its rows."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))
+    return "{} rows, hashed to {}".format(*rows.agg(F.count("*"), total).first())
+
+
 def pin(spark: SparkSession, folder: str, description: str) -> None:
     """Tie a work folder to its inputs and settings on first use, and refuse any others later."""
-    name = f"pin-{hashlib.sha256(description.encode()).hexdigest()}"
+    name = f"pin-{digest(description)}"
     pinned = filesystem.subfolders_with(spark, folder, _PIN_MARKER)
     if not pinned:
         filesystem.touch(spark, f"{folder}/{name}/{_PIN_MARKER}")
@@ -33,12 +45,12 @@ def pin(spark: SparkSession, folder: str, description: str) -> None:
         raise ForeignState(f"{folder} was made from other inputs or settings; use a new folder")
 
 
-def commit(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store ``rows`` under ``name`` and return them as stored."""
+def commit(rows: DataFrame, folder: str, name: str, **options: str) -> str:
+    """Store ``rows`` under ``name``, with Parquet ``options``, and return their new path."""
     path = f"{folder}/{name}.{uuid.uuid4().hex}"
-    stored = write_and_read(rows, path)
+    rows.write.options(**options).parquet(path)
     filesystem.touch(rows.sparkSession, f"{path}/{_MARKER}")
-    return stored
+    return path
 
 
 def committed(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -52,7 +64,7 @@ def commit_once(
 ) -> DataFrame:
     """The rows committed under ``name``; if there are none, they are built and committed first."""
     path = committed(spark, folder).get(name)
-    if path:
-        return spark.read.parquet(filesystem.escape_glob(path))
-    with scratch_scope(spark):
-        return commit(build(), folder, name)
+    if not path:
+        with scratch_scope(spark):
+            path = commit(build(), folder, name)
+    return spark.read.parquet(filesystem.escape_glob(path))

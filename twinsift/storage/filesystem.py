@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 from contextlib import closing
+from functools import lru_cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -25,10 +27,15 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output path already exists: {path}")
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder and return its full URI."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
     fs, location = _resolve(spark, path)
     fs.mkdirs(location)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, escaped."""
+    fs, location = _resolve(spark, path)
     return fs.makeQualified(location).toUri().toASCIIString()
 
 
@@ -49,6 +56,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def files_like(spark: SparkSession, glob: str, folders_too: bool = False) -> Iterator[str]:
+    """The URI of each file that a glob matches."""
+    fs, pattern = _resolve(spark, glob)
+    found = (status for status in fs.globStatus(pattern) or () if folders_too or status.isFile())
+    return (status.getPath().toUri().toASCIIString() for status in found)
+
+
 def subfolders_with(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """Sorted names of the direct subfolders that hold a file of this name."""
     fs, pattern = _resolve(spark, f"{escape_glob(folder)}/*/{file_name}")
@@ -59,16 +73,41 @@ def _resolve_uri(spark: SparkSession, uri: str):
     return _resolve(spark, getattr(spark._jvm, "java.net.URI")(uri))
 
 
+def has_input_files(rows: DataFrame) -> bool:
+    """Whether ``rows`` are read from any file."""
+    return len(rows._jdf.inputFiles()) > 0
+
+
+def few_input_files(rows: DataFrame, limit: int) -> list[str]:
+    """The files that ``rows`` are read from, or none if there are more than ``limit``."""
+    files = [] if rows.isStreaming else rows._jdf.inputFiles()
+    return list(files) if len(files) <= limit else []
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file named as in ``DataFrame.inputFiles``."""
     fs, location = _resolve_uri(spark, uri)
     return fs.getFileStatus(location).getLen()
 
 
+@lru_cache(maxsize=1)
+def _parquet_opener(spark: SparkSession) -> Callable:
+    """Opens a Parquet file by URI. Looking up the classes takes longer than reading a footer."""
+    names = "hadoop.ParquetFileReader", "hadoop.util.HadoopInputFile"
+    reader, input_file = (getattr(spark._jvm, f"org.apache.parquet.{name}") for name in names)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    uri, settings = getattr(spark._jvm, "java.net.URI"), spark._jsc.hadoopConfiguration()
+    open_file, from_path = reader.open, input_file.fromPath
+    return lambda file: closing(open_file(from_path(path(uri(file)), settings)))
+
+
 def count_row_groups(spark: SparkSession, uri: str) -> int:
     """The row groups of a Parquet file, which is the most tasks that can share it."""
-    fs, location = _resolve_uri(spark, uri)
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    file = parquet.util.HadoopInputFile.fromPath(location, fs.getConf())
-    with closing(parquet.ParquetFileReader.open(file)) as reader:
+    with _parquet_opener(spark)(uri) as reader:
         return reader.getRowGroups().size()
+
+
+def count_rows(spark: SparkSession, uri: str) -> int:
+    """The rows of a Parquet file, from its footer."""
+    with _parquet_opener(spark)(uri) as reader:
+        return reader.getRecordCount()

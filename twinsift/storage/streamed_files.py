@@ -1,26 +1,61 @@
-"""Writing files piece by piece, for content that no single row could hold.
+"""Files that tasks stream through PyArrow, where Spark's readers and writers cannot serve.
 
-Spark's text writer ends every row with a separator, so it cannot make one line of many rows. These
-files are written by tasks through PyArrow, which must be able to reach the file system.
+Spark's text writer ends every row with a separator, so it cannot make one line of many rows, and
+its readers go by a file's name. PyArrow must be able to reach the file system.
 """
 
 from __future__ import annotations
 
 import re
+import string
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.errors import PythonException
+from pyspark.sql import DataFrame, SparkSession
 
-from twinsift.storage.filesystem import make_folder
+from twinsift.storage import filesystem
 
 _BUFFER_BYTES = 1 << 20
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, string.punctuation)))
+
+
+def open_raw(uri: str) -> pa.NativeFile:
+    """A stream of a file's bytes as they are stored, whatever its name says."""
+    store, path = _locate(uri)
+    return store.open_input_stream(path, compression=None)
+
+
+def _in_tasks(rows: DataFrame, act: Callable[[Iterator[pa.RecordBatch]], object]) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        act(batches)
+        return iter(())
+
+    rows.mapInArrow(run, "nothing string").write.format("noop").mode("append").save()
+
+
+def require_reachable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that tasks cannot reach through PyArrow, before a job spends time on it."""
+    uri = filesystem.full_uri(spark, path)
+
+    def look(_: Iterator[pa.RecordBatch]) -> None:
+        store, place = _locate(uri)
+        store.get_file_info(place)
+
+    try:
+        _in_tasks(spark.range(1, numPartitions=1), look)
+    except PythonException as error:
+        raise ValueError(f"tasks cannot reach {path} through PyArrow") from error
+
+
 def _write_file(store: FileSystem, folder: str, name: str, pieces: Iterable[bytes]) -> None:
     """Write under a hidden name first, so that a lost or repeated task leaves no partial file."""
     partial = f"{folder}/.{uuid.uuid4().hex}"
@@ -36,14 +71,13 @@ def write_pieces(pieces: DataFrame, folder: str) -> None:
 
     The pieces of a file must lie next to each other in one partition, in order.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", make_folder(pieces.sparkSession, folder))
+    filesystem.make_folder(pieces.sparkSession, folder)
+    uri = filesystem.full_uri(pieces.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = FileSystem.from_uri(uri)
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
+        store, path = _locate(uri)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for name, group in groupby(rows, itemgetter(0)):
             _write_file(store, path, name, map(itemgetter(1), group))
-        return iter(())
 
-    nothing = pieces.select("file_name", "content").mapInArrow(write, "file_name string")
-    nothing.write.format("noop").mode("append").save()
+    _in_tasks(pieces.select("file_name", "content"), write)
