@@ -6,6 +6,7 @@ from tests import brute_force, odd_tables
 from tests.support import assert_rows, frame
 from twinsift.plans.incremental import BandIndex, ClusterIndex, LabelTable, arrival_batch
 from twinsift.profiles import signed_profile
+from twinsift.queries import upkeep
 from twinsift.sources.tables import SCHEMAS
 from twinsift.storage.commits import ForeignState
 
@@ -87,3 +88,15 @@ def test_a_backlog_is_cut_in_arrival_order_without_loss(spark):
     assert all(batches)
     times = [row.received_at for batch in batches for row in sorted(batch, key=lambda r: r[4])]
     assert (len(times), times) == (len(FEED), sorted(times))
+
+
+def test_every_call_updates_a_given_folder(spark, tmp_path_factory):
+    rows, now = odd_tables.odd_rows(), odd_tables.FEED_START
+    rows |= {"match_edges": [(5, 6)], "corpus_docs": [(5, "a b c"), (6, "a b c")]}
+    work = tmp_path_factory.mktemp("work")
+    for new_id, before, root in [(4, 5, 4), (3, 4, 3), (3, 3, 3)]:
+        later = {"late_edges": [(new_id, 6)], "doc_feed": [(new_id, new_id, "a b c", now, now)]}
+        data = odd_tables.write(tmp_path_factory.mktemp("data"), rows | later)
+        for query in (upkeep.components_merge_edges, upkeep.recluster_after_feed):
+            result = query(spark, data, f"{work}/{query.__name__}")
+            assert_rows(result.where("doc_id = 6"), [(6, before, root)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,6 +17,7 @@ from twinsift.profiles import signed_profile
 from twinsift.sources.tables import SCHEMAS
 from twinsift.storage import merge_table
 from twinsift.storage.commits import ForeignState
+from twinsift.streaming import job as stream_job
 from twinsift.streaming.feed import CorpusMatches, DailyDuplicates, RecentRepeats, SignatureTable
 from twinsift.streaming.graph import CandidateEdges, LineClusters
 from twinsift.streaming.job import parquet_stream
@@ -155,3 +157,20 @@ def test_a_work_folder_belongs_to_one_job_and_its_settings(spark, tmp_path):
         RecentRepeats(spark, str(tmp_path), PROFILE, timedelta(hours=1))
     with pytest.raises(ForeignState):
         SignatureTable(spark, str(tmp_path), PROFILE)
+
+
+@pytest.mark.parametrize("job_type", [CorpusMatches, DailyDuplicates])
+def test_a_work_folder_belongs_to_one_corpus(spark, tmp_path, corpus, job_type):
+    job_type(spark, str(tmp_path), PROFILE, corpus)
+    job_type(spark, str(tmp_path), PROFILE, corpus.repartition(3))
+    with pytest.raises(ForeignState):
+        job_type(spark, str(tmp_path), PROFILE, corpus.where("doc_id % 2 = 0"))
+
+
+def test_a_long_stream_keeps_a_bounded_number_of_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_job, "MergeTable", partial(merge_table.MergeTable, compact_every=2))
+    job = CandidateEdges(spark, str(tmp_path))
+    for batch_no in range(11):
+        job.process(frame(spark, [(0, b"key", -batch_no)], SCHEMAS["archive_bands"]), batch_no)
+    assert_rows(job.result(), [(-10, -n, 1) for n in range(10)])
+    assert all(len(list(tmp_path.glob(f"{name}/*"))) <= 5 for name in ("members", "pairs"))

@@ -1,4 +1,7 @@
-"""Queries that save a result, update it with later data and return it as saved."""
+"""Queries that save a result, update it with later data and return it as saved.
+
+A ``folder`` is filled from the stored data on its first use, and takes one update in every call.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +21,7 @@ def components_merge_edges(
     """Each node's component before and after late edges are merged into the saved labels."""
     labels = LabelTable(spark, folder or scratch_path(spark, "label-table"))
     labels.merge(0, read_table(spark, sf_dir, "match_edges"))
-    labels.merge(1, read_table(spark, sf_dir, "late_edges"))
+    labels.merge(labels.table.next_batch(), read_table(spark, sf_dir, "late_edges"))
     return labels.last_change()
 
 
@@ -40,5 +43,5 @@ def recluster_after_feed(spark: SparkSession, sf_dir: str, folder: str | None =
     """Each document's saved cluster before and after the feed added and revised documents."""
     index = ClusterIndex(spark, folder or scratch_path(spark, "clusters"), signed(spark, sf_dir))
     index.load(corpus(spark, sf_dir))
-    index.update(1, read_table(spark, sf_dir, "doc_feed"))
+    index.update(index.bands.table.next_batch(), read_table(spark, sf_dir, "doc_feed"))
     return index.last_change()

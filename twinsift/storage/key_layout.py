@@ -1,0 +1,53 @@
+"""Sorting a Parquet table by a hash of its keys, so that looking up a few reads only their pages."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from twinsift.limits import PUSHED_KEYS
+
+SLOT = "slot"
+
+# The low bits of a slot come from the subkeys, and the others from the keys.
+_SUBKEY_MASK = (1 << 20) - 1
+
+
+def _any_of(conditions: list[str]) -> str:
+    """A balanced chain of ORs. Parquet tests each against its page index, but not a long IN list."""
+    half = len(conditions) // 2
+    if not half:
+        return conditions[0] if conditions else "false"
+    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"
+
+
+@dataclass(frozen=True)
+class KeyLayout:
+    """Rows with equal ``keys`` lie together, and among those, rows with equal ``subkeys`` do."""
+
+    keys: Sequence[str]
+    subkeys: Sequence[str] = ()
+
+    PARQUET_OPTIONS = {"parquet.page.row.count.limit": "100"}
+
+    def _slot(self, with_subkeys: bool) -> Column:
+        first = F.xxhash64(*self.keys).bitwiseAND(~_SUBKEY_MASK)
+        return first + F.xxhash64(*self.subkeys).bitwiseAND(_SUBKEY_MASK) if with_subkeys else first
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add ``slot`` and sort by it, to be written with ``PARQUET_OPTIONS``."""
+        return rows.withColumn(SLOT, self._slot(bool(self.subkeys))).orderBy(SLOT)
+
+    def filter_for(self, wanted: DataFrame, n_wanted: int) -> Column:
+        """A condition that all rows with wanted keys meet. For very many keys, all rows do."""
+        if n_wanted > PUSHED_KEYS.of(wanted.sparkSession):
+            return F.lit(True)
+        with_subkeys = len(wanted.columns) > len(self.keys)
+        slots = sorted({slot for (slot,) in wanted.select(self._slot(with_subkeys)).collect()})
+        if self.subkeys and not with_subkeys:
+            ranges = [f"{SLOT} >= {slot} AND {SLOT} <= {slot + _SUBKEY_MASK}" for slot in slots]
+            return F.expr(_any_of(ranges))
+        return F.expr(_any_of([f"{SLOT} = {slot}" for slot in slots]))

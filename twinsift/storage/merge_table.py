@@ -8,13 +8,16 @@ One process at a time may write.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from twinsift.storage.commits import commit, committed
-from twinsift.storage.filesystem import escape_glob
+from twinsift.storage.commits import ForeignState, commit, committed
+from twinsift.storage.filesystem import escape_glob, remove_tree
+from twinsift.storage.key_layout import SLOT, KeyLayout
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -55,8 +58,21 @@ def summed(keys: Sequence[str], counts: Sequence[str]) -> Merge:
     return merge
 
 
+class _Part(NamedTuple):
+    """A committed folder with the merged rows of the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
+
+
 class MergeTable:
-    """A folder of committed batches, folded into a snapshot after every ``compact_every``."""
+    """A folder of committed parts, in which every ``compact_every`` of one size are merged into one.
+
+    So a row is rewritten, and a reader opens parts, only a logarithmic number of times. Parts that
+    this object wrote itself are removed one compaction after they were merged. With a ``layout``,
+    :meth:`near` finds keys without reading the whole table.
+    """
 
     def __init__(
         self,
@@ -64,13 +80,18 @@ class MergeTable:
         folder: str,
         schema: str,
         merge: Merge = appended,
-        compact_every: int = 32,
+        compact_every: int = 8,
+        layout: KeyLayout | None = None,
     ) -> None:
+        if compact_every < 2:
+            raise ValueError(f"compact_every must be at least 2, got {compact_every}")
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._merge = merge
         self._compact_every = compact_every
+        self._layout = layout
+        self._own_paths: set[str] = set()
 
     def has(self, batch_no: int) -> bool:
         """Whether this batch is already part of the table. Batch numbers only ever rise."""
@@ -78,71 +99,94 @@ class MergeTable:
 
     def next_batch(self) -> int:
         """The lowest batch number that the table would still take; 0 for a new table."""
-        return 1 + max((number for _, number in self._parts()), default=-1)
+        return 1 + max((part.last for part in self._parts()), default=-1)
 
     def commit(self, batch_no: int, rows: DataFrame) -> None:
         """Add a batch, which has at most one row per key, unless the table already has it."""
         if self.has(batch_no):
             return
-        if len(self._live_paths(batch_no)) >= self._compact_every:
-            self.compact()
-        self._write("batch", batch_no, rows)
-
-    def compact(self) -> None:
-        """Store the merged table, so that readers need no earlier batch."""
-        if len(self._live_paths(None)) > 1:
-            self._write("snapshot", self.next_batch() - 1, self.read())
+        expired = self._own_paths.intersection(self.superseded_paths()) if self._full_tier() else ()
+        while tier := self._full_tier():
+            self._write(tier[0].first, tier[-1].last, self._merge(self._load(tier).drop(SLOT)))
+        self._write(batch_no, batch_no, rows)
+        for path in expired:
+            remove_tree(self._spark, path)
+            self._own_paths.remove(path)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
-        paths = self._live_paths(before)
-        rows = self._load(paths)
-        return (self._merge(rows) if len(paths) > 1 else rows).select(*self._schema.names)
+        """The table as it is now, or as it was before its last batch or a later one."""
+        parts = self._live(before)
+        rows = self._load(parts).drop(SLOT)
+        return (self._merge(rows) if len(parts) > 1 else rows).select(*self._schema.names)
 
     def unmerged(self, before: int | None = None) -> DataFrame:
         """The rows behind :meth:`read`, superseded ones included, as a scan without a shuffle."""
-        return self._load(self._live_paths(before))
+        return self._load(self._live(before)).drop(SLOT)
+
+    def near(self, wanted: DataFrame, n_wanted: int, before: int | None = None) -> DataFrame:
+        """Unmerged rows that include all with the keys in ``wanted``, which has ``n_wanted`` rows.
+
+        The columns of ``wanted`` are the layout's keys, with or without its subkeys.
+        """
+        parts = self._live(before)
+        rows = self._load(parts)
+        if parts:
+            typed = (F.col(name).cast(self._schema[name].dataType) for name in wanted.columns)
+            rows = rows.where(self._layout.filter_for(wanted.select(*typed), n_wanted))
+        return rows.select(*self._schema.names)
 
     def batch(self, batch_no: int) -> DataFrame:
-        """The rows that one batch committed."""
-        return self._load([self._parts()["batch", batch_no]]).drop(BATCH)
+        """The rows that the last batch, or another that is not merged yet, committed."""
+        [part] = (part for part in self._parts() if part.first == part.last == batch_no)
+        return self._load([part]).select(*self._schema.names)
 
     def since(self, batch_no: int) -> DataFrame:
-        """The rows that this batch and all later ones committed."""
-        parts = self._parts().items()
-        later = [path for (kind, number), path in parts if kind == "batch" and number >= batch_no]
-        return self._load(later).drop(BATCH)
+        """Unmerged rows that include all that this batch and the later ones changed."""
+        later = [part for part in self._live(None) if part.last >= batch_no]
+        return self._load(later).select(*self._schema.names)
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither a reader nor a repeat of the last batch needs any more."""
-        last = self.next_batch() - 1
-        parts = self._parts()
-        needed = {*self._live_paths(last), *self._live_paths(None), parts.get(("batch", last))}
-        return sorted(set(parts.values()) - needed)
-
-    def _parts(self) -> dict[tuple[str, int], str]:
-        parts = {}
-        for name, path in committed(self._spark, self._folder).items():
-            kind, number = name.split("-")
-            parts[kind, int(number)] = path
-        return parts
-
-    def _live_paths(self, before: int | None) -> list[str]:
-        paths: list[str] = []
-        by_age = sorted((number, kind, path) for (kind, number), path in self._parts().items())
-        for number, kind, path in by_age:
-            if before is None or number < before:
-                paths = [path] if kind == "snapshot" else [*paths, path]
-        return paths
-
-    def _write(self, kind: str, batch_no: int, rows: DataFrame) -> None:
+        return sorted(part.path for part in set(self._parts()) - set(self._live(None)))
+
+    def _parts(self) -> list[_Part]:
+        paths = committed(self._spark, self._folder)
+        if not all(name.replace("-", "").isdigit() for name in paths):
+            raise ForeignState(f"{self._folder} holds a table of another format; use a new folder")
+        return [_Part(*map(int, name.split("-")), path) for name, path in paths.items()]
+
+    def _live(self, before: int | None) -> list[_Part]:
+        """The fewest parts that hold all batches before a number, oldest first."""
+        live: list[_Part] = []
+        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last)):
+            is_covered = live and part.last <= live[-1].last
+            if not is_covered and (before is None or part.last < before):
+                live.append(part)
+        return live
+
+    def _tier(self, part: _Part) -> int:
+        tier = 0
+        while self._compact_every ** (tier + 1) <= part.last - part.first + 1:
+            tier += 1
+        return tier
+
+    def _full_tier(self) -> list[_Part]:
+        """The newest parts, if enough of them are of about the same size to be merged."""
+        live = self._live(None)
+        alike = list(takewhile(lambda part: self._tier(part) <= self._tier(live[-1]), live[::-1]))
+        return alike[::-1] if len(alike) >= self._compact_every else []
+
+    def _write(self, first: int, last: int, rows: DataFrame) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        numbered = rows.select(*columns, F.lit(batch_no).cast("bigint").alias(BATCH))
-        commit(numbered, self._folder, f"{kind}-{batch_no:010d}")
-
-    def _load(self, paths: list[str]) -> DataFrame:
-        schema = StructType([*self._schema, StructField(BATCH, LongType())])
-        if not paths:
+        rows, options = rows.select(*columns, F.lit(last).cast("bigint").alias(BATCH)), {}
+        if self._layout:
+            rows, options = self._layout.arrange(rows), self._layout.PARQUET_OPTIONS
+        self._own_paths.add(commit(rows, self._folder, f"{first:010d}-{last:010d}", **options))
+
+    def _load(self, parts: list[_Part]) -> DataFrame:
+        added = (StructField(name, LongType()) for name in (BATCH, SLOT))
+        schema = StructType([*self._schema, *added])
+        if not parts:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self._spark.range(0).select(*nulls).limit(0)
-        return self._spark.read.schema(schema).parquet(*map(escape_glob, paths))
+        return self._spark.read.schema(schema).parquet(*(escape_glob(part.path) for part in parts))

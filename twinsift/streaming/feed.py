@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from twinsift.operators.buckets import BUCKET, smallest_members
 from twinsift.operators.signatures import band_rows, sign
 from twinsift.operators.skew import lookup, matching, rescannable, with_previous
-from twinsift.plans.incremental import VERSION, current_versions
+from twinsift.plans.incremental import VERSION, current_versions, stored_rows
 from twinsift.profiles import Profile
-from twinsift.storage.commits import commit_once
+from twinsift.storage.commits import fingerprint
+from twinsift.storage.key_layout import KeyLayout
 from twinsift.storage.merge_table import greatest, summed
 from twinsift.streaming.job import StreamJob, append_unseen
 
@@ -58,6 +59,7 @@ class _DeliveryJob(StreamJob):
             "deliveries",
             "delivery_id bigint, doc_id bigint, fetched bigint, received bigint, "
             "signature binary, is_short boolean",
+            layout=KeyLayout(["delivery_id"]),
         )
 
     def _admit(self, batch: DataFrame, batch_no: int) -> DataFrame:
@@ -72,6 +74,9 @@ class CorpusMatches(_DeliveryJob):
 
     The corpus is indexed once, when the work folder is new. Two ids per bucket are enough to name
     the smallest match, so a hot bucket is as cheap to look up as any other.
+
+    The folder refuses any other corpus. That takes a pass over its texts at every start, unless
+    ``corpus_version`` names it by something that changes whenever it does.
     """
 
     def __init__(
@@ -80,15 +85,16 @@ class CorpusMatches(_DeliveryJob):
         folder: str,
         profile: Profile,
         corpus: DataFrame,
+        corpus_version: str | None = None,
         settings: str = "",
     ) -> None:
-        super().__init__(spark, folder, profile, settings)
-
-        def build_index() -> DataFrame:
-            bands = band_rows(sign(corpus.select("doc_id", "text"), profile), profile)
-            return smallest_members(bands, BUCKET, 2).withColumnRenamed("doc_id", "match_id")
-
-        self._index = commit_once(spark, folder, "corpus", build_index)
+        corpus = corpus.select("doc_id", "text")
+        super().__init__(spark, folder, profile, settings + (corpus_version or fingerprint(corpus)))
+        schema = "band binary, band_idx int, match_id bigint"
+        self._index = self._table("index", schema, layout=KeyLayout(BUCKET))
+        if not self._index.has(0):
+            firsts = smallest_members(band_rows(sign(corpus, profile), profile), BUCKET, 2)
+            self._index.commit(0, firsts.withColumnRenamed("doc_id", "match_id"))
         schema = "delivery_id bigint, doc_id bigint, match_id bigint, n_bands bigint"
         self.matches = self._table("matches", schema)
 
@@ -100,7 +106,7 @@ class CorpusMatches(_DeliveryJob):
         new = self._admit(batch, batch_no).select("delivery_id", "doc_id", "signature", "is_short")
         bands = band_rows(new, self._profile)
         n_bands = new.count() * self._profile.banding.n_bands
-        index = matching(self._index, bands, BUCKET, n_bands)
+        index = stored_rows(self._index, bands.select(*BUCKET), n_bands)
         hits = lookup(bands, index, BUCKET, table_rows=2 * n_bands).where("match_id != doc_id")
         matches = (
             hits.unionByName(new.select("delivery_id", "doc_id"), allowMissingColumns=True)
@@ -125,8 +131,9 @@ class DailyDuplicates(CorpusMatches):
         profile: Profile,
         corpus: DataFrame,
         late_after: timedelta = timedelta(hours=1),
+        corpus_version: str | None = None,
     ) -> None:
-        super().__init__(spark, folder, profile, corpus, repr(late_after))
+        super().__init__(spark, folder, profile, corpus, corpus_version, repr(late_after))
         self._late_micros = late_after // _MICROSECOND
         schema = ", ".join(["fetch_day date", *(f"{name} bigint" for name in self._COUNTS)])
         self.days = self._table("days", schema, summed(["fetch_day"], self._COUNTS))

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from twinsift.operators.buckets import BUCKET, star_edges
 from twinsift.operators.documents import line_documents
 from twinsift.operators.signatures import band_rows, sign
-from twinsift.operators.skew import lookup, matching, rescannable
-from twinsift.plans.incremental import LabelTable
+from twinsift.operators.skew import lookup
+from twinsift.plans.incremental import LabelTable, stored_rows
 from twinsift.profiles import Profile
-from twinsift.storage.merge_table import summed
-from twinsift.storage.scratch import materialize_counting
+from twinsift.storage.key_layout import KeyLayout
+from twinsift.storage.merge_table import smallest, summed
+from twinsift.storage.scratch import materialize, materialize_counting
 from twinsift.streaming.job import StreamJob, append_unseen
 
 _MEMBER = [*BUCKET, "doc_id"]
 _LINE_ID = "struct<file_name: string, line_no: bigint>"
 
+_first_members = smallest(BUCKET, "doc_id")
 _net_counts = summed(["src", "dst"], ["n_buckets"])
 
 
@@ -35,7 +37,9 @@ class CandidateEdges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.members = self._table("members", "band_idx int, band binary, doc_id bigint")
+        schema = "band binary, band_idx int, doc_id bigint"
+        self.members = self._table("members", schema, layout=KeyLayout(BUCKET, ["doc_id"]))
+        self.centres = self._table("centres", schema, _first_members, KeyLayout(BUCKET))
         self.pairs = self._table("pairs", "src bigint, dst bigint, n_buckets bigint", _net_counts)
 
     def result(self) -> DataFrame:
@@ -43,22 +47,22 @@ class CandidateEdges(StreamJob):
         return self.pairs.read()
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        old = self.members.read(before=batch_no)
         new = append_unseen(self.members, batch_no, batch.select(*_MEMBER), _MEMBER)
-        touched = matching(old, new, BUCKET, new.count()).withColumn("old_id", F.col("doc_id"))
+        old = stored_rows(self.centres, new.select(*BUCKET), new.count(), before=batch_no)
         centres, n_centres = materialize_counting(
-            touched.unionByName(new, allowMissingColumns=True)
+            old.withColumn("old_id", F.col("doc_id"))
+            .unionByName(new, allowMissingColumns=True)
             .groupBy(*BUCKET)
-            .agg(
-                F.min("old_id").alias("old_centre"),
-                F.min("doc_id").alias("centre"),
-                F.count("*").alias("n_docs"),
-            )
-            .where(F.col("n_docs") > 1),
+            .agg(F.min("old_id").alias("old_centre"), F.min("doc_id").alias("centre")),
             "centres",
         )
+        changed = centres.where("centre IS DISTINCT FROM old_centre")
+        self.centres.commit(batch_no, changed.withColumnRenamed("centre", "doc_id"))
+
+        moved, n_moved = materialize_counting(centres.where("centre < old_centre"), "moved")
+        earlier = self.members.near(moved.select(*BUCKET), n_moved, before=batch_no)
         joining = lookup(new, centres, BUCKET, table_rows=n_centres)
-        moving = lookup(old, centres.where("centre < old_centre"), BUCKET, table_rows=n_centres)
+        moving = lookup(earlier, moved, BUCKET, table_rows=n_moved)
         changes = joining.select(F.inline(F.array(_change("centre", 1)))).union(
             moving.select(F.inline(F.array(_change("centre", 1), _change("old_centre", -1))))
         )
@@ -68,15 +72,15 @@ class CandidateEdges(StreamJob):
 class LineClusters(StreamJob):
     """Keeps the clusters of a stream of lines, each known by ``file_name`` and ``line_no``.
 
-    The earlier members of a bucket are already in one cluster, so a batch is linked to just one of
-    them per bucket, and the labels are merged from there.
+    The earlier members of a bucket are already in one cluster, so only one of them is kept as its
+    anchor. A batch is linked to the anchors of its buckets, and the labels are merged from there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, profile: Profile) -> None:
         super().__init__(spark, folder, profile.describe())
         self._profile = profile
-        schema = f"doc_id {_LINE_ID}, signature binary, is_short boolean"
-        self.signatures = self._table("signatures", schema)
+        schema = f"band binary, band_idx int, doc_id {_LINE_ID}"
+        self.anchors = self._table("anchors", schema, layout=KeyLayout(BUCKET))
         self.labels = LabelTable(spark, f"{folder}/labels", _LINE_ID)
 
     def result(self) -> DataFrame:
@@ -85,15 +89,9 @@ class LineClusters(StreamJob):
         return labels.toDF("file_name", "line_no", "root_file", "root_line")
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.signatures.commit(batch_no, sign(line_documents(batch), self._profile))
-        new = self.signatures.batch(batch_no)
-        new_bands = band_rows(new, self._profile)
-        old_bands = band_rows(self.signatures.read(before=batch_no), self._profile)
-        n_bands = new.count() * self._profile.banding.n_bands
-        anchors = (
-            matching(old_bands, new_bands, BUCKET, n_bands)
-            .groupBy(*BUCKET)
-            .agg(F.min("doc_id").alias("doc_id"))
-        )
-        edges = star_edges(new_bands.unionByName(rescannable(anchors, "anchors")))
-        self.labels.merge(batch_no, edges, nodes=new)
+        new, n_new = materialize_counting(sign(line_documents(batch), self._profile), "signatures")
+        bands, n_bands = band_rows(new, self._profile), n_new * self._profile.banding.n_bands
+        known = stored_rows(self.anchors, bands.select(*BUCKET), n_bands, before=batch_no)
+        known = materialize(known, "anchors")
+        self.labels.merge(batch_no, star_edges(bands.unionByName(known)), nodes=new)
+        self.anchors.commit(batch_no, _first_members(bands).join(known, BUCKET, "left_anti"))

@@ -7,8 +7,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from twinsift.operators.skew import matching
+from twinsift.plans.incremental import stored_rows
 from twinsift.storage.commits import pin
+from twinsift.storage.key_layout import KeyLayout
 from twinsift.storage.merge_table import Merge, MergeTable, appended
 from twinsift.storage.scratch import materialize_counting, scratch_scope
 
@@ -26,13 +27,13 @@ def parquet_stream(
 def append_unseen(table: MergeTable, batch_no: int, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Commit and return one row for each key that the table lacks; equal keys mean equal rows.
 
-    A batch of a checked size is broadcast, so that the table is scanned and not shuffled.
+    The table must be laid out by these keys.
     """
     if not table.has(batch_no):
         new = rows.dropDuplicates(keys)
         if table.next_batch():
             arrived, n_arrived = materialize_counting(new, "arrived")
-            known = matching(table.read().select(*keys), arrived, keys, n_arrived)
+            known = stored_rows(table, arrived.select(*keys), n_arrived)
             new = arrived.join(known, keys, "left_anti")
         table.commit(batch_no, new)
     return table.batch(batch_no)
@@ -74,5 +75,7 @@ class StreamJob(ABC):
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
         """Commit the batch's changes to each table."""
 
-    def _table(self, name: str, schema: str, merge: Merge = appended) -> MergeTable:
-        return MergeTable(self._spark, f"{self._folder}/{name}", schema, merge)
+    def _table(
+        self, name: str, schema: str, merge: Merge = appended, layout: KeyLayout | None = None
+    ) -> MergeTable:
+        return MergeTable(self._spark, f"{self._folder}/{name}", schema, merge, layout=layout)
