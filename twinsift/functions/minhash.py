@@ -14,11 +14,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from twinsift.functions.evaluation import bind
-
 Coefficients = tuple[tuple[int, int], ...]
 Reduction = Callable[[np.ndarray], np.ndarray]
 
@@ -75,23 +74,31 @@ def pack(values: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(row_type, len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary())
 
 
+def _listed(values: np.ndarray) -> pa.Array:
+    offsets = np.arange(0, values.size + 1, values.shape[1])
+    return pa.ListArray.from_arrays(offsets, (values & MAX_VALUE).ravel())
+
+
 def unpack(signatures: pa.Array) -> np.ndarray:
     """The value matrix of one or more equally long signatures."""
     packed = b"".join(signatures.to_numpy(zero_copy_only=False))
     return np.frombuffer(packed, _VALUE_TYPE).reshape(len(signatures), -1)
 
 
-def minhash(hashes: Column, coefficients: Coefficients, reduction: Reduction) -> Column:
+def minhash(
+    hashes: Column, coefficients: Coefficients, reduction: Reduction, packed: bool = True
+) -> Column:
     """A struct of ``signature`` and ``is_short`` for an array of shingle hashes.
 
     A text is short when it has no shingles. All short texts have the same signature.
     """
+    form, form_type = (pack, "binary") if packed else (_listed, "array<bigint>")
 
-    @F.arrow_udf("signature binary, is_short boolean")
+    @F.arrow_udf(f"signature {form_type}, is_short boolean")
     def smallest_permuted(batch: pa.Array) -> pa.Array:
         lengths = batch.value_lengths().to_numpy()
         values = segment_minima(batch.flatten().to_numpy(), lengths, coefficients, reduction)
-        return pa.StructArray.from_arrays([pack(values), lengths == 0], ["signature", "is_short"])
+        return pa.StructArray.from_arrays([form(values), lengths == 0], ["signature", "is_short"])
 
     return smallest_permuted(hashes)
 
@@ -125,11 +132,13 @@ def similarity(left: Column, right: Column, num_perm: int) -> Column:
     This estimates the Jaccard similarity of the two shingle sets.
     """
 
-    def share(both: Column) -> Column:
-        agreeing = F.filter(
-            F.sequence(F.lit(0), F.lit(num_perm - 1)),
-            lambda position: positions(both[0], position) == positions(both[1], position),
-        )
-        return F.size(agreeing) / num_perm
+    @F.arrow_udf("double")
+    def share(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        known = pc.and_(lefts.is_valid(), rights.is_valid()).to_numpy(zero_copy_only=False)
+        shares = np.zeros(len(known))
+        if known.any():
+            agreeing = unpack(lefts.filter(known)) == unpack(rights.filter(known))
+            shares[known] = agreeing[:, :num_perm].mean(axis=1)
+        return pa.array(shares, mask=~known)
 
-    return F.when(left == right, 1.0).otherwise(bind(F.array(left, right), share))
+    return share(left, right)

@@ -26,7 +26,8 @@ def with_both_ends(
     joined = pairs
     for end in join_order:
         names = {"doc_id": end} | {name: f"{end}_{name}" for name in values}
-        joined = lookup(joined, documents.withColumnsRenamed(names), [end], key_source=pairs)
+        table = documents.withColumnsRenamed(names)
+        joined = lookup(joined, table, [end], key_source=pairs, salt_by=pairs.columns)
     added = [f"{end}_{name}" for name in values for end in ("src", "dst")]
     return joined.select(*pairs.columns, *added)
 

@@ -12,11 +12,16 @@ from twinsift.profiles import Profile
 from twinsift.storage.scratch import materialize
 
 
-def sign(documents: DataFrame, profile: Profile, keep_text: bool = False) -> DataFrame:
-    """Replace ``text`` by ``signature`` and ``is_short``; other columns are carried along."""
+def sign(
+    documents: DataFrame, profile: Profile, keep_text: bool = False, packed: bool = True
+) -> DataFrame:
+    """Replace ``text`` by ``signature`` and ``is_short``; other columns are carried along.
+
+    A signature that is not ``packed`` is an array of numbers, for display only.
+    """
     carried = other_columns(documents)
     hashed = spread(documents, carried).select("*", fenced(hashes=profile.hashes(F.col("text"))))
-    signed = hashed.withColumn("minhash", profile.minhash(F.col("hashes")))
+    signed = hashed.withColumn("minhash", profile.minhash(F.col("hashes"), packed))
     return signed.select(*(documents.columns if keep_text else carried), "minhash.*")
 
 

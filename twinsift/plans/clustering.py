@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from twinsift.operators.buckets import candidate_pairs, star_edges
 from twinsift.operators.clusters import cluster_sizes, member_lists
 from twinsift.operators.components import component_labels, label_all
+from twinsift.operators.edges import end_ids
 from twinsift.operators.pairs import estimated_similarity, with_both_ends
-from twinsift.operators.signatures import band_rows, matchable, stored_signatures
-from twinsift.operators.skew import hot_keys, lookup, rescannable
+from twinsift.operators.signatures import band_rows, matchable, sign, stored_signatures
+from twinsift.operators.skew import hot_keys, lookup, matching, rescannable
 from twinsift.profiles import Profile
 from twinsift.storage.filesystem import require_absent
-from twinsift.storage.scratch import materialize, scratch_scope, write_and_read
+from twinsift.storage.scratch import (
+    materialize,
+    materialize_counting,
+    scratch_scope,
+    write_and_read,
+)
 
 
 def _links(signatures: DataFrame, profile: Profile) -> DataFrame:
@@ -57,22 +63,42 @@ def matched_labels(
     return label_signatures(signatures, profile, max_rounds)
 
 
+def _once_per_id(rows: DataFrame, drop_repeats: bool) -> DataFrame:
+    return rows.dropDuplicates(["doc_id"]) if drop_repeats else rows
+
+
+def _signatures(documents: DataFrame, profile: Profile, drop_repeats: bool) -> DataFrame:
+    """Repeats are dropped after signing, so that signatures are shuffled and not texts."""
+    signed = sign(documents.select("doc_id", "text"), profile)
+    return materialize(_once_per_id(signed, drop_repeats), "signatures")
+
+
 def duplicate_labels(
-    documents: DataFrame, profile: Profile, max_rounds: int | None = None
+    documents: DataFrame,
+    profile: Profile,
+    max_rounds: int | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
-    """``doc_id``, ``is_short`` and ``component`` of every document, matched or not."""
-    signatures = stored_signatures(documents.select("doc_id", "text"), profile)
+    """``doc_id``, ``is_short`` and ``component`` of every document, matched or not.
+
+    With ``drop_repeats``, a row may come several times and counts once.
+    """
+    signatures = _signatures(documents, profile, drop_repeats)
     labels = label_signatures(signatures, profile, max_rounds)
     return label_all(signatures.select("doc_id", "is_short"), labels)
 
 
 def save_labels(
-    documents: DataFrame, profile: Profile, path: str, max_rounds: int | None = None
+    documents: DataFrame,
+    profile: Profile,
+    path: str,
+    max_rounds: int | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Write every document's label to a new Parquet folder and return what is stored there."""
     require_absent(documents.sparkSession, path)
     with scratch_scope(documents.sparkSession):
-        labels = duplicate_labels(documents, profile, max_rounds)
+        labels = duplicate_labels(documents, profile, max_rounds, drop_repeats)
         return write_and_read(labels.select("doc_id", "component"), path)
 
 
@@ -90,11 +116,17 @@ def with_cluster_size(labels: DataFrame) -> DataFrame:
     return sized.select(*labels.columns, F.coalesce("n_docs", F.lit(1)).alias("n_docs"))
 
 
-def duplicate_pairs(documents: DataFrame, profile: Profile) -> DataFrame:
-    """Each candidate pair with ``src_text`` and ``dst_text``, neither verified nor clustered."""
-    documents = documents.select("doc_id", "text")
-    pairs = candidate_pairs(band_rows(stored_signatures(documents, profile), profile))
-    return with_both_ends(rescannable(pairs, "pairs"), documents)
+def duplicate_pairs(
+    documents: DataFrame, profile: Profile, drop_repeats: bool = False
+) -> DataFrame:
+    """Each candidate pair with ``src_text`` and ``dst_text``, neither verified nor clustered.
+
+    The corpus is cut down to the paired documents first, which shuffles its texts once at most.
+    """
+    bands = band_rows(_signatures(documents, profile, drop_repeats), profile)
+    pairs, n_pairs = materialize_counting(candidate_pairs(bands), "pairs")
+    paired = matching(documents.select("doc_id", "text"), end_ids(pairs), ["doc_id"], 2 * n_pairs)
+    return with_both_ends(pairs, materialize(_once_per_id(paired, drop_repeats), "paired"))
 
 
 def verified_labels(documents: DataFrame, profile: Profile, min_similarity: float) -> DataFrame:

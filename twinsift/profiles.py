@@ -61,9 +61,9 @@ class Profile:
         """The array of a text's shingle hashes."""
         return self.shingles(text, lambda shingle: self.shingle_hash(shingle).cast("bigint"))
 
-    def minhash(self, hashes: Column) -> Column:
+    def minhash(self, hashes: Column, packed: bool = True) -> Column:
         """A struct of ``signature`` and ``is_short`` for an array of shingle hashes."""
-        return minhash.minhash(hashes, self.coefficients, self.reduction)
+        return minhash.minhash(hashes, self.coefficients, self.reduction, packed)
 
     def describe(self) -> str:
         """A text that is the same in every session for the same rules."""
@@ -101,6 +101,7 @@ def signed_profile(
     band_width: int = 3,
     seed: int = 0,
     coefficients: Iterable[tuple[int, int]] | None = None,
+    banding: Banding | None = None,
     skip_short: bool = False,
 ) -> Profile:
     """The rules of the cluster job. By default texts match from a similarity of about 0.46."""
@@ -111,7 +112,7 @@ def signed_profile(
         shingle_hash=hashing.sha1_signed,
         coefficients=_coefficients(coefficients, seeded.signed_coefficients, num_perm, seed),
         reduction=minhash.signed_remainder,
-        banding=Banding.fixed(n_bands, band_width),
+        banding=banding or Banding.fixed(n_bands, band_width),
         skip_short=skip_short,
     )
 
@@ -124,6 +125,7 @@ def unsigned_profile(
     seed: int = 0,
     coefficients: Iterable[tuple[int, int]] | None = None,
     shingle_hash: ColumnFunction = hashing.sha1_unsigned,
+    banding: Banding | None = None,
     skip_short: bool = False,
 ) -> Profile:
     """The rules of the pair job. By default texts match from a similarity of about 0.25."""
@@ -134,7 +136,7 @@ def unsigned_profile(
         shingle_hash=shingle_hash,
         coefficients=_coefficients(coefficients, seeded.unsigned_coefficients, num_perm, seed),
         reduction=minhash.unsigned_remainder,
-        banding=Banding.derived(num_perm, n_bands),
+        banding=banding or Banding.derived(num_perm, n_bands),
         skip_short=skip_short,
     )
 

@@ -11,7 +11,7 @@ from twinsift.operators import buckets
 from twinsift.operators.nearest import closest_mates
 from twinsift.operators.signatures import band_rows, stored_signatures
 from twinsift.plans import clustering, files
-from twinsift.queries.inputs import corpus, records, signed, unsigned, with_readable_bucket
+from twinsift.queries.inputs import corpus, downloads, signed, unsigned, with_readable_bucket
 from twinsift.sources.tables import read_table
 from twinsift.storage.scratch import scratch_path
 
@@ -60,7 +60,8 @@ def pair_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def duplicate_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pair job: from records with string ids to candidate pairs with both texts."""
-    return clustering.duplicate_pairs(records(spark, sf_dir), unsigned(spark, sf_dir))
+    profile = unsigned(spark, sf_dir)
+    return clustering.duplicate_pairs(downloads(spark, sf_dir), profile, drop_repeats=True)
 
 
 def closest_bucket_mate(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from twinsift.plans import clustering
 from twinsift.plans.files import cluster_bands
 from twinsift.profiles import fast_profile
 from twinsift.queries.candidates import candidate_edges
-from twinsift.queries.inputs import corpus, records, signed, unsigned
+from twinsift.queries.inputs import corpus, downloads, signed, unsigned
 from twinsift.sources.cluster_lines import read_labels
 from twinsift.sources.tables import read_table
 from twinsift.storage.scratch import scratch_path
@@ -70,7 +70,8 @@ def similarity_filtered_clusters(
 
 def record_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record's cluster under the pair job's rules, with the cluster's size."""
-    labels = clustering.duplicate_labels(records(spark, sf_dir), unsigned(spark, sf_dir))
+    profile = unsigned(spark, sf_dir)
+    labels = clustering.duplicate_labels(downloads(spark, sf_dir), profile, drop_repeats=True)
     sized = clustering.with_cluster_size(labels.drop("is_short"))
     return sized.withColumnsRenamed({"doc_id": "id", "n_docs": "n_records"})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsift.operators.signatures import sign
 from twinsift.profiles import Profile, signed_profile, unsigned_profile
 from twinsift.sources.tables import read_coefficients, read_table
 
@@ -14,10 +15,19 @@ def corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "corpus_docs")
 
 
+def downloads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Downloaded records as documents with string ids; a retried download repeats its row."""
+    return read_table(spark, sf_dir, "crawl_records").withColumnRenamed("id", "doc_id")
+
+
 def records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Downloaded records as documents with string ids; a retried download counts once."""
-    downloads = read_table(spark, sf_dir, "crawl_records").withColumnRenamed("id", "doc_id")
-    return downloads.dropDuplicates(["doc_id"])
+    """Each downloaded record once."""
+    return downloads(spark, sf_dir).dropDuplicates(["doc_id"])
+
+
+def record_signatures(spark: SparkSession, sf_dir: str, profile: Profile) -> DataFrame:
+    """Each record's signature values. Repeats go after signing, so that no text is shuffled."""
+    return sign(downloads(spark, sf_dir), profile, packed=False).dropDuplicates(["doc_id"])
 
 
 def by_record_id(rows: DataFrame) -> DataFrame:

@@ -8,23 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.banding import Banding
-from twinsift.functions.minhash import signature_text, signature_values
 from twinsift.operators.signatures import sign
 from twinsift.plans.fitting import score_pairs
-from twinsift.queries.inputs import by_record_id, corpus, records, signed, unsigned
+from twinsift.queries.inputs import by_record_id, corpus, record_signatures, signed, unsigned
 from twinsift.sources.tables import read_table
 
 
 def _value_rows(signatures: DataFrame) -> DataFrame:
-    values = signatures.select("doc_id", F.posexplode(signature_values(F.col("signature"))))
+    values = signatures.select("doc_id", F.posexplode("signature"))
     return values.select(
         "doc_id", F.col("pos").cast("bigint").alias("perm_idx"), F.col("col").alias("value")
     )
 
 
 def _in_decimal(signatures: DataFrame) -> DataFrame:
-    values = signature_values(F.col("signature")).cast("array<string>")
-    return signatures.select("doc_id", values.alias("values"))
+    return signatures.select("doc_id", F.col("signature").cast("array<string>").alias("values"))
 
 
 def _band_texts(banding: Banding, *fields: Column) -> list[Column]:
@@ -40,26 +38,28 @@ def _band_texts(banding: Banding, *fields: Column) -> list[Column]:
 
 def minhash_signed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cluster job's signature of every document, one row per position."""
-    return _value_rows(sign(corpus(spark, sf_dir), signed(spark, sf_dir)))
+    return _value_rows(sign(corpus(spark, sf_dir), signed(spark, sf_dir), packed=False))
 
 
 def minhash_unsigned(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pair job's signature of every record, one row per position."""
-    return by_record_id(_value_rows(sign(records(spark, sf_dir), unsigned(spark, sf_dir))))
+    signatures = record_signatures(spark, sf_dir, unsigned(spark, sf_dir))
+    return by_record_id(_value_rows(signatures))
 
 
 def minhash_custom_hash(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Record signatures from a hash and coefficients of one's own: CRC-32 and rows 32 to 95."""
     profile = unsigned(spark, sf_dir, positions=range(32, 96), shingle_hash=F.crc32)
-    signatures = by_record_id(sign(records(spark, sf_dir), profile))
-    return signatures.select("id", signature_text(F.col("signature")).alias("signature"))
+    signatures = by_record_id(_in_decimal(record_signatures(spark, sf_dir, profile)))
+    return signatures.select("id", F.array_join("values", " ").alias("signature"))
 
 
 def lsh_bands_fixed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten bands of three values of every document, in decimal."""
     profile = signed(spark, sf_dir)
     bands = F.array(*_band_texts(profile.banding))
-    return _in_decimal(sign(corpus(spark, sf_dir), profile)).select("doc_id", F.inline(bands))
+    signatures = _in_decimal(sign(corpus(spark, sf_dir), profile, packed=False))
+    return signatures.select("doc_id", F.inline(bands))
 
 
 def lsh_bands_derived(
@@ -71,7 +71,7 @@ def lsh_bands_derived(
     for requested in requests:
         banding = Banding.derived(profile.num_perm, requested)
         bands += _band_texts(banding, F.lit(requested).cast("bigint").alias("requested"))
-    signatures = by_record_id(_in_decimal(sign(records(spark, sf_dir), profile)))
+    signatures = by_record_id(_in_decimal(record_signatures(spark, sf_dir, profile)))
     return signatures.select("id", F.inline(F.array(*bands)))
 
 
