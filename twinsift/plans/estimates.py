@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from twinsift.operators.buckets import BUCKET, bucket_sizes
 from twinsift.operators.documents import drop_empty
 from twinsift.operators.signatures import sign
+from twinsift.operators.skew import matching
 from twinsift.profiles import Profile
+from twinsift.storage.scratch import materialize_counting
 
 # 2^14 HyperLogLog registers: 8 kB per sketch and a standard error of 0.8%.
 _HLL_BITS = 14
 
-# The lowest share of all rows that Spark's frequent-item search can be asked for.
-_MIN_SUPPORT = 1e-4
+# How many sampled documents a bucket that is just hot is expected to have. It has fewer than half
+# of them once in 10^14 times.
+_EXPECTED_HITS = 200
 
 
 def _distinct_estimate(value: Column) -> Column:
@@ -48,25 +51,19 @@ def run_size(lines: DataFrame, profile: Profile) -> DataFrame:
 def hot_buckets(bands: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The buckets with at least ``min_share`` of the documents, with an estimate of ``n_docs``.
 
-    The cut is made at three quarters of that share to leave room for the sketches' error. A
-    frequent-item sketch names at most 10,000 candidates, and only those are counted. When rows are
-    repeated so often that no such sketch would do, all buckets are counted exactly.
+    Candidates come from the buckets of a fixed number of documents, picked by a hash of their ids
+    so that repeated rows have no weight. Each candidate is then counted over all rows by a sketch,
+    and the cut is made at three quarters of the share to leave room for its error.
     """
-    n_rows, n_docs = bands.agg(F.count("*"), _distinct_estimate(F.col("doc_id"))).first()
-    least = 0.75 * min_share * n_docs
-    support = least / max(n_rows, 1)
-    if support < _MIN_SUPPORT:
-        sizes = bucket_sizes(bands).drop("min_id")
-    else:
-        keys = bands.select(F.concat_ws(" ", "band_idx", F.hex("band")).alias("key"))
-        frequent = keys.freqItems(["key"], support).select(F.explode("key_freqItems").alias("key"))
-        parts = F.split("key", " ")
-        candidates = frequent.select(
-            parts[0].cast("int").alias("band_idx"), F.unhex(parts[1]).alias("band")
-        )
-        sizes = (
-            bands.join(F.broadcast(candidates), BUCKET, "left_semi")
-            .groupBy(*BUCKET)
-            .agg(_distinct_estimate(F.col("doc_id")).alias("n_docs"))
-        )
-    return sizes.where(F.col("n_docs") >= least)
+    n_docs = bands.agg(_distinct_estimate(F.col("doc_id"))).first()[0]
+    hot_docs = max(1, min_share * n_docs)
+    chance = min(1, _EXPECTED_HITS / hot_docs)
+    picked = bands.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) < chance * 2**53)
+    candidates = bucket_sizes(picked).where(F.col("n_docs") >= chance * hot_docs / 2)
+    candidates, n_candidates = materialize_counting(candidates, "candidates")
+    return (
+        matching(bands, candidates, BUCKET, n_candidates)
+        .groupBy(*BUCKET)
+        .agg(_distinct_estimate(F.col("doc_id")).alias("n_docs"))
+        .where(F.col("n_docs") >= 0.75 * hot_docs)
+    )
