@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force, odd_tables
-from tests.support import assert_rows, frame, session_settings, table_rows
+from tests.support import assert_rows, frame, session_settings, table_rows, task_totals
 from twinsift.functions.batches import chunks, number_ends, smallest_reachable
 from twinsift.limits import TASK_EDGES
 from twinsift.operators import edges as edge_ops
@@ -112,3 +112,24 @@ def test_paths_to_roots(spark, any_scale):
     edges = [edge for edge in odd_tables.graph() if not 120 < edge[0] < 2000]
     expected = [(node, *path) for node, path in brute_force.paths(edges).items()]
     assert_rows(paths_to_roots(frame(spark, edges, EDGES)), expected)
+
+
+@pytest.mark.parametrize(("n_files", "task_edges"), [(1, 1_000_000), (1, 5), (8, 1_000_000), (8, 5)])
+def test_a_round_limit_depends_on_the_graph_alone(spark, tmp_path, n_files, task_edges):
+    path = [(node, node + 1) for node in range(12)]
+    frame(spark, path, EDGES).repartition(n_files).write.parquet(f"{tmp_path}/edges")
+    edges, n_rounds = spark.read.parquet(f"{tmp_path}/edges"), len(brute_force.star_log(path))
+    with session_settings(spark, {TASK_EDGES.key: task_edges}):
+        assert_rows(component_labels(edges, n_rounds), [(node, 0) for node in range(13)])
+        with pytest.raises(UnfinishedComponents):
+            component_labels(edges, n_rounds - 1)
+
+
+def test_a_hop_writes_only_the_nodes_it_reaches(spark, tmp_path):
+    width, depth = 40, 12
+    edges = [(max(0, node - width), node) for node in range(1, width * depth + 1)]
+    edges += [(width * depth, node) for node in range(1000, 3000)]
+    expected = [(node, *path) for node, path in brute_force.paths(edges).items()]
+    with session_settings(spark, {TASK_EDGES.key: 3000}), task_totals(spark, tmp_path) as totals:
+        assert_rows(paths_to_roots(frame(spark, edges, EDGES)), expected)
+    assert totals["rows_written"] < 7 * len(edges)

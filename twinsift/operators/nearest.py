@@ -13,6 +13,7 @@ Comparisons run block against block inside tasks, and only a document's best mat
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.functions.minhash import positions, unpack
-from twinsift.limits import BLOCK_SIGNATURES
+from twinsift.limits import BLOCK_SIGNATURES, TILE_SIGNATURES
 from twinsift.operators.buckets import shared_bucket_members, smallest_members
 from twinsift.operators.signatures import band_rows, matchable
 from twinsift.operators.skew import lookup, with_group_minimum
@@ -36,7 +37,7 @@ def _best_offers(tiles: pa.RecordBatch, ranges: tuple[tuple[int, int], ...]) ->
     """For each seeker in each tile, the first of the tile's offers that agrees with it most.
 
     Only offers that share a band with the seeker count. Tiles of the same shape are compared
-    together, because most are tiny.
+    together, because most are tiny, and a large one a few seekers at a time.
     """
     seekers, offers = tiles["seekers"].flatten(), tiles["offers"].flatten()
     wanted, offered = (unpack(side.field("signature")).T.copy() for side in (seekers, offers))
@@ -45,9 +46,12 @@ def _best_offers(tiles: pa.RecordBatch, ranges: tuple[tuple[int, int], ...]) ->
     best, score = np.zeros((2, len(seekers)), np.int64)
     for shape in np.unique(shapes, axis=0):
         alike = starts[(shapes == shape).all(axis=1)]
-        per_step = max(1, _STEP_VALUES // (len(wanted) * shape.prod()))
-        for step in np.split(alike, range(per_step, len(alike), per_step)):
-            rows, columns = (step[:, side, None] + np.arange(shape[side]) for side in (0, 1))
+        n_seekers = max(1, _STEP_VALUES // (len(wanted) * shape[1]))
+        n_tiles = max(1, n_seekers // shape[0])
+        for tile, seeker in product(range(0, len(alike), n_tiles), range(0, shape[0], n_seekers)):
+            step = alike[tile : tile + n_tiles]
+            rows = step[:, :1] + np.arange(seeker, min(seeker + n_seekers, shape[0]))
+            columns = step[:, 1:] + np.arange(shape[1])
             # The axes are signature position, tile, seeker and offer.
             equal = wanted.take(rows, 1)[..., :, None] == offered.take(columns, 1)[..., None, :]
             agreeing = equal.sum(axis=0, dtype=np.min_scalar_type(len(wanted)))
@@ -60,11 +64,11 @@ def _best_offers(tiles: pa.RecordBatch, ranges: tuple[tuple[int, int], ...]) ->
     return pa.record_batch(found, names=["doc_id", "mate_id", "score"]).filter(score > 0)
 
 
-def _search(members: DataFrame, signatures: DataFrame, profile: Profile, block: int) -> DataFrame:
+def _search(members: DataFrame, signatures: DataFrame, profile: Profile) -> DataFrame:
     """Compare the members that ``seek`` with those that ``offer`` in the same ``group``."""
     entry = F.struct("doc_id", "signature")
     tiles = (
-        tile_members(members, block, signatures)
+        tile_members(members, TILE_SIGNATURES.of(members.sparkSession), signatures)
         # A tile's rows are scattered, so collecting them before the shuffle would gain nothing.
         .repartition(*TILE)
         .groupBy(*TILE)
@@ -116,7 +120,7 @@ def _mates_among_distinct(distinct: DataFrame, profile: Profile) -> DataFrame:
     members = lookup(members, full, ["group"], "left", table_rows=n_full).select(
         "group", "doc_id", "last_offer", F.lit(True).alias("seek"), offer.alias("offer")
     )
-    found = _search(members, signatures, profile, block)
+    found = _search(members, signatures, profile)
     if not n_full:
         return found
 
@@ -131,7 +135,7 @@ def _mates_among_distinct(distinct: DataFrame, profile: Profile) -> DataFrame:
     goals = seen_up_to.join(best, "doc_id").select("doc_id", goal.alias("goal"))
     goals = materialize(goals.join(signatures, "doc_id"), "goals")
     groups = _rare_value_groups(goals, profile.num_perm)
-    return best.unionByName(_search(groups, goals.drop("goal"), profile, block))
+    return best.unionByName(_search(groups, goals.drop("goal"), profile))
 
 
 def _best_per_document(mates: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The search is breadth-first over *steps*: directed edges into nodes that have not been reached yet.
 A step is ``ready`` when its ``src`` has just been reached. A large component advances one hop per
-round of joins and sheds the steps it has used. As soon as the rest of a component is counted to be
-small, it is finished inside a task, however deep it is.
+join, writing only the nodes that it reaches, and the steps are stored anew only when half are used.
+When the rest of a component is counted to be small, it is finished in a task, however deep it is.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from twinsift.functions.batches import number_ends
@@ -58,10 +58,38 @@ def _all_hops(steps: DataFrame, hop: int, n_groups: int) -> DataFrame:
     return groups.applyInArrow(lambda rows: _breadth_first(rows, hop), _next_hop(steps, hop).schema)
 
 
-def _steps_after(steps: DataFrame, reached: DataFrame) -> DataFrame:
+def _advance(steps: DataFrame, first_hop: int, n_steps: int, folder: str) -> int:
+    """Write the nodes of one hop after another until ``n_steps`` are used; return the last hop.
+
+    A neighbour of a node is at most one hop nearer, so only the last two hops can hold it already.
+    """
+    frontier = before = write_and_read(_next_hop(steps, first_hop), f"{folder}/hop-{first_hop}")
+    n_frontier = n_before = frontier.count()
+    n_steps -= n_frontier
+    for hop in count(first_hop):
+        if n_steps <= 0 or not n_frontier:
+            return hop
+        starts = frontier.selectExpr("doc_id AS src")
+        leaving = lookup(steps, starts, ["src"], "left_semi", table_rows=n_frontier)
+        arrivals = leaving.groupBy(F.col("dst").alias("doc_id"), "component").agg(
+            F.lit(hop + 1).cast("bigint").alias("hops"),
+            F.min("src").alias("via_id"),
+            F.count("*").alias("n_ways"),
+        )
+        seen, n_seen = frontier.union(before).select("doc_id"), n_frontier + n_before
+        new = lookup(arrivals, seen, ["doc_id"], "left_anti", table_rows=n_seen)
+        sizes = Observation()
+        new = new.observe(sizes, F.count("*").alias("nodes"), F.sum("n_ways").alias("ways"))
+        before, frontier = frontier, write_and_read(new.drop("n_ways"), f"{folder}/hop-{hop + 1}")
+        n_before, n_frontier = n_frontier, sizes.get["nodes"]
+        # An edge that was taken is of no more use in either direction.
+        n_steps -= 2 * (sizes.get["ways"] or 0)
+
+
+def _steps_after(steps: DataFrame, reached: DataFrame, last_hop: int) -> DataFrame:
     n_reached = reached.count()
     ends = reached.selectExpr("doc_id AS dst")
-    starts = reached.selectExpr("doc_id AS src", "true AS ready")
+    starts = reached.where(F.col("hops") == last_hop).selectExpr("doc_id AS src", "true AS ready")
     unused = steps.where("NOT ready").drop("ready")
     rest = lookup(unused, ends, ["dst"], "left_anti", table_rows=n_reached)
     marked = lookup(rest, starts, ["src"], "left", table_rows=n_reached, key_source=unused)
@@ -84,8 +112,12 @@ def paths_to_roots(edges: DataFrame) -> DataFrame:
         .withColumn("ready", F.expr("src = component"))
     )
 
-    folder = scratch_path(spark, "paths")
-    for hop in count(1):
+    folder, schema, hop = scratch_path(spark, "paths"), _next_hop(steps, 1).schema, 1
+
+    def written(kind: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{escape_glob(folder)}/{kind}-*")
+
+    while True:
         steps, n_steps = materialize_counting(steps, "steps")
         oversized = steps.groupBy("component").count().where(F.col("count") > group_steps)
         large, n_large = materialize_counting(oversized, "large-components")
@@ -93,12 +125,9 @@ def paths_to_roots(edges: DataFrame) -> DataFrame:
         n_groups = max(spark.sparkContext.defaultParallelism, math.ceil(n_steps / group_steps))
         finished = _all_hops(small, hop, n_groups)
         if not n_large:
-            break
+            return (finished.union(written("*")) if hop > 1 else finished).union(roots)
         finished.write.parquet(f"{folder}/finished-{hop}")
         steps = lookup(steps, large, ["component"], "left_semi", table_rows=n_large)
-        steps = _steps_after(steps, write_and_read(_next_hop(steps, hop), f"{folder}/hop-{hop}"))
-
-    if hop > 1:
-        earlier = spark.read.schema(finished.schema).parquet(f"{escape_glob(folder)}/*")
-        finished = finished.union(earlier)
-    return finished.union(roots)
+        n_steps = large.agg(F.sum("count")).first()[0]
+        last_hop = _advance(steps, hop, min(n_steps // 2, n_steps - n_large * group_steps), folder)
+        steps, hop = _steps_after(steps, written("hop"), last_hop), last_hop + 1

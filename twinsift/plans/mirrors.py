@@ -16,7 +16,14 @@ from twinsift.operators.buckets import shared_bucket_members
 from twinsift.operators.documents import other_columns
 from twinsift.operators.pairs import estimated_similarity, with_both_ends
 from twinsift.operators.signatures import band_rows
-from twinsift.operators.skew import balance, matching, rescannable, spread
+from twinsift.operators.skew import (
+    balance,
+    lookup,
+    matching,
+    rescannable,
+    spread,
+    with_group_minimum,
+)
 from twinsift.operators.tiles import TILE, tile_members
 from twinsift.profiles import Profile, fast_profile
 from twinsift.storage.scratch import materialize
@@ -57,8 +64,7 @@ def _file_signatures(lines: DataFrame, profile: Profile) -> DataFrame:
 def _bucket_mates(bands: DataFrame) -> DataFrame:
     """The distinct pairs of files that share a bucket, listed tile by tile.
 
-    Buckets with the same members are listed once, so exact mirrors cost no more than their rows in
-    the report.
+    Buckets with the same members are listed once.
     """
     members = materialize(shared_bucket_members(bands), "members")
     contents = members.groupBy("group").agg(F.bit_xor(F.xxhash64("doc_id")).alias("content"))
@@ -74,19 +80,41 @@ def _bucket_mates(bands: DataFrame) -> DataFrame:
     return pairs.select("src", "dst").distinct()
 
 
+def _by_name(scored: DataFrame, files: DataFrame) -> DataFrame:
+    """Turn each pair of groups of equal files into the pairs of their files, block by block."""
+    block = BLOCK_SIGNATURES.of(files.sparkSession)
+    sizes = files.groupBy("first").agg(F.ceil(F.count("*") / block).alias("n_blocks"))
+    in_blocks = lookup(files, sizes, ["first"]).groupBy(
+        "first", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).alias("block")
+    )
+    blocks = in_blocks.agg(F.collect_list("doc_id").alias("names"))
+    tiles = with_both_ends(scored, blocks.withColumnRenamed("first", "doc_id"))
+    return (
+        tiles.repartition("src", "src_block", "dst", "dst_block")
+        .select("src", "dst", "similarity", "dst_names", F.explode("src_names").alias("a"))
+        .select("src", "dst", "similarity", "a", F.explode("dst_names").alias("b"))
+        .where("src != dst OR a < b")
+        .selectExpr("least(a, b) AS file_a", "greatest(a, b) AS file_b", "similarity")
+    )
+
+
 def mirror_files(lines: DataFrame, min_similarity: float = 0.65) -> DataFrame:
     """Pairs of files, ``file_a`` before ``file_b``, whose shingle sets are nearly the same.
 
     Signatures of 384 positions estimate the similarity with a standard error of at most 0.026.
     Their 64 bands miss a pair at 0.8 about once in 300 million, and bring up a pair that shares
-    only a twentieth of its shingles once in a million.
+    only a twentieth of its shingles once in a million. Of the files with one signature only the
+    first is compared, and the others' names are filled in last.
     """
     profile = fast_profile(n_bands=64, band_width=6)
     signatures = materialize(_file_signatures(lines, profile), "file-signatures")
-    pairs = rescannable(_bucket_mates(band_rows(signatures, profile)), "file-pairs")
-    scored = with_both_ends(balance(pairs, ["src", "dst"]), signatures.drop("is_short")).select(
-        F.col("src").alias("file_a"),
-        F.col("dst").alias("file_b"),
-        estimated_similarity(profile.num_perm).alias("similarity"),
+    files = materialize(with_group_minimum(signatures, ["signature"], "doc_id", "first"), "files")
+    firsts = files.where("doc_id = first").drop("first")
+    pairs = rescannable(_bucket_mates(band_rows(firsts, profile)), "file-pairs")
+    scored = with_both_ends(balance(pairs, ["src", "dst"]), firsts.drop("is_short")).select(
+        "src", "dst", estimated_similarity(profile.num_perm).alias("similarity")
     )
-    return scored.where(F.col("similarity") >= min_similarity)
+    copied = files.where("doc_id != first").selectExpr("first", "first AS dst", "1D").distinct()
+    scored = materialize(scored.union(copied), "group-pairs")
+    similar = scored.where(F.col("similarity") >= min_similarity)
+    return _by_name(similar, files.select("first", "doc_id"))
