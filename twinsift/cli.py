@@ -10,13 +10,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsift.functions.banding import Banding
 from twinsift.operators.components import UnfinishedComponents
-from twinsift.plans import clustering, files
+from twinsift.plans import clustering, files, review
 from twinsift.profiles import Profile, signed_profile, unsigned_profile
 from twinsift.queries.catalog import QUERIES
-from twinsift.sources.cluster_lines import write_clusters
 from twinsift.sources.tables import SCHEMAS
-from twinsift.storage.commits import ForeignState
+from twinsift.sources.text_files import list_files
+from twinsift.storage.commits import ForeignState, fingerprint
 from twinsift.storage.filesystem import require_absent
 from twinsift.storage.scratch import scratch_scope
 from twinsift.streaming.feed import CorpusMatches, DailyDuplicates, RecentRepeats, SignatureTable
@@ -52,13 +53,15 @@ _STREAM_JOBS = {
 def _profile(build: Callable[..., Profile], args: argparse.Namespace) -> Profile:
     given = {name: getattr(args, name, None) for name in _SIGNED_SETTINGS}
     chosen = {name: value for name, value in given.items() if value is not None}
-    return build(skip_short=args.skip_short, **chosen)
+    if args.coefficients:
+        chosen = {"num_perm": len(args.coefficients), "coefficients": args.coefficients} | chosen
+    banding = Banding.of(args.bands) if args.bands else None
+    return build(skip_short=args.skip_short, banding=banding, **chosen)
 
 
 def _documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     table = spark.read.load(args.input, args.format)
-    documents = table.select(F.col(args.id_column), F.col(args.text_column)).toDF("doc_id", "text")
-    return documents.dropDuplicates(["doc_id"]) if args.drop_repeats else documents
+    return table.select(F.col(args.id_column), F.col(args.text_column)).toDF("doc_id", "text")
 
 
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,24 +71,30 @@ def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
         files.cluster_files(spark, args.input, args.output, profile, args.max_rounds)
     else:
         run = files.ResumableRun(spark, args.input, args.work_folder, profile)
-        write_clusters(run.labels(args.max_rounds), args.output)
+        run.write_clusters(args.output, args.max_rounds)
 
 
 def _keep_roots(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the lines of text files with only the first document of each cluster."""
-    files.keep_roots(spark, args.input, args.clusters, args.output)
+    files.keep_roots(spark, args.input, args.clusters, args.output, args.trust_input)
+
+
+def _review(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the clusters and candidate pairs of text files with their texts, files and lines."""
+    profile = _profile(signed_profile, args)
+    review.review_files(spark, args.input, args.clusters, args.output, profile)
 
 
 def _label(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the cluster of every row of a table of documents as Parquet."""
-    profile = _profile(signed_profile, args)
-    clustering.save_labels(_documents(spark, args), profile, args.output, args.max_rounds)
+    documents, profile = _documents(spark, args), _profile(signed_profile, args)
+    clustering.save_labels(documents, profile, args.output, args.max_rounds, args.drop_repeats)
 
 
 def _pairs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the candidate pairs of a table of records, with both texts, as Parquet."""
-    pairs = clustering.duplicate_pairs(_documents(spark, args), _profile(unsigned_profile, args))
-    pairs.write.parquet(args.output)
+    documents, profile = _documents(spark, args), _profile(unsigned_profile, args)
+    clustering.duplicate_pairs(documents, profile, args.drop_repeats).write.parquet(args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,18 +105,30 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Let a streaming job catch up on a folder of Parquet files, and write its current result."""
     job_type, table = _STREAM_JOBS[args.job]
-    inputs = [] if job_type is CandidateEdges else [_profile(signed_profile, args)]
+    inputs = {} if job_type is CandidateEdges else {"profile": _profile(signed_profile, args)}
     if issubclass(job_type, CorpusMatches):
         if args.corpus is None:
             raise ValueError(f"{args.job} needs --corpus")
-        inputs.append(spark.read.parquet(args.corpus))
-    job = job_type(spark, args.work_folder, *inputs)
+        inputs["corpus"] = spark.read.parquet(args.corpus)
+        inputs["corpus_version"] = fingerprint(list_files(spark, args.corpus))
+    job = job_type(spark, args.work_folder, **inputs)
     job.catch_up(parquet_stream(spark, args.input, SCHEMAS[table], args.files_per_batch))
     job.result().write.parquet(args.output)
 
 
-def _add_paths(parser: argparse.ArgumentParser, **between: str) -> None:
-    parser.add_argument("input", help="the path to read")
+def _number_pairs(separator: str) -> Callable[[str], list[tuple[int, int]]]:
+    def number_pairs(text: str) -> list[tuple[int, int]]:
+        pairs = (pair.split(separator) for pair in text.split(","))
+        return [(int(first), int(second)) for first, second in pairs]
+
+    return number_pairs
+
+
+def _add_paths(parser: argparse.ArgumentParser, several: bool = False, **between: str) -> None:
+    if several:
+        parser.add_argument("input", nargs="+", help="files, folders or globs, in the order of ids")
+    else:
+        parser.add_argument("input", help="the path to read")
     for name, meaning in between.items():
         parser.add_argument(name, help=meaning)
     parser.add_argument("output", help="a folder that does not exist yet")
@@ -116,6 +137,8 @@ def _add_paths(parser: argparse.ArgumentParser, **between: str) -> None:
 def _add_settings(parser: argparse.ArgumentParser, settings: dict[str, str]) -> None:
     for name, meaning in settings.items():
         parser.add_argument(f"--{name.replace('_', '-')}", type=int, help=meaning)
+    parser.add_argument("--coefficients", type=_number_pairs(":"), help="a:b,a:b,... by position")
+    parser.add_argument("--bands", type=_number_pairs("-"), help="inclusive ranges, as in 0-2,3-7")
     parser.add_argument("--skip-short", action="store_true", help="match short texts with nothing")
 
 
@@ -127,7 +150,11 @@ def _add_table_options(parser: argparse.ArgumentParser, id_column: str) -> None:
 
 
 def _build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="twinsift", description="Find near-duplicate texts.")
+    parser = argparse.ArgumentParser(
+        prog="twinsift",
+        description="Find near-duplicate texts. @FILE stands for the arguments on its lines.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, **options) -> argparse.ArgumentParser:
@@ -137,7 +164,7 @@ def _build_parser() -> argparse.ArgumentParser:
 
     cluster, label = command("cluster", _cluster), command("label", _label)
     for subparser in (cluster, label):
-        _add_paths(subparser)
+        _add_paths(subparser, several=subparser is cluster)
         _add_settings(subparser, _SIGNED_SETTINGS)
         subparser.add_argument("--max-rounds", type=int, help="fail if the search needs more")
     cluster.add_argument("--work-folder", help="save stages here, and resume from them")
@@ -148,7 +175,11 @@ def _build_parser() -> argparse.ArgumentParser:
     _add_settings(pairs, _SETTINGS)
     _add_table_options(pairs, "id")
 
-    _add_paths(command("keep-roots", _keep_roots), clusters="what cluster wrote for this input")
+    keep_roots, reviewing = command("keep-roots", _keep_roots), command("review", _review)
+    for subparser in (keep_roots, reviewing):
+        _add_paths(subparser, several=True, clusters="what cluster wrote for this input")
+    keep_roots.add_argument("--trust-input", action="store_true", help="for others' cluster lines")
+    _add_settings(reviewing, _SIGNED_SETTINGS)
 
     listing = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
     query = command("query", _query, epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
@@ -164,6 +195,17 @@ def _build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _execute(spark: SparkSession, args: argparse.Namespace) -> None:
+    require_absent(spark, args.output)
+    with scratch_scope(spark):
+        args.run(spark, args)
+
+
+def run_command(spark: SparkSession, argv: Sequence[str]) -> None:
+    """Run one command in a session of the caller's; mistakes in its inputs are raised."""
+    _execute(spark, _build_parser().parse_args(argv))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A mistake in its arguments or inputs ends with a message and status 1."""
     parser = _build_parser()
@@ -172,8 +214,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("twinsift").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("twinsift").config("spark.ui.enabled", False).getOrCreate()
     try:
-        require_absent(spark, args.output)
-        with scratch_scope(spark):
-            args.run(spark, args)
+        _execute(spark, args)
     except _USER_ERRORS as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
