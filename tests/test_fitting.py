@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+from statistics import mean
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame
 from twinsift.plans import fitting
@@ -28,18 +31,26 @@ def test_without_verdicts_nothing_is_predicted(spark):
     assert fitting.fit_probabilities(unjudged, 4) == [None] * 5
 
 
-def test_models_hold_on_pairs_they_were_not_fitted_on(spark, sample_dir):
+@pytest.mark.parametrize("held_out_half", [0, 1])
+def test_models_hold_on_pairs_they_were_not_fitted_on(spark, sample_dir, held_out_half):
+    """Some verdicts are wrong, so the yardstick is the best fit on the held-out half itself."""
     pairs = read_table(spark, sample_dir, "review_pairs").dropna(subset="is_duplicate")
     scored = fitting.score_pairs(pairs, corpus(spark, sample_dir), signed(spark, sample_dir))
-    training, held_out = materialize(scored, "scored").randomSplit([0.5, 0.5], seed=0)
-    threshold = fitting.fit_threshold(training, 32)
-    chances = fitting.fit_probabilities(training, 32)
-
+    scored = materialize(scored, "scored")
+    is_held_out = F.pmod(F.xxhash64("pair_id"), 2) == held_out_half
+    training, held_out = scored.where(~is_held_out), scored.where(is_held_out)
     rows = held_out.select("similarity", "is_duplicate").collect()
-    accuracy = sum((s >= threshold) == verdict for s, verdict in rows) / len(rows)
-    squared_error = sum((chances[round(32 * s)] - verdict) ** 2 for s, verdict in rows) / len(rows)
-    assert accuracy > 0.85
-    assert squared_error < 0.12
+
+    def accuracy(fitted_on):
+        threshold = fitting.fit_threshold(fitted_on, 32)
+        return mean((s >= threshold) == verdict for s, verdict in rows)
+
+    def squared_error(fitted_on):
+        chances = fitting.fit_probabilities(fitted_on, 32)
+        return mean((chances[round(32 * s)] - verdict) ** 2 for s, verdict in rows)
+
+    assert accuracy(training) >= accuracy(held_out) - 0.02
+    assert squared_error(training) <= squared_error(held_out) + 0.02
 
 
 def test_the_threshold_of_each_fold_is_the_best_there_is(spark, sample_dir):
