@@ -76,6 +76,16 @@ def _sets_of(rows: pa.RecordBatch | pa.Table) -> Sets:
     return Sets(rows["n_shingles"].to_numpy(), *flat_lists(rows["shingles"]))
 
 
+def _edges(tree: PrefixTree, held: pa.Table, probes: pa.RecordBatch) -> pa.RecordBatch:
+    mates, totals, firsts = tree.connect(_sets_of(probes), held["n_copies"].to_numpy())
+    ids = held["set_id"].to_numpy()
+    found, joined = mates >= 0, ids != ids[firsts]
+    src = np.concatenate([probes["set_id"].to_numpy()[found], ids[joined]])
+    dst = ids[np.concatenate([mates[found], firsts[joined]])]
+    n_matched = np.pad(totals[found], (0, np.count_nonzero(joined)))
+    return pa.record_batch({"src": src, "dst": dst, "n_matched": n_matched})
+
+
 def _traverse(stored: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
     """Run the ``probes`` through the ``stored`` sets of their ``trie`` and ``shard``.
 
@@ -84,19 +94,14 @@ def _traverse(stored: DataFrame, probes: DataFrame, threshold: Fraction) -> Data
     """
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, _, is_probe), group in groupby(_groups(batches), itemgetter(0)):
+        held_key = None
+        for (*key, is_probe), group in groupby(_groups(batches), itemgetter(0)):
             parts = map(itemgetter(1), group)
             if not is_probe:
-                held = pa.Table.from_batches(parts)
-                tree, ids = PrefixTree(_sets_of(held), threshold), held["set_id"].to_numpy()
-                continue
-            for part in parts:
-                mates, totals, firsts = tree.connect(_sets_of(part), held["n_copies"].to_numpy())
-                found, joined = mates >= 0, ids != ids[firsts]
-                src = np.concatenate([part["set_id"].to_numpy()[found], ids[joined]])
-                dst = ids[np.concatenate([mates[found], firsts[joined]])]
-                n_matched = np.pad(totals[found], (0, np.count_nonzero(joined)))
-                yield pa.record_batch({"src": src, "dst": dst, "n_matched": n_matched})
+                held_key, held = key, pa.Table.from_batches(parts)
+                tree = PrefixTree(_sets_of(held), threshold)
+            elif key == held_key:
+                yield from (_edges(tree, held, part) for part in parts)
 
     columns = ["trie", "shard", "set_id", "n_copies", "n_shingles", "shingles"]
     both = stored.select(*columns, F.lit(False).alias("is_probe")).union(

@@ -78,7 +78,7 @@ class PrefixTree:
             node = _Node(paths[low][depth:end], low, high, min(below), max(below), height, [])
             siblings.append(len(nodes))
             nodes.append(node)
-            if height:
+            if height or node.smallest < node.largest:
                 forks = [i for i in range(low + 1, high) if common[i - 1] == end]
                 waiting += [(*span, end, node.children) for span in pairwise([low, *forks, high])]
         return nodes
