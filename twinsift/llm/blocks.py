@@ -51,7 +51,8 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Calla
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(block) for block in text_blocks(texts)])
 
-    return F.arrow_udf(apply, returns)
+    # The mark keeps the optimizer from running the kernel once for each use of its result.
+    return F.arrow_udf(apply, returns).asNondeterministic()
 
 
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
