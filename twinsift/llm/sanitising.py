@@ -6,11 +6,14 @@ well. After Sánchez and Batet (*C-sanitized*, 2016), a term ``t`` discloses the
     PMI(c; t) / IC(c)  =  log(p(c | t) / p(c)) / -log p(c)
 
 of the information in a protected entity ``c``, with probabilities from the whole corpus. Terms that
-disclose much are generalised and those that disclose nearly all are removed, in every document.
+disclose much are generalised and those that disclose nearly all are removed:
 
-Copies of one document are no evidence that its words go with its entities. So the documents that
-have both are grouped by their smallest shingle hash, and groups of sizes ``n`` count as
-``sum(n)**2 / sum(n**2)`` documents: 1 for a family of copies, and their number for unrelated ones.
+- in the documents that mention the entity, once a second document ties the term to it;
+- in all documents, once enough unrelated ones do.
+
+For the second rule, the documents that have both are grouped by their smallest shingle hash, and
+groups of sizes ``n`` count as ``sum(n)**2 / sum(n**2)`` documents: about 1 for a family of copies,
+and their number for unrelated ones. So a much copied page does not taint its words elsewhere.
 """
 
 from __future__ import annotations
@@ -25,9 +28,11 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from twinsift.llm.blocks import row_blocks
 from twinsift.llm.identifiers import TELLTALE, Span, entity_of, find_identifiers
+from twinsift.llm.scratch import sparing_disk
 from twinsift.llm.sharing import share
 from twinsift.llm.words import PUNCTUATION, WORD_PATTERN, Words
 from twinsift.operators.skew import lookup, spread
@@ -37,8 +42,11 @@ GENERALISED, REMOVED, PROTECTED = "generalised", "removed", "protected"
 
 _WITNESS_WIDTH = 5
 
-_RESULT = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+_CONTEXT = pa.struct(
+    {"doc_key": pa.int64(), "entity": pa.binary(), "witness": pa.int64(), "terms": pa.list_(pa.utf8())}
+)
+_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+_RESULT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
 @dataclass(frozen=True)
@@ -46,14 +54,14 @@ class Policy:
     """What is protected, and how much a term may disclose of it.
 
     Besides the identifiers, each of the lower-case ``protected_terms`` is an entity. A term goes
-    with an entity where it is within ``reach`` words of it, and is judged once ``min_support``
-    unrelated documents show that. A term is generalised to its entry in ``broader_terms`` or else
-    to ``[NUMBER]``, ``[NAME]`` or ``[TERM]``, by its shape.
+    with an entity where it is within ``reach`` words of it, and is judged in other documents too
+    once ``min_support`` unrelated ones show that. A term is generalised to its entry in
+    ``broader_terms`` or else to ``[NUMBER]``, ``[NAME]`` or ``[TERM]``, by its shape.
     """
 
-    generalise_from: float = 0.8
+    generalise_from: float = 0.9
     remove_from: float = 0.95
-    min_support: float = 2.0
+    min_support: float = 3.0
     reach: int = 100
     protected_terms: tuple[str, ...] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
@@ -125,23 +133,21 @@ def _may_mention(texts: pa.Array, policy: Policy) -> list[bool]:
 
 
 def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per document and ``entity``, which is stored as a hash only: its ``witness`` and ``terms``."""
+    """Per ``doc_key`` and ``entity``, which is stored as a hash only: a ``witness`` and ``terms``."""
     shared = share(texts.sparkSession, policy)
-    types = {"entity": pa.binary(), "witness": pa.int64(), "terms": pa.list_(pa.string())}
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block in row_blocks(batches):
-            rows = []
-            for content in block.filter(_may_mention(block, shared.value)).to_pylist():
-                text = _Text(content, shared.value)
+        for rows, block in row_blocks(batches):
+            found = []
+            for row in rows.filter(_may_mention(block, shared.value)).to_pylist():
+                text = _Text(row["text"], shared.value)
                 witness = text.terms.windows(_WITNESS_WIDTH)[1].view(np.int64).min()
-                rows += [
-                    {"entity": xxhash.xxh3_128_digest(entity.encode()), "witness": witness, "terms": terms}
-                    for entity, terms in text.contexts(shared.value.reach).items()
-                ]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(types))
+                for entity, terms in text.contexts(shared.value.reach).items():
+                    digest = xxhash.xxh3_128_digest(entity.encode())
+                    found.append((row["doc_key"], digest, witness, terms))
+            yield pa.RecordBatch.from_struct_array(pa.array(found, _CONTEXT))
 
-    return texts.mapInArrow(gather, "entity binary, witness bigint, terms array<string>")
+    return texts.mapInArrow(gather, from_arrow_type(_CONTEXT))
 
 
 def _term_keys(rows: DataFrame) -> DataFrame:
@@ -160,39 +166,67 @@ def _keyed_texts(documents: DataFrame) -> DataFrame:
     return spread(documents, ["doc_id"]).select(F.xxhash64("doc_id").alias("doc_key"), "text")
 
 
-def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``term`` whose greatest ``disclosure`` of an entity is too much for the policy.
+def _disclosure(n_docs: int, support: Column) -> Column:
+    """A pair's disclosure if its ``n_both`` documents count as only ``support`` many."""
+    discounted = F.col("n_both") - support
+    information = F.log((n_docs - discounted) / (F.col("n_entity") - discounted))
+    return 1 + F.log(support / (F.col("n_term") - discounted)) / information
 
-    An entity that every document mentions holds no information, so nothing discloses it.
-    """
+
+def _evidence(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """Each document's sightings of a term near an entity, and the pairs that disclose too much."""
     texts, n_docs = _keyed_texts(documents), documents.count()
     contexts = materialize(_contexts(texts, policy), "contexts")
-    entities, n_entities = materialize_counting(
-        contexts.groupBy("entity")
-        .agg(F.count("*").alias("n_entity"))
-        .where((F.col("n_entity") >= policy.min_support) & (F.col("n_entity") < n_docs)),
-        "entities",
-    )
+    entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    entities = entities.where(F.col("n_entity").between(2, n_docs - 1))
+    entities, n_entities = materialize_counting(entities, "entities")
+    sightings = lookup(contexts, entities, ["entity"], table_rows=n_entities, salt_by=["doc_key"])
+    sightings = sightings.select("*", F.explode("terms").alias("term")).drop("terms")
     pairs = materialize(
-        lookup(contexts, entities, ["entity"], table_rows=n_entities)
-        .select("entity", "n_entity", "witness", F.explode("terms").alias("term"))
-        .groupBy("entity", "n_entity", "term", "witness")
+        sightings.groupBy("entity", "n_entity", "term", "witness")
         .count()
         .groupBy("entity", "n_entity", "term", F.xxhash64("term").alias("term_key"))
         .agg(F.sum("count").alias("n_both"), F.sum(F.pow("count", 2)).alias("squares"))
-        .withColumn("support", F.pow("n_both", 2) / F.col("squares"))
-        .where(F.col("support") >= policy.min_support),
+        .where("n_both >= 2"),
         "co-occurrences",
     )
     frequencies = _term_keys(texts).groupBy("term_key").agg(F.count("*").alias("n_term"))
-    copies = F.col("n_both") - F.col("support")
-    information = F.log((n_docs - copies) / (F.col("n_entity") - copies))
-    disclosure = 1 + F.log(F.col("support") / (F.col("n_term") - copies)) / information
-    return (
-        lookup(pairs, frequencies, ["term_key"], salt_by=["entity"])
-        .groupBy("term")
-        .agg(F.max(disclosure).alias("disclosure"))
-        .where(F.col("disclosure") >= policy.generalise_from)
+    unrelated = F.pow("n_both", 2) / F.col("squares")
+    scored = lookup(pairs, frequencies, ["term_key"], salt_by=["entity"]).select(
+        "entity",
+        "term",
+        _disclosure(n_docs, F.col("n_both")).alias("beside_entity"),
+        F.when(unrelated >= policy.min_support, _disclosure(n_docs, unrelated)).alias("anywhere"),
+    )
+    revealing = scored.where(F.greatest("beside_entity", "anywhere") >= policy.generalise_from)
+    return sightings, materialize(revealing, "revealing-pairs")
+
+
+def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Each ``term`` that discloses too much, with the most it does ``beside_entity`` and ``anywhere``.
+
+    The latter is null without enough unrelated documents. An entity that every document mentions
+    holds no information, so nothing discloses it.
+    """
+    _, pairs = _evidence(documents, policy)
+    return pairs.groupBy("term").agg(*(F.max(name).alias(name) for name in pairs.columns[2:]))
+
+
+def _hits(documents: DataFrame, policy: Policy) -> DataFrame:
+    """The ``disclosure`` of each revealing ``term_key`` in each ``doc_key``, by both rules."""
+
+    def found_in(rows: DataFrame, levels: DataFrame) -> DataFrame:
+        levels = levels.where(F.col("disclosure") >= policy.generalise_from)
+        levels, n_levels = materialize_counting(levels, "disclosures")
+        hits = lookup(rows, levels, levels.columns[:-1], table_rows=n_levels)
+        return hits.select("doc_key", "term_key", "disclosure")
+
+    sightings, pairs = _evidence(documents, policy)
+    term_key = F.xxhash64("term").alias("term_key")
+    beside = pairs.select("entity", term_key, F.col("beside_entity").alias("disclosure"))
+    anywhere = pairs.groupBy(term_key).agg(F.max("anywhere").alias("disclosure"))
+    return found_in(sightings.select("doc_key", "entity", term_key), beside).union(
+        found_in(_term_keys(_keyed_texts(documents)), anywhere)
     )
 
 
@@ -211,15 +245,13 @@ def _sanitise_text(content: str, disclosures: dict[int, float], policy: Policy)
     return "".join([*pieces, content[done:]]), spans
 
 
-def _with_results(documents: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+def _with_results(documents: DataFrame, policy: Policy) -> DataFrame:
     """Each whole ``row`` with its ``result``. Texts are shuffled only if very many have a term."""
     shared = share(documents.sparkSession, policy)
-    keyed = terms.select(F.xxhash64("term").alias("term_key"), "disclosure")
-    keyed, n_terms = materialize_counting(keyed, "revealing-terms")
-    hits = lookup(_term_keys(_keyed_texts(documents)), keyed, ["term_key"], table_rows=n_terms)
-    hits, n_hits = materialize_counting(hits, "term-hits")
+    with sparing_disk(documents.sparkSession):
+        hits, n_hits = materialize_counting(_hits(documents, policy), "term-hits")
     by_document = hits.groupBy("doc_key").agg(
-        F.collect_set(F.struct("term_key", "disclosure")).alias("hits")
+        F.sort_array(F.collect_set(F.struct("disclosure", "term_key"))).alias("hits")
     )
 
     def rewrite(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -227,17 +259,18 @@ def _with_results(documents: DataFrame, terms: DataFrame, policy: Policy) -> Dat
         for rows, block in row_blocks([pa.record_batch({"text": texts, "hits": found})]):
             for row, mentions in zip(rows.to_pylist(), _may_mention(block, shared.value)):
                 levels = {hit["term_key"]: hit["disclosure"] for hit in row["hits"] or ()}
-                is_clean = not row["text"] or not (levels or mentions)
-                results.append(
-                    (row["text"], []) if is_clean else _sanitise_text(row["text"], levels, shared.value)
-                )
-        return pa.array(results, pa.struct([("text", pa.string()), ("spans", _SPANS)]))
+                if row["text"] and (levels or mentions):
+                    results.append(_sanitise_text(row["text"], levels, shared.value))
+                else:
+                    results.append((row["text"], []))
+        return pa.array(results, _RESULT)
 
     rows = spread(documents, ["doc_id"]).select(
         F.xxhash64("doc_id").alias("doc_key"), F.struct("*").alias("row")
     )
     joined = lookup(rows, by_document, ["doc_key"], "left", table_rows=n_hits, salt_by=["row.text"])
-    return joined.select("row", F.arrow_udf(rewrite, _RESULT)("row.text", "hits").alias("result"))
+    result = F.arrow_udf(rewrite, from_arrow_type(_RESULT)).asNondeterministic()
+    return joined.select("row", result("row.text", "hits").alias("result"))
 
 
 def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -248,15 +281,13 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
     the others overlap nothing. A null text stays null and has no spans, a text without spans is
     unchanged, and other columns are ignored.
     """
-    results = _with_results(documents, revealing_terms(documents, policy), policy)
-    return results.select("row.doc_id", "result.*")
+    return _with_results(documents, policy).select("row.doc_id", "result.*")
 
 
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Every row with all its columns, and with the ``text`` of :func:`find_personal_data`."""
-    results = _with_results(documents, revealing_terms(documents, policy), policy)
     rewritten = F.col("row").withField("text", F.col("result.text"))
-    return results.select(rewritten.alias("row")).select("row.*")
+    return _with_results(documents, policy).select(rewritten.alias("row")).select("row.*")
 
 
 def spelled(spans: Column) -> Column:
