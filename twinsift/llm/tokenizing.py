@@ -18,8 +18,9 @@ _LIBRARY_BATCH_BYTES = 8 << 10
 
 _SENTENCE_WORDS = 50
 
-# A word of letters that ends a clause; its mark can be encoded apart from it.
-_CLAUSE_END = r"^(\pL+)([.,!?:;]+)$"
+# A word that ends a clause can be encoded apart from its mark if its last letter is in Latin-1.
+# Some other letters, such as the dotted capital I, are normalised to end in a combining mark.
+_CLAUSE_END = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,!?:;]+)$"
 
 _PROBE = " Two  words,\tdon't\nÉté. 12 ΟΔΟΣ! a ́b x-y\r\n"
 
