@@ -10,11 +10,13 @@ from html.parser import HTMLParser
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that can hold an article, and the other elements that start a new block.
-CONTAINERS = frozenset("article aside body center div footer form header main nav section td".split())
+CONTAINERS = frozenset(
+    "article aside body center div footer form header main nav section td".split()
+)
 _BLOCKS = CONTAINERS.union(
     HEADINGS,
-    "address blockquote caption dd details dialog dl dt fieldset figcaption figure hgroup hr".split(),
-    "legend li menu ol p pre summary table tbody tfoot th thead tr ul".split(),
+    "address blockquote caption dd details dialog dl dt fieldset figcaption figure hgroup".split(),
+    "hr legend li menu ol p pre summary table tbody tfoot th thead tr ul".split(),
 )
 
 # Elements without content, and those that only style text; neither gets a place in the tree.
@@ -28,6 +30,9 @@ _UNREAD = frozenset(
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to convert very long numbers. Eight digits are already beyond every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # The open elements that a start tag ends, besides a paragraph, which every block ends.
 _ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 
@@ -111,6 +116,10 @@ class _Splitter(HTMLParser):
             if self._current.is_link and not data.isspace():
                 self._link_texts.append(" ".join(data.split()))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![`` as browsers do; the base class raises on most of what may follow it."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         text, element = " ".join("".join(self._pieces).split()), self._current.box
         if text:
@@ -129,7 +138,7 @@ def split_page(html: str, stands_apart: re.Pattern) -> tuple[list[Element], list
     stray end tags are tolerated. An inline element whose names match is a block of its own.
     """
     splitter = _Splitter(stands_apart)
-    splitter.feed(html)
+    splitter.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     splitter.close()
     splitter.end_block()
     return splitter.elements, splitter.blocks

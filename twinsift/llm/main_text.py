@@ -11,6 +11,7 @@ The classifier is fitted on the pages themselves, from those whose markup says w
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import Counter
@@ -40,7 +41,7 @@ PRIOR = {
     "in_densest_container": 4.5,
 }
 
-# Tags, and words in a class, id or role, that name boilerplate. A name such as has-sidebar does not.
+# Tags, and words in a class, id or role, that name boilerplate. A name like has-sidebar does not.
 _BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _BOILERPLATE_WORDS = (
     "ads? adsbygoogle advert[a-z]* alertdialog banner breadcrumbs? comments? complementary consent "
@@ -52,7 +53,7 @@ _BOILERPLATE_WORDS = (
 _WORD_OF_NAME = r"(?<!\S)(?!(?:category|has|no|tag|with)[-_])(?:\S*[^a-z\s])?(?:{})(?![a-z])"
 _BOILERPLATE_NAME = re.compile(_WORD_OF_NAME.format("|".join(_BOILERPLATE_WORDS)))
 _HEADER_NAME = re.compile(r"(?<!\S)(?:(?:global|main|page|site|top)[-_]+)?header(?![a-z])")
-_STOCK_PHRASES = ("©", "advertis", "cookie", "newsletter", "privacy", "rights reserved", "sponsored")
+_STOCK_PHRASES = ("©", "advertis", "cookie", "newsletter", "privacy", "rights reserved", "sponsor")
 
 # What markup adds to the log odds: inside the article, outside it, and in named boilerplate.
 _INSIDE, _OUTSIDE, _NAMED = 4.0, -8.0, -30.0
@@ -71,8 +72,14 @@ def _is_article(element: Element) -> bool:
     return element.tag in ("article", "main")
 
 
+def _continues(other: Element, part: Element) -> bool:
+    """Whether two containers are siblings that are both sections or that have the same names."""
+    is_alike = (other.parent, other.tag, other.names) == (part.parent, part.tag, part.names)
+    return is_alike and (part.tag == "section" or bool(part.names))
+
+
 def _describe(block: Block, parents_link_share: float, in_densest_container: bool) -> tuple:
-    """The features. A block with several links is its own group, and any other is in its parent's."""
+    """The features. A block with several links is its own group; any other is in its parent's."""
     text, lowered = block.text, block.text.lower()
     return (
         1,
@@ -88,7 +95,7 @@ def _describe(block: Block, parents_link_share: float, in_densest_container: boo
 
 
 class Page:
-    """A page's ``blocks`` with their ``features``, and the ``evidence`` that markup gives on each."""
+    """A page's ``blocks`` with their ``features``, and the ``evidence`` of the markup on each."""
 
     def __init__(self, html: str) -> None:
         self._elements, self.blocks = split_page(html, _BOILERPLATE_NAME)
@@ -97,7 +104,7 @@ class Page:
             is_own = element.tag in CONTAINERS
             self._container[element] = element if is_own else self._container[element.parent]
         self._named = self._named_boilerplate()
-        densest, article = self._subtree(self._densest()), self._subtree(self._article())
+        densest, article = self._subtrees(self._densest()), self._subtrees(self._article())
         link_shares = self._link_shares()
         rows = [
             _describe(block, link_shares.get(block.element.parent, 0), block.element in densest)
@@ -131,8 +138,8 @@ class Page:
         prose = self._totals(self._prose(self._named))
         return {element: n / (n + prose[element]) for element, n in self._totals(linked).items()}
 
-    def _subtree(self, top: Element | None) -> set[Element]:
-        inside = {top} - {None}
+    def _subtrees(self, tops: list[Element]) -> set[Element]:
+        inside = set(tops)
         for element in self._elements:
             if element.parent in inside:
                 inside.add(element)
@@ -145,7 +152,7 @@ class Page:
     def _named_boilerplate(self) -> set[Element]:
         """The elements in one that names itself boilerplate, unless that one wraps the article."""
         prose = self._totals(self._prose(set()))
-        with_main, with_title = self._holders("main", set()), self._holders("h1", set())
+        mains, titles, articles = (self._holders(tag, set()) for tag in ("main", "h1", "article"))
         named, in_article = set(), set()
         for element in self._elements:
             is_header = element.tag == "header" or _HEADER_NAME.search(element.names)
@@ -153,14 +160,14 @@ class Page:
             if _is_article(element) or element.parent in in_article:
                 in_article.add(element)
                 is_header = False
-            is_most = prose[element] > prose[None] / 2
-            wraps = element in with_main or (element in with_title and is_most and not is_header)
+            is_most = prose[element] > prose[None] / 2 and not is_header
+            wraps = element in mains or (is_most and element in (titles or articles))
             is_named = (says_so or is_header) and element.box is element and not wraps
             if is_named or element.parent in named:
                 named.add(element)
         return named
 
-    def _article(self) -> Element | None:
+    def _article(self) -> list[Element]:
         """The article element with the title or with most of the text, or else the main element."""
         prose, with_title = self._totals(self._prose(self._named)), self._holders("h1", self._named)
 
@@ -170,10 +177,10 @@ class Page:
 
         landmarks = filter(_is_article, self._elements)
         found = (it for it in landmarks if it in with_title or prose[it] > prose[None] / 3)
-        return max(found, key=merit, default=None)
+        return heapq.nlargest(1, found, key=merit)
 
-    def _densest(self) -> Element | None:
-        """The container with most text of its own; that of its direct subcontainers counts less."""
+    def _densest(self) -> list[Element]:
+        """The container with most text, where that of subcontainers counts less, and its like."""
         scores = Counter()
         for element, chars in self._prose(self._named).items():
             container = self._container[element]
@@ -182,7 +189,8 @@ class Page:
             if container.parent:
                 share = 0.8 if container is element else 0.5
                 scores[self._container[container.parent]] += share * weight
-        return max(scores, key=scores.get, default=None)
+        best = max(scores, key=scores.get, default=None)
+        return [other for other in scores if other is best or _continues(other, best)]
 
     def _evidence(self, article: set[Element]) -> np.ndarray:
         elements = [block.element for block in self.blocks]
