@@ -1 +1 @@
-"""Operators that prepare training data for language models. The rest of twinsift needs none of them."""
+"""Operators that prepare training data for language models. Nothing else here needs them."""

@@ -1,4 +1,4 @@
-"""Cutting Arrow batches into blocks of bounded size, so that a task's memory ignores batch sizes."""
+"""Cutting Arrow batches into blocks of bounded size, which bound the working memory of a task."""
 
 from __future__ import annotations
 

@@ -243,7 +243,9 @@ def jaccard_join(
     return lookup(members, by_set, ["set_id"], "left", salt_by=["doc_id"]).select(*columns)
 
 
-def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, threshold: float = 0.75, width: int = 5
+) -> DataFrame:
     """One row, with all its columns, for each component of :func:`jaccard_join`: its smallest id.
 
     Of several rows with that id, the one with the greatest text stays.

@@ -66,11 +66,12 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
         for batch in batches:
             for label in batch["label"].unique():
                 column = shared.value.languages.index(label.as_py())
+                own_probs = log_probs[:, [column]]
                 rows = batch.filter(pc.equal(batch["label"], label))
                 sizes, n = pc.binary_length(rows["word"]).to_numpy(), rows["n"].to_numpy()
                 for low, high in bounded_ranges(sizes, _LATTICE_CELLS):
                     lattice = Lattice(rows["word"][low:high], pieces)
-                    counts[:, column] += lattice.expected_counts(log_probs[:, [column]], n[low:high])
+                    counts[:, column] += lattice.expected_counts(own_probs, n[low:high])
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
@@ -111,7 +112,7 @@ def fit_languages(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: ``doc_id``, the likeliest ``lang_pred`` of the whole text and its posterior ``score``.
+    """Per row: ``doc_id``, the whole text's likeliest ``lang_pred`` and its posterior ``score``.
 
     Only ``text`` enters a prediction. It is ``und`` with score 0 if the text is null or has no
     letter, or if the model knows no language. A tie goes to the language that sorts first.

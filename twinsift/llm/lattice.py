@@ -25,7 +25,7 @@ class Pieces:
         self.spellings = sorted({*pieces, *(bytes([byte]) for byte in range(256))} - {b""})
         prefixes = {piece[:end] for piece in self.spellings for end in range(len(piece) + 1)}
         # Numbered by length and then by value, the steps into prefixes 1, 2, ... come out sorted.
-        numbers = {prefix: n for n, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
+        numbers = {prefix: n for n, prefix in enumerate(sorted(sorted(prefixes), key=len))}
         self._steps = np.array([numbers[p[:-1]] << _SYMBOL_BITS | p[-1] for p in numbers if p])
         self._piece_at = np.full(len(numbers), -1, np.int32)
         self._piece_at[[numbers[piece] for piece in self.spellings]] = range(len(self))

@@ -20,7 +20,7 @@ def source_side(gains: Sequence[int], edges: Iterable[tuple[int, int, int]]) ->
     chosen = [False] * len(unused)
 
     def path_from_sink(start: int) -> list[int]:
-        """A shortest augmenting path. If there is none, all that was reached is cut off for good."""
+        """A shortest augmenting path. Without one, all that was reached is cut off for good."""
         came_from, reached = {start: start}, [start]
         for node in reached:
             if unused[node] < 0:

@@ -147,11 +147,11 @@ def mixing_rates(documents: DataFrame, classifier: DomainClassifier, recipe: Rec
     """
     members, curve = _fit(documents, classifier, recipe)
     names = F.lit(classifier.domains).cast("array<string>")
-    likeliest = F.get(names, (F.array_position("posterior", F.array_max("posterior")) - 1).cast("int"))
+    place = F.array_position("posterior", F.array_max("posterior")).cast("int")
     rated = members.select(
         "doc_id",
         "n_tokens",
-        likeliest.alias("domain"),
+        F.get(names, place - 1).alias("domain"),
         F.arrays_zip(names.alias("domain"), "posterior").alias("posteriors"),
         curve.column(F.col("posterior")).alias("rate"),
     )

@@ -137,7 +137,8 @@ class TreeIndex:
         tree = self._tree = share(self._spark, self.tree)
 
         def find_leaves(embeddings: pa.Array) -> pa.Array:
-            return pa.array(tree.value.leaves_of(_matrix(pa.table({"embedding": embeddings}), width)))
+            matrix = _matrix(pa.table({"embedding": embeddings}), width)
+            return pa.array(tree.value.leaves_of(matrix))
 
         leaf = F.arrow_udf(find_leaves, "int")("embedding")
         self.rows = materialize(usable.withColumn("leaf", leaf), "leaves")
@@ -185,7 +186,7 @@ class TreeIndex:
         calibration_queries: int = 256,
         block_queries: int = 16_384,
     ) -> DataFrame:
-        """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+        """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
         ``queries`` is a table like the indexed one, and no query finds the row with its own id. The
         score is the inner product in double precision, and a tie goes to the smaller id. A query
@@ -226,7 +227,7 @@ class TreeIndex:
         return self.rows.withColumn("shard", F.arrow_udf(shard_of, "bigint")("leaf", "vec_id"))
 
     def _visits(self, queries: DataFrame, n_visits: int, k: int) -> DataFrame:
-        """Each query once for every ``shard`` that it visits, with the ``leaves`` it wants there."""
+        """Each query once per ``shard`` that it visits, with the ``leaves`` that it wants there."""
         tree, shards, width = self._tree, self._shards, self._width
 
         def visited(query: np.ndarray) -> list[int]:

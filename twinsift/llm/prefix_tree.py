@@ -25,7 +25,7 @@ _BLOCK_CELLS = 32 << 20
 
 
 class Sets(NamedTuple):
-    """Set ``i`` has ``sizes[i]`` elements. Those that another set may share are listed, ascending."""
+    """Set ``i`` has ``sizes[i]`` elements. Those that others may share are listed, ascending."""
 
     sizes: np.ndarray
     offsets: np.ndarray
@@ -39,7 +39,7 @@ class Sets(NamedTuple):
 
 
 class _Node(NamedTuple):
-    """The ``edge`` into a subtree, which holds the sets from ``low`` up to ``high`` in trie order."""
+    """The ``edge`` into a subtree that holds the sets from ``low`` to ``high`` in trie order."""
 
     edge: np.ndarray
     low: int
@@ -120,7 +120,7 @@ class PrefixTree:
                     state = active[undecided], overlap[undecided]
                     waiting += [(child, *state) for child in node.children]
 
-    def connect(self, probes: Sets, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def connect(self, probes: Sets, weights: np.ndarray) -> tuple[np.ndarray, ...]:
         """Sum up all matches without listing a pair.
 
         Returns for each probe one stored set that it matches, or -1, and the total of ``weights``

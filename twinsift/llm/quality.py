@@ -206,8 +206,9 @@ def _accepted_counts(documents: DataFrame, model: QualityModel) -> DataFrame:
             words = block.terms.of_texts(kept).counts_by(rows["label"].filter(kept))
             yield words.append_column("char_class", pa.nulls(len(words), pa.int64()))
             owners, classes = np.nonzero(block.classes * kept[:, None])
-            columns = {"label": rows["label"].take(owners), "word": pa.nulls(len(owners), pa.string())}
-            yield pa.record_batch(columns | {"n": block.classes[owners, classes], "char_class": classes})
+            labels, no_words = rows["label"].take(owners), pa.nulls(len(owners), pa.string())
+            columns = [labels, no_words, block.classes[owners, classes], classes]
+            yield pa.record_batch(columns, names=["label", "word", "n", "char_class"])
 
     rows = documents.select(F.col("lang").cast("string").alias("label"), "text")
     partial = rows.mapInArrow(count, "label string, word string, n bigint, char_class bigint")

@@ -43,7 +43,7 @@ GENERALISED, REMOVED, PROTECTED = "generalised", "removed", "protected"
 _WITNESS_WIDTH = 5
 
 _CONTEXT = pa.struct(
-    {"doc_key": pa.int64(), "entity": pa.binary(), "witness": pa.int64(), "terms": pa.list_(pa.utf8())}
+    dict(doc_key=pa.int64(), entity=pa.binary(), witness=pa.int64(), terms=pa.list_(pa.string()))
 )
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
@@ -97,7 +97,8 @@ class _Text:
         self._mention(self.spans_of(PROTECTED, protected.to_numpy(zero_copy_only=False)))
 
     def _words_under(self, span: Span) -> tuple[int, int]:
-        return np.searchsorted(self._ends, span.start, "right"), np.searchsorted(self._starts, span.end)
+        first = np.searchsorted(self._ends, span.start, "right")
+        return first, np.searchsorted(self._starts, span.end)
 
     def _mention(self, spans: list[Span]) -> None:
         self.mentions += spans
@@ -133,7 +134,7 @@ def _may_mention(texts: pa.Array, policy: Policy) -> list[bool]:
 
 
 def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``doc_key`` and ``entity``, which is stored as a hash only: a ``witness`` and ``terms``."""
+    """Per ``doc_key`` and ``entity``, stored as a hash only: a ``witness`` and the ``terms``."""
     shared = share(texts.sparkSession, policy)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +204,7 @@ def _evidence(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFram
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``term`` that discloses too much, with the most it does ``beside_entity`` and ``anywhere``.
+    """Each revealing ``term`` with its greatest disclosure ``beside_entity`` and ``anywhere``.
 
     The latter is null without enough unrelated documents. An entity that every document mentions
     holds no information, so nothing discloses it.

@@ -62,7 +62,7 @@ class BlockTokenizer:
     def _new_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word.
 
-        The library takes half as long for a word in a sentence as for one alone. So words of letters
+        The library takes half as long for a word in a sentence as for one alone. So plain words
         go in sentences, which are cut at the tokens that end a word if there is one for each.
         """
         is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
