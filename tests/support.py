@@ -94,7 +94,7 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """Filled afterwards with what the block's tasks read and wrote, from an event log in a folder."""
+    """Filled afterwards with what the block's tasks read and wrote, from Spark's event log."""
     context, jvm, name = spark._jsc.sc(), spark._jvm, uuid.uuid4().hex
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")

@@ -114,7 +114,8 @@ def test_paths_to_roots(spark, any_scale):
     assert_rows(paths_to_roots(frame(spark, edges, EDGES)), expected)
 
 
-@pytest.mark.parametrize(("n_files", "task_edges"), [(1, 1_000_000), (1, 5), (8, 1_000_000), (8, 5)])
+@pytest.mark.parametrize("n_files", [1, 8])
+@pytest.mark.parametrize("task_edges", [5, 1_000_000])
 def test_a_round_limit_depends_on_the_graph_alone(spark, tmp_path, n_files, task_edges):
     path = [(node, node + 1) for node in range(12)]
     frame(spark, path, EDGES).repartition(n_files).write.parquet(f"{tmp_path}/edges")

@@ -49,7 +49,7 @@ def test_a_small_batch_reads_little_more_of_a_tenfold_state(spark, tmp_path, job
 )
 def test_texts_are_shuffled_once_for_pairs_and_never_for_labels(spark, tmp_path, job, n_shuffles):
     words = "transform(sequence(1, 100), n -> sha2(concat(n, ' ', greatest(id, 5)), 512))"
-    documents = spark.range(500, numPartitions=4).selectExpr("string(id)", f"array_join({words}, ' ')")
+    documents = spark.range(0, 500, 1, 4).selectExpr("string(id)", f"array_join({words}, ' ')")
     documents = materialize(documents.toDF("doc_id", "text"), "documents")
     with session_settings(spark, NO_BROADCASTS), task_totals(spark, tmp_path) as totals:
         assert job(documents, unsigned_profile(), drop_repeats=True).collect()

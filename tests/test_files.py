@@ -168,7 +168,7 @@ class TestClusterFolders:
         return tmp_path / "out"
 
     @pytest.mark.parametrize("split_bytes", [47, 1 << 27])
-    def test_the_root_is_the_first_id_whatever_the_name_and_splits(self, spark, folder, split_bytes):
+    def test_the_root_is_the_first_id_whatever_name_and_splits(self, spark, folder, split_bytes):
         content = b"".join(part.read_bytes() for part in folder.glob("part-*"))
         copy = lay_out(folder.parent / "copy", [("part-cluster-7.txt", content), ("_SUCCESS", b"")])
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
@@ -180,7 +180,8 @@ class TestClusterFolders:
             read(spark, lay_out(tmp_path / "half", [("part-00000.txt", b"1 2\n")]))
 
     def test_an_unreachable_output_is_refused_before_signing(self, spark, corpus, monkeypatch):
-        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made-up.link./in", f"file:{corpus}")
+        hadoop_settings = spark._jsc.hadoopConfiguration()
+        hadoop_settings.set("fs.viewfs.mounttable.made-up.link./in", f"file:{corpus}")
         monkeypatch.setattr(files, "sign", pytest.fail)
         with pytest.raises(ValueError, match="cannot reach"):
             files.cluster_files(spark, corpus, "viewfs://made-up/in/out", signed_profile())

@@ -88,7 +88,7 @@ class LabelTable:
         return _last_change(self.table)
 
     def _copy_by_root(self) -> None:
-        """Bring up to date the second copy of the labels, in which a root's members lie together."""
+        """Update the second copy of the labels, in which each root's members lie together."""
         copied, committed = self._by_root.next_batch(), self.table.next_batch()
         if copied < committed:
             self._by_root.commit(committed - 1, non_roots(self.table.since(copied)))

@@ -80,11 +80,11 @@ def _line_batches(uri: str) -> Iterator[pa.RecordBatch]:
                 values = [value.removesuffix(b"\n") for value in values]
                 docs = pa.array([next(doc_counter) if v else None for v in values], pa.int64())
                 columns = [[uri] * len(lines), numbers, docs, values]
-                yield pa.record_batch(columns, ["file_path", "line_counter", "doc_counter", "value"])
+                yield pa.record_batch(columns, [column.split()[0] for column in _LINES.split(",")])
 
 
 def read_plain(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Each line's bytes as ``value``, with counters of all lines and of non-empty ones in its file."""
+    """Each line's bytes as ``value``, with counters of its file's lines and non-empty lines."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):

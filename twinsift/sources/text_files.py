@@ -39,7 +39,7 @@ def _files(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``path``, ``length``, ``modificationTime`` and ``path_idx`` of the files, without reading any."""
+    """``path``, ``length``, ``modificationTime`` and ``path_idx`` of the files, unread."""
     listings = (
         _files(spark, path).withColumn("path_idx", F.lit(path_idx))
         for path_idx, path in enumerate(_listed(paths))

@@ -1,4 +1,4 @@
-"""Sorting a Parquet table by a hash of its keys, so that looking up a few reads only their pages."""
+"""Sorting a Parquet table by a hash of its keys, so that a lookup reads only their pages."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ _SUBKEY_MASK = (1 << 20) - 1
 
 
 def _any_of(conditions: list[str]) -> str:
-    """A balanced chain of ORs. Parquet tests each against its page index, but not a long IN list."""
+    """A balanced chain of ORs. Parquet tests each against its page index, unlike an IN list."""
     half = len(conditions) // 2
     if not half:
         return conditions[0] if conditions else "false"

@@ -67,7 +67,7 @@ class _Part(NamedTuple):
 
 
 class MergeTable:
-    """A folder of committed parts, in which every ``compact_every`` of one size are merged into one.
+    """A folder of committed parts, in which each ``compact_every`` of one size are merged into one.
 
     So a row is rewritten, and a reader opens parts, only a logarithmic number of times. Parts that
     this object wrote itself are removed one compaction after they were merged. With a ``layout``,
