@@ -17,7 +17,7 @@ from twinsift.llm.words import Words, count_words
 from twinsift.operators.skew import spread
 from twinsift.storage.scratch import materialize
 
-_STEPS = 400
+_STEPS = 150
 _PENALTY = 1e-5
 
 
@@ -36,13 +36,13 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def _fit_softmax(features: np.ndarray, truth: np.ndarray) -> np.ndarray:
     """Penalised multinomial regression by accelerated steps under Böhning's curvature bound."""
     curvature = features.T @ features / (2 * len(features)) + _PENALTY * np.eye(features.shape[1])
-    step = np.linalg.inv(curvature)
-    weights = previous = np.zeros((features.shape[1], truth.shape[1]))
+    step = np.linalg.inv(curvature).astype(np.float32)
+    weights = previous = np.zeros((features.shape[1], truth.shape[1]), np.float32)
     for number in range(_STEPS):
         ahead = weights + number / (number + 3) * (weights - previous)
         gradient = features.T @ (_softmax(features @ ahead) - truth) / len(features)
         weights, previous = ahead - step @ (gradient + _PENALTY * ahead), weights
-    return weights
+    return weights.astype(float)
 
 
 @dataclass(frozen=True)
@@ -85,8 +85,8 @@ def fit_domains(
     documents: DataFrame,
     labels: DataFrame,
     max_labelled: int = 10_000,
-    words_per_domain: int = 32,
-    max_domains: int = 64,
+    words_per_domain: int = 96,
+    max_domains: int = 32,
 ) -> DomainClassifier:
     """Fit on the whole texts of at most ``max_labelled`` rows of ``doc_id`` and ``domain``.
 
@@ -111,6 +111,6 @@ def fit_domains(
     )
     table = sample.select("doc_id", "label", describe("text").alias("features")).toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    features = flat_lists(table["features"])[1].reshape(len(table), -1).astype(float)
+    features = flat_lists(table["features"])[1].reshape(len(table), -1)
     truth = table["label"].to_numpy()[:, None] == np.array(domains, object)
     return DomainClassifier(domains, vocabulary, _fit_softmax(features, truth))
