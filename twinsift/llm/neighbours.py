@@ -28,6 +28,7 @@ from twinsift.llm.kmeans_tree import KMeansTree
 from twinsift.llm.sampling import sample_by_key
 from twinsift.llm.sharing import share
 from twinsift.llm.words import mixed
+from twinsift.operators.skew import lookup
 from twinsift.storage.scratch import materialize, materialize_counting
 
 log = logging.getLogger(__name__)
@@ -190,7 +191,8 @@ class TreeIndex:
 
         ``queries`` is a table like the indexed one, and no query finds the row with its own id. The
         score is the inner product in double precision, and a tie goes to the smaller id. A query
-        always visits enough leaves to have ``k`` results, or all rows if there are fewer.
+        always visits enough leaves to have ``k`` results, or all rows if there are fewer. If
+        either table is empty, so is the result.
         """
         require_positive(k=k, block_queries=block_queries)
         if not 0 < recall <= 1:
@@ -201,12 +203,8 @@ class TreeIndex:
         n_visits, reached = self.calibrate(sample, k, recall)
         log.info("%d of %d leaves give a recall of %.3f", n_visits, len(self.tree.leaves), reached)
 
-        n_blocks, width = max(1, math.ceil(n_queries / block_queries)), self._width
-        block = F.pmod(F.xxhash64("query_id"), n_blocks).cast("int")
-        visits = self._visits(asking, n_visits, k).withColumn("block", block)
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-        stored = self._by_shard().withColumn("block", every_block)
-        schema = to_arrow_schema(StructType.fromDDL(_FOUND))
+        visits, stored = self._in_blocks(self._visits(asking, n_visits, k), block_queries)
+        width, schema = self._width, to_arrow_schema(StructType.fromDDL(_FOUND))
 
         def search_shard(visitors: pa.Table, rows: pa.Table) -> pa.Table:
             found = _best(visitors, rows, width, k) if len(visitors) and len(rows) else []
@@ -216,6 +214,19 @@ class TreeIndex:
         found = _ranked(meetings.applyInArrow(search_shard, _FOUND), k)
         return found.select("query_id", "rank", "vec_id", "score")
 
+    def _in_blocks(self, visits: DataFrame, block_queries: int) -> tuple[DataFrame, DataFrame]:
+        """Deal each shard's visitors into blocks, and copy the shard's rows once for each block."""
+        visits = materialize(visits, "visits")
+        sizes = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("n_blocks"))
+        sizes, n_shards = materialize_counting(sizes, "shard-blocks")
+        visits, stored = (
+            lookup(side, sizes, ["shard"], table_rows=n_shards)
+            for side in (visits, self._by_shard())
+        )
+        visits = visits.withColumn("block", F.pmod(F.xxhash64("query_id"), F.col("n_blocks")))
+        stored = stored.withColumn("block", F.explode(F.expr("sequence(0L, n_blocks - 1)")))
+        return visits.drop("n_blocks"), stored.drop("n_blocks")
+
     def _by_shard(self) -> DataFrame:
         shards = self._shards
 
@@ -224,7 +235,8 @@ class TreeIndex:
             hashes = mixed(ids.to_numpy().view(np.uint64)).view(np.int64)
             return pa.array(firsts + hashes % n_shards)
 
-        return self.rows.withColumn("shard", F.arrow_udf(shard_of, "bigint")("leaf", "vec_id"))
+        shard = F.arrow_udf(shard_of, "bigint").asNondeterministic()
+        return self.rows.withColumn("shard", shard("leaf", "vec_id"))
 
     def _visits(self, queries: DataFrame, n_visits: int, k: int) -> DataFrame:
         """Each query once per ``shard`` that it visits, with the ``leaves`` that it wants there."""
