@@ -92,7 +92,7 @@ def prefix_examples(
 
     Every row is a turn, repeated ones too. Turns are ordered by ``turn`` with null last, then by
     role and text. A null role or text is empty, the rows with a null ``conv_id`` are one
-    conversation, and other columns are ignored.
+    conversation, and other columns are ignored. No text is cut. An empty table has no examples.
 
     A conversation must fit into one row, as its last example does. Its examples together grow with
     the square of its length, so they are dealt over tasks in shares of about ``share_chars``, but

@@ -218,7 +218,8 @@ def jaccard_join(
 
     A null text or one without words has the empty set and links with nothing. Rows with one id are
     one document with the largest of their sets, rows without an id are left out, and other columns
-    are ignored. ``trie_shingles`` bounds a task's memory and never changes a result.
+    are ignored. An empty table gives an empty result. ``trie_shingles`` bounds a task's memory and
+    never changes a result.
 
     Counting links takes every member of a family of near copies through all the family's tries.
     Without ``count_links`` the components are the same, and such a family costs linear time.

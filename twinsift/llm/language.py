@@ -57,7 +57,7 @@ class LanguageModel:
 
 
 def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
-    """The E step over all counted words. What reaches the driver is as large as the model."""
+    """The E step over all counted words. What is collected is as large as the model."""
     shared = share(words.sparkSession, model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +115,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, the whole text's likeliest ``lang_pred`` and its posterior ``score``.
 
     Only ``text`` enters a prediction. It is ``und`` with score 0 if the text is null or has no
-    letter, or if the model knows no language. A tie goes to the language that sorts first.
+    letter, or if the model knows no language. A tie goes to the language that sorts first. Repeated
+    rows each get their row, and an empty table gives an empty result.
     """
     if not model.languages:
         return documents.select("doc_id").withColumns(

@@ -254,7 +254,8 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
     """Per row, repeated ones too: ``page_id``, ``url``, the main ``text`` and its ``n_chars``.
 
     The whole ``html`` is read. The text is empty if that is null or has no content, and a block
-    that costs the same on either side is left out. Other columns are ignored.
+    that costs the same on either side is left out. Other columns are ignored, a null id or url
+    stays null, and an empty table gives an empty result.
     """
 
     def extract(documents: pa.Array) -> pa.Array:

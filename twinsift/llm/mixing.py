@@ -143,7 +143,7 @@ def mixing_rates(documents: DataFrame, classifier: DomainClassifier, recipe: Rec
     ``domain`` is the likeliest one, the first by name in a tie and null if none is known.
     ``n_copies`` is the rate rounded by a hash of the id. A null or empty text has no tokens, and
     gets the rate of its posterior like any other. Repeated rows each count, and get the same
-    result. Other columns are ignored.
+    result. Other columns are ignored, and an empty table gives an empty result.
     """
     members, curve = _fit(documents, classifier, recipe)
     names = F.lit(classifier.domains).cast("array<string>")

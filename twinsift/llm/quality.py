@@ -219,7 +219,7 @@ def _accepted_counts(documents: DataFrame, model: QualityModel) -> DataFrame:
 def _references(
     counts: DataFrame, common_words: int, min_words: int, max_languages: int
 ) -> list[Reference]:
-    """The references of the largest languages; a few dozen rows of each reach the driver."""
+    """The references of the largest languages; a few dozen rows of each are collected."""
     words = counts.where("word IS NOT NULL")
     sizes = words.groupBy("label").agg(F.sum("n").alias("n_words"))
     sizes = sizes.where(F.col("n_words") >= min_words).withColumnRenamed("label", "lang")
@@ -280,6 +280,7 @@ def quality_report(documents: DataFrame, model: QualityModel) -> DataFrame:
     that occur more than once. ``kept`` is false if ``base_failed`` or if ``char_distance`` or
     ``word_distance`` to ``nearest_lang`` breaks the :class:`Rules`. A tie goes to the language
     that sorts first. Without words or references those three are null and the base rules decide.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     measures = model.measures(documents.sparkSession, "text").alias("measures")
     return spread(documents, ["doc_id"]).select("doc_id", measures).select("doc_id", "measures.*")

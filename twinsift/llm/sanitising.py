@@ -280,7 +280,7 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
     A span has a ``kind`` and the ``start`` and ``end`` of its code points in the original. Spans
     come by start. Those of identifiers may overlap, and then one placeholder stands for them all;
     the others overlap nothing. A null text stays null and has no spans, a text without spans is
-    unchanged, and other columns are ignored.
+    unchanged, other columns are ignored, and an empty table gives an empty result.
     """
     return _with_results(documents, policy).select("row.doc_id", "result.*")
 

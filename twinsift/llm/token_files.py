@@ -132,7 +132,7 @@ def _rank_table(drafts: DataFrame) -> pa.Table:
 
 
 def _ranked(drafts: DataFrame, ids_by_rank: np.ndarray) -> DataFrame:
-    """The final shards. Their starts need only one total per partition on the driver."""
+    """The final shards. For their starts only one total per partition is collected."""
     totals = dict(drafts.groupBy("part").sum("n_ids").collect())
     part_starts = offsets_of([totals.get(part, 0) for part in range(max(totals, default=0))])
     ranks = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32)
