@@ -31,26 +31,24 @@ def test_without_verdicts_nothing_is_predicted(spark):
     assert fitting.fit_probabilities(unjudged, 4) == [None] * 5
 
 
-@pytest.mark.parametrize("held_out_half", [0, 1])
-def test_models_hold_on_pairs_they_were_not_fitted_on(spark, sample_dir, held_out_half):
-    """Some verdicts are wrong, so the yardstick is the best fit on the held-out half itself."""
+def test_models_hold_on_pairs_they_were_not_fitted_on(spark, sample_dir):
+    """Some verdicts are wrong, so the yardstick is the best fit on each held-out half itself."""
     pairs = read_table(spark, sample_dir, "review_pairs").dropna(subset="is_duplicate")
     scored = fitting.score_pairs(pairs, corpus(spark, sample_dir), signed(spark, sample_dir))
     scored = materialize(scored, "scored")
-    is_held_out = F.pmod(F.xxhash64("pair_id"), 2) == held_out_half
-    training, held_out = scored.where(~is_held_out), scored.where(is_held_out)
-    rows = held_out.select("similarity", "is_duplicate").collect()
-
-    def accuracy(fitted_on):
-        threshold = fitting.fit_threshold(fitted_on, 32)
-        return mean((s >= threshold) == verdict for s, verdict in rows)
-
-    def squared_error(fitted_on):
-        chances = fitting.fit_probabilities(fitted_on, 32)
-        return mean((chances[round(32 * s)] - verdict) ** 2 for s, verdict in rows)
-
-    assert accuracy(training) >= accuracy(held_out) - 0.02
-    assert squared_error(training) <= squared_error(held_out) + 0.02
+    halves = [scored.where(F.pmod(F.xxhash64("pair_id"), 2) == half) for half in (0, 1)]
+
+    def errors(fitted_on: list) -> tuple[float, float]:
+        wrong, squared = [], []
+        for training, tested in zip(fitted_on, halves):
+            threshold = fitting.fit_threshold(training, 32)
+            chances = fitting.fit_probabilities(training, 32)
+            for similarity, verdict in tested.select("similarity", "is_duplicate").collect():
+                wrong.append((similarity >= threshold) != verdict)
+                squared.append((chances[round(32 * similarity)] - verdict) ** 2)
+        return mean(wrong), mean(squared)
+
+    assert errors(halves[::-1]) == pytest.approx(errors(halves), abs=0.02)
 
 
 def test_the_threshold_of_each_fold_is_the_best_there_is(spark, sample_dir):
