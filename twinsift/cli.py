@@ -16,8 +16,8 @@ from twinsift.plans import clustering, files, review
 from twinsift.profiles import Profile, signed_profile, unsigned_profile
 from twinsift.queries.catalog import QUERIES
 from twinsift.sources.tables import SCHEMAS
-from twinsift.sources.text_files import list_files
-from twinsift.storage.commits import ForeignState, fingerprint
+from twinsift.sources.text_files import describe_files
+from twinsift.storage.commits import ForeignState
 from twinsift.storage.filesystem import require_absent
 from twinsift.storage.scratch import scratch_scope
 from twinsift.streaming.feed import CorpusMatches, DailyDuplicates, RecentRepeats, SignatureTable
@@ -110,7 +110,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         if args.corpus is None:
             raise ValueError(f"{args.job} needs --corpus")
         inputs["corpus"] = spark.read.parquet(args.corpus)
-        inputs["corpus_version"] = fingerprint(list_files(spark, args.corpus))
+        inputs["corpus_version"] = describe_files(spark, args.corpus)
     job = job_type(spark, args.work_folder, **inputs)
     job.catch_up(parquet_stream(spark, args.input, SCHEMAS[table], args.files_per_batch))
     job.result().write.parquet(args.output)

@@ -113,8 +113,7 @@ class ResumableRun:
         self._input_path = input_path
         self._folder = work_folder
         self._profile = profile
-        listing = fingerprint(text_files.list_files(spark, input_path))
-        pin(spark, work_folder, repr((listing, profile.describe())))
+        pin(spark, work_folder, text_files.describe_files(spark, input_path) + profile.describe())
 
     def documents(self) -> DataFrame:
         """The numbered documents with their file and line."""

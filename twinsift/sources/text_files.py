@@ -13,6 +13,7 @@ from twinsift.limits import BROADCAST_ROWS
 from twinsift.operators.skew import lookup
 from twinsift.sources import misnamed_files
 from twinsift.storage import filesystem
+from twinsift.storage.commits import fingerprint
 from twinsift.storage.scratch import materialize, materialize_counting
 
 # A file, a folder or a glob, or a list of those.
@@ -38,13 +39,15 @@ def _files(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return files.selectExpr("_metadata.file_path AS path", "length", "modificationTime")
 
 
-def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``path``, ``length``, ``modificationTime`` and ``path_idx`` of the files, unread."""
-    listings = (
-        _files(spark, path).withColumn("path_idx", F.lit(path_idx))
-        for path_idx, path in enumerate(_listed(paths))
-    )
-    return reduce(DataFrame.union, listings)
+def describe_files(spark: SparkSession, paths: Paths) -> str:
+    """A text that changes with the names, sizes or times of the files. None of them is read."""
+
+    def describe(path: str) -> tuple:
+        skipped = misnamed_files.skipped_by_spark(spark, path)
+        sizes = [(uri, filesystem.file_size(spark, uri)) for uri in skipped]
+        return fingerprint(_files(spark, path)), sizes
+
+    return repr([describe(path) for path in _listed(paths)])
 
 
 def _scan(spark: SparkSession, path_idx: int, path: str) -> DataFrame:
