@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from twinsift.limits import BROADCAST_ROWS, HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from twinsift.storage.filesystem import count_row_groups, count_rows, few_input_files, file_size
-from twinsift.storage.scratch import materialize, materialize_counting
+from twinsift.storage.scratch import materialize
 
 # The bound on every broadcast of hot keys. A key beyond it has under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
@@ -99,8 +99,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .limit(MAX_HOT_KEYS)
         .select(*keys, F.ceil(4 * F.col("count") / hits).alias("n_shards"))
     )
-    hot, n_hot = materialize_counting(frequent, "hot-keys")
-    return hot if n_hot else None
+    # Most searches find nothing, and then nothing needs to be written.
+    found = frequent.toArrow()
+    if not len(found):
+        return None
+    return materialize(rows.sparkSession.createDataFrame(found).coalesce(1), "hot-keys")
 
 
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:
