@@ -40,8 +40,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, and whether decoding them ``round_trips`` to its text."""
-    vocabulary = byte_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, byte_vocabulary())
     round_trips = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "ids", round_trips)
 

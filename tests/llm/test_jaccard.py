@@ -104,15 +104,18 @@ def test_components_of_the_sample(spark, sample_dir, sample_documents):
 
 
 def test_a_family_of_near_copies_costs_linear_shuffles(spark, tmp_path):
+    unrelated_pairs = [prose(1 + n // 2, 100) + " more" * (n % 2) for n in range(400)]
+
     def bytes_shuffled(n: int) -> int:
-        rng = random.Random(0)
-        table = documents(spark, ((doc_id, edited(prose(0, 100), rng, 1)) for doc_id in range(n)))
+        rng, original = random.Random(0), prose(0, 100)
+        table = documents(spark, enumerate([edited(original, rng, 1) for _ in range(n)]))
+        table = table.union(documents(spark, enumerate(unrelated_pairs, n)))
         with task_totals(spark, tmp_path) as totals:
-            result = jaccard_join(table, count_links=False, trie_shingles=4000)
-            assert_rows(result.select("component_id"), [(0,)] * n)
+            result = jaccard_join(table, count_links=False, trie_shingles=2000)
+            assert result.where("component_id = 0").count() == n
         return totals["bytes_shuffled"]
 
-    assert bytes_shuffled(2000) < 5 * bytes_shuffled(500)
+    assert bytes_shuffled(6000) < 4 * bytes_shuffled(1500)
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -34,22 +34,29 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]
     texts = texts.fill_null("")
     for start, end in bounded_ranges(pc.binary_length(texts).to_numpy(), limit):
         yield texts[start:end].cast(pa.string())
+    # Workers outlive their tasks, and Arrow would keep the memory of their largest batch for good.
+    if texts.nbytes > BLOCK_BYTES:
+        pa.default_memory_pool().release_unused()
 
 
-def row_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def row_blocks(
+    batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """The :func:`text_blocks` of the ``text`` column, each after the rows that it comes from."""
     for batch in batches:
         start = 0
-        for texts in text_blocks(batch["text"]):
+        for texts in text_blocks(batch["text"], limit):
             yield batch.slice(start, len(texts)), texts
             start += len(texts)
 
 
-def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(
+    kernel: Callable[[pa.Array], pa.Array], returns: str, limit: int = BLOCK_BYTES
+) -> Callable[..., Column]:
     """A column function that applies ``kernel``, which gives one value per text, block by block."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(block) for block in text_blocks(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (kernel(block) for texts in batches for block in text_blocks(texts, limit))
 
     # The mark keeps the optimizer from running the kernel once for each use of its result.
     return F.arrow_udf(apply, returns).asNondeterministic()

@@ -20,7 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.normalizers import Replace
@@ -244,31 +244,52 @@ class Decoder:
             yield self.feed(ids[start : start + _CHUNK].tolist(), final=start + _CHUNK >= len(ids))
 
 
+def _encode_block(encoder: Encoder, texts: pa.Array, packed: bool) -> pa.Array:
+    rows = [b"".join(encoder.stream(text)) for text in texts.to_pylist()]
+    offsets = offsets_of([len(row) // PACKED_ID.itemsize for row in rows])
+    return ids_array(offsets, np.frombuffer(b"".join(rows), PACKED_ID), packed)
+
+
+def _decode_block(decoder: Decoder, ids: pa.Array) -> pa.Array:
+    return pa.array(["".join(decoder.stream(ids_of(row))) for row in ids], pa.string())
+
+
+def _n_tokens(packed: bool) -> Column:
+    return (F.octet_length("ids") / PACKED_ID.itemsize if packed else F.size("ids")).cast("bigint")
+
+
 def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
     """Add ``ids`` and ``n_tokens`` of each whole ``text``, replacing columns of those names.
 
     A null or empty text has no ids, and a special string in a text becomes its id. Every row is
     kept, repeated ones too. ``packed`` picks the form of ``ids`` (:mod:`twinsift.llm.tokens`).
     """
-    shared = share(documents.sparkSession, Encoder(vocabulary))
-
-    def encode_block(texts: pa.Array) -> pa.Array:
-        rows = [b"".join(shared.value.stream(text)) for text in texts.to_pylist()]
-        offsets = offsets_of([len(row) // PACKED_ID.itemsize for row in rows])
-        return ids_array(offsets, np.frombuffer(b"".join(rows), PACKED_ID), packed)
-
-    ids = text_function(encode_block, ids_type(packed))("text")
-    n_tokens = F.octet_length("ids") / PACKED_ID.itemsize if packed else F.size("ids")
-    encoded = spread(documents, ["doc_id"]).withColumn("ids", ids)
-    return encoded.withColumn("n_tokens", n_tokens.cast("bigint"))
+    encoder = share(documents.sparkSession, Encoder(vocabulary))
+    ids = text_function(lambda texts: _encode_block(encoder.value, texts, packed), ids_type(packed))
+    encoded = spread(documents, ["doc_id"]).withColumn("ids", ids("text"))
+    return encoded.withColumn("n_tokens", _n_tokens(packed))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add or replace ``decoded``, the text of ``ids`` in either form; it is empty for null."""
-    spellings = share(rows.sparkSession, vocabulary.spellings)
+    decoder = share(rows.sparkSession, Decoder(vocabulary.spellings))
 
     def decode_batch(ids: pa.Array) -> pa.Array:
-        decoder = Decoder(spellings.value)
-        return pa.array(["".join(decoder.stream(ids_of(row))) for row in ids], pa.string())
+        return _decode_block(decoder.value, ids)
 
     return rows.withColumn("decoded", F.arrow_udf(decode_batch, "string")("ids"))
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    coders = share(documents.sparkSession, (Encoder(vocabulary), Decoder(vocabulary.spellings)))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        encoder, decoder = coders.value
+        ids = _encode_block(encoder, texts, packed)
+        return pa.StructArray.from_arrays([ids, _decode_block(decoder, ids)], ["ids", "decoded"])
+
+    both = text_function(there_and_back, f"ids {ids_type(packed)}, decoded string")
+    coded = spread(documents, ["doc_id"]).withColumn("ids", both("text"))
+    apart = coded.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
+    return apart.withColumn("n_tokens", _n_tokens(packed))

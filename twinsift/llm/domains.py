@@ -53,13 +53,17 @@ class DomainClassifier:
     vocabulary: pa.Array
     weights: np.ndarray
 
+    def posteriors(self, words: Words) -> np.ndarray:
+        """One row per text and one column per domain."""
+        return _softmax(_features(words, self.vocabulary) @ self.weights)
+
     def membership(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of a whole text's ``n_tokens``, its words, and its ``posterior`` by domain."""
         shared = share(spark, self)
 
         def classify(texts: pa.Array) -> pa.StructArray:
-            words, model = Words.of(texts), shared.value
-            posterior = matrix_rows(_softmax(_features(words, model.vocabulary) @ model.weights))
+            words = Words.of(texts)
+            posterior = matrix_rows(shared.value.posteriors(words))
             return pa.StructArray.from_arrays([words.lengths, posterior], ["n_tokens", "posterior"])
 
         return text_function(classify, "n_tokens bigint, posterior array<double>")(text)

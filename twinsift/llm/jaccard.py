@@ -33,6 +33,7 @@ from twinsift.storage.scratch import materialize, materialize_counting
 _SET_OVERHEAD = 128
 
 _GROUP = ["trie", "shard", "is_probe"]
+_ENTRY = ["shingle", "set_id", "trie", "n_shingles", "reach", "is_early"]
 
 
 def _place(sets: DataFrame, trie_shingles: int) -> DataFrame:
@@ -132,24 +133,33 @@ def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     reach = F.expr(f"(n_listed - place) * {above + below} div {above} - n_shingles")
     marked = entries.withColumns({"reach": reach, "is_early": reach >= F.col("n_shingles")})
-    return marked.drop("shingles", "n_listed", "place", "n_copies", "next_trie")
+    return marked.select(*_ENTRY)
 
 
 def _routes(askers: DataFrame, entries: DataFrame) -> DataFrame:
-    """The tries in which each asking set may have a match.
+    """The tries in which each asking set may have a match outside its own ``component``.
 
     A late entry asks only for early ones, so boilerplate that is too short to make a link, however
     common, brings no sets together.
     """
     answers = F.when(F.col("is_early"), F.array(F.lit(True), F.lit(False)))
+    is_one_component = F.min("component") == F.max("component")
     directory = (
         entries.withColumn("is_early", F.explode(answers.otherwise(F.array(F.lit(True)))))
         .groupBy("shingle", "is_early", "trie")
-        .agg(F.min("n_shingles").alias("smallest"), F.max("reach").alias("farthest"))
+        .agg(
+            F.min("n_shingles").alias("smallest"),
+            F.max("reach").alias("farthest"),
+            F.when(is_one_component, F.min("component")).alias("only_component"),
+        )
+    )
+    asked = askers.withColumnRenamed("trie", "home")
+    return (
+        lookup(asked, directory, ["shingle", "is_early"], salt_by=["set_id"])
+        .where("smallest <= reach AND n_shingles <= farthest")
+        .where("trie != home AND component IS DISTINCT FROM only_component")
+        .select("set_id", "trie")
     )
-    asked = askers.select("shingle", "is_early", "set_id", "n_shingles", "reach")
-    met = lookup(asked, directory, ["shingle", "is_early"], salt_by=["set_id"])
-    return met.where("smallest <= reach AND n_shingles <= farthest").select("set_id", "trie")
 
 
 def _routed_edges(sets: DataFrame, routes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -164,36 +174,66 @@ def _label_or(own: str) -> Column:
     return F.coalesce("component", own)
 
 
-def _connecting_edges(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges that connect what all links do, without comparing sets that are already connected.
+def _contested(entries: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
+    """The entries of shingles that several components share, and how many of them there are.
 
-    Of two linked sets that their neighbours have not joined, at least one is outside the component
-    that has most entries of their first shared shingle. Only such outsiders travel to other tries,
-    so the cost of a family of near copies grows with its size and not with the square of it.
+    Each gets its own ``component``, the ``majority`` one of its shingle, and as ``anchor`` the trie
+    of the majority's entry that reaches farthest.
     """
-    near = _neighbour_edges(sets, threshold)
-    labels = component_labels(near).withColumnRenamed("doc_id", "set_id")
-    labelled = sets.join(labels, "set_id", "left").withColumn("component", _label_or("set_id"))
-    entries = materialize(_prefix_entries(labelled, threshold), "prefixes")
-    contested, n_contested = materialize_counting(
-        entries.groupBy("shingle", "component")
-        .count()
+    labels, n_labels = materialize_counting(component_labels(edges), "labels")
+    labels, unlabelled = labels.toDF("set_id", "component"), entries.select(*_ENTRY)
+    labelled = lookup(unlabelled, labels, ["set_id"], "left", table_rows=n_labels)
+    labelled = labelled.withColumn("component", _label_or("set_id"))
+    shingles, n_shingles = materialize_counting(
+        labelled.groupBy("shingle", "component")
+        .agg(F.count("*").alias("n"), F.max_by("trie", "reach").alias("anchor"))
         .groupBy("shingle")
-        .agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("n_components"))
-        .where("n_components > 1")
-        .selectExpr("shingle", "top.component AS majority"),
-        "contested",
+        .agg(F.max(F.struct("n", "component", "anchor")).alias("top"), F.count("*").alias("n"))
+        .where("n > 1")
+        .selectExpr("shingle", "top.component AS majority", "top.anchor"),
+        "contested-shingles",
     )
-    entries = lookup(entries, contested, ["shingle"], table_rows=n_contested, salt_by=["set_id"])
-    routes = _routes(entries.where("component != majority"), entries)
-    elsewhere = routes.join(sets.select("set_id", "trie"), ["set_id", "trie"], "left_anti")
-    return near.union(_routed_edges(sets, elsewhere, threshold))
+    contested = lookup(labelled, shingles, ["shingle"], table_rows=n_shingles, salt_by=["set_id"])
+    return materialize_counting(contested, "contested-entries")
+
+
+def _scout_routes(entries: DataFrame) -> DataFrame:
+    """Per shingle, each outside component sends its most promising set to the majority's anchor."""
+    outsiders = entries.where("component != majority").groupBy("shingle", "component", "anchor")
+    scouts = outsiders.agg(F.max(F.struct("reach", "set_id")).alias("scout"))
+    return scouts.selectExpr("scout.set_id", "anchor AS trie")
+
+
+def _outsider_routes(entries: DataFrame) -> DataFrame:
+    return _routes(entries.where("component != majority"), entries)
+
+
+def _connecting_edges(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Edges that connect what all links do, without comparing sets that are already connected.
+
+    Of two linked sets that are still apart, at least one is outside the component that has most
+    entries of their first shared shingle. So it is exact to send only such outsiders to other
+    tries. Neighbours and scouts leave few of them, which makes a family of near copies cost time
+    in proportion to its size and not to the square of it.
+    """
+    edges, entries = _neighbour_edges(sets, threshold), _prefix_entries(sets, threshold)
+    for plan_routes in (_scout_routes, _outsider_routes):
+        entries, n_entries = _contested(entries, edges)
+        if not n_entries:
+            break
+        edges = edges.union(_routed_edges(sets, plan_routes(entries), threshold))
+    return edges
 
 
 def _all_edges(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    entries = _prefix_entries(sets, threshold)
+    """Edges whose ``n_matched`` add up, per ``src``, to all documents that it matches."""
+    entries = _prefix_entries(sets, threshold).withColumn("component", F.col("set_id"))
     routes = _routes(entries, entries).union(sets.select("set_id", "trie"))
-    return _routed_edges(sets, routes, threshold)
+    # A traversal sees only shared shingles, and some sets have too few of them to match themselves.
+    above, below = threshold.as_integer_ratio()
+    unlike_self = sets.where(f"size(shingles) * {above + below}L < n_shingles * {2 * above}")
+    loops = unlike_self.selectExpr("set_id AS src", "set_id AS dst", "n_copies")
+    return _routed_edges(sets, routes, threshold).union(loops)
 
 
 def _link_counts(members: DataFrame, edges: DataFrame) -> DataFrame:

@@ -134,6 +134,6 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         best = names.take(np.where(has_letter, joint.argmax(axis=1), len(log_priors)))
         return pa.StructArray.from_arrays([best, posterior * has_letter], ["lang_pred", "score"])
 
-    prediction = text_function(predict, "lang_pred string, score double")("text")
-    rows = spread(documents, ["doc_id"]).select("doc_id", prediction.alias("prediction"))
+    prediction = text_function(predict, "lang_pred string, score double", WordCache.BLOCK_BYTES)
+    rows = spread(documents, ["doc_id"]).select("doc_id", prediction("text").alias("prediction"))
     return rows.select("doc_id", "prediction.*")

@@ -20,8 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.blocks import flat_lists
+from twinsift.llm.blocks import flat_lists, text_function
 from twinsift.llm.domains import DomainClassifier
+from twinsift.llm.sharing import share
+from twinsift.llm.words import Words
 from twinsift.operators.skew import spread
 from twinsift.storage.scratch import materialize
 
@@ -164,7 +166,12 @@ def mix(documents: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> D
     Texts are classified a second time instead of being joined to their rates, so none is shuffled.
     """
     _, curve = _fit(documents, classifier, recipe)
-    rate = curve.column(classifier.membership(documents.sparkSession, "text").posterior)
+    shared = share(documents.sparkSession, classifier)
+
+    def rates(texts: pa.Array) -> pa.Array:
+        return pa.array(curve(shared.value.posteriors(Words.of(texts))))
+
+    rate = text_function(rates, "double")("text")
     n_copies = _n_copies(rate, F.col("doc_id"), recipe.seed).cast("int")
     rows = spread(documents, ["doc_id"]).select(F.struct("*").alias("row"), n_copies.alias("n"))
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), "n"))).select("row.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.llm import bpe, jaccard, language, mixing, quality, sanitising, token_files
+from twinsift.llm import bpe, chat, jaccard, language, mixing, quality, sanitising, token_files
 from twinsift.llm.domains import DomainClassifier, fit_domains
 from twinsift.llm.identifiers import KINDS
 from twinsift.llm.lattice import Pieces
@@ -24,6 +24,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def chat_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One formatted example per assistant turn, with a loss mask over that reply alone."""
+    return chat.prefix_examples(read(spark, sf_dir, "conversations"))
+
+
 def byte_vocabulary() -> bpe.Vocabulary:
     """The byte-level BPE of 50,257 tokens."""
     return bpe.Vocabulary.load(tokenizer_file("byte_bpe_50k.json"))
@@ -31,9 +36,7 @@ def byte_vocabulary() -> bpe.Vocabulary:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
-    vocabulary = byte_vocabulary()
-    encoded = bpe.encode(read(spark, sf_dir, "documents"), vocabulary, packed=True)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read(spark, sf_dir, "documents"), byte_vocabulary(), packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -115,3 +118,17 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's article, without menus, notices, adverts, comments and markup."""
     pages = read(spark, sf_dir, "pages")
     return extract_main_text(pages, fit_block_classifier(pages))
+
+
+QUERIES = (
+    chat_examples,
+    bpe_round_trip,
+    token_file_round_trip,
+    predicted_languages,
+    quality_verdicts,
+    jaccard_components,
+    personal_data_spans,
+    domain_mixing_rates,
+    nearest_embeddings,
+    page_main_texts,
+)

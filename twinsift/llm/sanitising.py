@@ -255,16 +255,16 @@ def _with_results(documents: DataFrame, policy: Policy) -> DataFrame:
         F.sort_array(F.collect_set(F.struct("disclosure", "term_key"))).alias("hits")
     )
 
-    def rewrite(texts: pa.Array, found: pa.Array) -> pa.Array:
-        results = []
-        for rows, block in row_blocks([pa.record_batch({"text": texts, "hits": found})]):
-            for row, mentions in zip(rows.to_pylist(), _may_mention(block, shared.value)):
-                levels = {hit["term_key"]: hit["disclosure"] for hit in row["hits"] or ()}
-                if row["text"] and (levels or mentions):
-                    results.append(_sanitise_text(row["text"], levels, shared.value))
-                else:
-                    results.append((row["text"], []))
-        return pa.array(results, _RESULT)
+    def result_of(row: dict, has_mention: bool) -> tuple:
+        levels = {hit["term_key"]: hit["disclosure"] for hit in row["hits"] or ()}
+        if row["text"] and (levels or has_mention):
+            return _sanitise_text(row["text"], levels, shared.value)
+        return row["text"], []
+
+    def rewrite(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for rows, texts in row_blocks(pa.record_batch([*it], ["text", "hits"]) for it in batches):
+            results = map(result_of, rows.to_pylist(), _may_mention(texts, shared.value))
+            yield pa.array(results, _RESULT)
 
     rows = spread(documents, ["doc_id"]).select(
         F.xxhash64("doc_id").alias("doc_key"), F.struct("*").alias("row")

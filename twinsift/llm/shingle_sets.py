@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from twinsift.llm.blocks import list_array, offsets_of, row_blocks, run_starts
 from twinsift.llm.words import Words
-from twinsift.operators.skew import lookup, with_group_minimum
+from twinsift.operators.skew import lookup
 from twinsift.storage.scratch import materialize, materialize_counting
 
 # An ordered shingle is the binary logarithm of its frequency, followed by these bits of its hash.
@@ -62,11 +62,14 @@ def _sets(documents: DataFrame, width: int, listed: bool) -> DataFrame:
 
 
 def set_members(documents: DataFrame, width: int) -> DataFrame:
-    """Per ``doc_id``: its ``n_rows``, ``n_shingles``, and the first id with that set, ``set_id``."""
+    """Per ``doc_id``: ``n_rows``, ``n_shingles``, and the first id with that set, ``set_id``."""
     largest = F.max(F.struct("n_shingles", "set_key")).alias("largest")
     per_id = _sets(documents, width, False).groupBy("doc_id").agg(largest, F.count("*").alias("n"))
     stored = materialize(per_id.selectExpr("doc_id", "n AS n_rows", "largest.*"), "set-keys")
-    members = with_group_minimum(stored, ["set_key"], "doc_id", "set_id")
+    firsts = stored.groupBy("set_key").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n"))
+    copied, n_copied = materialize_counting(firsts.where("n > 1").drop("n"), "copied-sets")
+    members = lookup(stored, copied, ["set_key"], "left", table_rows=n_copied)
+    members = members.withColumn("set_id", F.coalesce("set_id", "doc_id"))
     return materialize(members.drop("set_key"), "set-members")
 
 
@@ -90,7 +93,9 @@ def _own_shingles(documents: DataFrame, width: int, share: Fraction) -> DataFram
     )
 
 
-def _screened(documents: DataFrame, members: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _screened(
+    documents: DataFrame, members: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
     """The distinct sets that the first count cannot rule out, with their ``n_copies``."""
     own = _own_shingles(documents, width, _SCREEN_MARGIN * (1 - threshold))
     distinct = members.where("n_shingles > 0").groupBy("set_id", "n_shingles")
@@ -99,7 +104,8 @@ def _screened(documents: DataFrame, members: DataFrame, width: int, threshold: F
     wanted = sized.join(own, "set_id", "left").where(
         (F.col("n_rows") > 1) | (n_shared >= least_overlap(threshold))
     )
-    wanted, n_wanted = materialize_counting(wanted.selectExpr("set_id AS doc_id", "n_copies"), "kept")
+    wanted = wanted.selectExpr("set_id AS doc_id", "n_copies")
+    wanted, n_wanted = materialize_counting(wanted, "screened-ids")
     texts = lookup(documents, wanted, ["doc_id"], "left_semi", table_rows=n_wanted)
     sets = _sets(texts, width, True).join(wanted, "doc_id").groupBy("doc_id", "n_copies")
     largest = sets.agg(F.max(F.struct("n_shingles", "set_key", "shingles")).alias("largest"))
@@ -112,7 +118,7 @@ def ordered_sets(
 ) -> DataFrame:
     """``set_id``, ``n_copies``, ``n_shingles`` and ``shingles`` of the sets that may have a link.
 
-    Only shingles that several of the sets have are listed, in one global order with rare ones first.
+    Only shingles that several of the sets have are listed, in one global order, rare ones first.
     """
     described = ["set_id", "n_copies", "n_shingles"]
     sets = _screened(documents, members, width, threshold)

@@ -34,6 +34,7 @@ from twinsift.llm.scratch import sparing_disk
 from twinsift.llm.sharing import share
 from twinsift.llm.tokenizing import BlockTokenizer
 from twinsift.llm.tokens import ids_array, ids_type
+from twinsift.llm.words import WordCache
 from twinsift.storage import filesystem
 from twinsift.storage.scratch import materialize
 
@@ -103,7 +104,7 @@ def _drafts(
     shared = share(documents.sparkSession, tokenizer)
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-        for rows, texts in row_blocks(batches):
+        for rows, texts in row_blocks(batches, WordCache.BLOCK_BYTES):
             offsets, ids = flat_lists(shared.value.encode(texts))
             ended = np.insert(ids, offsets[1:], end_id)
             yield Shard(rows["doc_id"].to_numpy().copy(), np.diff(offsets) + 1, ended)

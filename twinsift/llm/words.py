@@ -141,9 +141,12 @@ def count_words(rows: DataFrame, split: Callable[[pa.Array], Words]) -> DataFram
 class WordCache:
     """Remembers a costly function of words until ``max_bytes`` are full; frequent ones come early.
 
-    As part of a broadcast value it lives as long as a Python worker keeps that value.
+    As part of a broadcast value it lives as long as a Python worker keeps that value. Every call
+    passes over all that it holds, so it is best asked for the words of ``BLOCK_BYTES`` of text.
     """
 
+    BLOCK_BYTES = 4 << 20
+
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20) -> None:
         self._compute = compute
         self._max_bytes = max_bytes
