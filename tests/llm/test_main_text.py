@@ -42,6 +42,13 @@ LAYOUTS = {
     "sections": f"<div>{LINKS}</div><section>{ARTICLE.replace('<h2>', '</section><section><h2>')}",
     "site title": f"<div><h1>Site</h1></div><article>{ARTICLE}</article>",
     "unnamed comments": f"<div>{ARTICLE}</div><div>" + f"<div><p>{OTHER}</p></div>" * 9 + "</div>",
+    "glued names": f"<div id=topnav>{OTHER}</div><div id=maincontent>{ARTICLE}<div class=sharebar>"
+    f"{OTHER}</div></div><ol class=commentlist><li>{prose(4, 900)}</ol>",
+    "closing heading": f"<article>{ARTICLE}<h2>3 comments</h2>{COMMENTS}<p>{OTHER}</article>",
+    "headed section": f"<main><div>{ARTICLE}</div><div><h3>Comments (2)</h3><p>{OTHER}</div>",
+    "advert label": f"<article>{ARTICLE}<div>Advertisement<br><a href=x>Buy</a></div></article>",
+    "lesser title": f"<div>{LINKS}</div><div><h2>Title</h2><div class=entry>{BODY}</div></div>",
+    "longer neighbour": f"<div><p>{prose(4, 220)}</div><div role=main>{ARTICLE}</div>",
 }
 
 
@@ -76,6 +83,12 @@ def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop(weights):
     assert "A link" not in alone and "A link" in page.main_text(weights)
 
 
+def test_an_article_may_speak_of_comments_and_adverts(weights):
+    lines = ["Title", "3 comments", f"Sponsored {FIRST}.", "Comments on style", LAST]
+    page = "<article><h1>{}</h1><h4>{}</h4><p>{}<h2>{}</h2><p>{}</article>".format(*lines)
+    assert Page(page).main_text(weights) == " ".join(lines)
+
+
 def test_markup_references_and_white_space(weights):
     page = (
         "<title>no</title><script>'</p>no'</script><article><p> a<b>b</b><i>c<br>d\n\te&amp;lt;"

@@ -47,13 +47,27 @@ _BOILERPLATE_WORDS = (
     "ads? adsbygoogle advert[a-z]* alertdialog banner breadcrumbs? comments? complementary consent "
     "contentinfo cookies? copyright disqus footer gdpr login masthead menu modal nav navbar "
     "navigation newsletter notice pager pagination paywall popup promo[a-z]* recommended related "
-    "replies reply share sharing side-?bar signup skip social sponsor[a-z]* subscribe toolbar "
-    "topbar widgets?"
+    "replies reply respond responses share sharing side-?bar signup skip social sponsor[a-z]* "
+    "subscribe toolbar topbar widgets?"
 ).split()
-_WORD_OF_NAME = r"(?<!\S)(?!(?:category|has|no|tag|with)[-_])(?:\S*[^a-z\s])?(?:{})(?![a-z])"
+# The word may be glued to a place before it and a shape after it, as in topnav and commentlist.
+_WORD_OF_NAME = (
+    r"(?<!\S)(?!(?:category|has|no|tag|with)[-_])(?:\S*[^a-z\s])?(?:main|page|side|site|sub|top)?"
+    r"(?:{})(?:area|bar|block|box|links|list|posts|slot|wrap)?(?![a-z])"
+)
 _BOILERPLATE_NAME = re.compile(_WORD_OF_NAME.format("|".join(_BOILERPLATE_WORDS)))
 _HEADER_NAME = re.compile(r"(?<!\S)(?:(?:global|main|page|site|top)[-_]+)?header(?![a-z])")
+_CONTENT_NAME = re.compile(
+    r"(?<!\S)(?:article|content|h?entry|main|post|story)(?:[-_]*(?:body|content|text))?(?!\S)"
+)
+
+# Words that are common in boilerplate, headings that end the article, and labels of adverts.
 _STOCK_PHRASES = ("©", "advertis", "cookie", "newsletter", "privacy", "rights reserved", "sponsor")
+_CLOSING_HEADING = re.compile(
+    r"(?i)(?:\d+ )?(?:(?:reader |user )?comments|comentarios|commentaires|kommentare|replies"
+    r"|1 comment|leave a (?:comment|reply)|related (?:articles|posts|stories))[\W\d]*"
+)
+_ADVERT_LABEL = re.compile(r"(?i)(?:advertisement|anzeige|publicidad|publicité|sponsored)\b\W*")
 
 # What markup adds to the log odds: inside the article, outside it, and in named boilerplate.
 _INSIDE, _OUTSIDE, _NAMED = 4.0, -8.0, -30.0
@@ -78,6 +92,29 @@ def _continues(other: Element, part: Element) -> bool:
     return is_alike and (part.tag == "section" or bool(part.names))
 
 
+def _ends_sentence(text: str) -> bool:
+    return text.rstrip("\"'”’»)").endswith((".", "!", "?", "…", "。"))
+
+
+def _is_advert(block: Block) -> bool:
+    """Whether a block has nothing but an advert's label and links."""
+    label = _ADVERT_LABEL.match(block.text)
+    return bool(label) and len(block.text) - label.end() <= block.link_chars + block.n_links
+
+
+def _closing_headings(blocks: list[Block]) -> set[Element]:
+    """Headings such as "3 comments", unless they stand between a title and its first sentence."""
+    found, is_after_sentence = set(), False
+    for block in blocks:
+        if block.element.tag not in HEADINGS:
+            is_after_sentence |= _ends_sentence(block.text)
+        elif block.element.tag == "h1":
+            is_after_sentence = False
+        elif is_after_sentence and _CLOSING_HEADING.fullmatch(block.text):
+            found.add(block.element)
+    return found
+
+
 def _describe(block: Block, parents_link_share: float, in_densest_container: bool) -> tuple:
     """The features. A block with several links is its own group; any other is in its parent's."""
     text, lowered = block.text, block.text.lower()
@@ -86,7 +123,7 @@ def _describe(block: Block, parents_link_share: float, in_densest_container: boo
         math.log1p(max(text.count(" ") + 1, len(text) / 12)),
         block.link_chars / len(text),
         block.link_chars / len(text) if block.n_links > 1 else parents_link_share,
-        text.rstrip("\"'”’»)").endswith((".", "!", "?", "…", "。")),
+        _ends_sentence(text),
         block.element.tag in HEADINGS,
         block.element.tag == "h1",
         any(phrase in lowered for phrase in _STOCK_PHRASES),
@@ -104,11 +141,11 @@ class Page:
             is_own = element.tag in CONTAINERS
             self._container[element] = element if is_own else self._container[element.parent]
         self._named = self._named_boilerplate()
-        densest, article = self._subtrees(self._densest()), self._subtrees(self._article())
-        link_shares = self._link_shares()
+        self._titled = {self._container[it] for it in +self._prose(self._named) if it.tag == "h1"}
+        article, link_shares = self._article(), self._link_shares()
         rows = [
-            _describe(block, link_shares.get(block.element.parent, 0), block.element in densest)
-            for block in self.blocks
+            _describe(block, link_shares.get(block.element.parent, 0), in_densest)
+            for block, in_densest in zip(self.blocks, self._within(self._densest()))
         ]
         self.features = np.array(rows, float).reshape(-1, len(PRIOR))
         self.evidence = self._evidence(article)
@@ -138,23 +175,40 @@ class Page:
         prose = self._totals(self._prose(self._named))
         return {element: n / (n + prose[element]) for element, n in self._totals(linked).items()}
 
-    def _subtrees(self, tops: list[Element]) -> set[Element]:
-        inside = set(tops)
+    def _within(self, tops: list[Element]) -> np.ndarray:
+        """Which blocks lie in these elements. If none is a title, the heading before counts too."""
+        below = set(tops)
         for element in self._elements:
-            if element.parent in inside:
-                inside.add(element)
+            if element.parent in below:
+                below.add(element)
+        inside = np.array([block.element in below for block in self.blocks], bool)
+        tags = np.array([block.element.tag for block in self.blocks], object)
+        if "h1" not in tags[inside]:
+            is_title = (tags[:-1] == "h1") | ((tags[:-1] == "h2") & (tags[1:] != "h2"))
+            inside[:-1] |= is_title & inside[1:]
         return inside
 
     def _holders(self, tag: str, ignored: set[Element]) -> Counter:
         found = (element for element in self._elements if element.tag == tag)
         return self._totals(Counter(element for element in found if element not in ignored))
 
+    def _n_hints(self, container: Element) -> int:
+        """Of two signs of content, how many a container has: a title of its own, and its name."""
+        return (container in self._titled) + bool(_CONTENT_NAME.search(container.names))
+
     def _named_boilerplate(self) -> set[Element]:
-        """The elements in one that names itself boilerplate, unless that one wraps the article."""
+        """The elements in one that is boilerplate by its name or by a closing heading before it.
+
+        One that wraps the article is never that.
+        """
         prose = self._totals(self._prose(set()))
         mains, titles, articles = (self._holders(tag, set()) for tag in ("main", "h1", "article"))
-        named, in_article = set(), set()
+        closing_headings = _closing_headings(self.blocks)
+        named, in_article, closed = set(), set(), set()
         for element in self._elements:
+            if element in closing_headings:
+                closed.add(element.parent)
+            is_late = element.parent in closed and element not in titles
             is_header = element.tag == "header" or _HEADER_NAME.search(element.names)
             says_so = element.tag in _BOILERPLATE_TAGS or _BOILERPLATE_NAME.search(element.names)
             if _is_article(element) or element.parent in in_article:
@@ -162,20 +216,20 @@ class Page:
                 is_header = False
             is_most = prose[element] > prose[None] / 2 and not is_header
             wraps = element in mains or (is_most and element in (titles or articles))
-            is_named = (says_so or is_header) and element.box is element and not wraps
+            is_named = (says_so or is_header or is_late) and element.box is element and not wraps
             if is_named or element.parent in named:
                 named.add(element)
         return named
 
     def _article(self) -> list[Element]:
-        """The article element with the title or with most of the text, or else the main element."""
+        """The article element with the title or with most of the text, or else a main container."""
         prose, with_title = self._totals(self._prose(self._named)), self._holders("h1", self._named)
 
         def merit(element: Element) -> tuple:
             stands_out = element in with_title or prose[element] > prose[None] / 2
             return stands_out and element.tag == "article", element in with_title, prose[element]
 
-        landmarks = filter(_is_article, self._elements)
+        landmarks = (it for it in self._elements if _is_article(it) or self._n_hints(it) == 2)
         found = (it for it in landmarks if it in with_title or prose[it] > prose[None] / 3)
         return heapq.nlargest(1, found, key=merit)
 
@@ -185,22 +239,17 @@ class Page:
         for element, chars in self._prose(self._named).items():
             container = self._container[element]
             weight = chars + _TITLE_CHARS * (element.tag == "h1")
-            scores[container] += weight
+            scores[container] += weight + self._n_hints(container) * chars
             if container.parent:
                 share = 0.8 if container is element else 0.5
                 scores[self._container[container.parent]] += share * weight
         best = max(scores, key=scores.get, default=None)
         return [other for other in scores if other is best or _continues(other, best)]
 
-    def _evidence(self, article: set[Element]) -> np.ndarray:
-        elements = [block.element for block in self.blocks]
-        inside = np.array([element in article for element in elements], bool)
-        titles = np.array([element.tag == "h1" for element in elements], bool)
-        if not (inside & titles).any():
-            # An article without a title takes the one that stands right before it.
-            inside[:-1] |= titles[:-1] & inside[1:]
-        evidence = np.where(inside, _INSIDE, _OUTSIDE if article else 0.0)
-        return np.where([element in self._named for element in elements], _NAMED, evidence)
+    def _evidence(self, article: list[Element]) -> np.ndarray:
+        evidence = np.where(self._within(article), _INSIDE, _OUTSIDE if article else 0.0)
+        is_named = [block.element in self._named or _is_advert(block) for block in self.blocks]
+        return np.where(is_named, _NAMED, evidence)
 
     def ties(self) -> Iterator[tuple[int, int, int]]:
         """The edges to the block before, and to the last one of the same container."""
