@@ -24,6 +24,7 @@ from twinsift.streaming.job import parquet_stream
 
 ROWS = odd_tables.odd_rows()
 PROFILE = signed_profile()
+CRASH = "made-up crash"
 DELIVERIES = sorted(set(ROWS["doc_feed"]), key=lambda row: (row[3], row[0]))
 
 
@@ -50,10 +51,11 @@ def run(request, spark, tmp_path, monkeypatch):
         request.getfixturevalue("large_scale")
 
     def crashing_after(function, when):
-        def wrapper(*args):
-            function(*args)
+        def wrapper(*args, **options):
+            result = function(*args, **options)
             if when(*args):
-                raise RuntimeError("made-up crash")
+                raise RuntimeError(CRASH)
+            return result
 
         return wrapper
 
@@ -65,7 +67,7 @@ def run(request, spark, tmp_path, monkeypatch):
         stream = parquet_stream(spark, f"{tmp_path}/inbox", SCHEMAS[table], files_per_batch=1)
 
         job = build(f"{tmp_path}/work")
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=CRASH):
             if at_first_commit:
                 commit = crashing_after(merge_table.commit, lambda *args: args[-1].endswith("1"))
                 patch.setattr(merge_table, "commit", commit)
