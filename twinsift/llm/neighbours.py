@@ -28,7 +28,7 @@ from twinsift.llm.kmeans_tree import KMeansTree
 from twinsift.llm.sampling import sample_by_key
 from twinsift.llm.sharing import share
 from twinsift.llm.words import mixed
-from twinsift.operators.skew import lookup
+from twinsift.operators.skew import lookup, spread
 from twinsift.storage.scratch import materialize, materialize_counting
 
 log = logging.getLogger(__name__)
@@ -266,4 +266,4 @@ class TreeIndex:
                 yield from routed.append_column("shard", [shard[order][starts]]).to_batches()
 
         schema = "query_id bigint, embedding array<double>, leaves array<int>, shard bigint"
-        return queries.mapInArrow(route, schema)
+        return spread(queries, ["query_id"]).mapInArrow(route, schema)
