@@ -6,11 +6,12 @@ import math
 import re
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.rows import documents, odd_rows, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, task_totals
 from twinsift.llm import queries
 from twinsift.llm.identifiers import KINDS, find_identifiers
 from twinsift.llm.sanitising import Policy, find_personal_data, revealing_terms, sanitise
@@ -85,6 +86,34 @@ def test_revealing_terms_are_removed_or_generalised(spark, any_scale):
     assert_rows(result.select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("n_close", [0, 2])
+def test_a_byline_goes_with_the_address_in_a_distant_footer(spark, n_close):
+    bodies = [prose(n, 5 if n < n_close else 400) for n in range(10)]
+    texts = [f"Zorbla {body} zq@example.org" for body in bodies]
+    others = [prose(seed, 60) for seed in range(100, 190)]
+    result = sanitise(documents(spark, enumerate(texts + others))).select("doc_id", "text")
+    assert_rows(result, list(enumerate([f" {body} [EMAIL]" for body in bodies] + others)))
+
+
+def test_only_terms_too_common_for_the_threshold_are_left_out(spark):
+    # With the address in 4 of 100 documents, a term of 20 discloses half of it.
+    texts = [f"quux fenwick {prose(n, 200)} zq@example.org" for n in range(4)]
+    texts += ["quux fenwick"] * 16 + ["fenwick"] + [prose(seed, 60) for seed in range(100, 179)]
+    found = revealing_terms(documents(spark, enumerate(texts)), Policy(generalise_from=0.499))
+    assert_rows(found.where("term IN ('quux', 'fenwick')"), [("quux", 0.5, 0.5)])
+
+
+def test_a_copied_list_of_addresses_costs_linear_shuffles(spark, tmp_path):
+    def bytes_shuffled(n: int) -> int:
+        page = " ".join(f"Name{i} user{i}@example.org" for i in range(n))
+        table = documents(spark, enumerate([page, page, *(prose(seed, 5) for seed in range(20))]))
+        with task_totals(spark, tmp_path) as totals:
+            assert revealing_terms(table).count() == n
+        return totals["bytes_shuffled"]
+
+    assert bytes_shuffled(2000) < 5 * bytes_shuffled(500)
+
+
 def test_own_protected_and_broader_terms(spark):
     texts = [f"{prose(n, 40)} Glimpox, needs fenwick." for n in range(4)] + ["More fenwick!"]
     texts += [f"needs {prose(seed, 40)}" for seed in range(100, 150)]

@@ -5,8 +5,9 @@ well. After Sánchez and Batet (*C-sanitized*, 2016), a term ``t`` discloses the
 
     PMI(c; t) / IC(c)  =  log(p(c | t) / p(c)) / -log p(c)
 
-of the information in a protected entity ``c``, with probabilities from the whole corpus. Terms that
-disclose much are generalised and those that disclose nearly all are removed:
+of the information in a protected entity ``c``, with probabilities from the whole corpus. The two go
+together in every document that has both, however far apart. Terms that disclose much are
+generalised and those that disclose nearly all are removed:
 
 - in the documents that mention the entity, once a second document ties the term to it;
 - in all documents, once enough unrelated ones do.
@@ -43,7 +44,12 @@ GENERALISED, REMOVED, PROTECTED = "generalised", "removed", "protected"
 _WITNESS_WIDTH = 5
 
 _CONTEXT = pa.struct(
-    dict(doc_key=pa.int64(), entity=pa.binary(), witness=pa.int64(), terms=pa.list_(pa.string()))
+    {
+        "doc_key": pa.int64(),
+        "witness": pa.int64(),
+        "entities": pa.list_(pa.binary()),
+        "terms": pa.list_(pa.string()),
+    }
 )
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
@@ -53,22 +59,21 @@ _RESULT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 class Policy:
     """What is protected, and how much a term may disclose of it.
 
-    Besides the identifiers, each of the lower-case ``protected_terms`` is an entity. A term goes
-    with an entity where it is within ``reach`` words of it, and is judged in other documents too
-    once ``min_support`` unrelated ones show that. A term is generalised to its entry in
-    ``broader_terms`` or else to ``[NUMBER]``, ``[NAME]`` or ``[TERM]``, by its shape.
+    Besides the identifiers, each of the lower-case ``protected_terms`` is an entity. A term that
+    goes with an entity is judged in other documents too once ``min_support`` unrelated ones show
+    that. A term is generalised to its entry in ``broader_terms`` or else to ``[NUMBER]``,
+    ``[NAME]`` or ``[TERM]``, by its shape.
     """
 
     generalise_from: float = 0.9
     remove_from: float = 0.95
     min_support: float = 3.0
-    reach: int = 100
     protected_terms: tuple[str, ...] = ()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if not 0 < self.generalise_from <= self.remove_from or self.reach < 1:
-            raise ValueError("a policy needs 0 < generalise_from <= remove_from and reach >= 1")
+        if not 0 < self.generalise_from <= self.remove_from:
+            raise ValueError("a policy needs 0 < generalise_from <= remove_from")
 
     def replacement(self, kind: str, value: str) -> str:
         """What stands in the sanitised text for a span of this kind and content."""
@@ -111,16 +116,14 @@ class _Text:
         ranges = zip(self._starts[found].tolist(), self._ends[found].tolist())
         return [Span(kind, start, end) for start, end in ranges]
 
-    def contexts(self, reach: int) -> dict[str, list[str]]:
-        """The distinct terms within reach of each entity's mentions."""
-        codes: dict[str, set[int]] = {}
-        for span in self.mentions:
-            first, end = self._words_under(span)
-            near = slice(max(0, first - reach), end + reach)
-            found = self.terms.codes[near][self._is_free[near]].tolist()
-            codes.setdefault(entity_of(span, self.text), set()).update(found)
-        spellings = self.terms.distinct.to_pylist()
-        return {entity: [spellings[code] for code in found] for entity, found in codes.items()}
+    def entities(self) -> list[bytes]:
+        """The hash of each distinct entity that is mentioned."""
+        found = {entity_of(span, self.text) for span in self.mentions}
+        return [xxhash.xxh3_128_digest(entity.encode()) for entity in found]
+
+    def free_terms(self) -> list[str]:
+        """The distinct terms of the whole text outside its mentions."""
+        return self.terms.distinct.take(np.unique(self.terms.codes[self._is_free])).to_pylist()
 
 
 def _may_mention(texts: pa.Array, policy: Policy) -> list[bool]:
@@ -134,7 +137,7 @@ def _may_mention(texts: pa.Array, policy: Policy) -> list[bool]:
 
 
 def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``doc_key`` and ``entity``, stored as a hash only: a ``witness`` and the ``terms``."""
+    """Per text with ``entities``, which are stored as hashes only: a ``witness`` and ``terms``."""
     shared = share(texts.sparkSession, policy)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,9 +146,7 @@ def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
             for row in rows.filter(_may_mention(block, shared.value)).to_pylist():
                 text = _Text(row["text"], shared.value)
                 witness = text.terms.windows(_WITNESS_WIDTH)[1].view(np.int64).min()
-                for entity, terms in text.contexts(shared.value.reach).items():
-                    digest = xxhash.xxh3_128_digest(entity.encode())
-                    found.append((row["doc_key"], digest, witness, terms))
+                found.append((row["doc_key"], witness, text.entities(), text.free_terms()))
             yield pa.RecordBatch.from_struct_array(pa.array(found, _CONTEXT))
 
     return texts.mapInArrow(gather, from_arrow_type(_CONTEXT))
@@ -174,26 +175,65 @@ def _disclosure(n_docs: int, support: Column) -> Column:
     return 1 + F.log(support / (F.col("n_term") - discounted)) / information
 
 
+def _may_disclose(n_docs: int, n_entity: Column, policy: Policy) -> Column:
+    """Whether a term of ``n_term`` documents is rare enough to reach the policy's lower threshold.
+
+    It discloses most if all the entity's documents have it and none is discounted as a copy. The
+    bound rises with ``n_entity``, and the added 1 keeps rounding from losing a term right on it.
+    """
+    return F.col("n_term") <= n_entity * F.pow(n_docs / n_entity, 1 - policy.generalise_from) + 1
+
+
+def _mentions(contexts: DataFrame, n_docs: int) -> DataFrame:
+    """One row per context and ``entity``, with the number ``n_entity`` of the entity's documents.
+
+    Entities of the very same documents give every term the same score, so one stands for them all.
+    That keeps a list of addresses from pairing each of them with each of its names.
+    """
+    mentions = contexts.withColumn("entity", F.explode("entities")).drop("entities", "terms")
+    fingerprint = F.struct(F.min("row_no"), F.sum(F.xxhash64("row_no").cast("decimal(28,0)")))
+    entities, n_entities = materialize_counting(
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("n_entity"), fingerprint.alias("fingerprint"))
+        .where(F.col("n_entity").between(2, n_docs - 1))
+        .groupBy("n_entity", "fingerprint")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "n_entity"),
+        "entities",
+    )
+    return lookup(mentions, entities, ["entity"], table_rows=n_entities, salt_by=["row_no"])
+
+
+def _sightings(texts: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
+    """Per document, each ``entity`` with every ``term`` that is rare enough to disclose it."""
+    contexts = _contexts(texts, policy).withColumn("row_no", F.monotonically_increasing_id())
+    contexts = materialize(contexts, "contexts")
+    mentions, n_mentions = materialize_counting(_mentions(contexts, n_docs), "mentions")
+    most_mentions = mentions.agg(F.max("n_entity")).first()[0] or 1
+    frequencies = _term_keys(texts).groupBy("term_key").agg(F.count("*").alias("n_term"))
+    frequencies = frequencies.where(_may_disclose(n_docs, F.lit(most_mentions), policy))
+    terms = contexts.select("row_no", F.explode("terms").alias("term"))
+    terms = terms.withColumn("term_key", F.xxhash64("term"))
+    rare = lookup(terms, frequencies, ["term_key"], salt_by=["row_no"]).drop("term_key")
+    rare = materialize(rare, "rare-terms")
+    together = lookup(rare, mentions, ["row_no"], table_rows=n_mentions, salt_by=["term"])
+    return together.where(_may_disclose(n_docs, F.col("n_entity"), policy))
+
+
 def _evidence(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """Each document's sightings of a term near an entity, and the pairs that disclose too much."""
-    texts, n_docs = _keyed_texts(documents), documents.count()
-    contexts = materialize(_contexts(texts, policy), "contexts")
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    entities = entities.where(F.col("n_entity").between(2, n_docs - 1))
-    entities, n_entities = materialize_counting(entities, "entities")
-    sightings = lookup(contexts, entities, ["entity"], table_rows=n_entities, salt_by=["doc_key"])
-    sightings = sightings.select("*", F.explode("terms").alias("term")).drop("terms")
-    pairs = materialize(
-        sightings.groupBy("entity", "n_entity", "term", "witness")
+    """Each document's sightings of a term with an entity, and the pairs that disclose too much."""
+    n_docs = documents.count()
+    sightings = _sightings(_keyed_texts(documents), n_docs, policy)
+    pair = ["entity", "n_entity", "term", "n_term"]
+    pairs = (
+        sightings.groupBy(*pair, "witness")
         .count()
-        .groupBy("entity", "n_entity", "term", F.xxhash64("term").alias("term_key"))
+        .groupBy(*pair)
         .agg(F.sum("count").alias("n_both"), F.sum(F.pow("count", 2)).alias("squares"))
-        .where("n_both >= 2"),
-        "co-occurrences",
+        .where("n_both >= 2")
     )
-    frequencies = _term_keys(texts).groupBy("term_key").agg(F.count("*").alias("n_term"))
     unrelated = F.pow("n_both", 2) / F.col("squares")
-    scored = lookup(pairs, frequencies, ["term_key"], salt_by=["entity"]).select(
+    scored = pairs.select(
         "entity",
         "term",
         _disclosure(n_docs, F.col("n_both")).alias("beside_entity"),
