@@ -114,6 +114,26 @@ def test_a_copied_list_of_addresses_costs_linear_shuffles(spark, tmp_path):
     assert bytes_shuffled(2000) < 5 * bytes_shuffled(500)
 
 
+def test_unique_names_go_and_rare_words_stay_beside_an_address_seen_once(spark, any_scale):
+    cases = {
+        "Zorbla Quux sells glimpox. Ask zq@example.org": "  sells glimpox. Ask [EMAIL]",
+        "Snarfing helps. Ask Dr. Fenwick at 10.0.0.1": "Snarfing helps. Ask Dr.  at [IP]",
+        "Vexlo <v@example.org>, account 77-4312": " <[EMAIL]>, account ",
+        "Ask Plimb at desk@example.org": "Ask  at [EMAIL]",
+        "Ask at desk@example.org": "Ask at [EMAIL]",
+        "Ask Wobbet": "Ask Wobbet",
+    }
+    others = [f"Ask Dr. Who at account {prose(seed, 20)}" for seed in range(50)]
+    result = sanitise(documents(spark, enumerate([*cases, *others]))).select("doc_id", "text")
+    assert_rows(result, list(enumerate([*cases.values(), *others])))
+
+
+def test_an_ordinary_word_seen_once_is_scored_with_smoothing(spark):
+    texts = ["glimpox Zorbla zq@example.org", *(prose(seed, 20) for seed in range(20))]
+    found = revealing_terms(documents(spark, enumerate(texts)), Policy(generalise_from=0.4))
+    assert_rows(found, [("zorbla", 1.0, None), ("glimpox", 0.5, None)])
+
+
 def test_own_protected_and_broader_terms(spark):
     texts = [f"{prose(n, 40)} Glimpox, needs fenwick." for n in range(4)] + ["More fenwick!"]
     texts += [f"needs {prose(seed, 40)}" for seed in range(100, 150)]

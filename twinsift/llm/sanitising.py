@@ -9,12 +9,16 @@ of the information in a protected entity ``c``, with probabilities from the whol
 together in every document that has both, however far apart. Terms that disclose much are
 generalised and those that disclose nearly all are removed:
 
-- in the documents that mention the entity, once a second document ties the term to it;
+- in the documents that mention the entity, be it only one;
 - in all documents, once enough unrelated ones do.
 
 For the second rule, the documents that have both are grouped by their smallest shingle hash, and
 groups of sizes ``n`` count as ``sum(n)**2 / sum(n**2)`` documents: about 1 for a family of copies,
 and their number for unrelated ones. So a much copied page does not taint its words elsewhere.
+
+Where a single document has both, counts cannot tell a unique name from any other rare word, so the
+spelling is the prior. A name or number keeps its share. For another word, ``p(c | t)`` is smoothed
+to its geometric mean with ``p(c)``, which halves the share.
 """
 
 from __future__ import annotations
@@ -43,12 +47,19 @@ GENERALISED, REMOVED, PROTECTED = "generalised", "removed", "protected"
 
 _WITNESS_WIDTH = 5
 
+# The part of its disclosure that an ordinary word keeps if one document alone ties it to an entity.
+_LONE_WORD_WEIGHT = 0.5
+
+_SENTENCE_END = re.compile("[.!?…。！？]")
+_TITLES = frozenset("dr dra hr fr mlle mme mr mrs ms mx prof sr sra srta".split())
+
+_TERM = pa.struct({"term": pa.string(), "is_specific": pa.bool_()})
 _CONTEXT = pa.struct(
     {
         "doc_key": pa.int64(),
         "witness": pa.int64(),
         "entities": pa.list_(pa.binary()),
-        "terms": pa.list_(pa.string()),
+        "terms": pa.list_(_TERM),
     }
 )
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
@@ -121,9 +132,32 @@ class _Text:
         found = {entity_of(span, self.text) for span in self.mentions}
         return [xxhash.xxh3_128_digest(entity.encode()) for entity in found]
 
-    def free_terms(self) -> list[str]:
-        """The distinct terms of the whole text outside its mentions."""
-        return self.terms.distinct.take(np.unique(self.terms.codes[self._is_free])).to_pylist()
+    def _is_specific(self) -> np.ndarray:
+        """Whether each word has a digit or is written as a name.
+
+        The capital that opens a sentence shows a name only if another one or a mention follows.
+        The full stop of an initial or a title ends no sentence.
+        """
+        places = np.flatnonzero(self._ends > self._starts)
+        starts, ends = self._starts[places].tolist(), self._ends[places].tolist()
+        words = [self.text[start:end] for start, end in zip(starts, ends)]
+        is_capital = np.array([word[0].isupper() for word in words], bool)
+        is_short = np.array([len(word) == 1 or word.lower() in _TITLES for word in words], bool)
+        gaps = zip(ends, starts[1:])
+        goes_on = np.array([not _SENTENCE_END.search(self.text, *gap) for gap in gaps], bool)
+        goes_on |= (is_capital & is_short)[:-1]
+        leads = goes_on & (is_capital | ~self._is_free[places])[1:]
+        is_name = is_capital & (np.append(False, goes_on) | np.append(leads, False))
+        has_digit = [not word.isalpha() and any(map(str.isdigit, word)) for word in words]
+        found = np.zeros_like(self._is_free)
+        found[places] = is_name | np.array(has_digit, bool)
+        return found
+
+    def free_terms(self) -> list[tuple[str, bool]]:
+        """The distinct terms outside mentions, each with whether it is ever a name or number."""
+        codes = np.unique(self.terms.codes[self._is_free])
+        is_specific = np.isin(codes, self.terms.codes[self._is_free & self._is_specific()])
+        return list(zip(self.terms.distinct.take(codes).to_pylist(), is_specific.tolist()))
 
 
 def _may_mention(texts: pa.Array, policy: Policy) -> list[bool]:
@@ -195,7 +229,7 @@ def _mentions(contexts: DataFrame, n_docs: int) -> DataFrame:
     entities, n_entities = materialize_counting(
         mentions.groupBy("entity")
         .agg(F.count("*").alias("n_entity"), fingerprint.alias("fingerprint"))
-        .where(F.col("n_entity").between(2, n_docs - 1))
+        .where(F.col("n_entity") < n_docs)
         .groupBy("n_entity", "fingerprint")
         .agg(F.min("entity").alias("entity"))
         .select("entity", "n_entity"),
@@ -212,7 +246,7 @@ def _sightings(texts: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
     most_mentions = mentions.agg(F.max("n_entity")).first()[0] or 1
     frequencies = _term_keys(texts).groupBy("term_key").agg(F.count("*").alias("n_term"))
     frequencies = frequencies.where(_may_disclose(n_docs, F.lit(most_mentions), policy))
-    terms = contexts.select("row_no", F.explode("terms").alias("term"))
+    terms = contexts.select("row_no", F.inline("terms"))
     terms = terms.withColumn("term_key", F.xxhash64("term"))
     rare = lookup(terms, frequencies, ["term_key"], salt_by=["row_no"]).drop("term_key")
     rare = materialize(rare, "rare-terms")
@@ -225,19 +259,21 @@ def _evidence(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFram
     n_docs = documents.count()
     sightings = _sightings(_keyed_texts(documents), n_docs, policy)
     pair = ["entity", "n_entity", "term", "n_term"]
+    is_specific = F.bool_or("is_specific").alias("is_specific")
     pairs = (
         sightings.groupBy(*pair, "witness")
-        .count()
+        .agg(F.count("*").alias("n"), is_specific)
         .groupBy(*pair)
-        .agg(F.sum("count").alias("n_both"), F.sum(F.pow("count", 2)).alias("squares"))
-        .where("n_both >= 2")
+        .agg(F.sum("n").alias("n_both"), F.sum(F.pow("n", 2)).alias("squares"), is_specific)
     )
     unrelated = F.pow("n_both", 2) / F.col("squares")
+    weight = F.when(F.expr("n_both > 1 OR is_specific"), 1.0).otherwise(_LONE_WORD_WEIGHT)
+    anywhere = F.when(unrelated >= policy.min_support, _disclosure(n_docs, unrelated))
     scored = pairs.select(
         "entity",
         "term",
-        _disclosure(n_docs, F.col("n_both")).alias("beside_entity"),
-        F.when(unrelated >= policy.min_support, _disclosure(n_docs, unrelated)).alias("anywhere"),
+        (weight * _disclosure(n_docs, F.col("n_both"))).alias("beside_entity"),
+        (weight * anywhere).alias("anywhere"),
     )
     revealing = scored.where(F.greatest("beside_entity", "anywhere") >= policy.generalise_from)
     return sightings, materialize(revealing, "revealing-pairs")
