@@ -98,9 +98,11 @@ def test_components_are_whole_with_tiny_tries_and_lost_shuffle_output(spark):
     assert_rows(rows, [row[:3] for row in compare_all(tangled_rows())])
 
 
-def test_components_of_the_sample(spark, sample_dir, sample_documents):
+def test_components_and_links_of_the_sample(spark, sample_dir, sample_documents):
     expected = compare_all((row["doc_id"], row["text"]) for row in sample_documents)
-    assert_rows(queries.jaccard_components(spark, sample_dir), [row[:3] for row in expected])
+    assert_rows(queries.jaccard_components(spark, sample_dir), expected)
+    uncounted = jaccard_join(queries.read(spark, sample_dir, "documents"), count_links=False)
+    assert_rows(uncounted, [row[:3] for row in expected])
 
 
 def test_a_family_of_near_copies_costs_linear_shuffles(spark, tmp_path):

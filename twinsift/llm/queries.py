@@ -70,8 +70,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group of near duplicates: 5-word shingles, similarity of 0.75 or more."""
-    return jaccard.jaccard_join(read(spark, sf_dir, "documents"), count_links=False)
+    """Each document's group and number of links: 5-word shingles, similarity of 0.75 or more."""
+    return jaccard.jaccard_join(read(spark, sf_dir, "documents"))
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
