@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,32 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
 
 
+def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers of some ranges, one range after the other."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges whose sizes add up to less than ``limit`` plus their last item."""
     return pairwise([*run_starts(offsets_of(sizes)[:-1] // limit).tolist(), len(sizes)])
 
 
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with equal ``keys``, which are not null, as a stream of batches."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        columns = [batch[name].to_numpy(zero_copy_only=False) for name in keys]
+        starts = np.unique(np.concatenate([*map(run_starts, columns)]))
+        for low, high in pairwise([*starts, len(batch)]):
+            yield tuple(column[low] for column in columns), batch[low:high]
+
+    grouped = groupby((run for batch in batches for run in runs(batch)), itemgetter(0))
+    return ((key, map(itemgetter(1), group)) for key, group in grouped)
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Blocks of about ``limit`` bytes of whole texts, with the empty text in place of null."""
     texts = texts.fill_null("")
@@ -73,6 +95,14 @@ def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return offsets_of(lengths.to_numpy()), pc.list_flatten(lists).to_numpy()
 
 
+def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and bytes of a column of texts or byte strings that has no nulls."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
+    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     """One list per row of a matrix."""
     return list_array(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
