@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.llm import bpe, chat, jaccard, language, mixing, quality, sanitising, token_files
+from twinsift.llm.collocations import mine_collocations
 from twinsift.llm.domains import DomainClassifier, fit_domains
 from twinsift.llm.identifiers import KINDS
 from twinsift.llm.lattice import Pieces
 from twinsift.llm.main_text import extract_main_text, fit_block_classifier
 from twinsift.llm.neighbours import TreeIndex
+from twinsift.llm.repair import repair_conversations
+from twinsift.llm.repeats import find_repeats
 from twinsift.llm.tokenizing import BlockTokenizer
 from twinsift.llm.tokens import tokenizer_file
 from twinsift.storage.scratch import scratch_path
@@ -120,6 +123,27 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extract_main_text(pages, fit_block_classifier(pages))
 
 
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words whose parts hold together best."""
+    return mine_collocations(read(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to passages of 400 bytes that recur, and a digest of the rest."""
+    return find_repeats(read(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repaired_turns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The turns of all conversations after the cheapest edits that make them well formed."""
+    return repair_conversations(read(spark, sf_dir, "conversations")).turns
+
+
 QUERIES = (
     chat_examples,
     bpe_round_trip,
@@ -131,4 +155,7 @@ QUERIES = (
     domain_mixing_rates,
     nearest_embeddings,
     page_main_texts,
+    top_collocations,
+    repeated_passages,
+    repaired_turns,
 )
