@@ -19,13 +19,14 @@ from pyspark.sql.types import StructType
 
 from twinsift import limits
 from twinsift.sources.tables import SCHEMAS
+from twinsift.streaming.job import StreamJob, parquet_stream
 
 LARGE_SCALE = {
     limits.SMALL_INPUT_BYTES.key: 0,
     limits.HOT_KEY_ROWS.key: 10,
     limits.BROADCAST_ROWS.key: 0,
     limits.TASK_EDGES.key: 60,
-    limits.PUSHED_KEYS.key: 50,
+    limits.LINE_IDS.key: 20,
     limits.TILE_SIGNATURES.key: 4,
     limits.BLOCK_SIGNATURES.key: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -86,6 +87,12 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_rows(result, expected)
 
 
+def deliver(job: StreamJob, rows: DataFrame, inbox: Path) -> None:
+    """Let a streaming job catch up after ``rows`` have arrived in its inbox."""
+    rows.write.mode("append").parquet(str(inbox))
+    job.catch_up(parquet_stream(rows.sparkSession, str(inbox), rows.schema.toDDL()))
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()

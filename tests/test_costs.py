@@ -5,11 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests.support import frame, session_settings, task_totals
-from twinsift.limits import BROADCAST_ROWS
+from tests.support import deliver, frame, session_settings, task_totals
+from twinsift.limits import BROADCAST_ROWS, LINE_IDS
 from twinsift.operators.nearest import closest_mates
 from twinsift.plans import clustering, mirrors
 from twinsift.profiles import signed_profile, unsigned_profile
+from twinsift.sources import cluster_lines
 from twinsift.storage.scratch import materialize
 from twinsift.streaming.feed import CorpusMatches, DailyDuplicates
 from twinsift.streaming.graph import CandidateEdges, LineClusters
@@ -30,18 +31,32 @@ def rows_of_every_stream(spark, ids: range):
     )
 
 
-@pytest.mark.parametrize("job_type", [CandidateEdges, LineClusters, CorpusMatches, DailyDuplicates])
-def test_a_small_batch_reads_little_more_of_a_tenfold_state(spark, tmp_path, job_type):
+@pytest.mark.parametrize(
+    ("job_type", "n_scans"),
+    [(CandidateEdges, 0), (CorpusMatches, 0), (DailyDuplicates, 0), (LineClusters, 2)],
+)
+def test_a_batch_reads_little_more_of_a_tenfold_state(spark, tmp_path, job_type, n_scans):
     def rows_read(n_stored: int) -> int:
-        stored = rows_of_every_stream(spark, range(n_stored))
+        stored, folder = rows_of_every_stream(spark, range(n_stored)), tmp_path / str(n_stored)
         n_arguments = {CandidateEdges: 0, LineClusters: 1}.get(job_type, 2)
-        job = job_type(spark, f"{tmp_path}/{n_stored}", *[signed_profile(), stored][:n_arguments])
-        job.process(stored, 0)
+        job = job_type(spark, f"{folder}/work", *[signed_profile(), stored][:n_arguments])
+        deliver(job, stored, folder / "inbox")
+        batch = rows_of_every_stream(spark, range(n_stored - 100, n_stored + 4900))
         with task_totals(spark, tmp_path) as totals:
-            job.process(rows_of_every_stream(spark, range(n_stored - 3, n_stored + 7)), 1)
+            deliver(job, batch, folder / "inbox")
         return totals["rows_read"]
 
-    assert rows_read(30_000) < 2 * rows_read(3_000)
+    small, large = rows_read(3_000), rows_read(30_000)
+    assert large < min(2 * small, 1.01 * small + n_scans * 27_000)
+
+
+def test_reading_cluster_lines_shuffles_no_ids(spark, tmp_path):
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "if(id < 21000, 0, id - id % 3)")
+    with session_settings(spark, {LINE_IDS.key: 2000}):
+        cluster_lines.write_clusters(labels.toDF("doc_id", "component"), f"{tmp_path}/out")
+        with task_totals(spark, tmp_path) as totals:
+            rows = cluster_lines.read_labels(spark, f"{tmp_path}/out").collect()
+    assert len(rows) == 50_000 and totals["bytes_shuffled"] < 2000
 
 
 @pytest.mark.parametrize(

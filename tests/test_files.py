@@ -3,19 +3,24 @@ from __future__ import annotations
 import bz2
 import gzip
 import shutil
+import uuid
 import zlib
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests import brute_force, odd_tables
 from tests.support import assert_rows, frame, session_settings
+from tests.test_recovery import losing_shuffle_output
 from twinsift import cli
+from twinsift.limits import LINE_IDS
 from twinsift.operators.components import UnfinishedComponents
 from twinsift.plans import clustering, files
 from twinsift.profiles import signed_profile
 from twinsift.sources import cluster_lines, text_files
+from twinsift.storage import filesystem
 from twinsift.storage.commits import ForeignState
 
 
@@ -56,6 +61,14 @@ def corpus(tmp_path) -> str:
     return lay_out(tmp_path / "corpus", CORPUS)
 
 
+@pytest.fixture
+def mount(spark, tmp_path):
+    """The temporary folder under an address that only the session's own settings resolve."""
+    table = uuid.uuid4().hex
+    with session_settings(spark, {f"fs.viewfs.mounttable.{table}.link./m": tmp_path.as_uri()}):
+        yield f"viewfs://{table}/m"
+
+
 @pytest.mark.parametrize("split_bytes", [333, 1 << 27])
 def test_lines_and_ids_do_not_depend_on_splits(spark, corpus, any_scale, split_bytes):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
@@ -92,6 +105,16 @@ def test_cluster_and_keep_roots_from_the_command_line(spark, corpus, tmp_path, a
     assert {path: path.read_bytes() for path in Path(corpus).iterdir()} == before
 
 
+def test_the_cluster_job_on_mounted_storage(spark, corpus, tmp_path, mount, any_scale):
+    files.cluster_files(spark, f"{mount}/corpus", f"{mount}/out", signed_profile())
+    assert sorted(written_lines(tmp_path / "out")) == sorted(CLUSTER_LINES)
+    ids = [[*map(int, line.split())] for line in CLUSTER_LINES]
+    expected = [(doc_id, line[0]) for line in ids for doc_id in line]
+    assert_rows(cluster_lines.read_labels(spark, f"{mount}/out"), expected)
+    with pytest.raises(FileExistsError):
+        files.cluster_files(spark, corpus, f"{mount}/out", signed_profile())
+
+
 def test_an_existing_output_path_is_refused_and_left_alone(spark, corpus, tmp_path):
     taken = lay_out(tmp_path / "taken", [("mine.txt", b"keep me")])
     anything = spark.range(1)
@@ -114,13 +137,15 @@ def test_unfinished_components_are_not_written(spark, tmp_path, large_scale):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_file_is_unpacked_only_if_its_content_is_packed(spark, tmp_path):
+@pytest.mark.parametrize("is_mounted", [False, True])
+def test_a_file_is_unpacked_only_if_its_content_is_packed(spark, tmp_path, mount, is_mounted):
     endings = ["bz2", "snappy", "txt._COPYING_", "txt", "zst", "deflate", "GZ", "lz4", "gzip"]
     contents = [content for _, content in odd_tables.DIRTY_FILES] + [b"one\ntwo\n"]
     plain = [(f"é {n}%.{end}", content) for end in endings for n, content in enumerate(contents)]
     plain += [("_hidden._COPYING_", b"no"), ("_key=value", b"no"), ("_key=value.zst", b"no")]
     packed = [("p.bz2", bz2.compress(b"a\nb")), ("p.deflate", zlib.compress(b"a\nb"))]
-    folder = lay_out(tmp_path / "corpus", plain + packed)
+    lay_out(tmp_path / "corpus", plain + packed)
+    folder = f"{mount if is_mounted else tmp_path}/corpus"
     expected = brute_force.file_lines(plain + [(name, b"a\nb") for name, _ in packed])
     assert_rows(text_files.read_lines(spark, folder), expected)
     documents = [(n, *line) for n, line in enumerate(line for line in expected if line[2])]
@@ -162,30 +187,44 @@ class TestClusterFolders:
     LABELS = [(n << 12, -4096 if n < 300 else 300 << 12) for n in range(-1, 320)]
 
     @pytest.fixture
-    def folder(self, spark, tmp_path) -> Path:
-        labels = frame(spark, self.LABELS, "doc_id bigint, component bigint")
+    def labels(self, spark):
+        return frame(spark, self.LABELS, "doc_id bigint, component bigint")
+
+    @pytest.fixture
+    def folder(self, labels, tmp_path) -> Path:
         cluster_lines.write_clusters(labels, f"{tmp_path}/out")
         return tmp_path / "out"
 
+    @pytest.mark.parametrize("line_ids", [2, 1000])
     @pytest.mark.parametrize("split_bytes", [47, 1 << 27])
-    def test_the_root_is_the_first_id_whatever_name_and_splits(self, spark, folder, split_bytes):
+    def test_the_root_is_the_first_id_in_any_splits(self, spark, folder, split_bytes, line_ids):
         content = b"".join(part.read_bytes() for part in folder.glob("part-*"))
-        copy = lay_out(folder.parent / "copy", [("part-cluster-7.txt", content), ("_SUCCESS", b"")])
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        copy = lay_out(folder.parent / "copy", [("part-line-7.txt", content), ("_SUCCESS", b"")])
+        settings = {"spark.sql.files.maxPartitionBytes": split_bytes, LINE_IDS.key: line_ids}
+        with session_settings(spark, settings):
             assert_rows(cluster_lines.read_labels(spark, copy), self.LABELS)
 
+    def test_long_lines_from_repeated_tasks_are_the_same(self, spark, labels, folder, mount):
+        settings = {LINE_IDS.key: 100, "spark.sql.adaptive.coalescePartitions.enabled": False}
+        with session_settings(spark, settings), losing_shuffle_output(spark) as hit:
+            cluster_lines.write_clusters(labels, f"{mount}/again")
+        again = folder.parent / "again"
+        assert hit and (again / "part-line--4096.txt").read_bytes().endswith(b" 1224704\n")
+        assert sorted(written_lines(again)) == sorted(written_lines(folder))
+
+    def test_a_stop_inside_a_long_line_shows_no_part_of_it(self, spark, labels, tmp_path):
+        with session_settings(spark, {LINE_IDS.key: 100}), pytest.MonkeyPatch.context() as patch:
+            patch.setattr(filesystem, "file_size", Mock(side_effect=OSError("made-up outage")))
+            with pytest.raises(OSError, match="made-up"):
+                cluster_lines.write_clusters(labels, f"{tmp_path}/out")
+        assert [line.count(" ") for line in written_lines(tmp_path / "out")] == [19]
+        assert not (tmp_path / "out" / "_SUCCESS").exists()
+
     @pytest.mark.parametrize("read", [cluster_lines.read_labels, cluster_lines.read_clusters])
     def test_a_half_written_folder_is_refused(self, spark, tmp_path, read):
         with pytest.raises(ValueError, match="_SUCCESS"):
             read(spark, lay_out(tmp_path / "half", [("part-00000.txt", b"1 2\n")]))
 
-    def test_an_unreachable_output_is_refused_before_signing(self, spark, corpus, monkeypatch):
-        hadoop_settings = spark._jsc.hadoopConfiguration()
-        hadoop_settings.set("fs.viewfs.mounttable.made-up.link./in", f"file:{corpus}")
-        monkeypatch.setattr(files, "sign", pytest.fail)
-        with pytest.raises(ValueError, match="cannot reach"):
-            files.cluster_files(spark, corpus, "viewfs://made-up/in/out", signed_profile())
-
 
 class TestFinishedRuns:
     @pytest.fixture

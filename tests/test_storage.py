@@ -6,10 +6,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, task_totals
+from tests.support import assert_rows, frame
 from twinsift.storage import scratch
-from twinsift.storage.key_layout import KeyLayout
-from twinsift.storage.merge_table import MergeTable, greatest, summed
+from twinsift.storage.batch_table import BatchTable, greatest, summed
 
 COUNTS = "key string, n bigint"
 
@@ -46,7 +45,7 @@ def test_a_scope_removes_only_its_own_tables(spark):
 
 
 def test_a_batch_counts_once_and_earlier_states_stay_readable(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), COUNTS, summed(["key"], ["n"]))
+    table = BatchTable(spark, str(tmp_path), COUNTS, summed(["key"], ["n"]))
     assert_rows(table.read(), [])
     table.commit(0, frame(spark, [("a", 1), ("b", 2)], COUNTS))
     for _ in range(2):
@@ -56,7 +55,7 @@ def test_a_batch_counts_once_and_earlier_states_stay_readable(spark, tmp_path):
 
 
 def test_a_failed_update_leaves_the_previous_table(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), COUNTS, greatest(["key"]))
+    table = BatchTable(spark, str(tmp_path), COUNTS, greatest(["key"]))
     table.commit(0, frame(spark, [("a", 1)], COUNTS))
     failing = spark.range(4, numPartitions=4).selectExpr("'a' AS key", "6 DIV (id - 3) AS n")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
@@ -70,37 +69,14 @@ def test_a_failed_update_leaves_the_previous_table(spark, tmp_path):
     ("merge", "fold"), [(summed(["key"], ["n"]), sum), (greatest(["key"]), max)]
 )
 def test_snapshots_bound_what_a_reader_opens(spark, tmp_path, merge, fold):
-    table = MergeTable(spark, str(tmp_path), COUNTS, merge, compact_every=3)
+    table = BatchTable(spark, str(tmp_path), COUNTS, merge)
     for batch_no in range(1, 8):
         table.commit(batch_no, frame(spark, [("a", batch_no)], COUNTS))
+        if batch_no % 3 == 0:
+            table.snapshot()
         assert_rows(table.read(), [("a", fold(range(1, batch_no + 1)))])
     needed = table.read().inputFiles() + table.read(before=7).inputFiles()
     opened = {Path(file).parent.name for file in needed}
     superseded = {Path(path).name for path in table.superseded_paths()}
     assert len(opened) <= 3
     assert superseded == {path.name for path in tmp_path.iterdir()} - opened
-
-
-def test_a_table_removes_only_parts_that_it_wrote_itself(spark, tmp_path):
-    def add(batches):
-        table = MergeTable(spark, str(tmp_path), COUNTS, compact_every=2)
-        for batch_no in batches:
-            table.commit(batch_no, frame(spark, [("a", batch_no)], COUNTS))
-        return table
-
-    add(range(2))
-    earlier = set(tmp_path.iterdir())
-    table = add(range(2, 9))
-    assert_rows(table.read(), [("a", batch_no) for batch_no in range(9)])
-    assert earlier < {Path(path) for path in table.superseded_paths()}
-    assert not list(tmp_path.glob("0000000002-0000000002.*"))
-
-
-def test_keys_are_found_with_and_without_subkeys(spark, tmp_path):
-    table = MergeTable(spark, f"{tmp_path}/table", COUNTS, layout=KeyLayout(["key"], ["n"]))
-    table.commit(0, spark.range(30_000).selectExpr("string(id % 10) AS key", "id AS n"))
-    wanted = frame(spark, [("3", 13)], "key string, n int")
-    assert table.near(wanted.select("key"), 1).count() == 3000
-    with task_totals(spark, tmp_path) as totals:
-        assert_rows(table.near(wanted, 1), [("3", 13)])
-    assert totals["rows_read"] <= 200

@@ -5,19 +5,17 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force, odd_tables
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, deliver, frame, session_settings
 from twinsift.functions.minhash import signature_text
 from twinsift.profiles import signed_profile
 from twinsift.sources.tables import SCHEMAS
-from twinsift.storage import merge_table
+from twinsift.storage import batch_table
 from twinsift.storage.commits import ForeignState
-from twinsift.streaming import job as stream_job
 from twinsift.streaming.feed import CorpusMatches, DailyDuplicates, RecentRepeats, SignatureTable
 from twinsift.streaming.graph import CandidateEdges, LineClusters
 from twinsift.streaming.job import parquet_stream
@@ -69,8 +67,8 @@ def run(request, spark, tmp_path, monkeypatch):
         job = build(f"{tmp_path}/work")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=CRASH):
             if at_first_commit:
-                commit = crashing_after(merge_table.commit, lambda *args: args[-1].endswith("1"))
-                patch.setattr(merge_table, "commit", commit)
+                commit = crashing_after(batch_table.commit, lambda *args: args[-1].endswith("1"))
+                patch.setattr(batch_table, "commit", commit)
             else:
                 patch.setattr(job, "process", crashing_after(job.process, lambda _, no: no == 1))
             job.catch_up(stream)
@@ -145,11 +143,11 @@ def test_line_clusters(spark, run):
 
 
 def test_skipped_short_texts_and_empty_batches_lose_no_delivery(spark, tmp_path):
-    job = RecentRepeats(spark, str(tmp_path), signed_profile(skip_short=True))
+    job = RecentRepeats(spark, f"{tmp_path}/work", signed_profile(skip_short=True))
     now = odd_tables.FEED_START
     rows = [(n, 10 * n, text, now, now) for n, text in enumerate(["?", "a b c", "?", "a b c"])]
-    for batch_no, batch in enumerate([rows[2:], [], rows[2:], rows[:2]]):
-        job.process(frame(spark, batch, SCHEMAS["doc_feed"]), batch_no)
+    for batch in [rows[2:], [], rows[2:], rows[:2]]:
+        deliver(job, frame(spark, batch, SCHEMAS["doc_feed"]), tmp_path / "inbox")
     assert_rows(job.result(), [(0, 0, None), (1, 10, None), (2, 20, None), (3, 30, 1)])
 
 
@@ -169,10 +167,14 @@ def test_a_work_folder_belongs_to_one_corpus(spark, tmp_path, corpus, job_type):
         job_type(spark, str(tmp_path), PROFILE, corpus.where("doc_id % 2 = 0"))
 
 
-def test_a_long_stream_keeps_a_bounded_number_of_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stream_job, "MergeTable", partial(merge_table.MergeTable, compact_every=2))
-    job = CandidateEdges(spark, str(tmp_path))
-    for batch_no in range(11):
-        job.process(frame(spark, [(0, b"key", -batch_no)], SCHEMAS["archive_bands"]), batch_no)
-    assert_rows(job.result(), [(-10, -n, 1) for n in range(10)])
-    assert all(len(list(tmp_path.glob(f"{name}/*"))) <= 5 for name in ("members", "pairs"))
+def test_a_job_goes_on_after_a_snapshot_with_its_state_in_rocksdb(spark, tmp_path):
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    job = LineClusters(spark, f"{tmp_path}/work", signed_profile(skip_short=True))
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        for name in "dcba":
+            lines = frame(spark, [(name, 1, "a b c"), (name, 2, "?")], SCHEMAS["corpus_lines"])
+            deliver(job, lines, tmp_path / "inbox")
+            if name == "b":
+                assert len(job.snapshot()) == 2
+    expected = [row for name in "abcd" for row in [(name, 1, "a", 1), (name, 2, name, 2)]]
+    assert_rows(job.result(), expected)

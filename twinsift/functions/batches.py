@@ -1,8 +1,10 @@
-"""Helpers for the Arrow batches that graph steps see inside a task."""
+"""Helpers for the Arrow batches that a step sees inside a task."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,21 @@ def chunks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]
         yield pa.Table.from_batches(held)
 
 
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with equal ``keys``, which are not null, as a stream of batches."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        columns = [batch[name].to_numpy(zero_copy_only=False) for name in keys]
+        changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+        for low, high in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield tuple(column[low] for column in columns), batch[low:high]
+
+    all_runs = (run for batch in batches if len(batch) for run in runs(batch))
+    return ((key, map(itemgetter(1), group)) for key, group in groupby(all_runs, itemgetter(0)))
+
+
 def _dense_ranks(ids: pa.Array) -> np.ndarray:
     if pa.types.is_struct(ids.type):
         ranks, *later_fields = map(_dense_ranks, ids.flatten())

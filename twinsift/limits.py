@@ -42,8 +42,8 @@ HOT_KEY_ROWS = Limit("spark.twinsift.hotKeyRows", 50_000, minimum=2)
 # A table that was counted and has at most this many rows may be broadcast.
 BROADCAST_ROWS = Limit("spark.twinsift.broadcastRows", 1_000_000)
 
-# Up to this many keys are looked up in a saved table by its page index instead of by a scan.
-PUSHED_KEYS = Limit("spark.twinsift.pushedKeys", 2_000)
+# A cluster line of about this many ids or more is written and read in parts.
+LINE_IDS = Limit("spark.twinsift.lineIds", 1_000_000, minimum=2)
 
 # The number of edges that a task holds in memory at a time.
 TASK_EDGES = Limit("spark.twinsift.taskEdges", 1_000_000, minimum=2)

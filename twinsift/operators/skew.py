@@ -15,7 +15,7 @@ from statistics import mean
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinsift.limits import BROADCAST_ROWS, HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from twinsift.limits import BROADCAST_ROWS, HOT_KEY_ROWS, SMALL_INPUT_BYTES, Limit
 from twinsift.storage.filesystem import count_row_groups, count_rows, few_input_files, file_size
 from twinsift.storage.scratch import materialize
 
@@ -55,14 +55,14 @@ def _sums_below(amounts: Iterable[float], limit: int) -> bool:
     return all(total < limit for total in accumulate(amounts))
 
 
-def _may_have_hot_keys(rows: DataFrame) -> bool:
+def _may_have_hot_keys(rows: DataFrame, limit: Limit = HOT_KEY_ROWS) -> bool:
     """False only if ``rows`` come from Parquet files with fewer rows in all than make a key hot.
 
     Exploding a stored row into bands, ends or shingles gives it one row per key, so that adds none.
     """
     spark, files = rows.sparkSession, few_input_files(rows, _SMALL_INPUT_FILES)
     counts = (count_rows(spark, file) if file.endswith(".parquet") else math.inf for file in files)
-    return not (files and _sums_below(counts, HOT_KEY_ROWS.of(spark)))
+    return not (files and _sums_below(counts, limit.of(spark)))
 
 
 def balance(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -83,11 +83,11 @@ def rescannable(rows: DataFrame, label: str) -> DataFrame:
     return materialize(rows, label) if _may_have_hot_keys(rows) else rows
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with about ``hotKeyRows`` rows or more and the ``n_shards`` each needs, or None."""
-    if not _may_have_hot_keys(rows):
+def hot_keys(rows: DataFrame, keys: Sequence[str], limit: Limit = HOT_KEY_ROWS) -> DataFrame | None:
+    """The keys with about ``limit`` rows or more and the ``n_shards`` each needs, or None."""
+    if not _may_have_hot_keys(rows, limit):
         return None
-    hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
+    hot_rows = limit.of(rows.sparkSession)
     hits = min(_SAMPLE_HITS, hot_rows)
     frequent = (
         rows.select(*keys)

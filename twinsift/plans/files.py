@@ -37,7 +37,7 @@ def cluster_files(
 
     The texts are read once and never shuffled or copied: they are signed as they are read.
     """
-    cluster_lines.require_writable(spark, output_path)
+    require_absent(spark, output_path)
     with scratch_scope(spark):
         signed = text_files.read_documents(
             spark, input_path, lambda lines: sign(_with_text_hash(lines), profile)
@@ -50,7 +50,7 @@ def cluster_files(
 
 def cluster_edges(edges: DataFrame, output_path: str, max_rounds: int | None = None) -> None:
     """Write the components of an edge list as cluster lines."""
-    cluster_lines.require_writable(edges.sparkSession, output_path)
+    require_absent(edges.sparkSession, output_path)
     with scratch_scope(edges.sparkSession):
         cluster_lines.write_clusters(component_labels(edges, max_rounds), output_path)
 
@@ -64,7 +64,7 @@ def export_bands(documents: DataFrame, profile: Profile, output_path: str) -> Da
 
 def cluster_bands(bands: DataFrame, output_path: str, max_rounds: int | None = None) -> None:
     """Write cluster lines from stored band rows, without the texts."""
-    cluster_lines.require_writable(bands.sparkSession, output_path)
+    require_absent(bands.sparkSession, output_path)
     with scratch_scope(bands.sparkSession):
         cluster_lines.write_clusters(component_labels(star_edges(bands), max_rounds), output_path)
 
@@ -144,7 +144,7 @@ class ResumableRun:
 
     def write_clusters(self, output_path: str, max_rounds: int | None = None) -> None:
         """Finish the run and write what :func:`cluster_files` would."""
-        cluster_lines.require_writable(self._spark, output_path)
+        require_absent(self._spark, output_path)
         labels, identity = self.labels(max_rounds), _identity(_with_text_hash(self.documents()))
         origin = {"input": identity, "settings": self._profile.describe()}
         cluster_lines.write_clusters(labels, output_path, **origin)

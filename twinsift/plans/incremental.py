@@ -16,9 +16,8 @@ from twinsift.operators.pairs import with_both_ends
 from twinsift.operators.signatures import matchable, sign
 from twinsift.operators.skew import lookup, matching, rescannable
 from twinsift.profiles import Profile
+from twinsift.storage.batch_table import BatchTable, greatest, smallest
 from twinsift.storage.commits import pin
-from twinsift.storage.key_layout import KeyLayout
-from twinsift.storage.merge_table import MergeTable, greatest, smallest
 from twinsift.storage.scratch import materialize, materialize_counting, scratch_scope
 
 # A document's current version is its greatest in this order, whenever it arrived.
@@ -33,21 +32,11 @@ def _own_labels(ids: DataFrame) -> DataFrame:
     return ids.select("doc_id", F.col("doc_id").alias("component"))
 
 
-def _last_change(labels: MergeTable) -> DataFrame:
+def _last_change(labels: BatchTable) -> DataFrame:
     old = labels.read(before=labels.next_batch() - 1).toDF("doc_id", "old_component")
     return old.join(labels.read(), "doc_id", "right")
 
 
-def stored_rows(
-    table: MergeTable, wanted: DataFrame, n_wanted: int, before: int | None = None
-) -> DataFrame:
-    """A table's unmerged rows that agree with one of at most ``n_wanted`` rows of keys.
-
-    Few keys read only their pages. More are broadcast to one scan, and only very many shuffle it.
-    """
-    return matching(table.near(wanted, n_wanted, before), wanted, wanted.columns, n_wanted)
-
-
 def arrival_batch(feed: DataFrame, n_batches: int) -> Column:
     """A number from 0 that cuts a backlog by ``received_at`` into ``n_batches`` of similar size."""
     require_positive(n_batches=n_batches)
@@ -63,10 +52,7 @@ class LabelTable:
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint") -> None:
         self._spark = spark
         schema = f"doc_id {id_type}, component {id_type}"
-        self.table, self._by_root = (
-            MergeTable(spark, path, schema, _lowest_labels, layout=KeyLayout([key]))
-            for path, key in [(folder, "doc_id"), (f"{folder}/by-root", "component")]
-        )
+        self.table = BatchTable(spark, folder, schema, _lowest_labels)
 
     def merge(self, batch_no: int, edges: DataFrame, nodes: DataFrame | None = None) -> None:
         """Add edges, and optionally ``nodes`` that get a row even without an edge."""
@@ -77,7 +63,6 @@ class LabelTable:
             if nodes is not None:
                 changed = changed.union(_own_labels(nodes))
             self.table.commit(batch_no, _lowest_labels(changed))
-        self._copy_by_root()
 
     def read(self) -> DataFrame:
         """The current label of every node, roots included."""
@@ -87,30 +72,23 @@ class LabelTable:
         """Every label with ``old_component``, its value before the last batch or null."""
         return _last_change(self.table)
 
-    def _copy_by_root(self) -> None:
-        """Update the second copy of the labels, in which each root's members lie together."""
-        copied, committed = self._by_root.next_batch(), self.table.next_batch()
-        if copied < committed:
-            self._by_root.commit(committed - 1, non_roots(self.table.since(copied)))
-
     def _relabel(self, edges: DataFrame) -> DataFrame:
         """Search the graph of the roots that the edges join, and move those roots' members.
 
-        The stored rows need no merging for this. A superseded row names a former root, and a
-        former root never becomes a root again.
+        That takes two scans of the stored rows, which need no merging for it. A superseded row
+        names a former root, and a former root never becomes a root again.
         """
-        self._copy_by_root()
+        stored = non_roots(self.table.unmerged())
         edges, n_edges = materialize_counting(drop_loops(edges).distinct(), "new-edges")
         ends = end_ids(edges)
-        known = stored_rows(self.table, ends, 2 * n_edges)
+        known = matching(stored, ends, ["doc_id"], 2 * n_edges)
         end_roots = materialize(_lowest_labels(known.union(_own_labels(ends))), "end-roots")
         between_roots = with_both_ends(edges, end_roots).select("src_component", "dst_component")
         new_roots, n_roots = materialize_counting(
             component_labels(between_roots.toDF("src", "dst")), "new-roots"
         )
         moves = non_roots(new_roots).toDF("component", "target")
-        members = self._by_root.near(moves.select("component"), n_roots)
-        moved = lookup(members, moves, ["component"], table_rows=n_roots)
+        moved = lookup(stored, moves, ["component"], table_rows=n_roots)
         return new_roots.union(moved.select("doc_id", "target"))
 
 
@@ -128,7 +106,7 @@ class BandIndex:
             "doc_id bigint, band_idx int, band binary, is_short boolean, "
             "fetched_at timestamp_ltz, delivery_id bigint"
         )
-        self.table = MergeTable(spark, folder, schema, _current_bands)
+        self.table = BatchTable(spark, folder, schema, _current_bands)
 
     def load(self, documents: DataFrame) -> None:
         """Index a stored corpus as batch 0. Any delivery replaces a stored text."""
@@ -165,7 +143,7 @@ class ClusterIndex:
         self._profile = profile
         self.bands = BandIndex(spark, f"{folder}/bands", profile)
         schema = "doc_id bigint, component bigint"
-        self.labels = MergeTable(spark, f"{folder}/labels", schema, greatest(["doc_id"]))
+        self.labels = BatchTable(spark, f"{folder}/labels", schema, greatest(["doc_id"]))
 
     def load(self, documents: DataFrame) -> None:
         """Index and cluster a stored corpus as batch 0."""

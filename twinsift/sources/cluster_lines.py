@@ -1,45 +1,74 @@
 """The cluster file format: one line per cluster, the root's id and then the other members' ids.
 
-Lines are written in pieces and read back id by id, so a line may have any length. A folder counts
-only once it has its ``_SUCCESS`` marker. Other markers say what it was made from.
+All bytes go through Spark's text writer and the session's Hadoop settings, so any file system that
+the session reaches will do. A line may have any length: a long one is never held in memory. A
+folder counts only once it has its ``_SUCCESS`` marker. Other markers say what it was made from.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinsift.operators.clusters import member_pieces
+from twinsift.functions.batches import sorted_groups
+from twinsift.limits import LINE_IDS
+from twinsift.operators.components import non_roots
+from twinsift.operators.skew import hot_keys, lookup
 from twinsift.storage import filesystem
 from twinsift.storage.commits import ForeignState, digest
-from twinsift.storage.streamed_files import require_reachable, write_pieces
+from twinsift.storage.scratch import materialize_counting, scratch_path, scratch_scope
 
 _FINISHED = "_SUCCESS"
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# The longest 64-bit id, with its sign and its separator.
+_ID_BYTES = 21
 
-def require_writable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that exists or that the writer cannot reach."""
-    filesystem.require_absent(spark, path)
-    require_reachable(spark, path)
+_SPLIT = ["file_key", "split_start"]
+
+
+def _write_whole_lines(members: DataFrame, path: str) -> None:
+    ids = F.sort_array(F.collect_list("doc_id")).cast("array<string>")
+    lines = members.groupBy("component").agg(F.concat_ws(" ", "component", ids))
+    lines.drop("component").write.options(**_WITHOUT_MARKER).text(path)
+
+
+def _write_long_lines(members: DataFrame, roots: DataFrame, path: str) -> None:
+    """Let many tasks sort and spell each line's ids, and append their committed parts to one file.
+
+    Spark ends every row with a separator, here a space. The last one becomes the line's end.
+    """
+    spark, parts = members.sparkSession, scratch_path(members.sparkSession, "line-parts")
+    ids = members.union(roots.select("component", "component")).orderBy("component", "doc_id")
+    writer = ids.withColumn("doc_id", F.col("doc_id").cast("string")).write.partitionBy("component")
+    writer.option("maxRecordsPerFile", 0).text(parts, compression="none", lineSep=" ")
+    for (root,) in roots.toLocalIterator():
+        files = filesystem.files_like(spark, f"{filesystem.escape_glob(parts)}/*={root}/part-*")
+        in_order = sorted(files, key=lambda uri: int(re.search(r"part-(\d+)[^/]*$", uri)[1]))
+        filesystem.concatenate(spark, in_order, f"{path}/part-line-{root}.txt", last_byte=b"\n")
 
 
 def write_clusters(labels: DataFrame, path: str, **origin: str) -> None:
-    """Write each cluster of two or more as a line of a new folder of text files.
+    """Write each cluster of two or more as a line of ascending ids, in a new folder of text files.
 
-    ``origin`` describes what the labels were made from, for :func:`require_origin`. A task that
-    runs again writes the same file under the same name.
+    ``origin`` describes what the labels were made from, for :func:`require_origin`. Spark's
+    committer keeps the output of failed and repeated tasks out, and the marker is written last.
     """
-    spark = labels.sparkSession
+    spark, members = labels.sparkSession, non_roots(labels).select("component", "doc_id")
     filesystem.require_absent(spark, path)
-    line = Window.partitionBy("component").orderBy("piece")
-    root = F.when(F.lag("piece").over(line).isNull(), F.col("component"))
-    line_end = F.when(F.lead("piece").over(line).isNull(), "\n")
-    pieces = member_pieces(labels).select(
-        "component", "piece", F.concat_ws("", root, F.lit(" "), "ids", line_end).alias("content")
-    )
-    file_name = F.format_string("part-%05d.txt", F.spark_partition_id()).alias("file_name")
-    in_order = pieces.sortWithinPartitions("component", "piece")
-    write_pieces(in_order.select(file_name, F.col("content").cast("binary")), path)
+    with scratch_scope(spark):
+        long = hot_keys(members, ["component"], LINE_IDS)
+        if long is None:
+            _write_whole_lines(members, path)
+        else:
+            roots = F.broadcast(long.select("component"))
+            _write_whole_lines(members.join(roots, "component", "left_anti"), path)
+            _write_long_lines(members.join(roots, "component"), long.select("component"), path)
     for name, description in origin.items():
         filesystem.touch(spark, f"{path}/_{name}-{digest(description)}")
     filesystem.touch(spark, f"{path}/{_FINISHED}")
@@ -66,30 +95,52 @@ def read_clusters(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(root, (n_spaces + 1).cast("bigint").alias("n_docs"), "line")
 
 
-def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    """One label row per id in a folder of cluster lines, with the first id of its line.
+def _labels_by_line(lines: DataFrame) -> DataFrame:
+    ids = lines.select(F.array_remove(F.split("value", " "), "").cast("array<bigint>").alias("ids"))
+    rooted = ids.select("ids", F.get("ids", 0).alias("component"))
+    return rooted.select(F.explode("ids").alias("doc_id"), "component")
 
-    A line that began in an earlier split gets the last root of the splits before.
-    """
-    ids = spark.read.text(_finished(spark, path), lineSep=" ").select(
-        "_metadata.file_path",
+
+def _fill_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Carry each line's ``root`` on to the ids that follow it in the same split."""
+    for (_, split_start), parts in sorted_groups(batches, _SPLIT):
+        last = None
+        for part in parts:
+            if last is None:
+                last = part["root" if split_start else "doc_id"][:1]
+            roots = pc.fill_null_forward(pa.concat_arrays([last, part["root"]]))
+            yield part.drop_columns("root").append_column("root", roots[1:])
+            last = roots[-1:]
+
+
+def _labels_by_id(words: DataFrame) -> DataFrame:
+    """A line that began in an earlier split gets the last root of the splits before."""
+    ids = words.select(
+        F.xxhash64("_metadata.file_path").alias("file_key"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.posexplode(F.split("value", "\r?\n")).alias("n_breaks", "digits"),
     )
-    ids = ids.where("digits != ''").withColumns(
-        {"doc_id": F.col("digits").cast("bigint"), "place": F.monotonically_increasing_id()}
-    )
-    split = ["file_path", "split_start"]
-    in_split = Window.partitionBy(*split).orderBy("place")
-    starts_file = (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)
-    starts_line = starts_file | (F.col("n_breaks") > 0)
-    rooted = ids.withColumn("root", F.when(starts_line, F.col("doc_id")))
-    earlier = Window.partitionBy("file_path").orderBy("split_start")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rooted.groupBy(*split)
-        .agg(F.expr("max_by(root, nvl2(root, place, NULL)) AS root"))
-        .select(*split, F.last("root", ignorenulls=True).over(earlier).alias("carried"))
-    )
-    filled = rooted.withColumn("root", F.last("root", ignorenulls=True).over(in_split))
-    return filled.join(carried, split).selectExpr("doc_id", "coalesce(root, carried) AS component")
+    doc_id, place = F.col("digits").cast("bigint"), F.monotonically_increasing_id()
+    columns = {"doc_id": doc_id, "place": place, "root": F.when(F.col("n_breaks") > 0, doc_id)}
+    ids = ids.where("digits != ''").withColumns(columns).drop("n_breaks", "digits")
+    filled = ids.mapInArrow(_fill_roots, ids.schema)
+    last_roots = filled.groupBy(*_SPLIT).agg(F.max_by("root", "place").alias("root"))
+    earlier = Window.partitionBy("file_key").orderBy("split_start")
+    before = F.last("root", True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    carried = last_roots.select(*_SPLIT, before.alias("carried"))
+    carried, n_splits = materialize_counting(carried, "carried-roots")
+    joined = lookup(filled, carried, _SPLIT, table_rows=n_splits)
+    return joined.selectExpr("doc_id", "coalesce(root, carried) AS component")
+
+
+def read_labels(spark: SparkSession, path: str) -> DataFrame:
+    """One label row per id in a folder of cluster lines, with the first id of its line.
+
+    No id is shuffled. A file that is large enough to hold a long line is read id by id.
+    """
+    folder, most_bytes = _finished(spark, path), LINE_IDS.of(spark) * _ID_BYTES
+    is_small = F.col("_metadata.file_size") <= most_bytes
+    labels = _labels_by_line(spark.read.text(folder).where(is_small))
+    if filesystem.total_size(spark, path) <= most_bytes:
+        return labels
+    return labels.union(_labels_by_id(spark.read.text(folder, lineSep=" ").where(~is_small)))

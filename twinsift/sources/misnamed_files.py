@@ -1,76 +1,155 @@
-"""Plain text files that Spark's reader would skip or try to unpack because of their names."""
+"""Plain text files that Spark's reader would skip or try to unpack because of their names.
+
+Such files are rows of a table: a ``path``, and either the ``source`` from which a task streams the
+file through PyArrow or, on storage that only the session's own settings reach, its ``content``.
+"""
 
 from __future__ import annotations
 
 import io
 import re
-from collections.abc import Iterator
-from itertools import count
+import string
+from collections.abc import Iterator, Sequence
+from itertools import count, islice
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.storage import filesystem
-from twinsift.storage.streamed_files import open_raw
-
-# How the content begins for each ending, in any case, that Spark unpacks. Hadoop's LZ4 and Snappy
-# files have no mark of their own but begin with a small big-endian length.
-_HEADERS = {
-    "bz2": rb"BZh[1-9](1AY&SY|\x17rE8P\x90)",
-    "deflate": rb"\x78[\x01\x5e\x9c\xda]",
-    "gz": rb"\x1f\x8b",
-    "gzip": rb"\x1f\x8b",
-    "lz4": rb"\x00",
-    "snappy": rb"\x00",
-    "zst": rb"\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18",
-    "zstd": rb"\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18",
+from twinsift.storage.scratch import scratch_path
+
+# For each ending, in any case, that Spark unpacks: PyArrow's codec, and how the content begins.
+# Hadoop's LZ4 and Snappy files have no mark of their own but begin with a small big-endian length.
+_FORMATS = {
+    "bz2": ("bz2", rb"BZh[1-9](1AY&SY|\x17rE8P\x90)"),
+    "deflate": ("gzip", rb"\x78[\x01\x5e\x9c\xda]"),
+    "gz": ("gzip", rb"\x1f\x8b"),
+    "gzip": ("gzip", rb"\x1f\x8b"),
+    "lz4": (None, rb"\x00"),
+    "snappy": (None, rb"\x00"),
+    "zst": ("zstd", rb"\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18"),
+    "zstd": ("zstd", rb"\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18"),
 }
 
-CODEC_ENDINGS = "*.{%s}" % re.sub("[a-z]", lambda c: f"[{c[0]}{c[0].upper()}]", ",".join(_HEADERS))
+CODEC_ENDINGS = "*.{%s}" % re.sub("[a-z]", lambda c: f"[{c[0]}{c[0].upper()}]", ",".join(_FORMATS))
 
 # The framed forms of LZ4 and Snappy, which Hadoop cannot unpack.
 _UNREADABLE = rb"\x04\x22\x4d\x18|\xff\x06\x00\x00sNaPpY|\x82SNAPPY"
 
 _SKIPPED_ENDING = "._COPYING_"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_HEAD_BYTES = 16
 _BATCH_BYTES = 4 << 20
+_BATCH_NAMES = 10_000
 
 _LINES = "file_path string, line_counter bigint, doc_counter bigint, value binary"
 
 
-def _is_plain(uri: str) -> bool:
-    with open_raw(uri) as stream:
-        head = stream.read(16)
-    if re.match(_UNREADABLE, head):
-        raise ValueError(f"{uri} is compressed in a form that Spark cannot read")
-    return not re.match(_HEADERS[uri.rpartition(".")[2].lower()], head)
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for one of Hadoop's URIs."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, string.punctuation)))
+
+
+def _can_stream(uri: str) -> bool:
+    try:
+        store, path = locate(uri)
+        return store.get_file_info(path).type == FileType.File
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _open(source: str | None, content: bytes | None) -> pa.NativeFile:
+    if source is None:
+        return pa.BufferReader(content)
+    store, path = locate(source)
+    return store.open_input_stream(path, compression=None)
+
+
+def _format_of(path: str) -> tuple[str | None, bytes]:
+    return _FORMATS.get(path.rpartition(".")[2].lower(), (None, b""))
+
+
+def _is_packed(path: str, source: str | None, content: bytes | None) -> bool:
+    with _open(source, content) as stream:
+        head, (_, header) = stream.read(_HEAD_BYTES), _format_of(path)
+    if header and re.match(_UNREADABLE, head):
+        raise ValueError(f"{path} is compressed in a form that Spark cannot read")
+    return bool(header and re.match(header, head))
 
 
-def plain_despite_ending(files: DataFrame) -> list[str]:
-    """Of files with ``CODEC_ENDINGS``, each ``path`` that lacks the header. ``.gz`` is trusted."""
-    doubtful = files.where(~F.col("path").rlike(r"(\.gz|/_[^/]*)$"))
+def ending(name: str) -> Column:
+    """What follows the last dot in a column of file names."""
+    return F.substring_index(name, ".", -1)
+
+
+def doubtful_files(spark: SparkSession, path: str) -> DataFrame:
+    """The visible files with ``CODEC_ENDINGS``, apart from ``.gz``, which is trusted."""
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=CODEC_ENDINGS)
+    files = files.where(~F.col("_metadata.file_name").rlike(r"^_|\.gz$"))
+    files = files.selectExpr("_metadata.file_path AS path", "content")
+    can_stream = F.arrow_udf(lambda uris: pa.array(map(_can_stream, uris.to_pylist())), "boolean")
+    if all(row[0] for row in files.limit(1).select(can_stream("path")).collect()):
+        return files.selectExpr("path", "path AS source", "binary(NULL) AS content")
+    return files.selectExpr("path", "string(NULL) AS source", "content")
+
+
+def misleading_endings(files: DataFrame) -> list[str]:
+    """The endings that at least one plain file has, which Spark's reader must stay away from."""
 
     @F.arrow_udf("boolean")
-    def is_plain(uris: pa.Array) -> pa.Array:
-        return pa.array(map(_is_plain, uris.to_pylist()), pa.bool_())
+    def is_packed(paths: pa.Array, sources: pa.Array, heads: pa.Array) -> pa.Array:
+        columns = (column.to_pylist() for column in (paths, sources, heads))
+        return pa.array(map(_is_packed, *columns), pa.bool_())
+
+    head = F.substring("content", 1, _HEAD_BYTES)
+    plain = files.where(~is_packed.asNondeterministic()("path", "source", head))
+    return [row[0] for row in plain.select(ending("path")).distinct().collect()]
 
-    return [row.path for row in doubtful.where(is_plain.asNondeterministic()("path")).collect()]
 
+def with_endings(files: DataFrame, endings: Sequence[str]) -> DataFrame:
+    """The files with one of these endings."""
+    return files.where(ending("path").isin(*endings))
 
-def skipped_by_spark(spark: SparkSession, path: str) -> list[str]:
-    """The visible files of a file, folder or glob that Spark takes for unfinished copies."""
+
+def skipped_by_spark(spark: SparkSession, path: str) -> DataFrame | None:
+    """The visible files, with their ``length``, that Spark takes for unfinished copies, if any.
+
+    No reader of Spark's lists them, so Hadoop's listing is stored a batch of names at a time.
+    """
     patterns = [f"{path}/[^_.]*{_SKIPPED_ENDING}"]
     if path.endswith((*"*?]}", _SKIPPED_ENDING[-1])):
         patterns.append(path)
     found = (uri for pattern in patterns for uri in filesystem.files_like(spark, pattern))
-    return [uri for uri in found if re.search(f"/[^_./][^/]*{re.escape(_SKIPPED_ENDING)}$", uri)]
-
-
-def _line_batches(uri: str) -> Iterator[pa.RecordBatch]:
+    visible = filter(re.compile(f"/[^_./][^/]*{re.escape(_SKIPPED_ENDING)}$").search, found)
+    table = None
+    while uris := list(islice(visible, _BATCH_NAMES)):
+        table = table or scratch_path(spark, "skipped-files")
+        columns = {
+            "path": uris,
+            "source": [filesystem.behind_mounts(spark, uri) for uri in uris],
+            "content": pa.nulls(len(uris), pa.binary()),
+            "length": [filesystem.file_size(spark, uri) for uri in uris],
+        }
+        spark.createDataFrame(pa.table(columns)).write.mode("append").parquet(table)
+    return spark.read.parquet(filesystem.escape_glob(table)) if table else None
+
+
+def _unpacked(path: str, source: str | None, content: bytes | None) -> pa.NativeFile:
+    if not _is_packed(path, source, content):
+        return _open(source, content)
+    codec, _ = _format_of(path)
+    if codec is None:
+        raise ValueError(f"{path} is packed, but plain files have its ending; list them apart")
+    return pa.CompressedInputStream(_open(source, content), codec)
+
+
+def _line_batches(path: str, source: str | None, content: bytes | None) -> Iterator[pa.RecordBatch]:
     line_counter, doc_counter = count(), count()
     # Latin-1 leaves the bytes as they are, while the wrapper finds all three kinds of line end.
-    with io.TextIOWrapper(open_raw(uri), "latin-1") as stream:
+    with io.TextIOWrapper(_unpacked(path, source, content), "latin-1") as stream:
         while lines := stream.readlines(_BATCH_BYTES):
             numbers = [next(line_counter) for _ in lines]
             values = [line.encode("latin-1") for line in lines]
@@ -79,15 +158,15 @@ def _line_batches(uri: str) -> Iterator[pa.RecordBatch]:
             if values[0]:
                 values = [value.removesuffix(b"\n") for value in values]
                 docs = pa.array([next(doc_counter) if v else None for v in values], pa.int64())
-                columns = [[uri] * len(lines), numbers, docs, values]
+                columns = [[path] * len(lines), numbers, docs, values]
                 yield pa.record_batch(columns, [column.split()[0] for column in _LINES.split(",")])
 
 
-def read_plain(spark: SparkSession, uris: list[str]) -> DataFrame:
+def read_by_content(files: DataFrame) -> DataFrame:
     """Each line's bytes as ``value``, with counters of its file's lines and non-empty lines."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            yield from _line_batches(uri)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            yield from _line_batches(**file)
 
-    return spark.createDataFrame(pa.table({"uri": uris})).mapInArrow(read, _LINES)
+    return files.select("path", "source", "content").mapInArrow(read, _LINES)

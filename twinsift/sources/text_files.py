@@ -44,8 +44,7 @@ def describe_files(spark: SparkSession, paths: Paths) -> str:
 
     def describe(path: str) -> tuple:
         skipped = misnamed_files.skipped_by_spark(spark, path)
-        sizes = [(uri, filesystem.file_size(spark, uri)) for uri in skipped]
-        return fingerprint(_files(spark, path)), sizes
+        return fingerprint(_files(spark, path)), [] if skipped is None else [fingerprint(skipped)]
 
     return repr([describe(path) for path in _listed(paths)])
 
@@ -56,9 +55,12 @@ def _scan(spark: SparkSession, path_idx: int, path: str) -> DataFrame:
         raise ValueError(f"{nested} is in a subfolder of {path}; list that folder or use a glob")
     packed = _files(spark, path, pathGlobFilter=misnamed_files.CODEC_ENDINGS)
     is_any_packed = filesystem.has_input_files(packed)
-    misnamed = misnamed_files.plain_despite_ending(packed) if is_any_packed else []
+    doubtful = misnamed_files.doubtful_files(spark, path) if is_any_packed else None
+    endings = misnamed_files.misleading_endings(doubtful) if is_any_packed else []
+    misnamed = misnamed_files.with_endings(doubtful, endings) if endings else None
     is_hidden = F.col("_metadata.file_name").startswith("_")
-    files = spark.read.text(path).where(~is_hidden & ~F.col("_metadata.file_path").isin(misnamed))
+    is_misleading = misnamed_files.ending("_metadata.file_name").isin(endings)
+    files = spark.read.text(path).where(~is_hidden & ~is_misleading)
     lines = files.select(
         "_metadata.file_path",
         F.monotonically_increasing_id().alias("line_counter"),
@@ -66,11 +68,11 @@ def _scan(spark: SparkSession, path_idx: int, path: str) -> DataFrame:
         "value",
         F.col("_metadata.file_block_start").alias("split_start"),
     )
-    if misnamed := misnamed + misnamed_files.skipped_by_spark(spark, path):
-        others = misnamed_files.read_plain(spark, misnamed)
-        columns = {"value": F.col("value").cast("string"), "split_start": F.lit(0)}
-        lines = lines.unionByName(others.withColumns(columns))
-    ending = F.concat(F.lit("."), F.substring_index("path", ".", -1))
+    for others in (misnamed, misnamed_files.skipped_by_spark(spark, path)):
+        if others is not None:
+            columns = {"value": F.col("value").cast("string"), "split_start": F.lit(0)}
+            lines = lines.unionByName(misnamed_files.read_by_content(others).withColumns(columns))
+    ending = F.concat(F.lit("."), misnamed_files.ending("path"))
     is_large = ending.isin(*_UNSPLITTABLE) & (F.col("length") > _LARGE_UNSPLITTABLE_BYTES)
     if is_any_packed and not packed.where(is_large).isEmpty():
         lines = lines.repartition("line_counter")

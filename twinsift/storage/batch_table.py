@@ -1,4 +1,4 @@
-"""A Parquet table that is updated by numbered batches and merged when it is read.
+"""A table of plain Parquet folders, one per numbered batch, that is merged when it is read.
 
 An update writes only the rows that changed. A batch number counts once, and a batch can read the
 table as it was before that number, so a batch that is run again after a stop has the same effect.
@@ -8,16 +8,14 @@ One process at a time may write.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from twinsift.storage.commits import ForeignState, commit, committed
-from twinsift.storage.filesystem import escape_glob, remove_tree
-from twinsift.storage.key_layout import SLOT, KeyLayout
+from twinsift.storage.filesystem import escape_glob
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -66,32 +64,17 @@ class _Part(NamedTuple):
     path: str
 
 
-class MergeTable:
-    """A folder of committed parts, in which each ``compact_every`` of one size are merged into one.
-
-    So a row is rewritten, and a reader opens parts, only a logarithmic number of times. Parts that
-    this object wrote itself are removed one compaction after they were merged. With a ``layout``,
-    :meth:`near` finds keys without reading the whole table.
-    """
+class BatchTable:
+    """A folder of committed batches. Nothing in it is ever changed or removed."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        merge: Merge = appended,
-        compact_every: int = 8,
-        layout: KeyLayout | None = None,
+        self, spark: SparkSession, folder: str, schema: str, merge: Merge = appended
     ) -> None:
-        if compact_every < 2:
-            raise ValueError(f"compact_every must be at least 2, got {compact_every}")
         self._spark = spark
         self._folder = folder
-        self._schema = StructType.fromDDL(schema)
+        self._schema = StructType.fromDDL(f"{schema}, {BATCH} bigint")
+        self._columns = self._schema.names[:-1]
         self._merge = merge
-        self._compact_every = compact_every
-        self._layout = layout
-        self._own_paths: set[str] = set()
 
     def has(self, batch_no: int) -> bool:
         """Whether this batch is already part of the table. Batch numbers only ever rise."""
@@ -103,47 +86,34 @@ class MergeTable:
 
     def commit(self, batch_no: int, rows: DataFrame) -> None:
         """Add a batch, which has at most one row per key, unless the table already has it."""
-        if self.has(batch_no):
-            return
-        expired = self._own_paths.intersection(self.superseded_paths()) if self._full_tier() else ()
-        while tier := self._full_tier():
-            self._write(tier[0].first, tier[-1].last, self._merge(self._load(tier).drop(SLOT)))
-        self._write(batch_no, batch_no, rows)
-        for path in expired:
-            remove_tree(self._spark, path)
-            self._own_paths.remove(path)
+        if not self.has(batch_no):
+            self._write(batch_no, batch_no, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before its last batch or a later one."""
         parts = self._live(before)
-        rows = self._load(parts).drop(SLOT)
-        return (self._merge(rows) if len(parts) > 1 else rows).select(*self._schema.names)
+        rows = self._load(parts)
+        return (self._merge(rows) if len(parts) > 1 else rows).select(*self._columns)
 
-    def unmerged(self, before: int | None = None) -> DataFrame:
+    def unmerged(self) -> DataFrame:
         """The rows behind :meth:`read`, superseded ones included, as a scan without a shuffle."""
-        return self._load(self._live(before)).drop(SLOT)
-
-    def near(self, wanted: DataFrame, n_wanted: int, before: int | None = None) -> DataFrame:
-        """Unmerged rows that include all with the keys in ``wanted``, which has ``n_wanted`` rows.
-
-        The columns of ``wanted`` are the layout's keys, with or without its subkeys.
-        """
-        parts = self._live(before)
-        rows = self._load(parts)
-        if parts:
-            typed = (F.col(name).cast(self._schema[name].dataType) for name in wanted.columns)
-            rows = rows.where(self._layout.filter_for(wanted.select(*typed), n_wanted))
-        return rows.select(*self._schema.names)
+        return self.since(0)
 
     def batch(self, batch_no: int) -> DataFrame:
-        """The rows that the last batch, or another that is not merged yet, committed."""
+        """The rows that one batch committed."""
         [part] = (part for part in self._parts() if part.first == part.last == batch_no)
-        return self._load([part]).select(*self._schema.names)
+        return self._load([part]).select(*self._columns)
 
     def since(self, batch_no: int) -> DataFrame:
         """Unmerged rows that include all that this batch and the later ones changed."""
         later = [part for part in self._live(None) if part.last >= batch_no]
-        return self._load(later).select(*self._schema.names)
+        return self._load(later).select(*self._columns)
+
+    def snapshot(self) -> None:
+        """Write the table as it was before its last batch to one folder, which readers then use."""
+        last_batch = self.next_batch() - 1
+        if len(parts := self._live(last_batch)) > 1:
+            self._write(0, parts[-1].last, self.read(before=last_batch))
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither a reader nor a repeat of the last batch needs any more."""
@@ -164,28 +134,13 @@ class MergeTable:
                 live.append(part)
         return live
 
-    def _tier(self, part: _Part) -> int:
-        tier = 0
-        while self._compact_every ** (tier + 1) <= part.last - part.first + 1:
-            tier += 1
-        return tier
-
-    def _full_tier(self) -> list[_Part]:
-        """The newest parts, if enough of them are of about the same size to be merged."""
-        live = self._live(None)
-        alike = list(takewhile(lambda part: self._tier(part) <= self._tier(live[-1]), live[::-1]))
-        return alike[::-1] if len(alike) >= self._compact_every else []
-
     def _write(self, first: int, last: int, rows: DataFrame) -> None:
-        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        rows, options = rows.select(*columns, F.lit(last).cast("bigint").alias(BATCH)), {}
-        if self._layout:
-            rows, options = self._layout.arrange(rows), self._layout.PARQUET_OPTIONS
-        self._own_paths.add(commit(rows, self._folder, f"{first:010d}-{last:010d}", **options))
+        typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
+        numbered = rows.withColumn(BATCH, F.lit(last)).select(*typed)
+        commit(numbered, self._folder, f"{first:010d}-{last:010d}")
 
     def _load(self, parts: list[_Part]) -> DataFrame:
-        added = (StructField(name, LongType()) for name in (BATCH, SLOT))
-        schema = StructType([*self._schema, *added])
+        schema = self._schema
         if not parts:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self._spark.range(0).select(*nulls).limit(0)

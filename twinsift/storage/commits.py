@@ -45,10 +45,10 @@ def pin(spark: SparkSession, folder: str, description: str) -> None:
         raise ForeignState(f"{folder} was made from other inputs or settings; use a new folder")
 
 
-def commit(rows: DataFrame, folder: str, name: str, **options: str) -> str:
-    """Store ``rows`` under ``name``, with Parquet ``options``, and return their new path."""
+def commit(rows: DataFrame, folder: str, name: str) -> str:
+    """Store ``rows`` under ``name`` and return their new path."""
     path = f"{folder}/{name}.{uuid.uuid4().hex}"
-    rows.write.options(**options).parquet(path)
+    rows.write.parquet(path)
     filesystem.touch(rows.sparkSession, f"{path}/{_MARKER}")
     return path
 

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _settings(spark: SparkSession):
+    """Hadoop's settings as Spark's readers see them, with the session's own on top."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(_settings(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -90,13 +95,40 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return fs.getFileStatus(location).getLen()
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The length in bytes of all files in a folder."""
+    fs, location = _resolve(spark, folder)
+    return fs.getContentSummary(location).getLength()
+
+
+def behind_mounts(spark: SparkSession, uri: str) -> str:
+    """The URI of a file on the storage that its mount points to."""
+    fs, location = _resolve_uri(spark, uri)
+    return fs.resolvePath(location).toUri().toASCIIString()
+
+
+def concatenate(spark: SparkSession, uris: Sequence[str], path: str, last_byte: bytes) -> None:
+    """Stream files into a new one that ends in another byte. It appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    (fs, hidden), (_, target) = _resolve(spark, f"{folder}/.{name}"), _resolve(spark, path)
+    copy = getattr(spark._jvm, "org.apache.commons.io.IOUtils").copyLarge
+    with closing(fs.create(hidden, False)) as output:
+        for uri in uris:
+            own_fs, location = _resolve_uri(spark, uri)
+            with closing(own_fs.open(location)) as part:
+                copy(part, output, 0, file_size(spark, uri) - (uri == uris[-1]))
+        output.write(last_byte)
+    if not fs.rename(hidden, target):
+        raise OSError(f"could not publish {path}")
+
+
 @lru_cache(maxsize=1)
 def _parquet_opener(spark: SparkSession) -> Callable:
     """Opens a Parquet file by URI. Looking up the classes takes longer than reading a footer."""
     names = "hadoop.ParquetFileReader", "hadoop.util.HadoopInputFile"
     reader, input_file = (getattr(spark._jvm, f"org.apache.parquet.{name}") for name in names)
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    uri, settings = getattr(spark._jvm, "java.net.URI"), spark._jsc.hadoopConfiguration()
+    uri, settings = getattr(spark._jvm, "java.net.URI"), _settings(spark)
     open_file, from_path = reader.open, input_file.fromPath
     return lambda file: closing(open_file(from_path(path(uri(file)), settings)))
 

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from twinsift.operators.buckets import BUCKET, smallest_members
 from twinsift.operators.signatures import band_rows, sign
 from twinsift.operators.skew import lookup, matching, rescannable, with_previous
-from twinsift.plans.incremental import VERSION, current_versions, stored_rows
+from twinsift.plans.incremental import VERSION, current_versions
 from twinsift.profiles import Profile
-from twinsift.storage.commits import fingerprint
-from twinsift.storage.key_layout import KeyLayout
-from twinsift.storage.merge_table import greatest, summed
-from twinsift.streaming.job import StreamJob, append_unseen
+from twinsift.storage.batch_table import greatest, summed
+from twinsift.storage.commits import commit_once, committed, fingerprint
+from twinsift.storage.filesystem import escape_glob
+from twinsift.streaming.job import StreamJob, parquet_stream
+from twinsift.streaming.state import first_arrivals, remember, signature_buckets, touched_buckets
 
 _MICROSECOND = timedelta(microseconds=1)
 _DAY_MICROS = timedelta(days=1) // _MICROSECOND
@@ -38,42 +39,27 @@ class SignatureTable(StreamJob):
         """Per document: the ``signature`` of its current version, and which version that is."""
         return self.signatures.read()
 
-    def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        signed = sign(batch.select("doc_id", "text", *VERSION), self._profile)
-        self.signatures.commit(batch_no, current_versions(signed))
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return sign(stream.select("doc_id", "text", *VERSION), self._profile)
 
+    def _apply(self, updates: DataFrame, n_updates: int, batch_no: int) -> None:
+        self.signatures.commit(batch_no, current_versions(updates))
 
-class _DeliveryJob(StreamJob):
-    """A job that keeps every delivery once, with its signature in place of its text.
 
-    Times are kept as microseconds since 1970. Their differences ignore the session's time zone, and
-    Parquet statistics let a filter on them skip old batches.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, profile: Profile, settings: str = ""
-    ) -> None:
-        super().__init__(spark, folder, profile.describe() + settings)
-        self._profile = profile
-        self.deliveries = self._table(
-            "deliveries",
-            "delivery_id bigint, doc_id bigint, fetched bigint, received bigint, "
-            "signature binary, is_short boolean",
-            layout=KeyLayout(["delivery_id"]),
-        )
+def _signed_deliveries(stream: DataFrame, profile: Profile) -> DataFrame:
+    """Deliveries with a signature in place of the text, and times as microseconds since 1970.
 
-    def _admit(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Store and return the deliveries that this batch is the first to bring."""
-        times = (F.unix_micros(f"{name}_at").alias(name) for name in ("fetched", "received"))
-        signed = sign(batch.select("delivery_id", "doc_id", *times, "text"), self._profile)
-        return append_unseen(self.deliveries, batch_no, signed, ["delivery_id"])
+    Differences of those ignore the session's time zone, and Parquet statistics cover them.
+    """
+    times = (F.unix_micros(f"{name}_at").alias(name) for name in ("fetched", "received"))
+    return sign(stream.select("delivery_id", "doc_id", *times, "text"), profile)
 
 
-class CorpusMatches(_DeliveryJob):
+class CorpusMatches(StreamJob):
     """Tells for each delivery which stored document it shares a bucket with, other than itself.
 
-    The corpus is indexed once, when the work folder is new. Two ids per bucket are enough to name
-    the smallest match, so a hot bucket is as cheap to look up as any other.
+    The corpus's buckets enter Spark's state with the first batch and are never read again. Two ids
+    per bucket are enough to name the smallest match, so a hot one is as cheap as any other.
 
     The folder refuses any other corpus. That takes a pass over its texts at every start, unless
     ``corpus_version`` names it by something that changes whenever it does.
@@ -89,12 +75,15 @@ class CorpusMatches(_DeliveryJob):
         settings: str = "",
     ) -> None:
         corpus = corpus.select("doc_id", "text")
-        super().__init__(spark, folder, profile, settings + (corpus_version or fingerprint(corpus)))
-        schema = "band binary, band_idx int, match_id bigint"
-        self._index = self._table("index", schema, layout=KeyLayout(BUCKET))
-        if not self._index.has(0):
+        settings += corpus_version or fingerprint(corpus)
+        super().__init__(spark, folder, profile.describe() + settings)
+        self._profile = profile
+
+        def first_members() -> DataFrame:
             firsts = smallest_members(band_rows(sign(corpus, profile), profile), BUCKET, 2)
-            self._index.commit(0, firsts.withColumnRenamed("doc_id", "match_id"))
+            return firsts.groupBy(*BUCKET).agg(F.collect_list("doc_id").alias("value"))
+
+        self._bucket_schema = commit_once(spark, folder, "buckets", first_members).schema.toDDL()
         schema = "delivery_id bigint, doc_id bigint, match_id bigint, n_bands bigint"
         self.matches = self._table("matches", schema)
 
@@ -102,12 +91,17 @@ class CorpusMatches(_DeliveryJob):
         """Per delivery: the smallest ``match_id`` or null, and ``n_bands`` with a match."""
         return self.matches.read()
 
-    def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        new = self._admit(batch, batch_no).select("delivery_id", "doc_id", "signature", "is_short")
-        bands = band_rows(new, self._profile)
-        n_bands = new.count() * self._profile.banding.n_bands
-        index = stored_rows(self._index, bands.select(*BUCKET), n_bands)
-        hits = lookup(bands, index, BUCKET, table_rows=2 * n_bands).where("match_id != doc_id")
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        path = escape_glob(committed(self._spark, self._folder)["buckets"])
+        known = parquet_stream(self._spark, path, self._bucket_schema)
+        signed = _signed_deliveries(stream, self._profile)
+        return remember(signed, signature_buckets(self._profile), F.lit(None), known)
+
+    def _apply(self, updates: DataFrame, n_updates: int, batch_no: int) -> None:
+        new = first_arrivals(updates, batch_no).drop("fetched", "received")
+        members = touched_buckets(updates).select(*BUCKET, F.explode("value").alias("match_id"))
+        hits = lookup(band_rows(new, self._profile), members, BUCKET, table_rows=2 * n_updates)
+        hits = hits.where("match_id != doc_id")
         matches = (
             hits.unionByName(new.select("delivery_id", "doc_id"), allowMissingColumns=True)
             .groupBy("delivery_id", "doc_id")
@@ -142,9 +136,9 @@ class DailyDuplicates(CorpusMatches):
         """Per ``fetch_day``: the four counts, and the share of matched deliveries."""
         return self.days.read().withColumn("matched_share", F.expr("n_matched / n_deliveries"))
 
-    def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        super()._apply(batch, batch_no)
-        new = self.deliveries.batch(batch_no).join(self.matches.batch(batch_no), "delivery_id")
+    def _apply(self, updates: DataFrame, n_updates: int, batch_no: int) -> None:
+        super()._apply(updates, n_updates, batch_no)
+        new = first_arrivals(updates, batch_no).join(self.matches.batch(batch_no), "delivery_id")
         fetched = F.col("fetched")
         day_number = ((fetched - F.pmod(fetched, _DAY_MICROS)) / _DAY_MICROS).cast("int")
         is_late = F.col("received") - fetched > self._late_micros
@@ -157,10 +151,11 @@ class DailyDuplicates(CorpusMatches):
         self.days.commit(batch_no, counts)
 
 
-class RecentRepeats(_DeliveryJob):
+class RecentRepeats(StreamJob):
     """Links each delivery to the last one that shares a bucket and was fetched shortly before.
 
     A late delivery can only make that precedent a later one, so the table keeps the latest found.
+    Spark's state drops repeated deliveries, and a batch reads only the stored ones near its times.
     """
 
     def __init__(
@@ -170,8 +165,13 @@ class RecentRepeats(_DeliveryJob):
         profile: Profile,
         window: timedelta = timedelta(hours=24),
     ) -> None:
-        super().__init__(spark, folder, profile, repr(window))
+        super().__init__(spark, folder, profile.describe() + repr(window))
+        self._profile = profile
         self._window_micros = window // _MICROSECOND
+        self.deliveries = self._table(
+            "deliveries",
+            "delivery_id bigint, doc_id bigint, fetched bigint, signature binary, is_short boolean",
+        )
         self.repeats = self._table(
             "repeats",
             "delivery_id bigint, doc_id bigint, "
@@ -184,8 +184,12 @@ class RecentRepeats(_DeliveryJob):
         previous_id = F.col("previous.delivery_id").alias("previous_id")
         return self.repeats.read().select("delivery_id", "doc_id", previous_id)
 
-    def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        new = self._admit(batch, batch_no)
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return _signed_deliveries(stream, self._profile).dropDuplicates(["delivery_id"])
+
+    def _apply(self, updates: DataFrame, n_updates: int, batch_no: int) -> None:
+        self.deliveries.commit(batch_no, updates.sortWithinPartitions("fetched"))
+        new = self.deliveries.batch(batch_no)
         n_new, first, last = new.agg(F.count("*"), F.min("fetched"), F.max("fetched")).first()
         if not n_new:
             return

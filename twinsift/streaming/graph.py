@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.operators.buckets import BUCKET, star_edges
+from twinsift.operators.buckets import BUCKET
 from twinsift.operators.documents import line_documents
 from twinsift.operators.signatures import band_rows, sign
-from twinsift.operators.skew import lookup
-from twinsift.plans.incremental import LabelTable, stored_rows
+from twinsift.operators.skew import lookup, with_group_minimum
+from twinsift.plans.incremental import LabelTable
 from twinsift.profiles import Profile
-from twinsift.storage.key_layout import KeyLayout
-from twinsift.storage.merge_table import smallest, summed
+from twinsift.storage.batch_table import summed
 from twinsift.storage.scratch import materialize, materialize_counting
-from twinsift.streaming.job import StreamJob, append_unseen
+from twinsift.streaming.job import StreamJob
+from twinsift.streaming.state import first_arrivals, remember, signature_buckets, touched_buckets
 
-_MEMBER = [*BUCKET, "doc_id"]
 _LINE_ID = "struct<file_name: string, line_no: bigint>"
 
-_first_members = smallest(BUCKET, "doc_id")
 _net_counts = summed(["src", "dst"], ["n_buckets"])
 
 
@@ -31,67 +29,65 @@ def _change(centre: str, n_buckets: int) -> Column:
 class CandidateEdges(StreamJob):
     """Keeps the candidate pairs of a stream of band rows, with the ``n_buckets`` that give each.
 
-    A new member adds one pair. Only when it is smaller than its bucket's centre are the earlier
-    members read again, to take back their pairs and link them to the new centre.
+    Spark's state knows the rows seen so far and each bucket's centre, and a new member adds one
+    pair. Only a batch that brings some bucket a smaller centre scans the stored members, to take
+    back their pairs and link them to the new one. A stream of rising ids never does.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = "band binary, band_idx int, doc_id bigint"
-        self.members = self._table("members", schema, layout=KeyLayout(BUCKET, ["doc_id"]))
-        self.centres = self._table("centres", schema, _first_members, KeyLayout(BUCKET))
+        self.members = self._table("members", "band binary, band_idx int, doc_id bigint")
         self.pairs = self._table("pairs", "src bigint, dst bigint, n_buckets bigint", _net_counts)
 
     def result(self) -> DataFrame:
         """The pairs that at least one bucket still gives."""
         return self.pairs.read()
 
-    def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        new = append_unseen(self.members, batch_no, batch.select(*_MEMBER), _MEMBER)
-        old = stored_rows(self.centres, new.select(*BUCKET), new.count(), before=batch_no)
-        centres, n_centres = materialize_counting(
-            old.withColumn("old_id", F.col("doc_id"))
-            .unionByName(new, allowMissingColumns=True)
-            .groupBy(*BUCKET)
-            .agg(F.min("old_id").alias("old_centre"), F.min("doc_id").alias("centre")),
-            "centres",
-        )
-        changed = centres.where("centre IS DISTINCT FROM old_centre")
-        self.centres.commit(batch_no, changed.withColumnRenamed("centre", "doc_id"))
-
-        moved, n_moved = materialize_counting(centres.where("centre < old_centre"), "moved")
-        earlier = self.members.near(moved.select(*BUCKET), n_moved, before=batch_no)
-        joining = lookup(new, centres, BUCKET, table_rows=n_centres)
-        moving = lookup(earlier, moved, BUCKET, table_rows=n_moved)
-        changes = joining.select(F.inline(F.array(_change("centre", 1)))).union(
-            moving.select(F.inline(F.array(_change("centre", 1), _change("old_centre", -1))))
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        bucket = F.struct(*(F.col(f"row.{name}") for name in BUCKET))
+        return remember(stream.select(*BUCKET, "doc_id"), F.array(bucket), F.col("row.doc_id"))
+
+    def _apply(self, updates: DataFrame, n_updates: int, batch_no: int) -> None:
+        new = first_arrivals(updates, batch_no)
+        self.members.commit(batch_no, new)
+        centres = touched_buckets(updates).withColumnRenamed("value", "centre")
+        moves_centre = (F.col("doc_id") == F.col("centre")) & (F.col("since") < batch_no)
+        joining, n_moved = materialize_counting(
+            lookup(new, centres, BUCKET, table_rows=n_updates), "joining", moves_centre
         )
+        changes = joining.select(F.inline(F.array(_change("centre", 1))))
+        if n_moved:
+            moved = joining.where(moves_centre).select(*BUCKET, "centre")
+            earlier = lookup(self.members.read(before=batch_no), moved, BUCKET, table_rows=n_moved)
+            moving = with_group_minimum(materialize(earlier, "moving"), BUCKET, "doc_id", "former")
+            both = F.array(_change("centre", 1), _change("former", -1))
+            changes = changes.union(moving.select(F.inline(both)))
         self.pairs.commit(batch_no, _net_counts(changes.where("src != dst")))
 
 
 class LineClusters(StreamJob):
     """Keeps the clusters of a stream of lines, each known by ``file_name`` and ``line_no``.
 
-    The earlier members of a bucket are already in one cluster, so only one of them is kept as its
-    anchor. A batch is linked to the anchors of its buckets, and the labels are merged from there.
+    The earlier members of a bucket are already in one cluster, so Spark's state keeps only the
+    first as its anchor. A batch is linked to those anchors, and labels are merged from there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, profile: Profile) -> None:
         super().__init__(spark, folder, profile.describe())
         self._profile = profile
-        schema = f"band binary, band_idx int, doc_id {_LINE_ID}"
-        self.anchors = self._table("anchors", schema, layout=KeyLayout(BUCKET))
         self.labels = LabelTable(spark, f"{folder}/labels", _LINE_ID)
+        self._tables.append(self.labels.table)
 
     def result(self) -> DataFrame:
         """Each document with ``root_file`` and ``root_line``, the first of its cluster."""
         labels = self.labels.read().select("doc_id.*", "component.*")
         return labels.toDF("file_name", "line_no", "root_file", "root_line")
 
-    def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        new, n_new = materialize_counting(sign(line_documents(batch), self._profile), "signatures")
-        bands, n_bands = band_rows(new, self._profile), n_new * self._profile.banding.n_bands
-        known = stored_rows(self.anchors, bands.select(*BUCKET), n_bands, before=batch_no)
-        known = materialize(known, "anchors")
-        self.labels.merge(batch_no, star_edges(bands.unionByName(known)), nodes=new)
-        self.anchors.commit(batch_no, _first_members(bands).join(known, BUCKET, "left_anti"))
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        signed, arrival = sign(line_documents(stream), self._profile), ["batch_no", "row.doc_id"]
+        return remember(signed, signature_buckets(self._profile), F.struct(*arrival))
+
+    def _apply(self, updates: DataFrame, n_updates: int, batch_no: int) -> None:
+        new, anchors = first_arrivals(updates, batch_no), touched_buckets(updates)
+        linked = lookup(band_rows(new, self._profile), anchors, BUCKET, table_rows=n_updates)
+        self.labels.merge(batch_no, linked.selectExpr("value.doc_id AS src", "doc_id AS dst"), new)

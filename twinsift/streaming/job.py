@@ -7,11 +7,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from twinsift.plans.incremental import stored_rows
+from twinsift.storage.batch_table import BatchTable, Merge, appended
 from twinsift.storage.commits import pin
-from twinsift.storage.key_layout import KeyLayout
-from twinsift.storage.merge_table import Merge, MergeTable, appended
-from twinsift.storage.scratch import materialize_counting, scratch_scope
+from twinsift.storage.filesystem import escape_glob
+from twinsift.storage.scratch import scratch_path, scratch_scope
+
+# Work folders in another format are refused, because their checkpoints hold other state.
+_FORMAT = 3
 
 
 def parquet_stream(
@@ -24,58 +26,60 @@ def parquet_stream(
     return reader.parquet(path)
 
 
-def append_unseen(table: MergeTable, batch_no: int, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Commit and return one row for each key that the table lacks; equal keys mean equal rows.
-
-    The table must be laid out by these keys.
-    """
-    if not table.has(batch_no):
-        new = rows.dropDuplicates(keys)
-        if table.next_batch():
-            arrived, n_arrived = materialize_counting(new, "arrived")
-            known = stored_rows(table, arrived.select(*keys), n_arrived)
-            new = arrived.join(known, keys, "left_anti")
-        table.commit(batch_no, new)
-    return table.batch(batch_no)
-
-
 class StreamJob(ABC):
-    """A job whose checkpoint and tables live together in one work folder.
+    """A job whose checkpoint, with Spark's state, and whose tables live in one work folder.
 
-    After a stop Spark repeats the unfinished micro-batch under the same number. Tables skip a
-    number they have and can be read as they were before it, so no row is lost or counted twice.
+    After a stop Spark repeats the unfinished micro-batch under the same number and from the same
+    state. Tables skip a number that they have, so no row is lost or counted twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: str = "") -> None:
-        pin(spark, folder, repr((type(self).__name__, settings)))
+        pin(spark, folder, repr((type(self).__name__, _FORMAT, settings)))
         self._spark = spark
         self._folder = folder
+        self._tables: list[BatchTable] = []
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume on a stream; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = stream.writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")
+        writer = self._updates(stream).writeStream.outputMode("update").foreachBatch(self.process)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.foreachBatch(self.process).start()
+        return writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        """Apply one micro-batch."""
+    def process(self, updates: DataFrame, batch_no: int) -> None:
+        """Apply one micro-batch.
+
+        Its updates are stored first. That advances the state exactly once, and lets the rest run in
+        the job's own session, because Spark turns adaptive execution off in a stateful stream's.
+        """
         with scratch_scope(self._spark):
-            self._apply(batch, batch_no)
+            path = scratch_path(self._spark, "updates")
+            updates.write.parquet(path)
+            stored = self._spark.read.schema(updates.schema).parquet(escape_glob(path))
+            self._apply(stored, stored.count(), batch_no)
+
+    def snapshot(self) -> list[str]:
+        """While stopped, fold each table's batches into one. Returns the folders now unneeded."""
+        for table in self._tables:
+            table.snapshot()
+        return [path for table in self._tables for path in table.superseded_paths()]
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
     @abstractmethod
-    def _apply(self, batch: DataFrame, batch_no: int) -> None:
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job: signing, and whatever needs state."""
+
+    @abstractmethod
+    def _apply(self, updates: DataFrame, n_updates: int, batch_no: int) -> None:
         """Commit the batch's changes to each table."""
 
-    def _table(
-        self, name: str, schema: str, merge: Merge = appended, layout: KeyLayout | None = None
-    ) -> MergeTable:
-        return MergeTable(self._spark, f"{self._folder}/{name}", schema, merge, layout=layout)
+    def _table(self, name: str, schema: str, merge: Merge = appended) -> BatchTable:
+        self._tables.append(BatchTable(self._spark, f"{self._folder}/{name}", schema, merge))
+        return self._tables[-1]
