@@ -99,9 +99,9 @@ def candidate_pairs(texts: dict, coefficients=SIGNED) -> set[tuple]:
     return pairs
 
 
-def labels(texts: dict) -> dict:
-    """The component of every text under the default signed profile."""
-    roots = components(candidate_pairs(texts))
+def labels(texts: dict, coefficients=SIGNED) -> dict:
+    """The component of every text under the signed profile."""
+    roots = components(candidate_pairs(texts, coefficients))
     return {doc_id: roots.get(doc_id, doc_id) for doc_id in texts}
 
 

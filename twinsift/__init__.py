@@ -8,6 +8,7 @@ from twinsift.functions.banding import Banding
 from twinsift.operators.components import UnfinishedComponents, component_labels
 from twinsift.plans.clustering import duplicate_clusters, duplicate_labels, duplicate_pairs
 from twinsift.plans.files import ResumableRun, cluster_files, keep_roots
+from twinsift.plans.thinning import cluster_in_passes, select_representatives
 from twinsift.profiles import Profile, fast_profile, signed_profile, unsigned_profile
 from twinsift.storage.scratch import scratch_scope
 
@@ -17,6 +18,7 @@ __all__ = [
     "ResumableRun",
     "UnfinishedComponents",
     "cluster_files",
+    "cluster_in_passes",
     "component_labels",
     "duplicate_clusters",
     "duplicate_labels",
@@ -24,6 +26,7 @@ __all__ = [
     "fast_profile",
     "keep_roots",
     "scratch_scope",
+    "select_representatives",
     "signed_profile",
     "unsigned_profile",
 ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.banding import Banding
 from twinsift.operators.components import UnfinishedComponents
-from twinsift.plans import clustering, files, review
+from twinsift.operators.representatives import UndecidedDocuments
+from twinsift.plans import clustering, files, review, thinning
 from twinsift.profiles import Profile, signed_profile, unsigned_profile
 from twinsift.queries.catalog import QUERIES
 from twinsift.sources.tables import SCHEMAS
@@ -24,7 +26,14 @@ from twinsift.streaming.feed import CorpusMatches, DailyDuplicates, RecentRepeat
 from twinsift.streaming.graph import CandidateEdges, LineClusters
 from twinsift.streaming.job import parquet_stream
 
-_USER_ERRORS = (AnalysisException, FileExistsError, ForeignState, UnfinishedComponents, ValueError)
+_USER_ERRORS = (
+    AnalysisException,
+    FileExistsError,
+    ForeignState,
+    UndecidedDocuments,
+    UnfinishedComponents,
+    ValueError,
+)
 
 _SETTINGS = {
     "num_perm": "signature length",
@@ -50,8 +59,8 @@ _STREAM_JOBS = {
 }
 
 
-def _profile(build: Callable[..., Profile], args: argparse.Namespace) -> Profile:
-    given = {name: getattr(args, name, None) for name in _SIGNED_SETTINGS}
+def _profile(build: Callable[..., Profile], args: argparse.Namespace, **overrides: int) -> Profile:
+    given = {name: getattr(args, name, None) for name in _SIGNED_SETTINGS} | overrides
     chosen = {name: value for name, value in given.items() if value is not None}
     if args.coefficients:
         chosen = {"num_perm": len(args.coefficients), "coefficients": args.coefficients} | chosen
@@ -91,6 +100,23 @@ def _label(spark: SparkSession, args: argparse.Namespace) -> None:
     clustering.save_labels(documents, profile, args.output, args.max_rounds, args.drop_repeats)
 
 
+def _passes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cluster a table once per seed, and write every row's final root as Parquet."""
+    if args.coefficients or args.seed is not None:
+        raise ValueError("passes takes its coefficients from --seeds")
+    documents, profile_of = _documents(spark, args), partial(_profile, signed_profile, args)
+    labels = thinning.cluster_in_passes(documents, args.seeds, profile_of, args.max_rounds)
+    labels.write.parquet(args.output)
+
+
+def _thin(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the rows that no smaller kept one matches to kept/, and all verdicts to verdicts/."""
+    documents, profile = _documents(spark, args), _profile(signed_profile, args)
+    kept = f"{args.output}/kept"
+    verdicts = thinning.select_representatives(documents, profile, kept, args.max_rounds)
+    verdicts.write.parquet(f"{args.output}/verdicts")
+
+
 def _pairs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the candidate pairs of a table of records, with both texts, as Parquet."""
     documents, profile = _documents(spark, args), _profile(unsigned_profile, args)
@@ -113,6 +139,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         inputs["corpus_version"] = describe_files(spark, args.corpus)
     job = job_type(spark, args.work_folder, **inputs)
     job.catch_up(parquet_stream(spark, args.input, SCHEMAS[table], args.files_per_batch))
+    if args.snapshot:
+        print(*job.snapshot(), sep="\n")
     job.result().write.parquet(args.output)
 
 
@@ -163,12 +191,15 @@ def _build_parser() -> argparse.ArgumentParser:
         return subparser
 
     cluster, label = command("cluster", _cluster), command("label", _label)
-    for subparser in (cluster, label):
+    passes, thin = command("passes", _passes), command("thin", _thin)
+    for subparser in (cluster, label, passes, thin):
         _add_paths(subparser, several=subparser is cluster)
         _add_settings(subparser, _SIGNED_SETTINGS)
         subparser.add_argument("--max-rounds", type=int, help="fail if the search needs more")
     cluster.add_argument("--work-folder", help="save stages here, and resume from them")
-    _add_table_options(label, "doc_id")
+    passes.add_argument("--seeds", type=int, nargs="+", default=[0, 1, 2], help="one per pass")
+    for subparser in (label, passes, thin):
+        _add_table_options(subparser, "doc_id")
 
     pairs = command("pairs", _pairs)
     _add_paths(pairs)
@@ -192,6 +223,9 @@ def _build_parser() -> argparse.ArgumentParser:
     _add_settings(stream, _SIGNED_SETTINGS)
     stream.add_argument("--corpus", help="the Parquet documents that deliveries are matched with")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument(
+        "--snapshot", action="store_true", help="fold all batches and list the unneeded folders"
+    )
     return parser
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.operators.clusters import members_with_texts
 from twinsift.operators.paths import paths_to_roots
-from twinsift.plans import clustering
+from twinsift.plans import clustering, thinning
 from twinsift.plans.files import cluster_bands
 from twinsift.profiles import fast_profile
 from twinsift.queries.candidates import candidate_edges
@@ -68,6 +70,21 @@ def similarity_filtered_clusters(
     return clustering.verified_labels(corpus(spark, sf_dir), signed(spark, sf_dir), min_similarity)
 
 
+def select_representatives(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save the documents that no smaller kept one matches, and name a kept one for each other."""
+    output = output or scratch_path(spark, "representatives")
+    return thinning.select_representatives(corpus(spark, sf_dir), signed(spark, sf_dir), output)
+
+
+def cluster_in_passes(
+    spark: SparkSession, sf_dir: str, seeds: Sequence[int] = (0, 1, 2)
+) -> DataFrame:
+    """Each document's final root when the survivors are clustered again with fresh seeds."""
+    return thinning.cluster_in_passes(corpus(spark, sf_dir), seeds)
+
+
 def record_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record's cluster under the pair job's rules, with the cluster's size."""
     profile = unsigned(spark, sf_dir)
