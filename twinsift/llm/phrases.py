@@ -19,16 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.functions.batches import chunks
+from twinsift.functions.batches import chunks, sorted_groups
 from twinsift.limits import require_positive
-from twinsift.llm.blocks import (
-    flat_bytes,
-    flat_lists,
-    list_array,
-    row_blocks,
-    run_starts,
-    sorted_groups,
-)
+from twinsift.llm.blocks import flat_bytes, flat_lists, list_array, row_blocks, run_starts
 from twinsift.llm.misra_gries import Summary, merge_stream
 from twinsift.llm.sharing import share
 from twinsift.llm.words import Words, mixed
