@@ -2,15 +2,17 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
+import regex
 
 from tests.llm.rows import documents, odd_rows, prose
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, frame, plan_of
 from twinsift.llm import quality, queries
-from twinsift.llm.words import WORD_PATTERN
+from twinsift.llm.words import PUNCTUATION, WORD_PATTERN
 
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
@@ -27,6 +29,47 @@ def base_measures(doc_id, text) -> tuple:
     return doc_id, *sizes, failed
 
 
+@cache
+def class_of(character: str) -> int:
+    patterns = [r"[\t-\r ]", "[#*$%&|<>]", "[a-z]", r"\p{Ll}", r"[\p{Lu}\p{Lt}]", r"[\pL\pM]"]
+    patterns += [r"\pN", r"[\pP\pZ]", r"\pS", "(?s)."]
+    return next(n for n, pattern in enumerate(patterns) if regex.match(pattern, character))
+
+
+def compare(own: Counter, known: Counter, bins, limit: float, guard: int) -> tuple[float, bool]:
+    """The distance over some bins and one for the rest, and whether it is too far."""
+    sides = [[side[key] / side.total() for key in bins] for side in (own, known)]
+    pairs = [*zip(*sides), [max(0, 1 - sum(side)) for side in sides]]
+    squared = sum(p * math.log2(2 * p / sum(pair)) for pair in pairs for p in pair if p) / 2
+    chance = len(bins) * (1 / own.total() + 1 / known.total()) / (8 * math.log(2))
+    return math.sqrt(max(0, squared)), own.total() >= guard and squared > limit**2 + chance
+
+
+def verdicts_by_counting(rows: list[dict]) -> list[tuple]:
+    def terms(text):
+        return (word.strip(PUNCTUATION).lower() for word in re.findall(WORD_PATTERN, text))
+
+    def against(lang, classes, words):
+        by_class = compare(classes, known[lang][0], range(9), 0.3, 100)
+        by_word = compare(words, known[lang][1], common[lang], 0.35, 25)
+        return by_class[0] + by_word[0], lang, by_class[0], by_word[0], by_class[1] or by_word[1]
+
+    counts = [(Counter(map(class_of, row["text"])), Counter(terms(row["text"]))) for row in rows]
+    kept = passed = [not base_measures(0, row["text"])[-1] for row in rows]
+    for _ in range(2):
+        known = defaultdict(lambda: (Counter(), Counter()))
+        for row, histograms, is_kept in zip(rows, counts, kept):
+            for total, own in zip(known[row["lang"]], histograms) if is_kept else ():
+                total.update(own)
+        common = {
+            lang: ["", *sorted(words.keys() - {""}, key=lambda word: (-words[word], word))[:20]]
+            for lang, (_, words) in known.items()
+        }
+        nearest = [min(against(lang, *histograms) for lang in known) for histograms in counts]
+        kept = [is_ok and not found[-1] for is_ok, found in zip(passed, nearest)]
+    return [(row["doc_id"], stays, *found[1:4]) for row, stays, found in zip(rows, kept, nearest)]
+
+
 def test_distances_of_known_histograms():
     distances = quality.jensen_shannon(np.array([[3, 0], [0, 5], [1, 1]]), np.array([1.0, 0.0]))
     assert distances == pytest.approx([0, 1, math.sqrt(1.5 - 0.75 * math.log2(3))])
@@ -53,16 +96,45 @@ def test_divergent_texts_go_unless_they_are_too_short_to_judge(spark):
 
 def test_without_a_reference_the_base_rules_decide(spark):
     table = documents(spark, [(1, prose(0, 50).upper()), (2, "short")])
-    report = quality.quality_report(table, quality.fit_quality(table))
+    report = quality.quality_report(table, quality.QualityModel())
     assert_rows(report.select("kept", "word_distance"), [(True, None), (False, None)])
 
 
+def test_shouting_goes_from_a_tiny_corpus(spark):
+    texts = [prose(0, 50).upper(), *(prose(seed, 60) for seed in range(1, 6))]
+    table = documents(spark, enumerate(texts))
+    kept = quality.keep_quality(table, quality.fit_quality(table))
+    assert_rows(kept.select("doc_id"), zip(range(1, 6)))
+
+
+def test_small_languages_keep_their_clean_documents(spark, sample_documents, sample_labels):
+    by_lang = defaultdict(list)
+    for row in sample_documents:
+        if sample_labels.get(row["doc_id"], {}).get("quality") and 200 < row["n_chars"] < 1500:
+            by_lang[row["lang"]].append((row["doc_id"], row["text"], row["lang"]))
+    rows = by_lang["en"] + by_lang["de"][:10] + by_lang["fr"][:3] + by_lang["es"][:1]
+    table = frame(spark, rows, "doc_id bigint, text string, lang string")
+    assert_rows(quality.keep_quality(table, quality.fit_quality(table)), rows)
+    with pytest.raises(ValueError, match="max_languages"):
+        quality.fit_quality(table, max_languages=3)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    rows = [(1, prose(0, 50), lang) for lang in (None, "b", "a")]
+    table = frame(spark, rows, "doc_id bigint, text string, lang string")
+    report = quality.quality_report(table, quality.fit_quality(table))
+    assert_rows(report.select("nearest_lang"), [("a",)] * 3)
+
+
 def test_verdicts_agree_with_labels_that_were_never_seen(
     spark, sample_dir, sample_documents, sample_labels
 ):
     rows = queries.quality_verdicts(spark, sample_dir).collect()
     expected = [base_measures(row["doc_id"], row["text"]) for row in sample_documents]
     assert_rows([row[: len(BASE)] for row in rows], expected)
+    found = {row.doc_id: row[-4:] for row in rows}
+    for doc_id, *verdict in verdicts_by_counting(sample_documents):
+        assert list(found[doc_id]) == pytest.approx(verdict, abs=1e-6)
     judged = [row for row in rows if not row.base_failed and row.doc_id in sample_labels]
     kept = [[], []]
     for row in judged:

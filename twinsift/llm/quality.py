@@ -50,8 +50,8 @@ class Rules:
 
     A document fails outright with fewer than ``min_words`` words or with more than
     ``max_repeat_percent`` of them in repeated windows. Each distance counts only from its guard
-    length on, and its limit is widened by ``noise_allowance`` times the divergence that a sample of
-    the document's length shows by chance.
+    length on, and its limit is widened by ``noise_allowance`` times the divergence that two samples
+    of the document's and the reference's lengths show by chance.
     """
 
     min_words: int = 20
@@ -65,12 +65,12 @@ class Rules:
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's shares of the character classes, and of its common ``words`` and all others."""
+    """A language's counts of its common ``words`` and all others, and of the character classes."""
 
     lang: str | None
     words: list[str]
-    word_shares: np.ndarray
-    class_shares: np.ndarray
+    word_counts: np.ndarray
+    class_counts: np.ndarray
 
 
 def _class_table() -> np.ndarray:
@@ -173,12 +173,13 @@ class QualityModel:
         rules = self.rules
         words = block.terms.histograms(pa.array(reference.words, pa.string()))
         distances, too_far = [], False
-        for counts, shares, limit, guard in (
-            (block.classes, reference.class_shares, rules.max_char_distance, rules.guard_chars),
-            (words, reference.word_shares, rules.max_word_distance, rules.guard_words),
+        for counts, known, limit, guard in (
+            (block.classes, reference.class_counts, rules.max_char_distance, rules.guard_chars),
+            (words, reference.word_counts, rules.max_word_distance, rules.guard_words),
         ):
-            length, distance = counts.sum(axis=1), jensen_shannon(counts, shares)
-            by_chance = (len(shares) - 1) / (8 * np.log(2) * np.maximum(length, 1))
+            length, distance = counts.sum(axis=1), jensen_shannon(counts, known / known.sum())
+            noise = 1 / np.maximum(length, 1) + 1 / known.sum()
+            by_chance = noise * (len(known) - 1) / (8 * np.log(2))
             widened = np.sqrt(limit**2 + rules.noise_allowance * by_chance)
             too_far = too_far | ((length >= guard) & (distance > widened))
             distances.append(distance)
@@ -216,14 +217,12 @@ def _accepted_counts(documents: DataFrame, model: QualityModel) -> DataFrame:
     return materialize(totals, "reference-counts")
 
 
-def _references(
-    counts: DataFrame, common_words: int, min_words: int, max_languages: int
-) -> list[Reference]:
-    """The references of the largest languages; a few dozen rows of each are collected."""
+def _references(counts: DataFrame, common_words: int, max_languages: int) -> list[Reference]:
+    """The reference of every language; a few dozen rows of each are collected."""
     words = counts.where("word IS NOT NULL")
-    sizes = words.groupBy("label").agg(F.sum("n").alias("n_words"))
-    sizes = sizes.where(F.col("n_words") >= min_words).withColumnRenamed("label", "lang")
-    largest = F.broadcast(sizes.orderBy(F.desc("n_words"), "lang").limit(max_languages))
+    n_words = dict(words.groupBy("label").sum("n").take(max_languages + 1))
+    if len(n_words) > max_languages:
+        raise ValueError(f"there are more than max_languages={max_languages} languages")
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("n"), "word"))
     common = words.where("word != ''").withColumn("place", place)
     bins = common.where(F.col("place") <= common_words).drop("place")
@@ -231,16 +230,16 @@ def _references(
     # Words of punctuation alone have the empty term, which is a bin in every language.
     by_word = defaultdict(lambda: {"": 0})
     by_class = defaultdict(lambda: np.zeros(_N_CLASSES))
-    for row in bins.join(largest, F.expr("label <=> lang")).collect():
+    for row in bins.collect():
         if row.word is None:
-            by_class[row.lang, row.n_words][row.char_class] = row.n
+            by_class[row.label][row.char_class] = row.n
         else:
-            by_word[row.lang][row.word] = row.n
+            by_word[row.label][row.word] = row.n
     references = []
-    for (lang, n_words), classes in by_class.items():
+    for lang, total in n_words.items():
         vocabulary, uses = zip(*sorted(by_word[lang].items()))
-        word_shares = np.array([*uses, n_words - sum(uses)]) / n_words
-        references.append(Reference(lang, list(vocabulary), word_shares, classes / classes.sum()))
+        word_counts = np.array([*uses, total - sum(uses)])
+        references.append(Reference(lang, list(vocabulary), word_counts, by_class[lang]))
     return sorted(references, key=lambda reference: (reference.lang is None, reference.lang))
 
 
@@ -248,25 +247,20 @@ def fit_quality(
     documents: DataFrame,
     rules: Rules = Rules(),
     common_words: int = 20,
-    min_reference_words: int = 2000,
     max_languages: int = 256,
     refits: int = 1,
 ) -> QualityModel:
     """Fit a reference per ``lang`` on all accepted documents; null is a language of its own.
 
-    The first fit accepts by the base rules alone, and each refit by the references before it. The
-    ``max_languages`` largest languages with ``min_reference_words`` words get a reference.
+    The first fit accepts by the base rules alone, and each refit by the references before it. Every
+    language with an accepted word gets one, however small; more than ``max_languages`` are refused.
     """
-    require_positive(
-        common_words=common_words,
-        min_reference_words=min_reference_words,
-        max_languages=max_languages,
-    )
+    require_positive(common_words=common_words, max_languages=max_languages)
     documents = spread(documents, ["doc_id"])
     model = QualityModel(rules)
     for _ in range(1 + refits):
         counts = _accepted_counts(documents, model)
-        references = _references(counts, common_words, min_reference_words, max_languages)
+        references = _references(counts, common_words, max_languages)
         model = replace(model, references=references or model.references)
     return model
 
