@@ -10,7 +10,7 @@ from tests.llm.rows import documents, odd_rows, prose
 from tests.support import assert_rows, frame
 from twinsift.llm import queries
 from twinsift.llm.domains import fit_domains
-from twinsift.llm.mixing import Recipe, fit_rates, mix, mixing_rates
+from twinsift.llm.mixing import MissedTargets, Recipe, fit_rates, mix, mixing_rates
 
 LABELS = "doc_id bigint, domain string"
 
@@ -23,18 +23,45 @@ def members(spark, tokens, posteriors):
 def test_very_soft_memberships_reach_their_targets(spark):
     random = np.random.default_rng(0)
     tokens, posteriors = random.integers(0, 1000, 500), random.dirichlet([2, 1, 0.5], 500)
-    recipe = Recipe({"a": 1, "b": 1, "c": 1, "unknown": 5}, token_share=0.5, max_rate=2)
+    recipe = Recipe({"a": 1, "b": 1, "c": 1}, token_share=0.5, max_rate=2)
     rates = fit_rates(members(spark, tokens, posteriors), ["a", "b", "c"], recipe)(posteriors)
     assert 0 == rates.min() < rates.max() <= 2
     shares = rates * tokens @ posteriors / (0.5 * tokens.sum())
     assert shares == pytest.approx([1 / 3] * 3, abs=recipe.tolerance)
 
 
-def test_an_unreachable_target_is_met_as_far_as_possible_and_reported(spark, caplog):
-    table = members(spark, np.array([900, 100]), np.eye(2))
-    curve = fit_rates(table, ["a", "b"], Recipe({"a": 1, "b": 1}, max_rate=2))
-    assert curve(np.eye(2)) == pytest.approx([5 / 9, 2])
-    assert "'b': -300" in caplog.text
+def test_unreachable_and_unknown_domains_are_reported_and_replaced_by_no_other(spark, caplog):
+    table, weights = members(spark, np.array([900, 100]), np.eye(2)), {"a": 4, "b": 4, "c": 2}
+    curve = fit_rates(table, ["a", "b"], Recipe(weights, max_rate=2))
+    assert curve(np.eye(2)) == pytest.approx([4 / 9, 2])
+    expected = [("a", 400, 400, True), ("b", 400, 200, False), ("c", 200, 0, False)]
+    assert_rows(curve.targets, expected)
+    assert "domain='c'" in caplog.text
+    for setting in ({"strict": True}, {"max_steps": 1}):
+        with pytest.raises(MissedTargets):
+            fit_rates(table, ["a", "b"], Recipe(weights, max_rate=2, **setting))
+
+
+def test_totals_equal_a_bounded_least_squares_solve_by_coordinates(spark):
+    random = np.random.default_rng(1)
+    tokens, posteriors = random.integers(1, 1000, 60), random.dirichlet([2, 1, 0.2], 60)
+    supply, targets = tokens[:, None] * posteriors, tokens.sum() * np.array([0.2, 0.3, 0.5])
+    rates = np.ones(len(tokens))
+    for row in [*range(len(rates))] * 500:
+        pull = supply[row] / supply.sum(axis=0)
+        step = pull @ (targets - rates @ supply) / (pull @ supply[row])
+        rates[row] = np.clip(rates[row] + step, 0, 2)
+    recipe = Recipe({"a": 0.2, "b": 0.3, "c": 0.5}, max_rate=2)
+    curve = fit_rates(members(spark, tokens, posteriors), ["a", "b", "c"], recipe)
+    totals = [target.expected_tokens for target in curve.targets]
+    assert totals == pytest.approx(curve(posteriors) @ supply)
+    assert totals == pytest.approx(rates @ supply, abs=recipe.tolerance * tokens.sum())
+
+
+def test_a_tie_goes_to_the_domain_that_sorts_first(spark):
+    table = documents(spark, [(1, "same words"), (2, "same words")])
+    classifier = fit_domains(table, frame(spark, [(1, "b"), (2, "a")], LABELS))
+    assert_rows(mixing_rates(table, classifier, Recipe({"a": 1, "b": 1})).select("domain"), "aa")
 
 
 def test_held_out_accuracy_of_the_classifier(spark, sample_dir, sample_documents, sample_labels):
@@ -59,6 +86,8 @@ def test_expected_tokens_of_the_sample_match_the_weights(spark, sample_dir, samp
             shares[domain] += row.rate * row.n_tokens * posterior / n_tokens
     targets = {domain: queries.DOMAIN_WEIGHTS.get(domain, 0) for domain in shares}
     assert dict(shares) == pytest.approx(targets, abs=0.005)
+    reported = {target.domain: target.expected_tokens / n_tokens for target in rows[0].targets}
+    assert reported == pytest.approx(dict(shares))
     assert all(0 <= row.rate <= 4 and abs(row.n_copies - row.rate) < 1 for row in rows)
     assert sum(row.n_copies for row in rows) == pytest.approx(sum(r.rate for r in rows), rel=0.05)
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,29 +31,47 @@ from twinsift.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The descent has stalled once a step moves no domain by more than this part of the tolerance.
-_STALLED = 0.02
+# The descent has stalled once so many steps in a row move no domain by this part of the tolerance.
+_STALLED_STEPS, _STALLED = 3, 0.02
+
+
+class MissedTargets(RuntimeError):
+    """A fit ended at its step limit, or short of targets that a strict recipe insists on."""
 
 
 @dataclass(frozen=True)
 class Recipe:
     """The mix to make.
 
-    It has ``token_share`` times the corpus's tokens, divided by ``weights`` among the domains that
-    the classifier knows; a domain without a weight gets none. No rate exceeds ``max_rate``. The fit
-    ends when no domain is off by more than ``tolerance`` of the mix's tokens.
+    It has ``token_share`` times the corpus's tokens, divided among the domains by ``weights``; a
+    domain without a weight gets none, and what one domain cannot supply goes to no other.
+    No rate exceeds ``max_rate``. The fit goes on until no domain is off by more than ``tolerance``
+    of the mix's tokens, or until it stalls. Stalling is an error if the recipe is ``strict``, and
+    needing more than ``max_steps`` always is.
     """
 
     weights: Mapping[str, float]
     token_share: float = 1.0
     max_rate: float = 4.0
     tolerance: float = 0.002
-    max_steps: int = 60
+    max_steps: int | None = None
+    strict: bool = False
     seed: int = 0
 
     def __post_init__(self) -> None:
         if min(self.weights.values(), default=0) < 0 or not 0 < self.token_share <= self.max_rate:
             raise ValueError("a recipe needs weights of 0 or more and 0 < token_share <= max_rate")
+        if self.tolerance <= 0:
+            raise ValueError(f"tolerance must be above 0, got {self.tolerance}")
+
+
+class Target(NamedTuple):
+    """The tokens that a recipe asks of a domain, and those that the fitted rates give it."""
+
+    domain: str
+    target_tokens: float
+    expected_tokens: float
+    is_met: bool
 
 
 def _momentum(step_number: int) -> float:
@@ -64,6 +84,7 @@ class RateCurve:
 
     recipe: Recipe
     gradients: tuple[np.ndarray, ...] = ()
+    targets: tuple[Target, ...] = ()
 
     def __call__(self, posteriors: np.ndarray) -> np.ndarray:
         rates = previous = np.full(len(posteriors), float(self.recipe.token_share))
@@ -98,30 +119,46 @@ def _expected_tokens(members: DataFrame, curve: RateCurve, n_domains: int) -> np
     return np.array([total or 0.0 for total in totals])
 
 
+def _descend(
+    members: DataFrame, recipe: Recipe, totals: np.ndarray, targets: np.ndarray, slack: float
+) -> tuple[RateCurve, np.ndarray]:
+    """Step from the ``totals`` of equal rates towards the targets; returns the last totals too."""
+    curve, previous, n_still = RateCurve(recipe), totals, 0
+    supply = np.maximum(totals / recipe.token_share, 1)
+    for number in count():
+        if n_still == _STALLED_STEPS or np.abs(totals - targets).max() <= slack:
+            return curve, totals
+        if number == recipe.max_steps:
+            raise MissedTargets(f"the rates were still moving after {number} steps")
+        ahead = totals + _momentum(number) * (totals - previous)
+        curve = replace(curve, gradients=(*curve.gradients, (ahead - targets) / supply))
+        totals, previous = _expected_tokens(members, curve, len(targets)), totals
+        n_still = n_still + 1 if np.abs(totals - previous).max() <= _STALLED * slack else 0
+
+
 def fit_rates(members: DataFrame, domains: list[str], recipe: Recipe) -> RateCurve:
     """Fit on a stored table of ``n_tokens`` and ``posterior``, with one entry per domain.
 
-    Targets that no rates can meet are met as nearly as they can be, with a warning. If none of the
-    domains has a weight or the table has no tokens, every rate is ``token_share``.
+    The curve's ``targets`` list every domain that is known or has a weight. Those that no rates
+    can meet are met as nearly as they can be, with a warning; an unknown domain gets no tokens. If
+    no known domain has a weight or the table has no tokens, every rate is ``token_share``.
     """
-    curve = RateCurve(recipe)
-    weights = np.array([recipe.weights.get(domain, 0.0) for domain in domains], float)
-    if not weights.any():
-        return curve
-    totals = previous = _expected_tokens(members, curve, len(domains))
-    targets, slack = totals.sum() * weights / weights.sum(), totals.sum() * recipe.tolerance
-    supply = np.maximum(totals / recipe.token_share, 1)
-    for number in range(recipe.max_steps):
-        stalled = number > 0 and np.abs(totals - previous).max() <= _STALLED * slack
-        if stalled or np.abs(totals - targets).max() <= slack:
-            break
-        ahead = totals + _momentum(number) * (totals - previous)
-        curve = replace(curve, gradients=(*curve.gradients, (ahead - targets) / supply))
-        totals, previous = _expected_tokens(members, curve, len(domains)), totals
-    if np.abs(totals - targets).max() > slack:
-        misses = dict(zip(domains, (totals - targets).round().tolist()))
-        log.warning("the mix misses its targets by these tokens: %s", misses)
-    return curve
+    curve, names = RateCurve(recipe), [*domains, *sorted(recipe.weights.keys() - {*domains})]
+    n_tokens = recipe.token_share * (members.agg(F.sum("n_tokens")).first()[0] or 0)
+    weights = np.array([recipe.weights.get(name, 0.0) for name in names], float)
+    targets, slack = n_tokens * weights / (weights.sum() or 1), n_tokens * recipe.tolerance
+    totals, known = np.zeros(len(names)), slice(len(domains))
+    if domains:
+        totals[known] = _expected_tokens(members, curve, len(domains))
+    if targets[known].any():
+        curve, totals[known] = _descend(members, recipe, totals[known], targets[known], slack)
+    columns = targets, totals, np.abs(totals - targets) <= slack
+    report = tuple(map(Target, names, *(column.tolist() for column in columns)))
+    if missed := [target for target in report if not target.is_met]:
+        if recipe.strict:
+            raise MissedTargets(f"no rates can meet {missed}")
+        log.warning("after %d steps the mix misses %s", len(curve.gradients), missed)
+    return replace(curve, targets=report)
 
 
 def _n_copies(rate: Column, doc_id: Column, seed: int) -> Column:
@@ -142,6 +179,7 @@ def _fit(
 def mixing_rates(documents: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``domain``, ``posteriors``, ``rate`` and ``n_copies``.
 
+    Every row also has the fit's ``targets``, with the fields of :class:`Target` for each domain.
     ``domain`` is the likeliest one, the first by name in a tie and null if none is known.
     ``n_copies`` is the rate rounded by a hash of the id. A null or empty text has no tokens, and
     gets the rate of its posterior like any other. Repeated rows each count, and get the same
@@ -157,7 +195,10 @@ def mixing_rates(documents: DataFrame, classifier: DomainClassifier, recipe: Rec
         F.arrays_zip(names.alias("domain"), "posterior").alias("posteriors"),
         curve.column(F.col("posterior")).alias("rate"),
     )
-    return rated.withColumn("n_copies", _n_copies(F.col("rate"), F.col("doc_id"), recipe.seed))
+    fields = "domain: string, target_tokens: double, expected_tokens: double, is_met: boolean"
+    targets = F.array(*(F.struct(*map(F.lit, target)) for target in curve.targets))
+    n_copies = _n_copies(F.col("rate"), F.col("doc_id"), recipe.seed).alias("n_copies")
+    return rated.select("*", n_copies, targets.cast(f"array<struct<{fields}>>").alias("targets"))
 
 
 def mix(documents: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> DataFrame:
