@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
@@ -11,10 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.rows import documents, odd_rows, prose
-from tests.support import assert_rows, task_totals
-from twinsift.llm import queries
+from tests.support import assert_rows, session_settings, task_totals
+from twinsift.llm import disclosure, queries
 from twinsift.llm.identifiers import KINDS, find_identifiers
-from twinsift.llm.sanitising import Policy, find_personal_data, revealing_terms, sanitise
+from twinsift.llm.sanitising import Policy, _Text, find_personal_data, revealing_terms, sanitise
+from twinsift.llm.words import PUNCTUATION, WORD_PATTERN
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -38,6 +41,47 @@ def plain_search(text: str) -> list[tuple]:
     return sorted(((k, *m.span()) for k, m in found if is_valid(k, m[0])), key=lambda span: span[1])
 
 
+def added_spans_by_counting(texts: list[str]) -> list[list[tuple]]:
+    """Score every pair of a term and an entity; only the reading of a single text is borrowed."""
+    pages, shared = [_Text(text, Policy()) for text in texts], defaultdict(list)
+    n_term = Counter(term for page in pages for term in page.terms.distinct.to_pylist())
+    n_entity = Counter(entity for page in pages for entity in page.entities())
+    for number, page in enumerate(pages):
+        if page.mentions:
+            witness, terms = page.terms.windows(5)[1].view("int64").min(), page.free_terms()
+            for entity in page.entities():
+                for term, is_specific in terms:
+                    shared[term, entity].append((number, witness, is_specific))
+    levels = defaultdict(float)
+    for (term, entity), sightings in shared.items():
+        numbers, witnesses, specific = zip(*sightings)
+        support = len(numbers) ** 2 / sum(n * n for n in Counter(witnesses).values())
+        copies = len(numbers) - support
+        prior = (n_entity[entity] - copies) / (len(texts) - copies)
+        share = math.log(support / (n_term[term] - copies) / prior) / -math.log(prior)
+        share /= 1 if any(specific) or support >= 1.5 else 2
+        for number in [None] if support >= 3 else numbers:
+            levels[number, term] = max(levels[number, term], share)
+
+    def spans(number: int, page: _Text):
+        for word in re.finditer(WORD_PATTERN, page.text):
+            term = word[0].strip(PUNCTUATION)
+            start = word.start() + word[0].index(term)
+            end = start + len(term)
+            level = max(levels.get((place, term.lower()), 0) for place in (number, None))
+            if level >= 0.9 and not any(m.start < end and start < m.end for m in page.mentions):
+                yield "removed" if level >= 0.95 else "generalised", start, end
+
+    return [list(spans(*entry)) for entry in enumerate(pages)]
+
+
+def staff_lists(n_people: int) -> list[str]:
+    rng = random.Random(0)
+    people = [f"Kin{i // 3} Name{i} user{i}@example.org z{'x' * (i % 9)}" for i in range(n_people)]
+    lists = [" ".join(rng.sample(people, n_people // 3)) for _ in range(16)]
+    return lists + [prose(seed, 5) for seed in range(100)]
+
+
 def corpus() -> list[tuple]:
     """One name always goes with an address and another mostly; only copies tie "server" to one."""
     mention = "{} Write to (Zorbla), quux at {} today. {}"
@@ -64,8 +108,8 @@ def test_very_long_runs_take_linear_time():
 
 
 def test_disclosure_follows_the_counts(spark):
-    quux, server = (math.log(100 * n / ((n + 1) * n)) / math.log(100 / n) for n in (4, 6))
-    expected = [("zorbla", 1.0, 1.0), ("quux", quux, quux), ("server", server, None)]
+    quux = math.log(100 * 4 / (5 * 4)) / math.log(100 / 4)
+    expected = [("zorbla", 1.0, 1.0), ("quux", quux, quux)]
     assert_rows(revealing_terms(documents(spark, corpus())), expected)
 
 
@@ -76,7 +120,7 @@ def test_revealing_terms_are_removed_or_generalised(spark, any_scale):
         "Zorbla": "",
         "quux": "[TERM]",
         "Quux": "[NAME]",
-        "Server 10.0.0.1": "[NAME] [IP]",
+        "10.0.0.1": "[IP]",
     }
     expected = corpus()
     for pattern, replacement in replacements.items():
@@ -114,6 +158,35 @@ def test_a_copied_list_of_addresses_costs_linear_shuffles(spark, tmp_path):
     assert bytes_shuffled(2000) < 5 * bytes_shuffled(500)
 
 
+@pytest.mark.parametrize("directory_entities", [16, 1000], ids=["tiles", "pairs"])
+def test_overlapping_lists_equal_a_count_of_all_pairs(spark, monkeypatch, directory_entities):
+    monkeypatch.setattr(disclosure, "_TILE_SIDE", 7)
+    texts = staff_lists(60)
+    texts += [texts[0], texts[0], "Ask Name7.", "Name3 or Wobbet: user3@example.org, 10.0.0.1"]
+    with session_settings(spark, {disclosure.DIRECTORY_ENTITIES.key: directory_entities}):
+        rows = sorted(find_personal_data(documents(spark, enumerate(texts))).collect())
+    added = [[span for span in row.spans if span.kind not in KINDS] for row in rows]
+    assert added == added_spans_by_counting(texts)
+
+
+def test_twice_as_long_overlapping_lists_shuffle_about_twice_as_much(spark, tmp_path):
+    def bytes_shuffled(n_people: int) -> int:
+        table = documents(spark, enumerate(staff_lists(n_people)))
+        with task_totals(spark, tmp_path) as totals:
+            assert revealing_terms(table).count() > n_people
+        return totals["bytes_shuffled"]
+
+    assert bytes_shuffled(1200) < 2.5 * bytes_shuffled(600)
+
+
+def test_copies_of_a_page_lose_what_the_page_alone_does(spark):
+    page, others = f"{prose(0, 200)} by Zorbla zq@example.org", [prose(n, 30) for n in range(1, 40)]
+    for n_copies in (1, 3):
+        rows = sanitise(documents(spark, enumerate([page] * n_copies + others)))
+        texts = rows.where(f"doc_id < {n_copies}").select("text")
+        assert_rows(texts, [(f"{prose(0, 200)} by  [EMAIL]",)] * n_copies)
+
+
 def test_unique_names_go_and_rare_words_stay_beside_an_address_seen_once(spark, any_scale):
     cases = {
         "Zorbla Quux sells glimpox. Ask zq@example.org": "  sells glimpox. Ask [EMAIL]",
@@ -160,10 +233,13 @@ def test_an_empty_table_and_an_entity_that_all_documents_have(spark):
 def test_spans_of_the_sample(spark, sample_dir, sample_documents):
     found = {row.doc_id: row for row in queries.personal_data_spans(spark, sample_dir).collect()}
     assert len(found) == len(sample_documents)
-    for document in sample_documents:
+    all_added = added_spans_by_counting([document["text"] for document in sample_documents])
+    for document, added in zip(sample_documents, all_added):
         row, spans = found[document["doc_id"]], plain_search(document["text"])
         spelled = [":".join(map(str, span)) for span in spans]
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in KINDS]
         assert row.base_sha256 == sha256(",".join(spelled).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span.startswith(KINDS)] == spelled
+        others = [span for span in row.spans.split(",") if span and not span.startswith(KINDS)]
+        assert others == [":".join(map(str, span)) for span in added]
         assert spans or not row.spans

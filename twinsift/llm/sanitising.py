@@ -12,11 +12,11 @@ generalised and those that disclose nearly all are removed:
 - in the documents that mention the entity, be it only one;
 - in all documents, once enough unrelated ones do.
 
-For the second rule, the documents that have both are grouped by their smallest shingle hash, and
+Copies are no evidence. The documents that have both are grouped by their smallest shingle hash, and
 groups of sizes ``n`` count as ``sum(n)**2 / sum(n**2)`` documents: about 1 for a family of copies,
-and their number for unrelated ones. So a much copied page does not taint its words elsewhere.
+and their number for unrelated ones. So a page loses the same words however often it is there.
 
-Where a single document has both, counts cannot tell a unique name from any other rare word, so the
+Where a single page has both, counts cannot tell a unique name from any other rare word, so the
 spelling is the prior. A name or number keeps its share. For another word, ``p(c | t)`` is smoothed
 to its geometric mean with ``p(c)``, which halves the share.
 """
@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from twinsift.llm.blocks import row_blocks
+from twinsift.llm.disclosure import Scale, disclosures, distinct_mentions
 from twinsift.llm.identifiers import TELLTALE, Span, entity_of, find_identifiers
 from twinsift.llm.scratch import sparing_disk
 from twinsift.llm.sharing import share
@@ -47,9 +48,6 @@ GENERALISED, REMOVED, PROTECTED = "generalised", "removed", "protected"
 
 _WITNESS_WIDTH = 5
 
-# The part of its disclosure that an ordinary word keeps if one document alone ties it to an entity.
-_LONE_WORD_WEIGHT = 0.5
-
 _SENTENCE_END = re.compile("[.!?…。！？]")
 _TITLES = frozenset("dr dra hr fr mlle mme mr mrs ms mx prof sr sra srta".split())
 
@@ -202,81 +200,20 @@ def _keyed_texts(documents: DataFrame) -> DataFrame:
     return spread(documents, ["doc_id"]).select(F.xxhash64("doc_id").alias("doc_key"), "text")
 
 
-def _disclosure(n_docs: int, support: Column) -> Column:
-    """A pair's disclosure if its ``n_both`` documents count as only ``support`` many."""
-    discounted = F.col("n_both") - support
-    information = F.log((n_docs - discounted) / (F.col("n_entity") - discounted))
-    return 1 + F.log(support / (F.col("n_term") - discounted)) / information
-
-
-def _may_disclose(n_docs: int, n_entity: Column, policy: Policy) -> Column:
-    """Whether a term of ``n_term`` documents is rare enough to reach the policy's lower threshold.
-
-    It discloses most if all the entity's documents have it and none is discounted as a copy. The
-    bound rises with ``n_entity``, and the added 1 keeps rounding from losing a term right on it.
-    """
-    return F.col("n_term") <= n_entity * F.pow(n_docs / n_entity, 1 - policy.generalise_from) + 1
-
-
-def _mentions(contexts: DataFrame, n_docs: int) -> DataFrame:
-    """One row per context and ``entity``, with the number ``n_entity`` of the entity's documents.
-
-    Entities of the very same documents give every term the same score, so one stands for them all.
-    That keeps a list of addresses from pairing each of them with each of its names.
-    """
-    mentions = contexts.withColumn("entity", F.explode("entities")).drop("entities", "terms")
-    fingerprint = F.struct(F.min("row_no"), F.sum(F.xxhash64("row_no").cast("decimal(28,0)")))
-    entities, n_entities = materialize_counting(
-        mentions.groupBy("entity")
-        .agg(F.count("*").alias("n_entity"), fingerprint.alias("fingerprint"))
-        .where(F.col("n_entity") < n_docs)
-        .groupBy("n_entity", "fingerprint")
-        .agg(F.min("entity").alias("entity"))
-        .select("entity", "n_entity"),
-        "entities",
-    )
-    return lookup(mentions, entities, ["entity"], table_rows=n_entities, salt_by=["row_no"])
-
-
-def _sightings(texts: DataFrame, n_docs: int, policy: Policy) -> DataFrame:
-    """Per document, each ``entity`` with every ``term`` that is rare enough to disclose it."""
+def _disclosures(documents: DataFrame, policy: Policy) -> DataFrame:
+    """Score every term that is rare enough against the entities of its documents."""
+    texts = _keyed_texts(documents)
+    scale = Scale(documents.count(), policy.generalise_from, policy.min_support)
     contexts = _contexts(texts, policy).withColumn("row_no", F.monotonically_increasing_id())
     contexts = materialize(contexts, "contexts")
-    mentions, n_mentions = materialize_counting(_mentions(contexts, n_docs), "mentions")
+    mentions = materialize(distinct_mentions(contexts, scale.n_docs), "mentions")
     most_mentions = mentions.agg(F.max("n_entity")).first()[0] or 1
     frequencies = _term_keys(texts).groupBy("term_key").agg(F.count("*").alias("n_term"))
-    frequencies = frequencies.where(_may_disclose(n_docs, F.lit(most_mentions), policy))
-    terms = contexts.select("row_no", F.inline("terms"))
+    frequencies = frequencies.where(scale.may_disclose(F.lit(most_mentions)))
+    terms = contexts.select("row_no", "witness", F.inline("terms"))
     terms = terms.withColumn("term_key", F.xxhash64("term"))
     rare = lookup(terms, frequencies, ["term_key"], salt_by=["row_no"]).drop("term_key")
-    rare = materialize(rare, "rare-terms")
-    together = lookup(rare, mentions, ["row_no"], table_rows=n_mentions, salt_by=["term"])
-    return together.where(_may_disclose(n_docs, F.col("n_entity"), policy))
-
-
-def _evidence(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """Each document's sightings of a term with an entity, and the pairs that disclose too much."""
-    n_docs = documents.count()
-    sightings = _sightings(_keyed_texts(documents), n_docs, policy)
-    pair = ["entity", "n_entity", "term", "n_term"]
-    is_specific = F.bool_or("is_specific").alias("is_specific")
-    pairs = (
-        sightings.groupBy(*pair, "witness")
-        .agg(F.count("*").alias("n"), is_specific)
-        .groupBy(*pair)
-        .agg(F.sum("n").alias("n_both"), F.sum(F.pow("n", 2)).alias("squares"), is_specific)
-    )
-    unrelated = F.pow("n_both", 2) / F.col("squares")
-    weight = F.when(F.expr("n_both > 1 OR is_specific"), 1.0).otherwise(_LONE_WORD_WEIGHT)
-    anywhere = F.when(unrelated >= policy.min_support, _disclosure(n_docs, unrelated))
-    scored = pairs.select(
-        "entity",
-        "term",
-        (weight * _disclosure(n_docs, F.col("n_both"))).alias("beside_entity"),
-        (weight * anywhere).alias("anywhere"),
-    )
-    revealing = scored.where(F.greatest("beside_entity", "anywhere") >= policy.generalise_from)
-    return sightings, materialize(revealing, "revealing-pairs")
+    return disclosures(materialize(rare, "rare-terms", compression="zstd"), mentions, scale)
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -285,26 +222,21 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     The latter is null without enough unrelated documents. An entity that every document mentions
     holds no information, so nothing discloses it.
     """
-    _, pairs = _evidence(documents, policy)
-    return pairs.groupBy("term").agg(*(F.max(name).alias(name) for name in pairs.columns[2:]))
+    greatest = (F.max(name).alias(name) for name in ("beside_entity", "anywhere"))
+    return _disclosures(documents, policy).groupBy("term").agg(*greatest)
 
 
 def _hits(documents: DataFrame, policy: Policy) -> DataFrame:
     """The ``disclosure`` of each revealing ``term_key`` in each ``doc_key``, by both rules."""
-
-    def found_in(rows: DataFrame, levels: DataFrame) -> DataFrame:
-        levels = levels.where(F.col("disclosure") >= policy.generalise_from)
-        levels, n_levels = materialize_counting(levels, "disclosures")
-        hits = lookup(rows, levels, levels.columns[:-1], table_rows=n_levels)
-        return hits.select("doc_key", "term_key", "disclosure")
-
-    sightings, pairs = _evidence(documents, policy)
-    term_key = F.xxhash64("term").alias("term_key")
-    beside = pairs.select("entity", term_key, F.col("beside_entity").alias("disclosure"))
-    anywhere = pairs.groupBy(term_key).agg(F.max("anywhere").alias("disclosure"))
-    return found_in(sightings.select("doc_key", "entity", term_key), beside).union(
-        found_in(_term_keys(_keyed_texts(documents)), anywhere)
-    )
+    levels = _disclosures(documents, policy).withColumn("term_key", F.xxhash64("term"))
+    beside = levels.selectExpr("doc_key", "term_key", "beside_entity AS disclosure")
+    supported = levels.where("anywhere IS NOT NULL").groupBy("term_key")
+    anywhere = supported.agg(F.max("anywhere").alias("disclosure"))
+    anywhere, n_terms = materialize_counting(anywhere, "supported-terms")
+    if not n_terms:
+        return beside
+    all_terms = _term_keys(_keyed_texts(documents))
+    return beside.unionByName(lookup(all_terms, anywhere, ["term_key"], table_rows=n_terms))
 
 
 def _sanitise_text(content: str, disclosures: dict[int, float], policy: Policy) -> tuple[str, list]:
