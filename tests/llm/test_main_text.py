@@ -25,6 +25,12 @@ ARTICLE = f"<h1>Title</h1>{BODY}"
 TEXT = f"Title {FIRST} Yes. one two More A link {LAST}"
 LINKS = "<ul>" + "<li><a href=/>Some page</a>" * 5 + "</ul>"
 COMMENTS = f"<article><p>{prose(4, 300)}</p></article>" * 2
+SITE, POST = f"<header><h1>Site</h1></header><nav>{LINKS}</nav>", f"<h2>Title</h2>{BODY}"
+
+
+def changed(old: str, new: str) -> str:
+    return f"<article>{ARTICLE.replace(old, new)}</article>"
+
 
 LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1>{OTHER}</header><nav>{LINKS}</nav><main><article>{ARTICLE}"
@@ -49,6 +55,17 @@ LAYOUTS = {
     "advert label": f"<article>{ARTICLE}<div>Advertisement<br><a href=x>Buy</a></div></article>",
     "lesser title": f"<div>{LINKS}</div><div><h2>Title</h2><div class=entry>{BODY}</div></div>",
     "longer neighbour": f"<div><p>{prose(4, 220)}</div><div role=main>{ARTICLE}</div>",
+    "named wrapper": f"{SITE}<div class=content-sidebar-wrap><article>{POST}</article>"
+    f"<aside>{OTHER}</aside></div><section id=comments>{COMMENTS}</section>",
+    "named article": f"{SITE}<article class='post comments-open'>{POST}</article><footer>{OTHER}",
+    "named wrapper of no article": f"{SITE}<div class=page-sidebar><div>{POST}</div></div>",
+    "subject of a section": changed("<h2>", "<section id=social-impact><h2>"),
+    "subject of a heading": changed("<h2>", "<h2 id=related-work>"),
+    "subject of a word": changed("Yes.", "<span class=share-price>Yes</span>."),
+    "odd name of an advert": changed("<h2>", "<div class=ad-leader>Buy two, pay one</div><h2>"),
+    "notice in a paragraph": changed("Yes.", "Yes.<noscript><div>Enable scripts.</div></noscript>"),
+    "titled teaser": f"{SITE}<div class=related><article><h2>Other</h2><p>{OTHER}</article></div>"
+    f"<article>{POST}</article>",
 }
 
 
@@ -83,6 +100,11 @@ def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop(weights):
     assert "A link" not in alone and "A link" in page.main_text(weights)
 
 
+def test_neighbours_can_outweigh_a_name(weights):
+    page = Page(changed("<h2>", f"<p class=notice>{prose(5, 2000)}</p><h2>"))
+    assert prose(5, 2000) in page.main_text(weights)
+
+
 def test_an_article_may_speak_of_comments_and_adverts(weights):
     lines = ["Title", "3 comments", f"Sponsored {FIRST}.", "Comments on style", LAST]
     page = "<article><h1>{}</h1><h4>{}</h4><p>{}<h2>{}</h2><p>{}</article>".format(*lines)

@@ -39,7 +39,10 @@ _ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th",
 
 @dataclass(eq=False)
 class Element:
-    """``names`` are its class, id and role, and ``box`` is the nearest block around its content."""
+    """``names`` are its class, id and role, and ``box`` is the nearest block around its content.
+
+    It ``is_fenced`` if an element with unread content lies between that content and the box.
+    """
 
     tag: str
     names: str = ""
@@ -47,6 +50,7 @@ class Element:
     box: Element | None = None
     depth: int = 0
     is_unread: bool = False
+    is_fenced: bool = False
     is_link: bool = False
 
 
@@ -74,7 +78,8 @@ class _Splitter(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_block()
-            while self._current.box.tag in ("p", *_ENDS.get(tag, "").split()):
+            ended = ("p", *_ENDS.get(tag, "").split())
+            while self._current.box.tag in ended and not self._current.is_fenced:
                 self.handle_endtag(self._current.box.tag)
         elif tag == "br":
             self.handle_data(" ")
@@ -90,6 +95,7 @@ class _Splitter(HTMLParser):
         element = Element(tag, names, parent, parent.box, parent.depth + 1)
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         element.is_unread = parent.is_unread or tag in _UNREAD or bool(is_hidden)
+        element.is_fenced = tag in _UNREAD or (parent.is_fenced and tag not in _BLOCKS)
         element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
         is_code = self._n_open["pre"] or self._n_open["code"]
         if tag in _BLOCKS or (not is_code and self._stands_apart.search(names)):

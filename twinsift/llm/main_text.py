@@ -1,7 +1,7 @@
 """The main text of web pages, by a minimum cut between content and boilerplate.
 
-A logistic classifier gives each block of text its log odds of being content, and markup that names
-a block's role adds to them. These become the capacities of the edges to the two terminals. Blocks
+A logistic classifier gives each block of text its log odds of being content, from its wording and
+from the markup around it. These become the capacities of the edges to the two terminals. Blocks
 that follow each other or share a container are tied by edges that weaken with their distance in the
 element tree. The minimum cut is then the cheapest labelling of the whole page: a short line inside
 the article stays, and a stray sentence among menus goes.
@@ -39,8 +39,17 @@ PRIOR = {
     "is_title": 2.5,
     "has_stock_phrase": -1.5,
     "in_densest_container": 4.5,
+    "in_article": 4.0,
+    "outside_article": -8.0,
+    "in_boilerplate_element": -13.0,
+    "in_partly_named_box": -8.0,
+    "in_partly_named_text": -2.5,
+    "is_advert_label": -10.0,
 }
 
+# The features from here on come from names and landmarks, which many pages do not have.
+_MARKUP = [*PRIOR].index("in_article")
+
 # Tags, and words in a class, id or role, that name boilerplate. A name like has-sidebar does not.
 _BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _BOILERPLATE_WORDS = (
@@ -56,6 +65,21 @@ _WORD_OF_NAME = (
     r"(?:{})(?:area|bar|block|box|links|list|posts|slot|wrap)?(?![a-z])"
 )
 _BOILERPLATE_NAME = re.compile(_WORD_OF_NAME.format("|".join(_BOILERPLATE_WORDS)))
+
+# Words that only give a place or a shape. With any other word, a name is only partly boilerplate.
+_LAYOUT_WORDS = (
+    "area bar block body bottom box buttons? container content form icons? inline inner items? "
+    "left links? list main page panel posts? primary right section side site slot sub text top "
+    "unit wrap wrapper"
+).split()
+_WHOLE_NAME = r"(?<!\S)(?:(?:{1})[-_\d]*){{0,3}}(?:{0})(?:[-_\d]*(?:{0}|{1})){{0,3}}[-_\d]*(?!\S)"
+_BOILERPLATE_ONLY = re.compile(
+    _WHOLE_NAME.format("|".join(_BOILERPLATE_WORDS), "|".join(_LAYOUT_WORDS))
+)
+
+# Elements that are often named after their subject and not after their role.
+_TEXT_TAGS = HEADINGS | {"article", "p", "section"}
+
 _HEADER_NAME = re.compile(r"(?<!\S)(?:(?:global|main|page|site|top)[-_]+)?header(?![a-z])")
 _CONTENT_NAME = re.compile(
     r"(?<!\S)(?:article|content|h?entry|main|post|story)(?:[-_]*(?:body|content|text))?(?!\S)"
@@ -69,9 +93,6 @@ _CLOSING_HEADING = re.compile(
 )
 _ADVERT_LABEL = re.compile(r"(?i)(?:advertisement|anzeige|publicidad|publicité|sponsored)\b\W*")
 
-# What markup adds to the log odds: inside the article, outside it, and in named boilerplate.
-_INSIDE, _OUTSIDE, _NAMED = 4.0, -8.0, -30.0
-
 # The log odds that it costs to part two neighbouring blocks, and the capacity of one unit of them.
 _SMOOTHNESS = 1.5
 _UNIT = 100
@@ -132,24 +153,31 @@ def _describe(block: Block, parents_link_share: float, in_densest_container: boo
 
 
 class Page:
-    """A page's ``blocks`` with their ``features``, and the ``evidence`` of the markup on each."""
+    """A page's ``blocks`` with their ``features``, and ``labels`` if it marks its article."""
 
     def __init__(self, html: str) -> None:
-        self._elements, self.blocks = split_page(html, _BOILERPLATE_NAME)
+        self._elements, self.blocks = split_page(html, _BOILERPLATE_ONLY)
         self._container: dict[Element, Element] = {}
         for element in self._elements:
             is_own = element.tag in CONTAINERS
             self._container[element] = element if is_own else self._container[element.parent]
-        self._named = self._named_boilerplate()
+        wholly, in_box, in_text = self._named_boilerplate()
+        self._named = wholly | in_box
         self._titled = {self._container[it] for it in +self._prose(self._named) if it.tag == "h1"}
         article, link_shares = self._article(), self._link_shares()
         rows = [
             _describe(block, link_shares.get(block.element.parent, 0), in_densest)
             for block, in_densest in zip(self.blocks, self._within(self._densest()))
         ]
-        self.features = np.array(rows, float).reshape(-1, len(PRIOR))
-        self.evidence = self._evidence(article)
-        self.has_article = bool(article)
+        inside = self._within(article)
+        marks = [
+            [block.element in marked for block in self.blocks]
+            for marked in (wholly, in_box - wholly, in_text - self._named)
+        ]
+        marks.append([*map(_is_advert, self.blocks)])
+        markup = np.array([inside, ~inside & bool(article), *marks], float).T
+        self.features = np.hstack([np.array(rows, float).reshape(-1, _MARKUP), markup])
+        self.labels = inside & ~np.array(marks[0], bool) if article else None
 
     def _totals(self, own: Counter) -> Counter:
         """Per element, the sum of some amounts over its subtree."""
@@ -196,30 +224,61 @@ class Page:
         """Of two signs of content, how many a container has: a title of its own, and its name."""
         return (container in self._titled) + bool(_CONTENT_NAME.search(container.names))
 
-    def _named_boilerplate(self) -> set[Element]:
-        """The elements in one that is boilerplate by its name or by a closing heading before it.
+    def _wrappers(self, site_headers: set[Element], closing: set[Element]) -> set[Element]:
+        """The elements around the article, whose names say nothing against it.
 
-        One that wraps the article is never that.
+        The article is where the highest heading with a fair share of the text beside it stands.
         """
-        prose = self._totals(self._prose(set()))
-        mains, titles, articles = (self._holders(tag, set()) for tag in ("main", "h1", "article"))
-        closing_headings = _closing_headings(self.blocks)
-        named, in_article, closed = set(), set(), set()
+        prose, scopes = self._totals(self._prose(set())), {None: None}
+        for element in self._elements:
+            scopes[element] = element if element.tag == "article" else scopes[element.parent]
+        ignored = site_headers | closing
+        headings = (it for it in self._elements if it.tag in HEADINGS and it not in ignored)
+        led = {it: prose[scopes[it] or self._container[it]] for it in headings}
+        leading = (it for it, n_chars in led.items() if n_chars > prose[None] / 10)
+        headline = min(leading, key=lambda it: (it.tag, -led[it]), default=None)
+        around = self._totals(Counter([headline])) if headline else Counter()
+        titles = self._holders("h1", site_headers)
+        likely = (around + titles) or self._holders("article", set())
+        found = {it for it in likely if prose[it] > prose[None] / 2} - site_headers
+        is_certain = scopes[headline] and (headline.tag == "h1" or not titles)
+        found.update(it for it in around if is_certain and it and it.tag not in _BOILERPLATE_TAGS)
+        return found.union(self._holders("main", set()))
+
+    def _site_headers(self) -> set[Element]:
+        """The elements in a header that is not an article's own."""
+        in_article, found = set(), set()
         for element in self._elements:
-            if element in closing_headings:
-                closed.add(element.parent)
-            is_late = element.parent in closed and element not in titles
             is_header = element.tag == "header" or _HEADER_NAME.search(element.names)
-            says_so = element.tag in _BOILERPLATE_TAGS or _BOILERPLATE_NAME.search(element.names)
             if _is_article(element) or element.parent in in_article:
                 in_article.add(element)
-                is_header = False
-            is_most = prose[element] > prose[None] / 2 and not is_header
-            wraps = element in mains or (is_most and element in (titles or articles))
-            is_named = (says_so or is_header or is_late) and element.box is element and not wraps
-            if is_named or element.parent in named:
-                named.add(element)
-        return named
+            elif (is_header and element.box is element) or element.parent in found:
+                found.add(element)
+        return found
+
+    def _named_boilerplate(self) -> tuple[set[Element], set[Element], set[Element]]:
+        """The elements within boilerplate, within partly named boxes and within partly named text.
+
+        Boilerplate is known by its tag, by a whole name or by a closing heading before it.
+        """
+        site_headers, closing = self._site_headers(), _closing_headings(self.blocks)
+        wrappers, titles = self._wrappers(site_headers, closing), self._holders("h1", set())
+        wholly, in_box, in_text, closed = set(), set(), set(), set()
+        for element in self._elements:
+            for marked in (wholly, in_box, in_text):
+                if element.parent in marked:
+                    marked.add(element)
+            if element in closing:
+                closed.add(element.parent)
+            if element.box is not element or element in wrappers:
+                continue
+            is_late = element.parent in closed and element not in titles
+            has_role = element.tag in _BOILERPLATE_TAGS or element in site_headers
+            if is_late or has_role or _BOILERPLATE_ONLY.search(element.names):
+                wholly.add(element)
+            elif _BOILERPLATE_NAME.search(element.names):
+                (in_text if element.tag in _TEXT_TAGS else in_box).add(element)
+        return wholly, in_box, in_text
 
     def _article(self) -> list[Element]:
         """The article element with the title or with most of the text, or else a main container."""
@@ -246,11 +305,6 @@ class Page:
         best = max(scores, key=scores.get, default=None)
         return [other for other in scores if other is best or _continues(other, best)]
 
-    def _evidence(self, article: list[Element]) -> np.ndarray:
-        evidence = np.where(self._within(article), _INSIDE, _OUTSIDE if article else 0.0)
-        is_named = [block.element in self._named or _is_advert(block) for block in self.blocks]
-        return np.where(is_named, _NAMED, evidence)
-
     def ties(self) -> Iterator[tuple[int, int, int]]:
         """The edges to the block before, and to the last one of the same container."""
         last_in: dict[Element, int] = {}
@@ -264,7 +318,7 @@ class Page:
 
     def main_text(self, weights: np.ndarray) -> str:
         """The blocks on the content side of the minimum cut, joined by spaces."""
-        gains = np.rint(_UNIT * (self.features @ weights + self.evidence)).astype(int).tolist()
+        gains = np.rint(_UNIT * self.features @ weights).astype(int).tolist()
         is_content = source_side(gains, self.ties())
         return " ".join(block.text for block, keep in zip(self.blocks, is_content) if keep)
 
@@ -274,14 +328,15 @@ def fit_block_classifier(
 ) -> np.ndarray:
     """The weights of ``PRIOR``'s features, from up to ``max_blocks`` blocks of ``max_pages`` pages.
 
-    A page whose markup names its article labels its own blocks; the others give no examples.
-    Without any example the weights are those of the prior.
+    A page whose markup names its article labels its own blocks; the others give no examples. Each
+    example also counts without its markup, so that the wording learns to decide where there is
+    none. ``prior_strength`` bounds the weights, and without any example they are the prior's.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in row_blocks(batches):
-            labelled = [page for page in map(Page, texts.to_pylist()) if page.has_article]
-            rows = [np.column_stack([page.features, page.evidence > 0]) for page in labelled]
+            labelled = [page for page in map(Page, texts.to_pylist()) if page.labels is not None]
+            rows = [np.column_stack([page.features, page.labels]) for page in labelled]
             if rows:
                 yield pa.record_batch({"example": matrix_rows(np.concatenate(rows))})
 
@@ -289,6 +344,8 @@ def fit_block_classifier(
     examples = sample.selectExpr("html AS text").mapInArrow(label, "example array<double>")
     table = flat_lists(first_by_hash(examples, max_blocks).toArrow()["example"])[1]
     features, truth = np.hsplit(table.reshape(-1, len(PRIOR) + 1), [len(PRIOR)])
+    without_markup = features * (np.arange(len(PRIOR)) < _MARKUP)
+    features, truth = np.vstack([features, without_markup]), np.vstack([truth, truth])
     weights = prior = np.array([*PRIOR.values()])
     n_examples = max(1, len(truth))
     curvature = features.T @ features / (4 * n_examples) + prior_strength * np.eye(len(PRIOR))
