@@ -120,6 +120,19 @@ def test_a_family_of_near_copies_costs_linear_shuffles(spark, tmp_path):
     assert bytes_shuffled(6000) < 4 * bytes_shuffled(1500)
 
 
+@pytest.mark.parametrize("n_edits", [1, 3], ids=["linked", "near misses"])
+def test_counting_the_links_of_a_family_costs_about_linear_shuffles(spark, tmp_path, n_edits):
+    def bytes_shuffled(n: int) -> int:
+        rng, original = random.Random(0), prose(0, 100)
+        table = documents(spark, enumerate([edited(original, rng, n_edits) for _ in range(n)]))
+        with task_totals(spark, tmp_path) as totals:
+            n_links = jaccard_join(table).agg({"n_links": "avg"}).first()[0]
+        assert n_links == n - 1 if n_edits == 1 else n_links < 0.05 * n
+        return totals["bytes_shuffled"]
+
+    assert bytes_shuffled(6000) < 6 * bytes_shuffled(1500)
+
+
 def test_one_row_of_each_group_stays(spark):
     # The first two have 3 of 4 shingles in common, which is just enough; the third has 2 of 3.
     rows = [(5, "a b c d e f g h"), (4, "A b c d e f g"), (3, "a b c d e f"), (2, None), (1, "")]

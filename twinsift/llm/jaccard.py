@@ -1,8 +1,9 @@
 """An exact Jaccard join on word shingles, by prefix trees.
 
 The globally ordered sets (:mod:`twinsift.llm.shingle_sets`) are sorted so that similar ones lie
-together, and cut into tries of bounded size. Each set then traverses only the tries that hold one
-of its first shingles early enough for a match (:mod:`twinsift.llm.prefix_tree`). No pair is ever
+together, and cut into tries of bounded size. A task holds a grove of a few tries. Groves
+are paired by the first shingles of their sets, and a set then travels once to each grove where it
+may have a match and traverses its tries (:mod:`twinsift.llm.prefix_tree`). No pair of sets is ever
 listed: a traversal gives one edge per set, which connects what all its links would.
 
 Shingles are compared by hashes of at least 57 bits; nothing else is approximate.
@@ -12,16 +13,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import groupby, pairwise
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinsift.functions.batches import sorted_groups
 from twinsift.limits import require_positive
-from twinsift.llm.blocks import flat_lists, run_starts
+from twinsift.llm.blocks import bounded_ranges, flat_lists, offsets_of
 from twinsift.llm.prefix_tree import PrefixTree, Sets
 from twinsift.llm.scratch import sparing_disk
 from twinsift.llm.shingle_sets import HASH_BITS, least_overlap, ordered_sets, set_members
@@ -32,12 +33,19 @@ from twinsift.storage.scratch import materialize, materialize_counting
 # A set takes the room of this many shingles besides its own, which bounds the sets of a trie.
 _SET_OVERHEAD = 128
 
-_GROUP = ["trie", "shard", "is_probe"]
-_ENTRY = ["shingle", "set_id", "trie", "n_shingles", "reach", "is_early"]
+_GROVE_TRIES = 8
 
+_GROUP = ["grove", "shard", "is_probe"]
+_ENTRY = ["shingle", "set_id", "grove", "n_shingles", "reach", "is_early"]
 
-def _place(sets: DataFrame, trie_shingles: int) -> DataFrame:
-    """Add each set's ``trie``, and the ``next_trie`` if the sets like it may go on there.
+
+class _Settings(NamedTuple):
+    threshold: Fraction
+    trie_shingles: int
+
+
+def _place(sets: DataFrame, grove_shingles: int) -> DataFrame:
+    """Add each set's ``seat`` and ``grove``, and the ``next_grove`` if its like may go on there.
 
     Similar sets mostly have the same smallest hash. Sorting by it brings them together, and
     sorting by id as well spreads a huge family over as many tasks as it needs.
@@ -49,28 +57,18 @@ def _place(sets: DataFrame, trie_shingles: int) -> DataFrame:
         .sortWithinPartitions("family", "set_id")
         .withColumn("part", F.spark_partition_id())
     )
-    stored = materialize(in_ranges, "sorted-sets")
-    in_order = Window.partitionBy("part").orderBy("family", "set_id")
+    stored = materialize(in_ranges, "sorted-sets", compression="zstd")
     room = F.size("shingles") + _SET_OVERHEAD
-    first_trie = F.shiftleft(F.col("part").cast("bigint"), 32)
-    trie = first_trie + F.floor((F.sum(room).over(in_order) - room) / trie_shingles)
-    following = F.coalesce(F.lead("trie").over(in_order), first_trie + (1 << 32))
-    whole_trie = Window.partitionBy("part", "trie")
-    is_last_family = F.col("family") == F.max("family").over(whole_trie)
+    totals = dict(stored.groupBy("part").agg(F.sum(room)).collect())
+    part_starts = offsets_of([totals.get(part, 0) for part in range(max(totals, default=0))])
+    in_part = F.sum(room).over(Window.partitionBy("part").orderBy("family", "set_id")) - room
+    is_last_family = F.col("family") == F.max("family").over(Window.partitionBy("part", "grove"))
     placed = (
-        stored.withColumn("trie", trie)
-        .withColumn("following", following)
-        .withColumn("next_trie", F.when(is_last_family, F.max("following").over(whole_trie)))
+        stored.withColumn("seat", F.lit(part_starts.tolist())[F.col("part")] + in_part)
+        .withColumn("grove", F.expr(f"seat div {grove_shingles}"))
+        .withColumn("next_grove", F.when(is_last_family, F.col("grove") + 1))
     )
-    return materialize(placed.drop("family", "part", "following"), "tries")
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    for batch in batches:
-        keys = [batch[name].to_numpy(zero_copy_only=False) for name in _GROUP]
-        starts = np.unique(np.concatenate([*map(run_starts, keys)]))
-        for low, high in pairwise([*starts, len(batch)]):
-            yield tuple(key[low] for key in keys), batch.slice(low, high - low)
+    return materialize(placed.drop("family", "part"), "groves", compression="zstd")
 
 
 def _sets_of(rows: pa.RecordBatch | pa.Table) -> Sets:
@@ -87,37 +85,40 @@ def _edges(tree: PrefixTree, held: pa.Table, probes: pa.RecordBatch) -> pa.Recor
     return pa.record_batch({"src": src, "dst": dst, "n_matched": n_matched})
 
 
-def _traverse(stored: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Run the ``probes`` through the ``stored`` sets of their ``trie`` and ``shard``.
+def _traverse(stored: DataFrame, probes: DataFrame, settings: _Settings) -> DataFrame:
+    """Run the ``probes`` through the tries of the ``stored`` sets of their ``grove`` and ``shard``.
 
-    Gives edges, each with ``n_matched``: the documents in that trie that ``src`` matches, or 0. A
-    task holds one trie and one batch of probes at a time.
+    Gives edges, each with ``n_matched``: the documents in one trie that ``src`` matches, or 0. A
+    task holds one grove and one batch of probes at a time.
     """
 
+    def plant(held: pa.Table) -> list[tuple[PrefixTree, pa.Table]]:
+        rooms = np.diff(_sets_of(held).offsets) + _SET_OVERHEAD
+        parts = (held[low:high] for low, high in bounded_ranges(rooms, settings.trie_shingles))
+        return [(PrefixTree(_sets_of(part), settings.threshold), part) for part in parts]
+
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_key = None
-        for (*key, is_probe), group in groupby(_groups(batches), itemgetter(0)):
-            parts = map(itemgetter(1), group)
+        for (*key, is_probe), parts in sorted_groups(batches, _GROUP):
             if not is_probe:
-                held_key, held = key, pa.Table.from_batches(parts)
-                tree = PrefixTree(_sets_of(held), threshold)
+                held_key, tries = key, plant(pa.Table.from_batches(parts))
             elif key == held_key:
-                yield from (_edges(tree, held, part) for part in parts)
+                yield from (_edges(*trie, part) for part in parts for trie in tries)
 
-    columns = ["trie", "shard", "set_id", "n_copies", "n_shingles", "shingles"]
+    columns = ["grove", "shard", "seat", "set_id", "n_copies", "n_shingles", "shingles"]
     both = stored.select(*columns, F.lit(False).alias("is_probe")).union(
         probes.select(*columns, F.lit(True))
     )
-    in_order = both.repartition("trie", "shard").sortWithinPartitions(*_GROUP, "set_id")
+    in_order = both.repartition("grove", "shard").sortWithinPartitions(*_GROUP, "seat")
     edges = in_order.mapInArrow(traverse, "src bigint, dst bigint, n_matched bigint")
     return materialize(edges, "trie-edges")
 
 
-def _neighbour_edges(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The links within each trie and across its border, which already connect most families."""
+def _neighbour_edges(sets: DataFrame, settings: _Settings) -> DataFrame:
+    """The links within each grove and across its border, which already connect most families."""
     stored = sets.withColumn("shard", F.lit(0))
-    visited = F.explode(F.array_compact(F.array("trie", "next_trie")))
-    return _traverse(stored, stored.withColumn("trie", visited), threshold)
+    visited = F.explode(F.array_compact(F.array("grove", "next_grove")))
+    return _traverse(stored, stored.withColumn("grove", visited), settings)
 
 
 def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -137,37 +138,38 @@ def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _routes(askers: DataFrame, entries: DataFrame) -> DataFrame:
-    """The tries in which each asking set may have a match outside its own ``component``.
+    """The groves in which each asking set may have a match outside its own ``component``.
 
     A late entry asks only for early ones, so boilerplate that is too short to make a link, however
-    common, brings no sets together.
+    common, brings no sets together. Both sides are reduced to one row per shingle and grove before
+    they meet, so the join grows with the groves of a family and not with its sets.
     """
     answers = F.when(F.col("is_early"), F.array(F.lit(True), F.lit(False)))
-    is_one_component = F.min("component") == F.max("component")
-    directory = (
-        entries.withColumn("is_early", F.explode(answers.otherwise(F.array(F.lit(True)))))
-        .groupBy("shingle", "is_early", "trie")
-        .agg(
-            F.min("n_shingles").alias("smallest"),
-            F.max("reach").alias("farthest"),
-            F.when(is_one_component, F.min("component")).alias("only_component"),
-        )
+    answering = entries.withColumn("is_early", F.explode(answers.otherwise(F.array(F.lit(True)))))
+    bounds = F.struct(
+        F.min("n_shingles").alias("smallest"),
+        F.max("reach").alias("farthest"),
+        F.when(F.min("component") == F.max("component"), F.min("component")).alias("component"),
     )
-    asked = askers.withColumnRenamed("trie", "home")
+    directory = answering.groupBy("shingle", "is_early", "grove").agg(bounds.alias("held"))
+    homes = askers.groupBy("shingle", "is_early", F.col("grove").alias("home"))
+    asked = homes.agg(bounds.alias("asking"), F.collect_list("set_id").alias("set_ids"))
     return (
-        lookup(asked, directory, ["shingle", "is_early"], salt_by=["set_id"])
-        .where("smallest <= reach AND n_shingles <= farthest")
-        .where("trie != home AND component IS DISTINCT FROM only_component")
-        .select("set_id", "trie")
+        lookup(asked, directory, ["shingle", "is_early"], key_source=askers, salt_by=["home"])
+        .where("held.smallest <= asking.farthest AND asking.smallest <= held.farthest")
+        .where("grove != home AND (held.component = asking.component) IS NOT TRUE")
+        .groupBy("home", "grove")
+        .agg(F.array_distinct(F.flatten(F.collect_set("set_ids"))).alias("set_ids"))
+        .select(F.explode("set_ids").alias("set_id"), "grove")
     )
 
 
-def _routed_edges(sets: DataFrame, routes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Traverse along routes; a trie that very many sets visit is copied to several tasks."""
+def _routed_edges(sets: DataFrame, routes: DataFrame, settings: _Settings) -> DataFrame:
+    """Traverse along routes; a grove that very many sets visit is copied to several tasks."""
     routes = materialize(routes.distinct(), "routes")
-    visited = sets.join(routes.select("trie").distinct(), "trie", "left_semi")
-    routes, stored = salt(routes, visited, ["trie"], hot_keys(routes, ["trie"]), ["set_id"])
-    return _traverse(stored, routes.join(sets.drop("trie"), "set_id"), threshold)
+    visited = sets.join(routes.select("grove").distinct(), "grove", "left_semi")
+    routes, stored = salt(routes, visited, ["grove"], hot_keys(routes, ["grove"]), ["set_id"])
+    return _traverse(stored, routes.join(sets.drop("grove"), "set_id"), settings)
 
 
 def _label_or(own: str) -> Column:
@@ -177,8 +179,8 @@ def _label_or(own: str) -> Column:
 def _contested(entries: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
     """The entries of shingles that several components share, and how many of them there are.
 
-    Each gets its own ``component``, the ``majority`` one of its shingle, and as ``anchor`` the trie
-    of the majority's entry that reaches farthest.
+    Each gets its own ``component``, the ``majority`` one of its shingle, and as ``anchor`` the
+    grove of the majority's entry that reaches farthest.
     """
     labels, n_labels = materialize_counting(component_labels(edges), "labels")
     labels, unlabelled = labels.toDF("set_id", "component"), entries.select(*_ENTRY)
@@ -186,7 +188,7 @@ def _contested(entries: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
     labelled = labelled.withColumn("component", _label_or("set_id"))
     shingles, n_shingles = materialize_counting(
         labelled.groupBy("shingle", "component")
-        .agg(F.count("*").alias("n"), F.max_by("trie", "reach").alias("anchor"))
+        .agg(F.count("*").alias("n"), F.max_by("grove", "reach").alias("anchor"))
         .groupBy("shingle")
         .agg(F.max(F.struct("n", "component", "anchor")).alias("top"), F.count("*").alias("n"))
         .where("n > 1")
@@ -201,39 +203,39 @@ def _scout_routes(entries: DataFrame) -> DataFrame:
     """Per shingle, each outside component sends its most promising set to the majority's anchor."""
     outsiders = entries.where("component != majority").groupBy("shingle", "component", "anchor")
     scouts = outsiders.agg(F.max(F.struct("reach", "set_id")).alias("scout"))
-    return scouts.selectExpr("scout.set_id", "anchor AS trie")
+    return scouts.selectExpr("scout.set_id", "anchor AS grove")
 
 
 def _outsider_routes(entries: DataFrame) -> DataFrame:
     return _routes(entries.where("component != majority"), entries)
 
 
-def _connecting_edges(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _connecting_edges(sets: DataFrame, settings: _Settings) -> DataFrame:
     """Edges that connect what all links do, without comparing sets that are already connected.
 
     Of two linked sets that are still apart, at least one is outside the component that has most
     entries of their first shared shingle. So it is exact to send only such outsiders to other
-    tries. Neighbours and scouts leave few of them, which makes a family of near copies cost time
+    groves. Neighbours and scouts leave few of them, which makes a family of near copies cost time
     in proportion to its size and not to the square of it.
     """
-    edges, entries = _neighbour_edges(sets, threshold), _prefix_entries(sets, threshold)
+    edges, entries = _neighbour_edges(sets, settings), _prefix_entries(sets, settings.threshold)
     for plan_routes in (_scout_routes, _outsider_routes):
         entries, n_entries = _contested(entries, edges)
         if not n_entries:
             break
-        edges = edges.union(_routed_edges(sets, plan_routes(entries), threshold))
+        edges = edges.union(_routed_edges(sets, plan_routes(entries), settings))
     return edges
 
 
-def _all_edges(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _all_edges(sets: DataFrame, settings: _Settings) -> DataFrame:
     """Edges whose ``n_matched`` add up, per ``src``, to all documents that it matches."""
-    entries = _prefix_entries(sets, threshold).withColumn("component", F.col("set_id"))
-    routes = _routes(entries, entries).union(sets.select("set_id", "trie"))
+    entries = _prefix_entries(sets, settings.threshold).withColumn("component", F.col("set_id"))
+    routes = _routes(entries, entries).union(sets.select("set_id", "grove"))
     # A traversal sees only shared shingles, and some sets have too few of them to match themselves.
-    above, below = threshold.as_integer_ratio()
+    above, below = settings.threshold.as_integer_ratio()
     unlike_self = sets.where(f"size(shingles) * {above + below}L < n_shingles * {2 * above}")
     loops = unlike_self.selectExpr("set_id AS src", "set_id AS dst", "n_copies")
-    return _routed_edges(sets, routes, threshold).union(loops)
+    return _routed_edges(sets, routes, settings).union(loops)
 
 
 def _link_counts(members: DataFrame, edges: DataFrame) -> DataFrame:
@@ -272,8 +274,9 @@ def jaccard_join(
     texts = spread(texts, ["doc_id"])
     with sparing_disk(documents.sparkSession):
         members = set_members(texts, width)
-        sets = _place(ordered_sets(texts, members, width, ratio), trie_shingles)
-        edges = (_all_edges if count_links else _connecting_edges)(sets, ratio)
+        sets = _place(ordered_sets(texts, members, width, ratio), _GROVE_TRIES * trie_shingles)
+        find_edges = _all_edges if count_links else _connecting_edges
+        edges = find_edges(sets, _Settings(ratio, trie_shingles))
         by_set = component_labels(edges).withColumnRenamed("doc_id", "set_id")
     columns = ["doc_id", "n_shingles"]
     component = F.when(F.col("n_shingles") > 0, _label_or("set_id")).otherwise(F.col("doc_id"))

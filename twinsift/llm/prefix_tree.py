@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from twinsift.functions.batches import smallest_reachable
+from twinsift.llm.blocks import concatenated_ranges, offsets_of
 
 # The most elements on one edge. Bounds are tested after each edge, and its count fits a byte.
 _EDGE_LENGTH = 128
@@ -31,11 +32,11 @@ class Sets(NamedTuple):
     offsets: np.ndarray
     elements: np.ndarray
 
-    def slice(self, low: int, high: int) -> Sets:
-        """The sets from ``low`` up to ``high``."""
-        offsets = self.offsets[low : high + 1]
-        elements = self.elements[offsets[0] : offsets[-1]]
-        return Sets(self.sizes[low:high], offsets - offsets[0], elements)
+    def take(self, numbers: np.ndarray) -> Sets:
+        """The sets with these numbers."""
+        starts, lengths = self.offsets[numbers], np.diff(self.offsets)[numbers]
+        elements = self.elements[concatenated_ranges(starts, lengths)]
+        return Sets(self.sizes[numbers], offsets_of(lengths), elements)
 
 
 class _Node(NamedTuple):
@@ -86,9 +87,18 @@ class PrefixTree:
     def matches(self, probes: Sets) -> Iterator[tuple[np.ndarray, int, int]]:
         """Probe numbers, with a range of ``order`` whose sets are all similar enough to each."""
         step = min(_BLOCK_PROBES, 1 + _BLOCK_CELLS // (1 + len(self._alphabet)))
-        for first in range(0, len(probes.sizes), step):
-            for found, low, high in self._traverse(probes.slice(first, first + step)):
-                yield found + first, low, high
+        hopeful = self._hopeful(probes)
+        for some in (hopeful[first : first + step] for first in range(0, len(hopeful), step)):
+            for found, low, high in self._traverse(probes.take(some)):
+                yield some[found], low, high
+
+    def _hopeful(self, probes: Sets) -> np.ndarray:
+        """The probes with an element of this trie early enough to leave room for a match."""
+        above, below = self._threshold.as_integer_ratio()
+        lengths = np.maximum(0, np.diff(probes.offsets) + -probes.sizes * above // below + 1)
+        early = probes.elements[concatenated_ranges(probes.offsets[:-1], lengths)]
+        known = self._alphabet[np.searchsorted(self._alphabet[:-1], early)] == early
+        return np.unique(np.repeat(np.arange(len(lengths)), lengths)[known])
 
     def _is_enough(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         above, below = self._threshold.as_integer_ratio()

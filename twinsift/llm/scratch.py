@@ -7,24 +7,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
 def sparing_disk(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark compresses tables hard and frees a shuffle once its job has ended.
+    """Within the block, Spark frees a shuffle's files as soon as its query has ended.
 
     Later steps read only the written tables, so the disk holds one step's shuffles at a time
-    instead of all of them. The session gets its own settings back afterwards.
+    instead of all of them. Spark offers this only per session, so the session's other queries do
+    the same meanwhile; none of their results or files change.
     """
-    before = {key: spark.conf.get(key) for key in _SETTINGS}
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
     try:
-        for key, value in _SETTINGS.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        spark.conf.set(_CLEAN_UP, before)

@@ -110,7 +110,7 @@ def _screened(
     sets = _sets(texts, width, True).join(wanted, "doc_id").groupBy("doc_id", "n_copies")
     largest = sets.agg(F.max(F.struct("n_shingles", "set_key", "shingles")).alias("largest"))
     rows = largest.selectExpr("doc_id AS set_id", "n_copies", "largest.*").drop("set_key")
-    return materialize(rows, "screened-sets")
+    return materialize(rows, "screened-sets", compression="zstd")
 
 
 def ordered_sets(
@@ -133,4 +133,5 @@ def ordered_sets(
         .groupBy(*described)
         .agg(F.sort_array(F.collect_list("shingle")).alias("shingles"))
     )
-    return materialize(shared.where(F.size("shingles") >= least_overlap(threshold)), "ordered-sets")
+    hopeful = shared.where(F.size("shingles") >= least_overlap(threshold))
+    return materialize(hopeful, "ordered-sets", compression="zstd")
