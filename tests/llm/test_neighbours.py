@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -31,9 +32,9 @@ def recall(result, vectors: np.ndarray, k: int) -> float:
     return hits / (k * len(found))
 
 
-def clustered(n: int) -> np.ndarray:
+def clustered(n: int, n_clusters: int = 30) -> np.ndarray:
     random = np.random.default_rng(0)
-    centres = random.normal(size=(30, 16))[random.integers(0, 30, n)]
+    centres = random.normal(size=(n_clusters, 16))[random.integers(0, n_clusters, n)]
     return (centres + 0.3 * random.normal(size=(n, 16))) * random.uniform(0.5, 2, (n, 1))
 
 
@@ -67,6 +68,21 @@ def test_few_visits_reach_the_recall_although_a_third_are_one_vector(spark, capl
     assert index.rows.count() == len(vectors)
 
 
+def test_the_tree_grows_so_that_ten_times_the_topics_cost_a_query_little_more(spark, caplog):
+    def scores_per_query(n: int) -> float:
+        vectors = clustered(n, n_clusters=n // 66)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        table = frame(spark, enumerate(vectors.tolist()), VECTORS)
+        index = TreeIndex(table, leaf_size=48, sample_rows=2000)
+        with caplog.at_level("INFO", "twinsift"):
+            assert recall(index.search(table.where("vec_id % 20 = 0")), vectors, 20) >= 0.9
+        n_visits = caplog.records[-1].args[0]
+        visits = [[*islice(index.tree.best_bins(query), n_visits)] for query in vectors[::20]]
+        return index.sizes[visits].sum(axis=1).mean()
+
+    assert scores_per_query(20_000) < 2 * scores_per_query(2000)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*enumerate(unusable, 10), (None, [9.0, 9.0]), (0, [1.0, 1.0]), (0, [1.0, 1.0])]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -26,9 +26,14 @@ def _split(vectors: np.ndarray, k: int, random: np.random.Generator) -> list[np.
 
 
 class KMeansTree:
-    """A tree fitted on a sample. Nodes are numbered so that each one's children are consecutive."""
+    """A tree fitted on a sample in which each vector stands for ``weight`` rows.
 
-    def __init__(self, sample: np.ndarray, branching: int, leaf_size: int, seed: int = 0) -> None:
+    Nodes are numbered so that each one's children are consecutive.
+    """
+
+    def __init__(
+        self, sample: np.ndarray, branching: int, leaf_size: int, weight: float = 1, seed: int = 0
+    ) -> None:
         random = np.random.default_rng(seed)
         self._children: dict[int, tuple[int, int]] = {}
         self.leaves: list[int] = []
@@ -45,7 +50,8 @@ class KMeansTree:
             for cluster in clusters:
                 waiting.append((len(centres), cluster))
                 centres.append(cluster.mean(axis=0))
-                reaches.append(math.sqrt(2 * math.log(len(cluster)) * cluster.var(axis=0).mean()))
+                n_rows = len(cluster) * weight
+                reaches.append(math.sqrt(2 * math.log(n_rows) * cluster.var(axis=0).mean()))
         # A node's reach is how far its best member is expected to lie beyond it in any direction.
         self._centres, self._reaches = np.array(centres), np.array(reaches)
 
@@ -54,6 +60,23 @@ class KMeansTree:
         """One more than the highest node number."""
         return len(self._centres)
 
+    def graft(self, subtrees: Mapping[int, KMeansTree]) -> None:
+        """Let each of some leaves become the root of a tree that was fitted on its own rows."""
+        centres, reaches, leaves, shift = [self._centres], [self._reaches], [], self.n_nodes - 1
+        for leaf in self.leaves:
+            if (subtree := subtrees.get(leaf)) is None:
+                leaves.append(leaf)
+                continue
+            numbers = [leaf, *range(shift + 1, shift + subtree.n_nodes)]
+            for node, (low, high) in subtree._children.items():
+                self._children[numbers[node]] = low + shift, high + shift
+            leaves += [numbers[node] for node in subtree.leaves]
+            centres.append(subtree._centres[1:])
+            reaches.append(subtree._reaches[1:])
+            shift += subtree.n_nodes - 1
+        self._centres, self._reaches = np.concatenate(centres), np.concatenate(reaches)
+        self.leaves = leaves
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
         nodes = np.zeros(len(vectors), np.int32)

@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by inner product, on a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and every vector is put into one of its leaves. A query
+The top of the tree is fitted on a bounded sample, and tasks split its leaves further for as long as
+they hold too many rows, so it grows with the table. Every vector is put into one leaf. A query
 visits leaves best bin first. How many it visits is calibrated: some queries are compared with all
 vectors, and the visits are widened until they find the wanted share of those true neighbours.
 Leaves are packed into shards and queries into blocks, and a task sees one shard and one block.
@@ -10,12 +11,14 @@ from __future__ import annotations
 
 import logging
 import math
+import pickle
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import count, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -113,9 +116,10 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 class TreeIndex:
     """All :func:`usable_vectors` of a table, stored by leaf. Shorter vectors are padded with zeros.
 
-    The tree is fitted on at most ``sample_rows`` vectors that hold at most ``sample_numbers``
-    numbers, with about ``leaf_size`` of them per leaf. Shards have about ``shard_rows`` vectors: a
-    larger leaf, such as that of a much repeated vector, is dealt over several.
+    The top of the tree, and each subtree below, is fitted on about ``sample_rows`` vectors at most,
+    which hold at most ``sample_numbers`` numbers. Leaves have about ``leaf_size`` rows, or more if
+    their centres would pass ``tree_numbers`` numbers. Shards have about ``shard_rows`` vectors:
+    a larger leaf, such as that of a much repeated vector, is dealt over several.
     """
 
     def __init__(
@@ -126,31 +130,65 @@ class TreeIndex:
         sample_rows: int = 50_000,
         sample_numbers: int = 1 << 24,
         shard_rows: int = 8192,
+        tree_numbers: int = 1 << 23,
     ) -> None:
         require_positive(branching=branching - 1, leaf_size=leaf_size, shard_rows=shard_rows)
         self._spark = vectors.sparkSession
-        usable = materialize(usable_vectors(vectors), "vectors")
+        usable, n_rows = materialize_counting(usable_vectors(vectors), "vectors")
         width = self._width = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
         n_sampled = min(sample_rows, 1 + sample_numbers // width)
         sample = sample_by_key(usable, "vec_id", n_sampled).toArrow().sort_by("vec_id")
         points = _matrix(sample, width) if len(sample) else np.zeros((1, width))
-        self.tree = KMeansTree(points, branching, leaf_size)
+        self.tree = KMeansTree(points, branching, leaf_size, max(1, n_rows / len(points)))
+        least_weight = max(1, n_rows * width / (tree_numbers * leaf_size))
+        while True:
+            self._assign(usable)
+            large = np.flatnonzero(self.sizes > 2 * leaf_size * least_weight)
+            weights = np.maximum(least_weight, self.sizes[large] / n_sampled)
+            subtrees = self._subtrees(large, weights, branching, leaf_size) if len(large) else {}
+            if not subtrees:
+                break
+            self.tree.graft(subtrees)
+        self._shard_rows = shard_rows
+        self._shards = share(self._spark, self._lay_out_shards())
+
+    def _assign(self, vectors: DataFrame) -> None:
+        """Store every vector with its ``leaf`` as ``rows``, and count the ``sizes`` of leaves."""
         tree = self._tree = share(self._spark, self.tree)
+        width = self._width
 
         def find_leaves(embeddings: pa.Array) -> pa.Array:
             matrix = _matrix(pa.table({"embedding": embeddings}), width)
             return pa.array(tree.value.leaves_of(matrix))
 
         leaf = F.arrow_udf(find_leaves, "int")("embedding")
-        self.rows = materialize(usable.withColumn("leaf", leaf), "leaves")
-        self._shard_rows = shard_rows
-        self._shards = share(self._spark, self._lay_out_shards())
+        self.rows = materialize(vectors.withColumn("leaf", leaf), "leaves")
+        counts = self.rows.groupBy("leaf").count().toArrow()
+        self.sizes = np.zeros(self.tree.n_nodes, np.int64)
+        self.sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
+
+    def _subtrees(
+        self, leaves: np.ndarray, weights: np.ndarray, branching: int, leaf_size: int
+    ) -> dict[int, KMeansTree]:
+        """A tree for each leaf that can be split, fitted in a task on one of ``weights`` rows."""
+        width = self._width
+
+        def fit(rows: pa.Table) -> pa.Table:
+            points, weight = _matrix(rows.sort_by("vec_id"), width), rows["weight"][0].as_py()
+            tree = KMeansTree(points, branching, leaf_size, weight)
+            fitted = pa.table({"leaf": rows["leaf"][:1], "tree": [cloudpickle.dumps(tree)]})
+            return fitted if tree.n_nodes > 1 else fitted[:0]
+
+        wanted = self._spark.createDataFrame(pa.table({"leaf": leaves, "weight": weights}))
+        chance = F.shiftrightunsigned(F.xxhash64("vec_id", "leaf"), 11) / 2.0**53
+        rows = lookup(self.rows, wanted, ["leaf"], table_rows=len(leaves))
+        sample = rows.where(chance * F.col("weight") < 1).groupBy("leaf")
+        trees = sample.applyInArrow(fit, "leaf int, tree binary").collect()
+        return {leaf: pickle.loads(tree) for leaf, tree in trees}
 
     def _lay_out_shards(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each node's rows, first shard and number of shards. Small sibling leaves share one."""
-        sizes = np.zeros(self.tree.n_nodes, np.int64)
-        for leaf, n_rows in self.rows.groupBy("leaf").count().collect():
-            sizes[leaf] = n_rows
+        sizes = self.sizes
         firsts = np.zeros_like(sizes)
         firsts[self.tree.leaves] = offsets_of(sizes[self.tree.leaves])[:-1] // self._shard_rows
         return sizes, firsts, -(-sizes // self._shard_rows)
@@ -168,16 +206,19 @@ class TreeIndex:
 
         truth = _ranked(self.rows.mapInArrow(compare_all, _FOUND), k).toArrow()
         askers, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
-        n_leaves, curves = len(self.tree.leaves), []
+        needs = []
         for query_id, query in zip(queries["query_id"].to_numpy(), _matrix(queries, width)):
-            if len(own := leaves[askers == query_id]):
-                by_leaf = np.bincount(own, minlength=self.tree.n_nodes)
-                curves.append(by_leaf[list(self.tree.best_bins(query))].cumsum() / len(own))
-        if not curves:
-            return Calibration(n_leaves, 1.0)
+            if own := leaves[askers == query_id].tolist():
+                numbered = zip(self.tree.best_bins(query), count(1))
+                visit = dict(islice((it for it in numbered if it[0] in own), len(set(own))))
+                needs.append(np.sort([visit[leaf] for leaf in own]))
+        if not needs:
+            return Calibration(len(self.tree.leaves), 1.0)
+        widths = np.unique(np.concatenate(needs))
+        curves = [np.searchsorted(own, widths, "right") / len(own) for own in needs]
         mean, error = np.mean(curves, axis=0), np.std(curves, axis=0) / math.sqrt(len(curves))
-        enough = int(np.argmax(mean - 2 * error >= recall))
-        return Calibration(enough + 1, float(mean[enough]))
+        enough = np.argmax(mean - 2 * error >= recall)
+        return Calibration(int(widths[enough]), float(mean[enough]))
 
     def search(
         self,
@@ -251,7 +292,8 @@ class TreeIndex:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, firsts, n_shards = shards.value
-            for block in chunks(batches, 1 + _ROUTE_CELLS // (1 + n_shards.sum())):
+            most_visits = n_visits + k + n_shards[n_shards > 1].sum()
+            for block in chunks(batches, 1 + _ROUTE_CELLS // most_visits):
                 lists = [visited(query) for query in _matrix(block, width)]
                 leaves = np.concatenate(lists, dtype=np.int32)
                 owners = np.repeat(np.arange(len(block)), [*map(len, lists)])
