@@ -29,8 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with identifiers and revealing terms masked and ``n_chars`` to match."""
-    return sanitising.sanitise(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Keep every row, with identifiers and revealing terms masked and any ``n_chars`` to match."""
+    lengths = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {}
+    return sanitising.sanitise(docs).withColumns(lengths)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
