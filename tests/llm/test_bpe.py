@@ -99,8 +99,11 @@ def test_other_kinds_of_vocabulary_are_refused():
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
-def test_round_trip_of_a_table(spark, vocabulary, library, rows):
-    result = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary)
+@pytest.mark.parametrize("steps", [[bpe.encode, bpe.decode], [bpe.round_trip]], ids=["two", "one"])
+def test_round_trip_of_a_table(spark, vocabulary, library, rows, steps):
+    result = documents(spark, rows)
+    for step in steps:
+        result = step(result, vocabulary)
     found = [(row.doc_id, row.n_tokens, tuple(row.ids), row.decoded) for row in result.collect()]
     encoded = [(doc_id, library.encode(text or "").ids, text or "") for doc_id, text in rows]
     assert_rows(found, [(doc_id, len(ids), tuple(ids), text) for doc_id, ids, text in encoded])

@@ -8,7 +8,7 @@ import corpus_pipeline
 from tests.llm.rows import documents, odd_rows, prose
 from tests.llm.test_jaccard import compare_all
 from tests.llm.test_quality import base_measures
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, bag, frame
 from twinsift.llm import queries
 from twinsift.llm.bpe import Decoder
 from twinsift.llm.identifiers import find_identifiers
@@ -42,6 +42,24 @@ def test_every_stage_takes_effect(spark, sample_dir, sample_documents, sample_la
     assert texts == [(row.doc_id, row.text, True) for row in mixed]
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_each_later_stage_takes_odd_rows_by_itself(spark, tmp_path, name, stage):
+    rows = [*odd_rows(), *((100 + n, prose(100 + n, 50)) for n in range(20))]
+    labels = [(100 + n, 1, n % 2) for n in range(20)] + [(0, 1, 0), (1, None, None)]
+    labels = frame(spark, labels, "doc_id bigint, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    table = documents(spark, rows).drop("n_chars")
+    result = stage(spark, table, str(tmp_path))
+    if name == "bpe_encoding":
+        assert_rows(result.select("doc_id", "round_trips"), [(row[0], True) for row in rows])
+        return
+    assert result.columns == table.columns
+    kept = bag(result.select("doc_id", "text"))
+    if name == "jaccard_join":
+        assert kept == bag({(root, dict(rows)[root]) for _, _, root, _ in compare_all(rows)})
+    assert kept and (kept == bag(rows) if name == "personal_data" else kept < bag(rows))
+
+
 @pytest.mark.parametrize("rows", [[*odd_rows(), (13, prose(1, 30))], []], ids=["odd", "empty"])
 def test_odd_and_empty_folders(spark, tmp_path, monkeypatch, rows):
     monkeypatch.setattr(corpus_pipeline, "RECIPE", corpus_pipeline.mixing.Recipe({}))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -47,6 +49,14 @@ def test_held_out_accuracy(spark, sample_dir, sample_documents):
     assert np.mean(right) >= 0.99
 
 
+def test_the_labels_of_held_out_documents_have_no_effect(spark, tmp_path):
+    held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in range(-20, 20)}
+    rows = [(n, *(("zzz qqq", "y") if out else ("the cat", "x"))) for n, out in held_out.items()]
+    frame(spark, rows, LABELLED).write.parquet(f"{tmp_path}/documents.parquet")
+    predicted = queries.predicted_languages(spark, str(tmp_path))
+    assert_rows(predicted, [(*entry, "x", 1.0) for entry in held_out.items()])
+
+
 def test_odd_rows_and_ties(spark):
     training = [(1, "ab", "y"), (2, "ab", "x"), (3, "ab", None), (4, None, "z"), (5, "12", "z")]
     model = fit_languages(with_clashing_columns(frame(spark, training, LABELLED)), PIECES)

@@ -36,13 +36,17 @@ def class_of(character: str) -> int:
     return next(n for n, pattern in enumerate(patterns) if regex.match(pattern, character))
 
 
-def compare(own: Counter, known: Counter, bins, limit: float, guard: int) -> tuple[float, bool]:
-    """The distance over some bins and one for the rest, and whether it is too far."""
-    sides = [[side[key] / side.total() for key in bins] for side in (own, known)]
-    pairs = [*zip(*sides), [max(0, 1 - sum(side)) for side in sides]]
+def binned(counts: Counter, bins) -> list[int]:
+    listed = [counts[key] for key in bins]
+    return [*listed, counts.total() - sum(listed)]
+
+
+def compare(own: list[int], known: list[int], limit: float, guard: int) -> tuple[float, bool]:
+    """The distance between two histograms, and whether it is too far."""
+    pairs = [(mine / sum(own), theirs / sum(known)) for mine, theirs in zip(own, known)]
     squared = sum(p * math.log2(2 * p / sum(pair)) for pair in pairs for p in pair if p) / 2
-    chance = len(bins) * (1 / own.total() + 1 / known.total()) / (8 * math.log(2))
-    return math.sqrt(max(0, squared)), own.total() >= guard and squared > limit**2 + chance
+    chance = (len(own) - 1) * (1 / sum(own) + 1 / sum(known)) / (8 * math.log(2))
+    return math.sqrt(max(0, squared)), sum(own) >= guard and squared > limit**2 + chance
 
 
 def verdicts_by_counting(rows: list[dict]) -> list[tuple]:
@@ -50,8 +54,8 @@ def verdicts_by_counting(rows: list[dict]) -> list[tuple]:
         return (word.strip(PUNCTUATION).lower() for word in re.findall(WORD_PATTERN, text))
 
     def against(lang, classes, words):
-        by_class = compare(classes, known[lang][0], range(9), 0.3, 100)
-        by_word = compare(words, known[lang][1], common[lang], 0.35, 25)
+        by_class = compare(binned(classes, range(9)), known[lang][0], 0.3, 100)
+        by_word = compare(binned(words, common[lang]), known[lang][1], 0.35, 25)
         return by_class[0] + by_word[0], lang, by_class[0], by_word[0], by_class[1] or by_word[1]
 
     counts = [(Counter(map(class_of, row["text"])), Counter(terms(row["text"]))) for row in rows]
@@ -65,6 +69,7 @@ def verdicts_by_counting(rows: list[dict]) -> list[tuple]:
             lang: ["", *sorted(words.keys() - {""}, key=lambda word: (-words[word], word))[:20]]
             for lang, (_, words) in known.items()
         }
+        known = {lang: [*map(binned, known[lang], [range(9), common[lang]])] for lang in known}
         nearest = [min(against(lang, *histograms) for lang in known) for histograms in counts]
         kept = [is_ok and not found[-1] for is_ok, found in zip(passed, nearest)]
     return [(row["doc_id"], stays, *found[1:4]) for row, stays, found in zip(rows, kept, nearest)]

@@ -262,7 +262,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -
     """Add ``ids`` and ``n_tokens`` of each whole ``text``, replacing columns of those names.
 
     A null or empty text has no ids, and a special string in a text becomes its id. Every row is
-    kept, repeated ones too. ``packed`` picks the form of ``ids`` (:mod:`twinsift.llm.tokens`).
+    kept, repeated ones too, and an empty table stays empty. ``packed`` picks the form of ``ids``
+    (:mod:`twinsift.llm.tokens`).
     """
     encoder = share(documents.sparkSession, Encoder(vocabulary))
     ids = text_function(lambda texts: _encode_block(encoder.value, texts, packed), ids_type(packed))
@@ -271,7 +272,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add or replace ``decoded``, the text of ``ids`` in either form; it is empty for null."""
+    """Add or replace ``decoded``, the text of ``ids`` in either form; it is empty for null.
+
+    Every row is kept, repeated ones too, and an empty table stays empty.
+    """
     decoder = share(rows.sparkSession, Decoder(vocabulary.spellings))
 
     def decode_batch(ids: pa.Array) -> pa.Array:
@@ -281,7 +285,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
-    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two.
+
+    A null text decodes to the empty one. Every row is kept, and an empty table stays empty.
+    """
     coders = share(documents.sparkSession, (Encoder(vocabulary), Decoder(vocabulary.spellings)))
 
     def there_and_back(texts: pa.Array) -> pa.StructArray:

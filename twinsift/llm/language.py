@@ -116,7 +116,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only ``text`` enters a prediction. It is ``und`` with score 0 if the text is null or has no
     letter, or if the model knows no language. A tie goes to the language that sorts first. Repeated
-    rows each get their row, and an empty table gives an empty result.
+    rows each get their row, and an empty table gives an empty result. Words are scored together,
+    a byte per step, so a single word of 400 kB takes seconds.
     """
     if not model.languages:
         return documents.select("doc_id").withColumns(

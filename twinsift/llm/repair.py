@@ -79,6 +79,7 @@ def _stretches(diagnosed: DataFrame, stretch_turns: int) -> DataFrame:
     mark = F.when(fault.isNull(), rules.SOUND).when(fault == "truncated", rules.TRUNCATED)
     known_initial = F.when(initial.isin(*rules.ROLES), initial).otherwise("?")
     shape = F.concat(known_initial, mark.otherwise(rules.UNUSABLE)).alias("shape")
+    # The bits of a place above the 33rd number the task that sorted it.
     task, number = F.shiftright("place", 33), F.expr(f"place div {stretch_turns}")
     stretches = diagnosed.groupBy("key", F.struct(task, number).alias("stretch")).agg(
         F.min("place").alias("first_place"),
