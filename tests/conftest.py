@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.sql.shuffle.partitions", 4)
+        # Several queries run side by side, and finished streams leave their state in the heap.
+        .config("spark.driver.memory", "3g")
         # These cut the fixed cost of the many tiny jobs.
         .config("spark.buffer.pageSize", "1m")
         .config("spark.python.sql.dataFrameDebugging.enabled", False)

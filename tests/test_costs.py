@@ -35,7 +35,9 @@ def rows_of_every_stream(spark, ids: range):
     ("job_type", "n_scans"),
     [(CandidateEdges, 0), (CorpusMatches, 0), (DailyDuplicates, 0), (LineClusters, 2)],
 )
-def test_a_batch_reads_little_more_of_a_tenfold_state(spark, tmp_path, job_type, n_scans):
+def test_a_batch_reads_little_more_of_a_tenfold_state(
+    spark, tmp_path, record_property, job_type, n_scans
+):
     def rows_read(n_stored: int) -> int:
         stored, folder = rows_of_every_stream(spark, range(n_stored)), tmp_path / str(n_stored)
         n_arguments = {CandidateEdges: 0, LineClusters: 1}.get(job_type, 2)
@@ -47,6 +49,7 @@ def test_a_batch_reads_little_more_of_a_tenfold_state(spark, tmp_path, job_type,
         return totals["rows_read"]
 
     small, large = rows_read(3_000), rows_read(30_000)
+    record_property("rows_read", (small, large))
     assert large < min(2 * small, 1.01 * small + n_scans * 27_000)
 
 

@@ -38,6 +38,7 @@ STATEMENTS = {
     candidates.export_band_rows: candidates_sql.ARCHIVED_BANDS,
     candidates.lsh_buckets: candidates_sql.BUCKET_SIZES,
     candidates.pair_texts: candidates_sql.CORPUS_PAIR_TEXTS,
+    clusters.cluster_in_passes: clusters_sql.ROOTS_AFTER_THREE_PASSES,
     clusters.cluster_link_paths: clusters_sql.PATHS_TO_ROOTS,
     clusters.cluster_stored_bands: clusters_sql.STORED_BAND_LABELS,
     clusters.cluster_texts: clusters_sql.CLUSTER_TEXTS,
@@ -46,6 +47,7 @@ STATEMENTS = {
     clusters.duplicate_labels_custom: clusters_sql.STRICT_LABELS,
     clusters.duplicate_labels_skip_short: clusters_sql.LABELS_WITHOUT_SHORT_LINKS,
     clusters.record_clusters: clusters_sql.RECORD_LABELS,
+    clusters.select_representatives: clusters_sql.REPRESENTATIVES,
     clusters.similarity_filtered_clusters: clusters_sql.VERIFIED_LABELS,
     graph.components_round_cap: graph_sql.EDGES_AFTER_TEN_ROUNDS,
     graph.connected_components: graph_sql.NON_ROOT_LABELS,

@@ -1,5 +1,6 @@
 """DuckDB statements of the clustering queries."""
 
+from twinsift.functions.coefficients import signed_coefficients
 from twinsift.queries.candidates_sql import CANDIDATE_PAIRS, RECORD_BANDS, pairs
 from twinsift.queries.graph_sql import both_ways, components, member_lists
 from twinsift.queries.signatures_sql import (
@@ -49,6 +50,44 @@ VERIFIED_LABELS = f"""
         WHERE {similarity()} >= 0.75)
     SELECT doc_id, component FROM {labels_of_all("corpus_docs", "kept")}"""
 
+REPRESENTATIVES = f"""
+    WITH RECURSIVE members AS MATERIALIZED (
+        SELECT doc_id, dense_rank() OVER (ORDER BY band_idx, band) AS bucket
+        FROM {bands(CORPUS_SIGNATURES)} QUALIFY count(*) OVER (PARTITION BY band_idx, band) > 1),
+    contenders AS MATERIALIZED (
+        SELECT row_number() OVER (ORDER BY doc_id) AS place, doc_id, list(bucket) AS buckets
+        FROM members GROUP BY doc_id),
+    walk(place, doc_id, kept, taken) AS (
+        SELECT 0::BIGINT, NULL::BIGINT, false, []::BIGINT[]
+        UNION ALL
+        SELECT c.place, c.doc_id, NOT list_has_any(taken, buckets),
+               if(list_has_any(taken, buckets), taken, taken || buckets)
+        FROM walk w JOIN contenders c ON c.place = w.place + 1),
+    holders AS (SELECT bucket, doc_id AS holder FROM members JOIN walk USING (doc_id) WHERE kept)
+    SELECT doc_id, coalesce(min(holder) = doc_id, true) AS kept,
+           coalesce(min(holder), doc_id) AS kept_id
+    FROM corpus_docs LEFT JOIN members USING (doc_id) LEFT JOIN holders USING (bucket)
+    GROUP BY doc_id"""
+
+
+def _pass_over_roots(labelled: str, seed: int) -> str:
+    roots = f"(SELECT doc_id, text FROM {labelled} WHERE doc_id = component)"
+    rows = ", ".join(str((n, *pair)) for n, pair in enumerate(signed_coefficients(32, seed)))
+    return f"""(
+        WITH hash_coefficients(perm_idx, signed_a, signed_b) AS (VALUES {rows})
+        SELECT * FROM {labels_of_all(roots, default_pairs(roots))})"""
+
+
+ROOTS_AFTER_THREE_PASSES = f"""
+    WITH p0 AS (SELECT *, doc_id AS component FROM corpus_docs),
+    p1 AS MATERIALIZED {_pass_over_roots("p0", 0)},
+    p2 AS MATERIALIZED {_pass_over_roots("p1", 1)},
+    p3 AS MATERIALIZED {_pass_over_roots("p2", 2)}
+    SELECT p1.doc_id,
+           CASE WHEN p1.doc_id <> p1.component THEN 1 WHEN p1.doc_id <> p2.component THEN 2
+                WHEN p1.doc_id <> p3.component THEN 3 END::BIGINT AS pass_no, p3.component
+    FROM p1 JOIN p2 ON p2.doc_id = p1.component JOIN p3 ON p3.doc_id = p2.component"""
+
 RECORD_LABELS = f"""
     SELECT doc_id AS id, component, count(*) OVER (PARTITION BY component) AS n_records
     FROM {labels_of_all(RECORDS, pairs(RECORD_BANDS))}"""
