@@ -196,25 +196,32 @@ class QualityModel:
         return text_function(measure, _MEASURES)(text)
 
 
-def _accepted_counts(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """By ``label``, the number ``n`` of each ``word`` and each ``char_class`` in accepted texts."""
+def _counts(documents: DataFrame, model: QualityModel, kept: bool) -> DataFrame:
+    """By ``label``, partial counts ``n`` of each ``word`` and each ``char_class``.
+
+    They cover the texts that pass the base rules and whose verdict is ``kept``.
+    """
     shared = share(documents.sparkSession, model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in row_blocks(batches):
             block = _Block(texts, shared.value.class_table)
-            kept = shared.value.judge(block)["kept"]
-            words = block.terms.of_texts(kept).counts_by(rows["label"].filter(kept))
+            verdicts = shared.value.judge(block)
+            wanted = ~verdicts["base_failed"] & (verdicts["kept"] == kept)
+            words = block.terms.of_texts(wanted).counts_by(rows["label"].filter(wanted))
             yield words.append_column("char_class", pa.nulls(len(words), pa.int64()))
-            owners, classes = np.nonzero(block.classes * kept[:, None])
+            owners, classes = np.nonzero(block.classes * wanted[:, None])
             labels, no_words = rows["label"].take(owners), pa.nulls(len(owners), pa.string())
             columns = [labels, no_words, block.classes[owners, classes], classes]
             yield pa.record_batch(columns, names=["label", "word", "n", "char_class"])
 
     rows = documents.select(F.col("lang").cast("string").alias("label"), "text")
-    partial = rows.mapInArrow(count, "label string, word string, n bigint, char_class bigint")
-    totals = partial.groupBy("label", "word", "char_class").agg(F.sum("n").alias("n"))
-    return materialize(totals, "reference-counts")
+    return rows.mapInArrow(count, "label string, word string, n bigint, char_class bigint")
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("label", "word", "char_class").agg(F.sum("n").alias("n"))
+    return materialize(totals.where("n > 0"), "reference-counts")
 
 
 def _references(counts: DataFrame, common_words: int, max_languages: int) -> list[Reference]:
@@ -258,8 +265,12 @@ def fit_quality(
     require_positive(common_words=common_words, max_languages=max_languages)
     documents = spread(documents, ["doc_id"])
     model = QualityModel(rules)
-    for _ in range(1 + refits):
-        counts = _accepted_counts(documents, model)
+    passing = _added_up(_counts(documents, model, kept=True))
+    model = replace(model, references=_references(passing, common_words, max_languages))
+    for _ in range(refits):
+        # Few texts diverge, so taking their words out shuffles far less than counting the others.
+        diverging = _counts(documents, model, kept=False).withColumn("n", -F.col("n"))
+        counts = _added_up(passing.unionByName(diverging))
         references = _references(counts, common_words, max_languages)
         model = replace(model, references=references or model.references)
     return model
