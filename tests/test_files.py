@@ -8,8 +8,9 @@ import zlib
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from tests import brute_force, odd_tables
 from tests.support import assert_rows, frame, session_settings
@@ -20,6 +21,7 @@ from twinsift.operators.components import UnfinishedComponents
 from twinsift.plans import clustering, files
 from twinsift.profiles import signed_profile
 from twinsift.sources import cluster_lines, text_files
+from twinsift.sources.block_streams import BlockStream
 from twinsift.storage import filesystem
 from twinsift.storage.commits import ForeignState
 
@@ -152,6 +154,56 @@ def test_a_file_is_unpacked_only_if_its_content_is_packed(spark, tmp_path, mount
     assert_rows(text_files.read_documents(spark, f"{folder}/*"), documents)
 
 
+class TestLz4AndSnappy:
+    # The long line exceeds Hadoop's buffer, so its block has several chunks.
+    LINES = ["é first", "", " ".join(map(str, range(150_000))), *map(str, range(2000))]
+    CONTENT = "".join(f"{line}\n" for line in LINES).encode()
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def packed(cls, spark, tmp_path_factory) -> dict[str, bytes]:
+        """The lines as Hadoop's own codecs write them, by ending."""
+        folders = {end: tmp_path_factory.mktemp(end) / "out" for end in ("lz4", "snappy")}
+        lines = spark.createDataFrame(pa.table({"value": cls.LINES})).coalesce(1)
+        for end, folder in folders.items():
+            lines.write.text(str(folder), compression=end)
+        return {end: next(folder.glob("part-*")).read_bytes() for end, folder in folders.items()}
+
+    @pytest.mark.parametrize("is_mounted", [False, True])
+    def test_packed_and_plain_share_an_ending(self, spark, packed, tmp_path, mount, is_mounted):
+        plain = [(f"plain.{end}", b"one\ntwo") for end in packed]
+        archives = [(f"packed.{end}", content) for end, content in packed.items()]
+        lay_out(tmp_path / "corpus", plain + archives)
+        lines = text_files.read_lines(spark, f"{mount if is_mounted else tmp_path}/corpus")
+        unpacked = [(name, self.CONTENT) for name, _ in archives]
+        assert_rows(lines, brute_force.file_lines(plain + unpacked))
+
+    def test_both_forms_of_lz4_share_a_folder(self, spark, packed, tmp_path):
+        frames = b"".join(pa.compress(part, "lz4", asbytes=True) for part in (b"a\nb", b"c\n"))
+        folder = lay_out(tmp_path / "corpus", [("a.lz4", frames), ("b.lz4", packed["lz4"])])
+        expected = numbered([("a.lz4", b"a\nbc\n"), ("b.lz4", self.CONTENT)])
+        assert_rows(text_files.read_documents(spark, folder), expected)
+
+    def test_framed_snappy_is_refused(self, spark, tmp_path):
+        folder = lay_out(tmp_path / "corpus", [("a.snappy", b"\xff\x06\x00\x00sNaPpY")])
+        with pytest.raises(PythonException, match="a.snappy is compressed in a form"):
+            text_files.read_lines(spark, folder)
+
+    @pytest.mark.parametrize(("end", "codec"), [("lz4", "lz4_raw"), ("snappy", "snappy")])
+    def test_joined_empty_and_cut_files(self, packed, end, codec):
+        def unpack(content: bytes) -> bytes:
+            with BlockStream(pa.BufferReader(content), codec) as stream:
+                return stream.read()
+
+        empty_block = bytes(4)
+        assert unpack(packed[end] + empty_block + packed[end]) == 2 * self.CONTENT
+        assert unpack(b"") == unpack(empty_block) == b""
+        # Made-up damage: files cut in a length, after a length and in a chunk.
+        for size in (2, 4, len(packed[end]) // 2):
+            with pytest.raises(OSError, match="inside a block"):
+                unpack(packed[end][:size])
+
+
 def test_a_subfolder_is_refused_unless_it_is_hidden_or_listed(spark, corpus):
     lay_out(Path(corpus, "_temporary"), [("a.txt", b"x")])
     assert_rows(text_files.read_documents(spark, corpus), DOCUMENTS)

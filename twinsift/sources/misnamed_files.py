@@ -1,4 +1,4 @@
-"""Plain text files that Spark's reader would skip or try to unpack because of their names.
+"""Text files that Spark's reader would skip or unpack wrongly because of their names.
 
 Such files are rows of a table: a ``path``, and either the ``source`` from which a task streams the
 file through PyArrow or, on storage that only the session's own settings reach, its ``content``.
@@ -18,6 +18,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsift.sources.block_streams import BlockStream
 from twinsift.storage import filesystem
 from twinsift.storage.scratch import scratch_path
 
@@ -28,16 +29,22 @@ _FORMATS = {
     "deflate": ("gzip", rb"\x78[\x01\x5e\x9c\xda]"),
     "gz": ("gzip", rb"\x1f\x8b"),
     "gzip": ("gzip", rb"\x1f\x8b"),
-    "lz4": (None, rb"\x00"),
-    "snappy": (None, rb"\x00"),
+    "lz4": ("lz4_raw", rb"\x00"),
+    "snappy": ("snappy", rb"\x00"),
     "zst": ("zstd", rb"\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18"),
     "zstd": ("zstd", rb"\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18"),
 }
 
 CODEC_ENDINGS = "*.{%s}" % re.sub("[a-z]", lambda c: f"[{c[0]}{c[0].upper()}]", ",".join(_FORMATS))
 
-# The framed forms of LZ4 and Snappy, which Hadoop cannot unpack.
-_UNREADABLE = rb"\x04\x22\x4d\x18|\xff\x06\x00\x00sNaPpY|\x82SNAPPY"
+# The codecs that come in Hadoop's blocks.
+_BLOCK_CODECS = ("lz4_raw", "snappy")
+
+# The codec and the first bytes of what the lz4 command writes. Only PyArrow unpacks it.
+_FRAMED_LZ4, _FRAMED_LZ4_MARK = "lz4_frame", b"\x04\x22\x4d\x18"
+
+# The framed forms of Snappy, which neither Hadoop nor PyArrow unpacks.
+_UNREADABLE = rb"\xff\x06\x00\x00sNaPpY|\x82SNAPPY"
 
 _SKIPPED_ENDING = "._COPYING_"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -68,16 +75,18 @@ def _open(source: str | None, content: bytes | None) -> pa.NativeFile:
     return store.open_input_stream(path, compression=None)
 
 
-def _format_of(path: str) -> tuple[str | None, bytes]:
-    return _FORMATS.get(path.rpartition(".")[2].lower(), (None, b""))
-
-
-def _is_packed(path: str, source: str | None, content: bytes | None) -> bool:
+def _codec_of(path: str, source: str | None, content: bytes | None) -> str | None:
+    """PyArrow's codec for a packed file, and None for a plain one."""
+    codec, header = _FORMATS.get(path.rpartition(".")[2].lower(), (None, b""))
+    if codec is None:
+        return None
     with _open(source, content) as stream:
-        head, (_, header) = stream.read(_HEAD_BYTES), _format_of(path)
-    if header and re.match(_UNREADABLE, head):
+        head = stream.read(_HEAD_BYTES)
+    if re.match(_UNREADABLE, head):
         raise ValueError(f"{path} is compressed in a form that Spark cannot read")
-    return bool(header and re.match(header, head))
+    if head.startswith(_FRAMED_LZ4_MARK):
+        return _FRAMED_LZ4
+    return codec if re.match(header, head) else None
 
 
 def ending(name: str) -> Column:
@@ -97,16 +106,17 @@ def doubtful_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def misleading_endings(files: DataFrame) -> list[str]:
-    """The endings that at least one plain file has, which Spark's reader must stay away from."""
+    """The endings that a plain or a framed file has, which Spark's reader must stay away from."""
 
     @F.arrow_udf("boolean")
-    def is_packed(paths: pa.Array, sources: pa.Array, heads: pa.Array) -> pa.Array:
+    def spark_unpacks(paths: pa.Array, sources: pa.Array, heads: pa.Array) -> pa.Array:
         columns = (column.to_pylist() for column in (paths, sources, heads))
-        return pa.array(map(_is_packed, *columns), pa.bool_())
+        codecs = map(_codec_of, *columns)
+        return pa.array((codec not in (None, _FRAMED_LZ4) for codec in codecs), pa.bool_())
 
     head = F.substring("content", 1, _HEAD_BYTES)
-    plain = files.where(~is_packed.asNondeterministic()("path", "source", head))
-    return [row[0] for row in plain.select(ending("path")).distinct().collect()]
+    others = files.where(~spark_unpacks.asNondeterministic()("path", "source", head))
+    return [row[0] for row in others.select(ending("path")).distinct().collect()]
 
 
 def with_endings(files: DataFrame, endings: Sequence[str]) -> DataFrame:
@@ -137,13 +147,11 @@ def skipped_by_spark(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(filesystem.escape_glob(table)) if table else None
 
 
-def _unpacked(path: str, source: str | None, content: bytes | None) -> pa.NativeFile:
-    if not _is_packed(path, source, content):
-        return _open(source, content)
-    codec, _ = _format_of(path)
-    if codec is None:
-        raise ValueError(f"{path} is packed, but plain files have its ending; list them apart")
-    return pa.CompressedInputStream(_open(source, content), codec)
+def _unpacked(path: str, source: str | None, content: bytes | None) -> pa.NativeFile | io.IOBase:
+    codec, stream = _codec_of(path, source, content), _open(source, content)
+    if codec in _BLOCK_CODECS:
+        return io.BufferedReader(BlockStream(stream, codec))
+    return pa.CompressedInputStream(stream, codec) if codec else stream
 
 
 def _line_batches(path: str, source: str | None, content: bytes | None) -> Iterator[pa.RecordBatch]:

@@ -143,9 +143,10 @@ def read_lines(spark: SparkSession, path: Paths) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``text`` of every line of a file, folder or glob.
 
     A list of such paths adds ``path_idx``, the place in the list. A file is unpacked if its ending
-    and its first bytes name the same codec. Names that start with ``_`` or ``.`` are skipped, and
-    subfolders and paths that match nothing are refused. Lines end at LF, CR LF or CR. A leading
-    byte order mark is dropped and malformed UTF-8 becomes U+FFFD.
+    and its first bytes name the same codec; LZ4 may be Hadoop's or the lz4 command's. Names that
+    start with ``_`` or ``.`` are skipped, and subfolders and paths that match nothing are refused.
+    Lines end at LF, CR LF or CR. A leading byte order mark is dropped and malformed UTF-8 becomes
+    U+FFFD.
     """
     return _numbered(spark, path, None).drop("doc_id")
 
