@@ -11,10 +11,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.rows import documents, odd_rows
+from tests.llm.rows import documents, odd_rows, prose
 from tests.support import assert_rows
 from twinsift.llm import queries, stream_vbyte
-from twinsift.llm.token_files import Shard, read_tokens, write_tokens
+from twinsift.llm.token_files import Shard, read_manifest, read_tokens, shards_in, write_tokens
 from twinsift.llm.tokenizing import BlockTokenizer
 from twinsift.llm.tokens import tokenizer_file
 
@@ -73,19 +73,60 @@ def test_files_hold_ranked_ids_in_order(spark, tmp_path, large_scale, library, t
     ids = list(chain.from_iterable(row[3] for row in expected))
     counts = Counter(ids)
     ranks = {token: n for n, token in enumerate(sorted(counts, key=lambda t: (-counts[t], t)))}
-    shards = [Shard.from_bytes(f.read_bytes()[:-1]) for f in sorted(folder.glob("shards/*/part-*"))]
+    files = sorted(folder.glob("shards/*/part-*"))
+    shards = [stored.shard for file in files for stored in shards_in(file.read_bytes())]
     assert [rank for shard in shards for rank in shard.values] == [ranks[token] for token in ids]
     assert all(shard.lengths[:-1].sum() < 40 for shard in shards)
     with pytest.raises(FileExistsError):
         write_tokens(documents(spark, rows), str(folder), tokenizer, end_id=1)
 
 
+def test_many_shards_share_few_files_and_the_manifest_finds_each(
+    spark, tmp_path, any_scale, library, tokenizer
+):
+    folder, rows = tmp_path / "tokens", [(7 * n, prose(n, 30)) for n in range(200)]
+    write_tokens(documents(spark, rows), str(folder), tokenizer, 1, shard_ids=1, file_shards=16)
+    n_ranges = len(list(folder.glob("shards/start=*")))
+    files = sorted(folder.glob("shards/*/part-*"))
+    assert n_ranges <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(rows) / 16 <= len(files) <= len(rows) / 16 + n_ranges
+
+    expected = [row[:3] for row in placed(library, rows)]
+    starts = [stored.start for file in files for stored in shards_in(file.read_bytes())]
+    assert starts == [start for _, start, _ in expected]
+    manifest = read_manifest(spark, str(folder)).orderBy("start").collect()
+    assert [(row.first_doc_id, row.start, row.n_ids) for row in manifest] == expected
+    for row in manifest:
+        content = (folder / "shards" / row.file).read_bytes()
+        shard = Shard.from_bytes(content[row.byte_offset :][: row.n_bytes])
+        assert (shard.doc_ids.tolist(), len(shard.values)) == ([row.last_doc_id], row.n_ids)
+
+
+def test_files_that_differ_from_the_manifest_are_refused(spark, tmp_path, tokenizer):
+    folder, table = tmp_path / "tokens", documents(spark, enumerate("abcd"))
+    write_tokens(table, str(folder), tokenizer, end_id=1, shard_ids=1, file_shards=2)
+    file = min(folder.glob("shards/*/part-*"))
+    content, copy = file.read_bytes(), file.with_name("part-copy.txt")
+    # Made-up damage, one after the other: an emptied file, an added one, and a lost one.
+    for damage in (
+        lambda: file.write_bytes(b""),
+        lambda: (file.write_bytes(content), copy.write_bytes(content)),
+        lambda: (file.unlink(), copy.unlink()),
+    ):
+        damage()
+        with pytest.raises(ValueError, match="manifest"):
+            read_tokens(spark, str(folder))
+
+
 def test_a_damaged_shard_is_refused():
     content = Shard(np.array([7]), np.array([2]), np.array([300, 1])).to_bytes()
     # Made-up damage: a cut end, and one changed byte.
     for damaged in (content[:-1], content[:20] + b"\xff" + content[21:], b""):
         with pytest.raises(ValueError, match="intact"):
             Shard.from_bytes(damaged)
+    for tail in (content[:9], content[:-1], bytes(40)):
+        with pytest.raises(ValueError, match="intact"):
+            list(shards_in(content + b"\n" + tail))
 
 
 def test_checksums_of_the_sample(spark, sample_dir, sample_documents, library):

@@ -3,16 +3,21 @@
 Each id is replaced by its rank in the whole corpus's frequencies, so the 256 commonest take one
 byte, and the ranks are coded by :mod:`twinsift.llm.stream_vbyte`. An output folder holds::
 
+    shards/start=<n>/*     files of several shards each, in one folder per sorted range of the
+                           corpus; <n> is the number of ids before that range, zero-padded
     ranks/                 Parquet: rank, token_id, n
-    shards/start=<n>/*     one binary file each; <n> is the number of ids before it, zero-padded
+    manifest/              Parquet, one row per shard: file, byte_offset, n_bytes, start, n_ids,
+                           first_doc_id, last_doc_id
 
-A shard holds whole documents. All its numbers are little-endian::
+A shard holds whole documents and is decoded on its own, so a loader can seek to any row of the
+manifest. All its numbers are little-endian::
 
-    "TSV1" | uint32 documents | uint64 ids | int64 doc_id ... | uint32 length ... |
-    control bytes | data bytes | uint32 CRC-32 of all that | one line feed
+    "TSV2" | uint32 documents | uint64 ids | uint64 ids before it | uint64 bytes with checksum |
+    int64 doc_id ... | uint32 length ... | control bytes | data bytes |
+    uint32 CRC-32 of all that | one line feed
 
-Shards go through Spark's text writer as one value per file, which adds the line feed and the
-ending ``.txt``. That way Spark's committer covers them, on every file system that Spark can write.
+Shards go through Spark's text writer as one value each, which adds the line feed and the ending
+``.txt``. That way Spark's committer covers them, on every file system that Spark can write.
 """
 
 from __future__ import annotations
@@ -38,8 +43,15 @@ from twinsift.llm.words import WordCache
 from twinsift.storage import filesystem
 from twinsift.storage.scratch import materialize
 
-_MAGIC = b"TSV1"
-_HEADER = "<4sIQ"
+_MAGIC = b"TSV2"
+_HEADER = "<4sIQQQ"
+_HEADER_BYTES = struct.calcsize(_HEADER)
+_CHECKSUM_BYTES = 4
+
+_MANIFEST = (
+    "file string, byte_offset bigint, n_bytes bigint, start bigint, n_ids bigint, "
+    "first_doc_id bigint, last_doc_id bigint"
+)
 
 _DRAFTS = "offset bigint, n_ids bigint, content binary, counts array<struct<token_id:int,n:bigint>>"
 
@@ -58,26 +70,49 @@ class Shard(NamedTuple):
     lengths: np.ndarray
     values: np.ndarray
 
-    def to_bytes(self) -> bytes:
-        """The content of the shard's file, up to the line feed."""
-        header = struct.pack(_HEADER, _MAGIC, len(self.doc_ids), len(self.values))
+    def to_bytes(self, start: int = 0) -> bytes:
+        """The shard as it is stored after ``start`` other ids, up to the line feed."""
         index = self.doc_ids.astype("<i8"), self.lengths.astype("<u4")
-        body = b"".join([header, *index, *stream_vbyte.encode(self.values)])
+        parts = *index, *stream_vbyte.encode(self.values)
+        n_bytes = _HEADER_BYTES + sum(part.nbytes for part in parts) + _CHECKSUM_BYTES
+        header = struct.pack(_HEADER, _MAGIC, len(self.doc_ids), len(self.values), start, n_bytes)
+        body = b"".join([header, *parts])
         return body + _checksum(body)
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Shard:
         """The inverse of :meth:`to_bytes`. Raises ValueError for damaged or foreign content."""
-        body = np.frombuffer(content, np.uint8)[:-4]
+        body = np.frombuffer(content, np.uint8)[:-_CHECKSUM_BYTES]
         if not content.startswith(_MAGIC) or not content.endswith(_checksum(body)):
             raise ValueError("not an intact token shard")
-        _, n_docs, n_values = struct.unpack_from(_HEADER, body)
+        _, n_docs, n_values, *_ = struct.unpack_from(_HEADER, body)
         ends = np.cumsum([8 * n_docs, 4 * n_docs, stream_vbyte.control_bytes(n_values)])
-        doc_ids, lengths, control, data = np.split(body[struct.calcsize(_HEADER) :], ends)
+        doc_ids, lengths, control, data = np.split(body[_HEADER_BYTES:], ends)
         values = stream_vbyte.decode(control, data, n_values)
         return cls(doc_ids.view("<i8"), lengths.view("<u4"), values)
 
 
+class StoredShard(NamedTuple):
+    """A ``shard`` with its place in its file and its ``start`` among all ids."""
+
+    byte_offset: int
+    n_bytes: int
+    start: int
+    shard: Shard
+
+
+def shards_in(content: bytes) -> Iterator[StoredShard]:
+    """The shards of one file, decoded one at a time. Raises ValueError at a damaged one."""
+    offset = 0
+    while offset < len(content):
+        if len(content) - offset < _HEADER_BYTES:
+            raise ValueError("not an intact token shard")
+        *_, start, n_bytes = struct.unpack_from(_HEADER, content, offset)
+        shard = Shard.from_bytes(content[offset : offset + n_bytes])
+        yield StoredShard(offset, n_bytes, start, shard)
+        offset += n_bytes + 1
+
+
 def _regrouped(parts: Iterable[Shard], shard_ids: int) -> Iterator[Shard]:
     """Shards that end with the first document that brings them to ``shard_ids`` values or more."""
     held: list[Shard] = []
@@ -133,7 +168,7 @@ def _rank_table(drafts: DataFrame) -> pa.Table:
 
 
 def _ranked(drafts: DataFrame, ids_by_rank: np.ndarray) -> DataFrame:
-    """The final shards. For their starts only one total per partition is collected."""
+    """The final shards by the ``start`` of their range. Only one total per range is collected."""
     totals = dict(drafts.groupBy("part").sum("n_ids").collect())
     part_starts = offsets_of([totals.get(part, 0) for part in range(max(totals, default=0))])
     ranks = np.zeros(ids_by_rank.max(initial=0) + 1, np.uint32)
@@ -142,12 +177,46 @@ def _ranked(drafts: DataFrame, ids_by_rank: np.ndarray) -> DataFrame:
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, offset, content in (row for batch in batches for row in zip(*batch.columns)):
             shard = Shard.from_bytes(content.as_py())
-            start = part_starts[part.as_py()] + offset.as_py()
-            ranked = shard._replace(values=ranks[shard.values]).to_bytes()
-            yield pa.record_batch({"start": [f"{start:019d}"], "content": [ranked]})
+            start, offset = part_starts[part.as_py()], offset.as_py()
+            ranked = shard._replace(values=ranks[shard.values]).to_bytes(start + offset)
+            row = {"start": [f"{start:019d}"], "offset": [offset], "content": [ranked]}
+            yield pa.record_batch(row)
 
     rows = drafts.select("part", "offset", "content")
-    return rows.mapInArrow(rank, "start string, content binary")
+    shards = rows.mapInArrow(rank, "start string, offset bigint, content binary")
+    return shards.sortWithinPartitions("start", "offset").drop("offset")
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` below ``shards`` with its ``length`` and, if that is asked for, ``content``."""
+    folder = f"{filesystem.escape_glob(path)}/shards"
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(F.substring_index("path", "/", -2).alias("file"), "length", "content")
+
+
+def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, StoredShard]]:
+    for file, content in (row for batch in batches for row in zip(batch["file"], batch["content"])):
+        yield from ((file.as_py(), stored) for stored in shards_in(content.as_py()))
+
+
+def _manifest(files: DataFrame) -> DataFrame:
+    """Spark names the files, so they are listed by reading them, which also checks every shard."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [column.split()[0] for column in _MANIFEST.split(",")]
+        for file, (*place, shard) in _stored(batches):
+            row = file, *place, len(shard.values), shard.doc_ids[0], shard.doc_ids[-1]
+            yield pa.record_batch([[value] for value in row], names=names)
+
+    return files.mapInArrow(describe, _MANIFEST)
+
+
+def _require_listed_files(files: DataFrame, manifest: DataFrame) -> None:
+    """Compare names and lengths alone, so that no document goes missing or doubles unnoticed."""
+    listed = manifest.groupBy("file").agg(F.sum(F.col("n_bytes") + 1).alias("listed_length"))
+    both = files.select("file", "length").join(listed, "file", "full")
+    if odd := both.where("length IS DISTINCT FROM listed_length").first():
+        raise ValueError(f"{odd.file} was lost, added or resized after the manifest was written")
 
 
 def write_tokens(
@@ -156,40 +225,53 @@ def write_tokens(
     tokenizer: BlockTokenizer,
     end_id: int,
     shard_ids: int = 2 << 20,
+    file_shards: int = 16,
 ) -> None:
     """Encode each whole ``text``, append ``end_id`` and write all ids to a new folder.
 
+    A shard ends with the document that brings it to ``shard_ids``, and a file holds up to
+    ``file_shards`` of them. There are at most ``spark.sql.shuffle.partitions`` folders of files.
+
     A null or empty text is its end id alone. Rows with the same ``doc_id`` are all written, in the
     order of their texts; a row without one has no place in the order and is left out. An empty
     table gives a folder without shards, and other columns are ignored.
     """
-    require_positive(shard_ids=shard_ids)
+    require_positive(shard_ids=shard_ids, file_shards=file_shards)
     spark = documents.sparkSession
     filesystem.require_absent(spark, path)
     drafts = _drafts(documents, tokenizer, end_id, shard_ids)
     rank_table = _rank_table(drafts)
     shards = _ranked(drafts, rank_table["token_id"].to_numpy())
     writer = shards.withColumn("content", F.col("content").cast("string")).write
-    writer.partitionBy("start").text(f"{path}/shards", compression="none", lineSep="\n")
-    # Readers begin with the ranks, so they never take an unfinished folder for a finished one.
+    writer = writer.partitionBy("start").option("maxRecordsPerFile", file_shards)
+    writer.text(f"{path}/shards", compression="none", lineSep="\n")
     spark.createDataFrame(rank_table).coalesce(1).write.parquet(f"{path}/ranks")
+    # Readers begin with the manifest, so they never take an unfinished folder for a finished one.
+    _manifest(_files(spark, path)).write.parquet(f"{path}/manifest")
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Per shard: its ``file`` below ``shards``, its bytes there, its ids and its documents."""
+    return spark.read.schema(_MANIFEST).parquet(f"{filesystem.escape_glob(path)}/manifest")
 
 
 def read_tokens(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
-    """Per written document: ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``ids``."""
-    folder = filesystem.escape_glob(path)
-    rank_table = spark.read.parquet(f"{folder}/ranks").toArrow()
+    """Per written document: ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``ids``.
+
+    Raises ValueError unless the folder holds exactly the files of its manifest.
+    """
+    manifest, files = read_manifest(spark, path), _files(spark, path)
+    _require_listed_files(files, manifest)
+    rank_table = spark.read.parquet(f"{filesystem.escape_glob(path)}/ranks").toArrow()
     ids_by_rank = rank_table.sort_by("rank")["token_id"].to_numpy()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start, content in (row for batch in batches for row in zip(*batch.columns)):
-            doc_ids, lengths, ranks = Shard.from_bytes(content.as_py()[:-1])
+        for _, stored in _stored(batches):
+            doc_ids, lengths, ranks = stored.shard
             offsets = offsets_of(lengths)
             ids = ids_array(offsets, ids_by_rank[ranks], packed)
-            columns = [doc_ids, start.as_py() + offsets[:-1], np.diff(offsets), ids]
+            columns = [doc_ids, stored.start + offsets[:-1], np.diff(offsets), ids]
             yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
-    files = spark.read.load(f"{folder}/shards", "binaryFile", recursiveFileLookup=True)
-    start = F.regexp_extract("path", r"start=(\d+)/[^/]*$", 1).cast("bigint")
     schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type(packed)}"
-    return files.select(start.alias("start"), "content").mapInArrow(read, schema)
+    return files.mapInArrow(read, schema)
