@@ -74,7 +74,7 @@ def test_files_hold_ranked_ids_in_order(spark, tmp_path, large_scale, library, t
     counts = Counter(ids)
     ranks = {token: n for n, token in enumerate(sorted(counts, key=lambda t: (-counts[t], t)))}
     files = sorted(folder.glob("shards/*/part-*"))
-    shards = [stored.shard for file in files for stored in shards_in(file.read_bytes())]
+    shards = [shard for file in files for _, shard in shards_in(file.read_bytes())]
     assert [rank for shard in shards for rank in shard.values] == [ranks[token] for token in ids]
     assert all(shard.lengths[:-1].sum() < 40 for shard in shards)
     with pytest.raises(FileExistsError):
@@ -84,22 +84,27 @@ def test_files_hold_ranked_ids_in_order(spark, tmp_path, large_scale, library, t
 def test_many_shards_share_few_files_and_the_manifest_finds_each(
     spark, tmp_path, any_scale, library, tokenizer
 ):
-    folder, rows = tmp_path / "tokens", [(7 * n, prose(n, 30)) for n in range(200)]
+    folder, rows = tmp_path / "tokens", [((n - 50) * 10**16, prose(n, 30)) for n in range(200)]
     write_tokens(documents(spark, rows), str(folder), tokenizer, 1, shard_ids=1, file_shards=16)
     n_ranges = len(list(folder.glob("shards/start=*")))
     files = sorted(folder.glob("shards/*/part-*"))
     assert n_ranges <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(rows) / 16 <= len(files) <= len(rows) / 16 + n_ranges
 
-    expected = [row[:3] for row in placed(library, rows)]
-    starts = [stored.start for file in files for stored in shards_in(file.read_bytes())]
-    assert starts == [start for _, start, _ in expected]
-    manifest = read_manifest(spark, str(folder)).orderBy("start").collect()
-    assert [(row.first_doc_id, row.start, row.n_ids) for row in manifest] == expected
-    for row in manifest:
-        content = (folder / "shards" / row.file).read_bytes()
-        shard = Shard.from_bytes(content[row.byte_offset :][: row.n_bytes])
-        assert (shard.doc_ids.tolist(), len(shard.values)) == ([row.last_doc_id], row.n_ids)
+    shards = {file: list(shards_in(file.read_bytes())) for file in files}
+    in_order = [(*shard.doc_ids, start) for start, shard in chain.from_iterable(shards.values())]
+    assert in_order == [row[:2] for row in placed(library, rows)]
+    listed = [
+        (f"{file.parent.name}/{file.name}", file.stat().st_size, start, first.doc_ids[0])
+        for file, ((start, first), *_) in shards.items()
+    ]
+    assert_rows(read_manifest(spark, str(folder)), listed)
+
+
+@pytest.mark.parametrize("end_id", [0, 70_000])
+def test_ids_of_any_width_come_back(spark, tmp_path, tokenizer, end_id):
+    write_tokens(documents(spark, [(1, ""), (2, None)]), f"{tmp_path}/tokens", tokenizer, end_id)
+    assert [row.ids for row in read_tokens(spark, f"{tmp_path}/tokens").collect()] == [[end_id]] * 2
 
 
 def test_files_that_differ_from_the_manifest_are_refused(spark, tmp_path, tokenizer):

@@ -6,11 +6,9 @@ byte, and the ranks are coded by :mod:`twinsift.llm.stream_vbyte`. An output fol
     shards/start=<n>/*     files of several shards each, in one folder per sorted range of the
                            corpus; <n> is the number of ids before that range, zero-padded
     ranks/                 Parquet: rank, token_id, n
-    manifest/              Parquet, one row per shard: file, byte_offset, n_bytes, start, n_ids,
-                           first_doc_id, last_doc_id
+    manifest/              Parquet, one row per file: file, n_bytes, start, first_doc_id
 
-A shard holds whole documents and is decoded on its own, so a loader can seek to any row of the
-manifest. All its numbers are little-endian::
+A shard holds whole documents and is decoded on its own. All its numbers are little-endian::
 
     "TSV2" | uint32 documents | uint64 ids | uint64 ids before it | uint64 bytes with checksum |
     int64 doc_id ... | uint32 length ... | control bytes | data bytes |
@@ -25,11 +23,12 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.limits import require_positive
@@ -46,15 +45,14 @@ from twinsift.storage.scratch import materialize
 _MAGIC = b"TSV2"
 _HEADER = "<4sIQQQ"
 _HEADER_BYTES = struct.calcsize(_HEADER)
+_START_BYTE = struct.calcsize("<4sIQ")
 _CHECKSUM_BYTES = 4
 
-_MANIFEST = (
-    "file string, byte_offset bigint, n_bytes bigint, start bigint, n_ids bigint, "
-    "first_doc_id bigint, last_doc_id bigint"
+_DRAFTS = (
+    "offset bigint, n_ids bigint, ids binary, doc_ids array<bigint>, lengths array<bigint>, "
+    "counts array<struct<token_id: int, n: bigint>>"
 )
 
-_DRAFTS = "offset bigint, n_ids bigint, content binary, counts array<struct<token_id:int,n:bigint>>"
-
 # Drafts are rows of megabytes, so Parquet must check a row group's size after each.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
 
@@ -92,24 +90,14 @@ class Shard(NamedTuple):
         return cls(doc_ids.view("<i8"), lengths.view("<u4"), values)
 
 
-class StoredShard(NamedTuple):
-    """A ``shard`` with its place in its file and its ``start`` among all ids."""
-
-    byte_offset: int
-    n_bytes: int
-    start: int
-    shard: Shard
-
-
-def shards_in(content: bytes) -> Iterator[StoredShard]:
-    """The shards of one file, decoded one at a time. Raises ValueError at a damaged one."""
+def shards_in(content: bytes) -> Iterator[tuple[int, Shard]]:
+    """Each shard of a file, after the number of ids before it. Raises ValueError at damage."""
     offset = 0
     while offset < len(content):
         if len(content) - offset < _HEADER_BYTES:
             raise ValueError("not an intact token shard")
         *_, start, n_bytes = struct.unpack_from(_HEADER, content, offset)
-        shard = Shard.from_bytes(content[offset : offset + n_bytes])
-        yield StoredShard(offset, n_bytes, start, shard)
+        yield start, Shard.from_bytes(content[offset : offset + n_bytes])
         offset += n_bytes + 1
 
 
@@ -135,7 +123,7 @@ def _regrouped(parts: Iterable[Shard], shard_ids: int) -> Iterator[Shard]:
 def _drafts(
     documents: DataFrame, tokenizer: BlockTokenizer, end_id: int, shard_ids: int
 ) -> DataFrame:
-    """The shards with plain ids, each with its ``counts`` and its ``offset`` in its ``part``."""
+    """Shards as ``ids`` of one width, each with its ``counts`` and ``offset`` in its ``part``."""
     shared = share(documents.sparkSession, tokenizer)
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
@@ -146,12 +134,16 @@ def _drafts(
 
     def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for shard in _regrouped(tokenized(batches), shard_ids):
-            used = pa.array(shard.values).value_counts().flatten()
-            counts = pa.StructArray.from_arrays(used, ["token_id", "n"])
-            row = {"offset": [offset], "n_ids": [len(shard.values)], "content": [shard.to_bytes()]}
-            yield pa.record_batch(row | {"counts": list_array([0, len(counts)], counts)})
-            offset += len(shard.values)
+        for doc_ids, lengths, ids in _regrouped(tokenized(batches), shard_ids):
+            uses = np.bincount(ids)
+            used = np.flatnonzero(uses).astype(np.int32)
+            counts = pa.StructArray.from_arrays([used, uses[used]], ["token_id", "n"])
+            narrow = ids.astype(np.min_scalar_type(used[-1]).newbyteorder("<"))
+            row = {"offset": [offset], "n_ids": [len(ids)], "ids": [narrow.tobytes()]}
+            for name, values in {"doc_ids": doc_ids, "lengths": lengths, "counts": counts}.items():
+                row[name] = list_array([0, len(values)], values)
+            yield pa.record_batch(row)
+            offset += len(ids)
 
     rows = documents.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
     in_order = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -175,47 +167,43 @@ def _ranked(drafts: DataFrame, ids_by_rank: np.ndarray) -> DataFrame:
     ranks[ids_by_rank] = np.arange(len(ids_by_rank))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, offset, content in (row for batch in batches for row in zip(*batch.columns)):
-            shard = Shard.from_bytes(content.as_py())
-            start, offset = part_starts[part.as_py()], offset.as_py()
-            ranked = shard._replace(values=ranks[shard.values]).to_bytes(start + offset)
-            row = {"start": [f"{start:019d}"], "offset": [offset], "content": [ranked]}
-            yield pa.record_batch(row)
-
-    rows = drafts.select("part", "offset", "content")
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            start, offset = part_starts[row["part"].as_py()], row["offset"].as_py()
+            doc_ids, lengths = (row[name].values.to_numpy() for name in ("doc_ids", "lengths"))
+            content = row["ids"].as_buffer()
+            ids = np.frombuffer(content, f"<u{len(content) // lengths.sum()}")
+            ranked = Shard(doc_ids, lengths, ranks.take(ids)).to_bytes(start + offset)
+            columns = {"start": [f"{start:019d}"], "offset": [offset], "content": [ranked]}
+            yield pa.record_batch(columns)
+
+    rows = drafts.select("part", "offset", "ids", "doc_ids", "lengths")
     shards = rows.mapInArrow(rank, "start string, offset bigint, content binary")
     return shards.sortWithinPartitions("start", "offset").drop("offset")
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file`` below ``shards`` with its ``length`` and, if that is asked for, ``content``."""
+    """Each ``file`` below ``shards`` with ``n_bytes`` and, if that is asked for, ``content``."""
     folder = f"{filesystem.escape_glob(path)}/shards"
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select(F.substring_index("path", "/", -2).alias("file"), "length", "content")
-
-
-def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, StoredShard]]:
-    for file, content in (row for batch in batches for row in zip(batch["file"], batch["content"])):
-        yield from ((file.as_py(), stored) for stored in shards_in(content.as_py()))
+    file = F.substring_index("path", "/", -2).alias("file")
+    return files.select(file, F.col("length").alias("n_bytes"), "content")
 
 
 def _manifest(files: DataFrame) -> DataFrame:
-    """Spark names the files, so they are listed by reading them, which also checks every shard."""
+    """Spark names the files, so where each one begins is taken from its first header."""
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [column.split()[0] for column in _MANIFEST.split(",")]
-        for file, (*place, shard) in _stored(batches):
-            row = file, *place, len(shard.values), shard.doc_ids[0], shard.doc_ids[-1]
-            yield pa.record_batch([[value] for value in row], names=names)
+    def int64_at(byte: int) -> Column:
+        digits = (F.hex(F.substring("content", byte + place, 1)) for place in range(8, 0, -1))
+        return F.conv(F.concat(*digits), 16, -10).cast("bigint")
 
-    return files.mapInArrow(describe, _MANIFEST)
+    firsts = {"start": int64_at(_START_BYTE), "first_doc_id": int64_at(_HEADER_BYTES)}
+    return files.withColumns(firsts).drop("content").hint("rebalance")
 
 
 def _require_listed_files(files: DataFrame, manifest: DataFrame) -> None:
-    """Compare names and lengths alone, so that no document goes missing or doubles unnoticed."""
-    listed = manifest.groupBy("file").agg(F.sum(F.col("n_bytes") + 1).alias("listed_length"))
-    both = files.select("file", "length").join(listed, "file", "full")
-    if odd := both.where("length IS DISTINCT FROM listed_length").first():
+    """Compare names and sizes alone, so that no document goes missing or doubles unnoticed."""
+    both = files.select("file", "n_bytes").union(manifest.select("file", "n_bytes"))
+    if odd := both.groupBy("file", "n_bytes").count().where("count != 2").first():
         raise ValueError(f"{odd.file} was lost, added or resized after the manifest was written")
 
 
@@ -251,8 +239,8 @@ def write_tokens(
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """Per shard: its ``file`` below ``shards``, its bytes there, its ids and its documents."""
-    return spark.read.schema(_MANIFEST).parquet(f"{filesystem.escape_glob(path)}/manifest")
+    """Per ``file`` below ``shards``: ``n_bytes``, ``start`` among all ids and ``first_doc_id``."""
+    return spark.read.parquet(f"{filesystem.escape_glob(path)}/manifest")
 
 
 def read_tokens(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
@@ -266,12 +254,12 @@ def read_tokens(spark: SparkSession, path: str, packed: bool = False) -> DataFra
     ids_by_rank = rank_table.sort_by("rank")["token_id"].to_numpy()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, stored in _stored(batches):
-            doc_ids, lengths, ranks = stored.shard
+        contents = (content.as_py() for batch in batches for content in batch["content"])
+        for start, (doc_ids, lengths, ranks) in chain.from_iterable(map(shards_in, contents)):
             offsets = offsets_of(lengths)
-            ids = ids_array(offsets, ids_by_rank[ranks], packed)
-            columns = [doc_ids, stored.start + offsets[:-1], np.diff(offsets), ids]
+            ids = ids_array(offsets, ids_by_rank.take(ranks), packed)
+            columns = [doc_ids, start + offsets[:-1], np.diff(offsets), ids]
             yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
     schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type(packed)}"
-    return files.mapInArrow(read, schema)
+    return files.select("content").mapInArrow(read, schema)
