@@ -1,4 +1,4 @@
-"""The exact counts of all frequent phrases, in two passes that never shuffle the many rare ones.
+"""The exact counts of all frequent phrases, in two passes: one by hash, one by spelling.
 
 The first pass hashes every phrase, and each hash partition merges what the tasks saw of it into a
 Misra-Gries summary (:mod:`twinsift.llm.misra_gries`) that is large enough to keep every frequent
