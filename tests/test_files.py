@@ -117,6 +117,18 @@ def test_the_cluster_job_on_mounted_storage(spark, corpus, tmp_path, mount, any_
         files.cluster_files(spark, corpus, f"{mount}/out", signed_profile())
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path, mount):
+    contents = [(f"{n}.txt{'' if n % 5 else '.gz'}", b"line %d\n\nend" % n) for n in range(600)]
+    lay_out(tmp_path / "corpus", contents)
+    settings = spark.conf.getAll
+    documents = text_files.read_documents(spark, f"{mount}/corpus")
+    assert_rows(documents, numbered(contents))
+    # Every task stores the lines that it read as one file.
+    stored = [file for file in documents.inputFiles() if "/lines-" in file]
+    assert 0 < len(stored) <= 2 * spark.sparkContext.defaultParallelism
+    assert documents.sparkSession is spark and spark.conf.getAll == settings
+
+
 def test_an_existing_output_path_is_refused_and_left_alone(spark, corpus, tmp_path):
     taken = lay_out(tmp_path / "taken", [("mine.txt", b"keep me")])
     anything = spark.range(1)

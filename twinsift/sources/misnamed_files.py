@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.sources.block_streams import BlockStream
+from twinsift.sources.file_scans import scan_files
 from twinsift.storage import filesystem
 from twinsift.storage.scratch import scratch_path
 
@@ -96,7 +97,7 @@ def ending(name: str) -> Column:
 
 def doubtful_files(spark: SparkSession, path: str) -> DataFrame:
     """The visible files with ``CODEC_ENDINGS``, apart from ``.gz``, which is trusted."""
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=CODEC_ENDINGS)
+    files = scan_files(spark, path, "binaryFile", pathGlobFilter=CODEC_ENDINGS)
     files = files.where(~F.col("_metadata.file_name").rlike(r"^_|\.gz$"))
     files = files.selectExpr("_metadata.file_path AS path", "content")
     can_stream = F.arrow_udf(lambda uris: pa.array(map(_can_stream, uris.to_pylist())), "boolean")

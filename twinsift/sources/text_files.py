@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from twinsift.limits import BROADCAST_ROWS
 from twinsift.operators.skew import lookup
 from twinsift.sources import misnamed_files
+from twinsift.sources.file_scans import scan_files
 from twinsift.storage import filesystem
 from twinsift.storage.commits import fingerprint
 from twinsift.storage.scratch import materialize, materialize_counting
@@ -35,7 +36,7 @@ def _listed(paths: Paths) -> list[str]:
 
 
 def _files(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    files = spark.read.load(path, "binaryFile", **options)
+    files = scan_files(spark, path, "binaryFile", **options)
     return files.selectExpr("_metadata.file_path AS path", "length", "modificationTime")
 
 
@@ -60,7 +61,7 @@ def _scan(spark: SparkSession, path_idx: int, path: str) -> DataFrame:
     misnamed = misnamed_files.with_endings(doubtful, endings) if endings else None
     is_hidden = F.col("_metadata.file_name").startswith("_")
     is_misleading = misnamed_files.ending("_metadata.file_name").isin(endings)
-    files = spark.read.text(path).where(~is_hidden & ~is_misleading)
+    files = scan_files(spark, path, "text").where(~is_hidden & ~is_misleading)
     lines = files.select(
         "_metadata.file_path",
         F.monotonically_increasing_id().alias("line_counter"),
