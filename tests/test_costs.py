@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tests.support import deliver, frame, session_settings, task_totals
+from tests.support import assert_rows, deliver, frame, session_settings, task_totals
 from twinsift.limits import BROADCAST_ROWS, LINE_IDS
 from twinsift.operators.nearest import closest_mates
 from twinsift.plans import clustering, mirrors
@@ -53,6 +53,15 @@ def test_a_batch_reads_little_more_of_a_tenfold_state(
     assert large < min(2 * small, 1.01 * small + n_scans * 27_000)
 
 
+def test_line_clusters_keep_little_more_than_a_signature_per_line(spark, tmp_path):
+    job = LineClusters(spark, f"{tmp_path}/work", signed_profile())
+    for start in (0, 5_000):
+        deliver(job, rows_of_every_stream(spark, range(start, start + 5_000)), tmp_path / "inbox")
+    assert_rows(job.result(), [("a.txt", n, "a.txt", n if n % 3 else 0) for n in range(10_000)])
+    kept = sum(path.stat().st_size for path in (tmp_path / "work").rglob("*") if path.is_file())
+    assert kept < 10_000 * 160
+
+
 def test_reading_cluster_lines_shuffles_no_ids(spark, tmp_path):
     labels = spark.range(50_000).selectExpr("id AS doc_id", "if(id < 21000, 0, id - id % 3)")
     with session_settings(spark, {LINE_IDS.key: 2000}):

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force, odd_tables
 from tests.support import assert_rows, deliver, frame, session_settings
 from twinsift.functions.minhash import signature_text
+from twinsift.limits import BROADCAST_ROWS
 from twinsift.profiles import signed_profile
 from twinsift.sources.tables import SCHEMAS
 from twinsift.storage import batch_table
@@ -142,6 +143,15 @@ def test_line_clusters(spark, run):
     assert_rows(result, [(*line, *root) for line, root in brute_force.labels(texts).items()])
 
 
+def test_line_clusters_with_repeats_an_empty_batch_and_a_full_filter(spark, tmp_path):
+    job, rows = LineClusters(spark, f"{tmp_path}/work", PROFILE), ROWS["corpus_lines"]
+    with session_settings(spark, {BROADCAST_ROWS.key: 2}):
+        for batch in [[], rows[1::2] * 2, rows[::2] + rows[::3]]:
+            deliver(job, frame(spark, batch, SCHEMAS["corpus_lines"]), tmp_path / "inbox")
+    texts = {(name, line_no): text for name, line_no, text in rows if text}
+    assert_rows(job.result(), [(*line, *root) for line, root in brute_force.labels(texts).items()])
+
+
 def test_skipped_short_texts_and_empty_batches_lose_no_delivery(spark, tmp_path):
     job = RecentRepeats(spark, f"{tmp_path}/work", signed_profile(skip_short=True))
     now = odd_tables.FEED_START
@@ -178,3 +188,13 @@ def test_a_job_goes_on_after_a_snapshot_with_its_state_in_rocksdb(spark, tmp_pat
                 assert len(job.snapshot()) == 2
     expected = [row for name in "abcd" for row in [(name, 1, "a", 1), (name, 2, name, 2)]]
     assert_rows(job.result(), expected)
+
+
+def test_bucket_centres_may_be_kept_in_rocksdb(spark, tmp_path):
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    job = CandidateEdges(spark, f"{tmp_path}/work")
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        for ids in [(2, 3), (1, 3)]:
+            bands = frame(spark, [(0, b"key", doc_id) for doc_id in ids], SCHEMAS["archive_bands"])
+            deliver(job, bands, tmp_path / "inbox")
+    assert_rows(job.result(), [(1, 2, 1), (1, 3, 1)])

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.operators.skew import with_group_minimum
-from twinsift.storage.scratch import materialize
+from twinsift.operators.skew import possibly_matching, with_group_minimum
+from twinsift.storage.scratch import materialize, materialize_counting
 
 # The key comes first because sorts compare a prefix of their first column before anything else.
 BUCKET = ["band", "band_idx"]
@@ -36,6 +36,26 @@ def star_edges(bands: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return linked.where(F.col("src") != F.col("doc_id")).withColumnRenamed("doc_id", "dst")
 
 
+def joining_edges(new: DataFrame, n_new: int, earlier: DataFrame | None = None) -> DataFrame:
+    """Link each of at most ``n_new`` band rows to one member of its bucket, an earlier one if any.
+
+    Most rows are alone in their bucket. Hashes rule those out first, so that little more than the
+    members of shared buckets is shuffled with its id. Links are made on the keys themselves.
+    ``earlier`` is scanned once.
+    """
+    bucket_hash = F.xxhash64(*BUCKET)
+    rows = new.select(*BUCKET, "doc_id", F.lit(True).alias("is_new"))
+    if earlier is not None:
+        touched = possibly_matching(earlier, bucket_hash, new.select(bucket_hash), n_new)
+        rows = rows.union(materialize(touched, "touched").select(*BUCKET, "doc_id", F.lit(False)))
+    repeated = rows.groupBy(bucket_hash.alias("hash")).count().where("count > 1").select("hash")
+    shared = possibly_matching(rows, bucket_hash, *materialize_counting(repeated, "repeated"))
+    members = materialize(shared, "shared").selectExpr(*BUCKET, "struct(is_new, doc_id) AS member")
+    linked = with_group_minimum(members, BUCKET, "member", "anchor")
+    joining = linked.where("member.is_new AND member != anchor")
+    return joining.selectExpr("anchor.doc_id AS src", "member.doc_id AS dst")
+
+
 def candidate_pairs(bands: DataFrame) -> DataFrame:
     """Each distinct star edge, ``src`` below ``dst``, however many bands found it."""
     return star_edges(bands).select("src", "dst").distinct()

@@ -210,3 +210,27 @@ def matching(
     distinct_keys = wanted.select(*keys).distinct()
     found = lookup(rows, distinct_keys, keys, "left_semi", table_rows=wanted_rows)
     return found.select(*rows.columns)
+
+
+def possibly_matching(
+    rows: DataFrame, key_hash: Column, wanted: DataFrame, wanted_rows: int
+) -> DataFrame:
+    """All ``rows`` whose 64-bit ``key_hash`` is in the one column of ``wanted``, and some others.
+
+    ``rows`` are not shuffled. They meet a Bloom filter, which is a table of 64-bit words within the
+    broadcast limit. The further ``wanted_rows`` exceeds that limit, the more of the others stay.
+    """
+    n_words = min(max(wanted_rows, 1), BROADCAST_ROWS.of(rows.sparkSession))
+    if not n_words:
+        return rows
+
+    def place(value: Column) -> tuple[Column, Column]:
+        shifts = (F.shiftright(value, low).bitwiseAND(63).cast("int") for low in (0, 6, 12))
+        a, b, c = (F.call_function("shiftleft", F.lit(1).cast("bigint"), by) for by in shifts)
+        return F.pmod(F.shiftright(value, 18), F.lit(n_words)), a.bitwiseOR(b).bitwiseOR(c)
+
+    word_no, bits = place(F.col("hash"))
+    words = wanted.toDF("hash").groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
+    word_no, bits = place(key_hash)
+    has_bits = (word_no == F.col("word_no")) & (F.col("word").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), has_bits, "left_semi")

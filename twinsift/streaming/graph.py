@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinsift.operators.buckets import BUCKET
+from twinsift.operators.buckets import BUCKET, joining_edges
 from twinsift.operators.documents import line_documents
-from twinsift.operators.signatures import band_rows, sign
+from twinsift.operators.signatures import band_rows, matchable, sign
 from twinsift.operators.skew import lookup, with_group_minimum
 from twinsift.plans.incremental import LabelTable
 from twinsift.profiles import Profile
-from twinsift.storage.batch_table import summed
+from twinsift.storage.batch_table import BatchTable, summed
 from twinsift.storage.scratch import materialize, materialize_counting
 from twinsift.streaming.job import StreamJob
-from twinsift.streaming.state import first_arrivals, remember, signature_buckets, touched_buckets
+from twinsift.streaming.state import first_arrivals, remember, touched_buckets
 
 _LINE_ID = "struct<file_name: string, line_no: bigint>"
+_LINES = f"doc_id {_LINE_ID}, first_copy {_LINE_ID}, signature binary, is_short boolean"
 
 _net_counts = summed(["src", "dst"], ["n_buckets"])
 
@@ -68,26 +69,43 @@ class CandidateEdges(StreamJob):
 class LineClusters(StreamJob):
     """Keeps the clusters of a stream of lines, each known by ``file_name`` and ``line_no``.
 
-    The earlier members of a bucket are already in one cluster, so Spark's state keeps only the
-    first as its anchor. A batch is linked to those anchors, and labels are merged from there.
+    The earlier members of a bucket are already in one cluster, so a batch is linked to one of them
+    and labels are merged from there. Nearly every line opens buckets of its own, too many for a
+    state store. The lines go to a table instead, which later batches scan once; of a batch's equal
+    signatures it keeps the first. A line without a row in ``labels`` is its own root.
     """
 
     def __init__(self, spark: SparkSession, folder: str, profile: Profile) -> None:
-        super().__init__(spark, folder, profile.describe())
+        super().__init__(spark, folder, _LINES + profile.describe())
         self._profile = profile
+        # The job's snapshots leave this table out: they would copy every signature and drop none.
+        self.lines = BatchTable(spark, f"{folder}/lines", _LINES)
         self.labels = LabelTable(spark, f"{folder}/labels", _LINE_ID)
         self._tables.append(self.labels.table)
 
     def result(self) -> DataFrame:
         """Each document with ``root_file`` and ``root_line``, the first of its cluster."""
-        labels = self.labels.read().select("doc_id.*", "component.*")
-        return labels.toDF("file_name", "line_no", "root_file", "root_line")
+        # Labels are committed last, so they tell which batches are finished.
+        lines = self.lines.read(before=self.labels.table.next_batch())
+        labels = self.labels.table.unmerged().union(lines.select("doc_id", "doc_id"))
+        # The number comes first because it sorts much faster than the name.
+        by_line = labels.groupBy("doc_id.line_no", "doc_id.file_name")
+        roots = by_line.agg(F.min("component").alias("root"))
+        roots = roots.select("file_name", "line_no", "root.*")
+        return roots.toDF("file_name", "line_no", "root_file", "root_line")
 
     def _updates(self, stream: DataFrame) -> DataFrame:
-        signed, arrival = sign(line_documents(stream), self._profile), ["batch_no", "row.doc_id"]
-        return remember(signed, signature_buckets(self._profile), F.struct(*arrival))
+        return sign(line_documents(stream), self._profile)
 
     def _apply(self, updates: DataFrame, n_updates: int, batch_no: int) -> None:
-        new, anchors = first_arrivals(updates, batch_no), touched_buckets(updates)
-        linked = lookup(band_rows(new, self._profile), anchors, BUCKET, table_rows=n_updates)
-        self.labels.merge(batch_no, linked.selectExpr("value.doc_id AS src", "doc_id AS dst"), new)
+        copies = with_group_minimum(updates, ["signature", "is_short"], "doc_id", "first_copy")
+        once = F.when(F.col("doc_id") == F.col("first_copy"), F.col("signature"))
+        self.lines.commit(batch_no, copies.withColumn("signature", once))
+        new = self.lines.batch(batch_no)
+        earlier = self._bands(self.lines.read(before=batch_no)) if batch_no else None
+        edges = joining_edges(self._bands(new), n_updates * self._profile.banding.n_bands, earlier)
+        to_first_copies = matchable(new, self._profile).select("first_copy", "doc_id")
+        self.labels.merge(batch_no, edges.union(to_first_copies))
+
+    def _bands(self, lines: DataFrame) -> DataFrame:
+        return band_rows(lines.where("signature IS NOT NULL").drop("first_copy"), self._profile)
