@@ -40,6 +40,19 @@ def count_all_windows(rows: list[tuple], length: int) -> list[tuple]:
     return expected
 
 
+def count_all_word_windows(rows: list[tuple], n_words: int) -> list[tuple]:
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    uses = Counter(hash(window) for words in texts for window in windows(words, n_words))
+    expected = []
+    for words in texts:
+        marks = bytearray(len(words))
+        for start, window in enumerate(windows(words, n_words)):
+            if uses[hash(window)] > 1:
+                marks[start : start + n_words] = b"x" * n_words
+        expected.append(tuple(run.span() for run in re.finditer(b"x+", marks)))
+    return expected
+
+
 def assert_like_counting(spark, rows: list[tuple], search: Search) -> None:
     found = find_repeats(documents(spark, rows), search).collect()
     plain = [(*row[:3], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found]
@@ -87,13 +100,37 @@ def test_neighbouring_windows_mostly_share_their_anchor():
 
 def test_sample_documents(spark, sample_dir, sample_documents):
     rows = [(row["doc_id"], row["text"]) for row in sample_documents]
+    n_words = [sum(end - start for start, end in runs) for runs in count_all_word_windows(rows, 51)]
     expected = [
-        (*counts, len(spans), hashlib.sha256(kept).hexdigest())
-        for *counts, spans, kept in count_all_windows(rows, 400)
+        (*counts, len(spans), hashlib.sha256(kept).hexdigest(), n)
+        for (*counts, spans, kept), n in zip(count_all_windows(rows, 400), n_words)
     ]
     assert_rows(queries.repeated_passages(spark, sample_dir), expected)
 
 
+def test_a_passage_of_many_short_words_is_reported_and_kept(spark, tmp_path):
+    enough, too_few = (" ".join(f"{c}{i}" for i in range(n)) for c, n in [("a", 51), ("b", 50)])
+    texts = [f"one {enough} two", f"three {enough}", f"four {too_few} five", f"six {too_few}"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest(), n_words)
+        for doc_id, (text, n_words) in enumerate(zip(texts, [51, 51, 0, 0]))
+    ]
+    assert_rows(queries.repeated_passages(spark, str(tmp_path)), expected)
+
+
+def test_word_spans_of_odd_rows_and_of_a_passage_in_most_documents(spark, any_scale):
+    common = prose(3, 20).split()
+    texts = ["a b c d e f", " a\tb\nc  d e\r\nf ", "g h i j k l", "a b c d e f g h i j k l"]
+    texts += ["a b c d e f - g h i j k l", "A b c d e f", "a\u00a0b c d e f", "g h i", "j k l"]
+    texts += [" ".join([prose(n, 2), *common[: n % 20], prose(-n, 3)]) for n in range(10, 70)]
+    repeated_row = (-1, prose(4, 9))
+    rows = [*odd_rows(), *enumerate(texts, 100), repeated_row, repeated_row, (None, texts[0])]
+    found = find_repeats(documents(spark, rows), Search(bucket_bytes=300), passage_words=6)
+    plain = [(row.doc_id, tuple(map(tuple, row.word_spans))) for row in found.collect()]
+    assert_rows(plain, zip([doc_id for doc_id, _ in rows], count_all_word_windows(rows, 6)))
+
+
 def test_odd_rows_and_passages_at_the_length_limit(spark):
     exact, short, halves = prose(3, 99)[:400], prose(4, 99)[:399], prose(5, 99)[:500]
     texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", "y" * 400, "z" * 401]
@@ -129,6 +166,15 @@ def test_empty_table(spark):
     assert find_repeats(documents(spark, [])).isEmpty()
 
 
+def test_word_spans_of_an_empty_table(spark):
+    assert find_repeats(documents(spark, []), passage_words=51).collect() == []
+
+
+def test_a_passage_needs_a_word(spark):
+    with pytest.raises(ValueError, match="passage_words"):
+        find_repeats(documents(spark, []), passage_words=0)
+
+
 def test_sizes_must_be_positive():
     with pytest.raises(ValueError, match="length"):
         Search(0)

@@ -129,13 +129,20 @@ def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses to passages of 400 bytes that recur, and a digest of the rest."""
-    return find_repeats(read(spark, sf_dir, "documents")).select(
+    """What each document loses to passages of 400 bytes that recur, and a digest of the rest.
+
+    ``n_repeated_words`` counts its words in recurring passages of over 50 words, including those
+    that stay because they have fewer than 400 bytes.
+    """
+    zero = F.lit(0).cast("bigint")
+    n_words = F.aggregate("word_spans", zero, lambda n, span: n + span.end - span.start)
+    return find_repeats(read(spark, sf_dir, "documents"), passage_words=51).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        n_words.alias("n_repeated_words"),
     )
 
 

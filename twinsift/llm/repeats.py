@@ -9,12 +9,13 @@ An anchor with more than a bucket of different pieces, such as a line on a third
 its pieces cut again by longer anchors. That ends at the latest when an anchor is the whole window.
 
 Windows are compared byte by byte. Pieces with one anchor count as equal by a 64-bit digest.
+Passages of some number of words are found by the same search, over a 32-bit hash of each word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -33,8 +34,10 @@ from twinsift.llm.blocks import (
     flat_bytes,
     offsets_of,
     run_starts,
+    text_function,
 )
 from twinsift.llm.bwt import interval_weights
+from twinsift.llm.words import Words
 from twinsift.operators.skew import lookup, spread
 from twinsift.storage.scratch import materialize, materialize_counting
 
@@ -46,6 +49,8 @@ _CONTENT = ["anchor", "digest"]
 # Pieces from the same stretch of this many bytes go to one task, where their overlaps are fused.
 _HOME_BITS = 16
 
+_WORD_CODE = np.dtype("<u4")
+
 
 @dataclass(frozen=True)
 class Search:
@@ -209,6 +214,45 @@ def _repeated_windows(strings: DataFrame, search: Search, slack: int) -> DataFra
     return placed.selectExpr("holder", "start + low AS low", "start + high AS high")
 
 
+def _windows_by_holder(rows: DataFrame, data: Column, search: Search) -> DataFrame:
+    """The ascending ranges of repeated ``windows`` in ``data``, for each ``holder`` with some."""
+    strings = rows.select("holder", F.lit(1).cast("bigint").alias("weight"), data.alias("data"))
+    ranges = _repeated_windows(spread(strings, ["holder"]), search, search.length * 7 // 8)
+    in_order = F.sort_array(F.collect_set(F.struct("low", "high"))).alias("windows")
+    return ranges.groupBy("holder").agg(in_order)
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Each text as a byte string with one code of fixed width per word."""
+    words = Words.of(texts)
+    codes = words.keys().astype(_WORD_CODE)[words.codes]
+    offsets = (words.offsets * _WORD_CODE.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(codes)]
+    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+
+def _word_spans(rows: DataFrame, search: Search, n_words: int) -> DataFrame:
+    """Per ``holder``, the maximal ``word_spans`` that repeated passages of ``n_words`` cover."""
+    width = _WORD_CODE.itemsize
+    codes = text_function(_word_codes, "binary")("row.text")
+    found = _windows_by_holder(rows, codes, replace(search, length=n_words * width))
+
+    def covered(windows: Column) -> Column:
+        low, high = (F.ceil(windows[bound] / width) for bound in ("low", "high"))
+        return F.struct(low.alias("start"), (high - 1 + n_words).alias("end"))
+
+    # A range whose windows all start inside a code covers no whole passage.
+    runs = F.filter(F.transform("windows", covered), lambda run: run.end - run.start >= n_words)
+    found, runs = found.select("holder", runs.alias("runs")), F.col("runs")
+
+    def is_gap_before(i: Column) -> Column:
+        return F.coalesce(F.get(runs, i - 1).end < F.get(runs, i).start, F.lit(True))
+
+    starts = F.filter(runs.start, lambda _, i: is_gap_before(i)).alias("start")
+    ends = F.filter(runs.end, lambda _, i: is_gap_before(i + 1)).alias("end")
+    return found.select("holder", F.arrays_zip(starts, ends).alias("word_spans"))
+
+
 def _cut(data: Column, windows: Column, length: int, whole_characters: bool) -> Column:
     """The maximal ``spans`` that ascending ranges of windows cover, and the bytes ``kept``."""
     span_type = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -235,33 +279,47 @@ def _cut(data: Column, windows: Column, length: int, whole_characters: bool) ->
     return cut.asNondeterministic()(data, windows["low"], windows["high"])
 
 
-def _cut_rows(documents: DataFrame, search: Search, whole_characters: bool) -> DataFrame:
-    """Each input ``row`` beside its ``cut``."""
+def _cut_rows(
+    documents: DataFrame, search: Search, whole_characters: bool, passage_words: int | None = None
+) -> DataFrame:
+    """Each input ``row`` beside its ``cut`` and, with ``passage_words``, its ``word_spans``."""
     holder = F.struct(F.xxhash64("doc_id").alias("high"), F.xxhash64("text").alias("low"))
     rows = documents.select(holder.alias("holder"), F.struct("*").alias("row"))
     data = F.coalesce("row.text", F.lit("")).cast("binary")
-    strings = rows.select("holder", F.lit(1).cast("bigint").alias("weight"), data.alias("data"))
-    ranges = _repeated_windows(spread(strings, ["holder"]), search, search.length * 7 // 8)
-    in_order = F.sort_array(F.collect_set(F.struct("low", "high"))).alias("windows")
-    joined = rows.join(ranges.groupBy("holder").agg(in_order), "holder", "left")
+    found = _windows_by_holder(rows, data, search)
+    if passage_words is not None:
+        # The two small tables meet first, so that the texts are shuffled only once.
+        found = found.join(_word_spans(rows, search, passage_words), "holder", "full")
     cut = _cut(data, F.col("windows"), search.length, whole_characters)
-    return joined.select("row", cut.alias("cut"))
+    return rows.join(found, "holder", "left").withColumn("cut", cut)
 
 
-def find_repeats(documents: DataFrame, search: Search = Search()) -> DataFrame:
+def find_repeats(
+    documents: DataFrame, search: Search = Search(), passage_words: int | None = None
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, ``n_removed``, removed ``spans`` and ``kept`` bytes.
 
     A byte of ``text``, as UTF-8, is removed if it lies in ``search.length`` bytes that also start
     at any other place, in the same text or another. No occurrence stays, no match crosses the end
     of a text, and all are judged on the input. Spans are maximal and ascending, ends exclusive.
 
+    With ``passage_words``, ``word_spans`` follow: the words, numbered from 0, that lie in so many
+    words that also start at any other place, however few bytes they have and whatever white space
+    parts them. They are only reported, and have no effect on what is removed.
+
     A null text is empty. Every row is a text of its own, whether its id is null or repeated, so
     repeated rows remove each other. Other columns are ignored; an empty table gives no rows.
     """
-    rows = _cut_rows(documents.select("doc_id", "text"), search, whole_characters=False)
+    if passage_words is not None:
+        require_positive(passage_words=passage_words)
+    texts = documents.select("doc_id", "text")
+    rows = _cut_rows(texts, search, whole_characters=False, passage_words=passage_words)
     n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("bigint")
     n_removed = (n_bytes - F.length("cut.kept")).alias("n_removed")
-    return rows.select("row.doc_id", n_bytes.alias("n_bytes"), n_removed, "cut.*")
+    columns = ["row.doc_id", n_bytes.alias("n_bytes"), n_removed, "cut.*"]
+    if passage_words is not None:
+        columns.append(F.coalesce("word_spans", F.array()).alias("word_spans"))
+    return rows.select(*columns)
 
 
 def remove_repeats(documents: DataFrame, search: Search = Search()) -> DataFrame:
